@@ -41,7 +41,7 @@ _TOKEN_PATTERNS = {
     "%Y": r"((?!0000)\d{4})",
     "%y": _CENTURY_AHEAD + r"(\d\d)",
     "%m": r"(1[0-2]|0?[1-9])",
-    "%d": r"(3[01]|[12]\d|[0 ]?[1-9])",
+    "%d": r"(?: (?!\d\d))?(3[01]|[12]\d|0?[1-9])",
     "%H": r"(?:2[0-3]|[01]?\d)",
     "%I": r"(?:1[0-2]|0?[1-9])",
     "%M": r"[0-5]?\d",

@@ -66,5 +66,6 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's greatest row by ``order``, nulls lowest. An aggregate, so a hot key is reduced in parallel."""
-    latest = rows.groupBy(*map(quoted, keys)).agg(F.max_by(F.struct("*"), F.struct(*order)).alias("_latest"))
-    return latest.select("_latest.*")
+    others = F.struct(*(quoted(name) for name in rows.columns if name not in keys))
+    latest = rows.groupBy(*map(quoted, keys)).agg(F.max_by(others, F.struct(*order)).alias("_latest"))
+    return latest.select(*(quoted(name) if name in keys else f"_latest.{quoted(name)}" for name in rows.columns))

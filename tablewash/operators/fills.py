@@ -96,11 +96,16 @@ def learn_fills(
 
 
 def apply_fills(rows: DataFrame, fills: Iterable[Fill]) -> DataFrame:
-    """Replace the nulls and NaNs of each filled column, keeping its type. Works on streams too."""
+    """Put learned or saved values into the gaps of their columns."""
+    return fill_constants(rows, {fill.column: fill.value for fill in fills})
+
+
+def fill_constants(rows: DataFrame, values: Mapping[str, FillValue]) -> DataFrame:
+    """Replace the nulls and NaNs of each named column, keeping its type. Works on streams too."""
     filled = {}
-    for fill in fills:
-        field = rows.schema[fill.column]
-        filled[fill.column] = F.coalesce(without_nan(field), F.lit(fill.value).cast(field.dataType.simpleString()))
+    for name, value in values.items():
+        field = rows.schema[name]
+        filled[name] = F.coalesce(without_nan(field), F.lit(value).cast(field.dataType.simpleString()))
     return rows.withColumns(filled)
 
 

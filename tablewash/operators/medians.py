@@ -13,27 +13,30 @@ from pyspark.sql.types import DecimalType, LongType, StructField
 
 from tablewash.functions.cells import quoted, without_nan
 from tablewash.operators.skew import SLICE, null_safe_join, range_slices
+from tablewash.sources.scratch import materialize_counted
 
 # A quantile sketch is off by at most 1 / SKETCH_ACCURACY in rank.
 SKETCH_ACCURACY = 1_000
 _MARGIN = 4 / SKETCH_ACCURACY
-_ONE_TASK_VALUES = 1_000_000
+_ONE_TASK_VALUES = 200_000
 _RANK = "_rank"
 
 
 def lower_medians(counts: DataFrame, keys: Sequence[str], *, most_values: float | None = None) -> DataFrame:
     """The ``keys`` and the ``value_text`` of each group's exact median. Null values are ignored.
 
-    The counts are cut into ordered slices. The slices' totals tell which one holds a group's
-    middle, and only that slice is ranked.
+    If a group may have too many values for one task, the counts are cut into ordered slices. The
+    slices' totals tell which one holds a group's middle, and only that slice is ranked.
 
     Args:
         counts: Rows of ``keys``, a sortable ``value``, its ``value_text`` and ``occurrences``.
-        most_values: A proven bound on the rows of one group. If it is small, slicing is skipped.
+        most_values: A proven bound on the rows of one group. Without it the counts are stored and measured.
     """
     counts = counts.where(F.isnotnull("value"))
+    if most_values is None:
+        counts, most_values = materialize_counted(counts, "value-counts")
     middle = F.shiftright(F.sum("occurrences").over(Window.partitionBy(*map(quoted, keys))) + 1, 1)
-    if most_values is not None and most_values <= _ONE_TASK_VALUES:
+    if most_values <= _ONE_TASK_VALUES:
         candidates = counts.withColumn(_RANK, middle)
     else:
         sliced = range_slices(counts, [*keys, "value"])

@@ -5,24 +5,13 @@ from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.cells import ratio
 from tablewash.operators.fills import MEDIAN, Fill
 from tablewash.sources.files import write_json
-
-_FIGURE_SCHEMA = pa.schema(
-    {
-        "section": pa.string(),
-        "column_name": pa.string(),
-        "metric": pa.string(),
-        "n": pa.int64(),
-        "fill_text": pa.string(),
-        "fill_number": pa.float64(),
-    }
-)
+from tablewash.sources.memory import small_frame
 
 _DOCUMENT_SCHEMA = """
     data_dimensions struct<initial_rows bigint, final_rows bigint, initial_columns bigint, final_columns bigint>,
@@ -122,10 +111,30 @@ class CleaningReport:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The report with one row per figure. Figures of the whole table have an empty ``column_name``."""
-        figures = [dict(zip(_FIGURE_SCHEMA.names, figure)) for figure in self._figures()]
-        return spark.createDataFrame(pa.Table.from_pylist(figures, _FIGURE_SCHEMA))
-
-    def _figures(self) -> Iterator[tuple]:
+        figures = [(*count, None, None) for count in self._counts()]
+        figures += [("null_handling", *_fill_row(fill)) for fill in self.fills]
+        schema = "section string, column_name string, metric string, n bigint, fill_text string, fill_number double"
+        return small_frame(spark, figures, schema)
+
+    def dimensions_frame(self, spark: SparkSession) -> DataFrame:
+        """One row with the table's size before and after, and the retention rate."""
+        rows = self.initial_rows, self.final_rows, self.rows_removed
+        columns = self.initial_columns, self.final_columns, len(self.columns_dropped)
+        schema = """initial_rows bigint, final_rows bigint, rows_removed bigint,
+            initial_columns bigint, final_columns bigint, columns_removed bigint, retention_rate double"""
+        return small_frame(spark, [(*rows, *columns, self.retention_rate)], schema)
+
+    def dates_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per parsed column."""
+        rows = [(name, counts.successes, counts.errors) for name, counts in self.dates.items()]
+        return small_frame(spark, rows, "column_name string, successes bigint, errors bigint")
+
+    def fills_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per filled column."""
+        schema = "column_name string, method string, nulls_found bigint, fill_text string, fill_number double"
+        return small_frame(spark, map(_fill_row, self.fills), schema)
+
+    def _counts(self) -> Iterator[tuple[str, str, str, int]]:
         for section, entries in self.to_document().items():
             yield from ((section, "", metric, n) for metric, n in entries.items() if isinstance(n, int))
         for name in self.columns_dropped:
@@ -134,9 +143,12 @@ class CleaningReport:
             yield from (("date_conversion", name, metric, n) for metric, n in asdict(counts).items())
         for name, dropped in self.null_drops.items():
             yield "null_handling", name, "rows_dropped_by_null", dropped
-        for fill in self.fills:
-            text, number = (None, float(fill.value)) if fill.method == MEDIAN else (str(fill.value), None)
-            yield "null_handling", fill.column, fill.method, fill.nulls, text, number
+
+
+def _fill_row(fill: Fill) -> tuple[str, str, int, str | None, float | None]:
+    """A fill with its value as text, or as a number if it is a median."""
+    text, number = (None, float(fill.value)) if fill.method == MEDIAN else (str(fill.value), None)
+    return fill.column, fill.method, fill.nulls, text, number
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:

@@ -26,6 +26,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return matches
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is an existing single file."""
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if the folder does not exist."""
     file_system, location = locate(spark, folder)

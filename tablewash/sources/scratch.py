@@ -8,7 +8,8 @@ chooses a join.
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tablewash.sources.files import locate
 
@@ -45,6 +46,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return Scratch(rows.sparkSession, label).store(rows)
 
 
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows, taken during the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.count("*").alias("rows")), label)
+    return stored, observation.get["rows"]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get(_SETTING, None) or context.getCheckpointDir():
