@@ -66,7 +66,7 @@ def text_shape(text: Column) -> Column:
 def row_digest(fields: Sequence[StructField]) -> Column:
     """A 32-byte SHA-256 identity of the given columns.
 
-    Rows share a digest when ``distinct`` would merge them: nulls are equal, NaN equals NaN,
+    Flat rows share a digest when ``distinct`` would merge them: nulls are equal, NaN equals NaN,
     and an empty string is not null. It lets a job remember a wide row without keeping it.
     """
     values = [

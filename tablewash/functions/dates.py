@@ -8,6 +8,7 @@ as ``year-month-day``, and only the calendar check is left to Spark.
 import re
 from collections.abc import Sequence
 from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ _CENTURIES = "|1920"
 _CENTURY_AHEAD = r"(?=(?:(?:69|[7-9]\d).*\||.*\|19)(\d\d))"
 
 _TOKEN_PATTERNS = {
-    "%Y": r"((?!0000)\d{4})",
+    "%Y": r"(\d\d\d\d)(?<!0000)",
     "%y": _CENTURY_AHEAD + r"(\d\d)",
     "%m": r"(1[0-2]|0?[1-9])",
     "%d": r"(?: (?!\d\d))?(3[01]|[12]\d|0?[1-9])",
@@ -51,6 +52,9 @@ _TOKEN_PATTERNS = {
     " ": r"\s+",
 }
 
+# The part of the date that each group of a token's pattern captures.
+_CAPTURED_PARTS = {"%Y": "y", "%y": "yy", "%m": "m", "%d": "d"}
+
 
 def _tokens(layout: str) -> list[str]:
     tokens = re.findall("%.?|.", layout)
@@ -62,20 +66,25 @@ def _tokens(layout: str) -> list[str]:
     return tokens
 
 
-def _layout_pattern(layout: str) -> str:
-    return "".join(_TOKEN_PATTERNS.get(token, re.escape(token)) for token in _tokens(layout))
-
+def _alternatives(layouts: list[list[str]]) -> tuple[str, str]:
+    """The pattern for tokenized layouts in their order, and the part that each of its groups captures.
 
-def _whole_text_pattern(layouts: Sequence[str]) -> str:
-    return rf"(?is)\A(?:{'|'.join(map(_layout_pattern, layouts))}){re.escape(_CENTURIES)}\z"
+    Neighbours that start alike share that start, so that a text's first fields are not read again for each.
+    """
+    patterns, parts = [], ""
+    for token, neighbours in groupby(layouts, key=lambda tokens: tokens[0] if tokens else ""):
+        rest, later_parts = _alternatives([tokens[1:] for tokens in neighbours]) if token else ("", "")
+        patterns.append(_TOKEN_PATTERNS.get(token, re.escape(token)) + rest)
+        parts += _CAPTURED_PARTS.get(token, "") + later_parts
+    return patterns[0] if len(patterns) == 1 else f"(?:{'|'.join(patterns)})", parts
 
 
 @cache
-def _iso_template(layouts: tuple[str, ...]) -> str:
-    """The replacement ``year-month-day``. It names the groups of all layouts; unmatched ones are empty."""
-    parts = {"%Y": "y", "%y": "yy", "%m": "m", "%d": "d"}
-    groups = "".join(parts.get(token, "") for layout in layouts for token in _tokens(layout))
-    return "-".join("".join(f"${number}" for number, held in enumerate(groups, 1) if held == part) for part in "ymd")
+def _iso_rewrite(*layouts: str) -> tuple[str, str]:
+    """A pattern for whole texts, and its replacement ``year-month-day``. Groups of other layouts are empty."""
+    pattern, parts = _alternatives([_tokens(layout) for layout in layouts])
+    fields = ("".join(f"${group}" for group, part in enumerate(parts, 1) if part == wanted) for wanted in "ymd")
+    return rf"(?is)\A{pattern}{re.escape(_CENTURIES)}\z", "-".join(fields)
 
 
 def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
@@ -84,17 +93,16 @@ def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     The result is null if no layout fits or the day does not exist; nothing raises. A time part
     must be valid and is then discarded. Letter case is ignored; digits and spaces are ASCII.
     """
-    any_text = _whole_text_pattern(layouts) + r"|\A.*"
-    iso = F.regexp_replace(F.concat(text, F.lit(_CENTURIES)), any_text, _iso_template(tuple(layouts)))
-    return F.try_to_date(iso)
+    pattern, replacement = _iso_rewrite(*layouts)
+    # Any other text matches the last alternative and is rewritten as two dashes, which is no date.
+    return F.try_to_date(F.regexp_replace(F.concat(text, F.lit(_CENTURIES)), pattern + r"|\A.*", replacement))
 
 
 def layout_number(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """The place, from 1, of the first layout that fits the text, whether or not the day exists."""
     extended = F.concat(text, F.lit(_CENTURIES))
-    return F.coalesce(
-        *(F.when(extended.rlike(_whole_text_pattern([layout])), place) for place, layout in enumerate(layouts, 1))
-    )
+    fits = (extended.rlike(_iso_rewrite(layout)[0]) for layout in layouts)
+    return F.coalesce(*(F.when(fit, place) for place, fit in enumerate(fits, 1)))
 
 
 def as_date(field: StructField, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:

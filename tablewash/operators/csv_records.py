@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from tablewash.functions.cells import column, quoted, row_per_column
+from tablewash.functions.cells import column, quoted
 from tablewash.functions.numbers import is_number, read_as
 from tablewash.sources.csv import DIALECT
 
@@ -37,12 +37,14 @@ _FIELD_CONTENT = r'(?:"[^"]*+")++[^,]*+|[^,]++'
 
 
 def split_fields(text: Column, names: Sequence[str]) -> Column:
-    """A generator of one row that holds the record's fields as text columns, padded or cut to the names.
-
-    Being a generator, it keeps later filters from parsing the record once per field they look at.
-    """
+    """A generator of one row that holds the record's fields as text columns, padded or cut to the names."""
     schema = ", ".join(f"{quoted(name)} string" for name in names)
-    return F.inline(F.array(F.from_csv(text, schema, DIALECT)))
+    return _computed_once(F.from_csv(text, schema, DIALECT))
+
+
+def _computed_once(struct: Column) -> Column:
+    """The struct's fields as columns, through a generator. A later filter would repeat a plain projection."""
+    return F.inline(F.array(struct))
 
 
 def field_count(text: Column) -> Column:
@@ -65,22 +67,25 @@ def triage_records(records: DataFrame, text_column: str, schema: StructType) ->
         with ``field_count``, ``reason`` and the ``column_name`` of the leftmost bad number.
     """
     text, found, expected = column(text_column), F.col("_field_count"), len(schema)
-    typed = _typed_fields(schema)
-    misfits = [F.when(column(name).isNotNull() & value.isNull(), name) for name, value in typed.items()]
+    conversions = _typed_fields(schema)
+    converted = F.struct(*(value.alias(name) for name, value in conversions.items())).alias("_typed")
     fields = (
         records.where(text != "")
-        .withColumn("_field_count", field_count(text))
+        .select("*", _computed_once(F.struct(field_count(text).alias("_field_count"))))
         .select("*", split_fields(F.when(found == expected, text), schema.names))
-        .withColumn("_misfit", F.coalesce(*misfits, F.lit(None).cast("string")))
+        .select("*", _computed_once(F.struct(converted)))
+    )
+    typed = {name: F.col("_typed")[name] for name in conversions}
+    misfits = (F.when(column(name).isNotNull() & value.isNull(), name) for name, value in typed.items())
+    misfit = F.coalesce(*misfits, F.lit(None).cast("string"))
+    reason = (
+        F.when(found < expected, "too_few_fields")
+        .when(found > expected, "too_many_fields")
+        .when(misfit.isNotNull(), "bad_number")
     )
-    is_sound = (found == expected) & F.isnull("_misfit")
-    reason = F.when(found < expected, "too_few_fields").when(found > expected, "too_many_fields").otherwise("bad_number")
-    sound = fields.where(is_sound).withColumns(typed).drop(text_column, "_field_count", "_misfit")
-    damaged = fields.where(~is_sound).select(
-        *map(quoted, records.columns),
-        found.alias("field_count"),
-        reason.alias("reason"),
-        F.col("_misfit").alias("column_name"),
+    sound = fields.where(reason.isNull()).withColumns(typed).drop(text_column, "_field_count", "_typed")
+    damaged = fields.where(reason.isNotNull()).select(
+        *map(quoted, records.columns), found.alias("field_count"), reason.alias("reason"), misfit.alias("column_name")
     )
     return sound, damaged
 

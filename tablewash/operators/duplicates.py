@@ -5,25 +5,48 @@ compared exactly. Every step aggregates inside the task first, so a row with a b
 crosses the shuffle once per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from tablewash.functions.cells import column, quoted
+from tablewash.functions.cells import column, quoted, row_digest
 from tablewash.operators.frequencies import value_counts
 from tablewash.operators.skew import lookup_join
 
 
-def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
-    """One copy of every row, with the number of times that it occurs."""
-    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(name))
+def combine_copies(
+    rows: DataFrame, compared: Sequence[str], keep: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """One row per set of rows that are equal in ``compared``: its ``keep`` columns and the aggregates.
+
+    If most of the compared columns are not kept, a row's SHA-256 digest stands in for them. For a
+    few columns of a wide table that makes the shuffle several times smaller.
+    """
+    fields = [rows.schema[name] for name in compared]
+    if 2 * len(keep) < len(fields) and all(isinstance(field.dataType, AtomicType) for field in fields):
+        identity = [row_digest(fields).alias("_digest"), *map(quoted, keep)]
+    else:
+        identity = map(quoted, compared)
+    combined = rows.groupBy(*identity).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return combined.select(*map(quoted, [*keep, *aggregates]))
+
+
+def count_copies(rows: DataFrame, name: str = "copies", keep: Sequence[str] | None = None) -> DataFrame:
+    """One copy of every row, or of its ``keep`` columns, with the number of times that the whole row occurs."""
+    return combine_copies(rows, rows.columns, rows.columns if keep is None else keep, {name: F.count("*")})
+
+
+def distinct_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Some columns of the distinct rows. Rows that differ only in other columns all stay."""
+    return count_copies(rows, "_copies", keep).drop("_copies")
 
 
 def copies_histogram(rows: DataFrame) -> DataFrame:
     """Per number of ``copies``: the ``unique_rows_kept`` that occur so often, and their ``duplicates_removed``."""
     return (
-        count_copies(rows, "_copies")
+        count_copies(rows, "_copies", keep=[])
         .groupBy(F.col("_copies").alias("copies"))
         .agg(F.count("*").alias("unique_rows_kept"), F.sum(F.col("_copies") - 1).alias("duplicates_removed"))
     )
@@ -32,7 +55,7 @@ def copies_histogram(rows: DataFrame) -> DataFrame:
 def repeats_by_key(rows: DataFrame, key: str) -> DataFrame:
     """The keys that have equal rows, with their ``row_count``, ``distinct_rows`` and ``surplus_rows``."""
     return (
-        count_copies(rows, "_copies")
+        count_copies(rows, "_copies", keep=[key])
         .groupBy(quoted(key))
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         .withColumn("surplus_rows", F.col("row_count") - F.col("distinct_rows"))

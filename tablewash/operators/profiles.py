@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -27,9 +27,9 @@ def null_counts(rows: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per ``column_name``: its type and distinct values, the blanks and padding of text, the range of numbers."""
     name = F.col("column_name")
-    is_text = name.isin(columns_of_type(rows, StringType))
+    is_text, is_number = (name.isin(columns_of_type(rows, kind)) for kind in (StringType, NumericType))
     text = F.when(is_text, F.col("value_text"))
-    number = F.nanvl(F.when(name.isin(columns_of_type(rows, NumericType)), F.col("value_text")).cast("double"), F.lit(None))
+    number = F.nanvl(F.when(is_number, F.col("value_text")).cast("double"), F.lit(None))
     blank = F.trim(text) == ""
     found = value_counts(rows, rows.columns).groupBy("column_name").agg(
         occurrences_where(F.isnotnull("value")).alias("non_null"),

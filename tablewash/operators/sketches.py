@@ -20,7 +20,7 @@ def with_few_partials(rows: DataFrame) -> DataFrame:
 
 
 def approx_quantiles(rows: DataFrame, by: Sequence[str], names: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Per group, ``column_name`` and ``percent``: an observed ``quantile`` of its ``n`` numbers, within 0.001 in rank."""
+    """Per group, ``column_name`` and ``percent``: a ``quantile`` among its ``n`` numbers, within 0.001 in rank."""
 
     def describe(name: str) -> dict[str, Column]:
         number = without_nan(rows.schema[name]).cast("double")

@@ -1,5 +1,7 @@
 """A cleaning run in more detail than its report: by group, by row and by cell."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +71,8 @@ def removed_rows(table: DataFrame, rules: Rules) -> DataFrame:
         value = as_date(distinct.schema[name], bound.date_layouts) if name in bound.dates else column(name)
         return F.when(value.isNull(), f"null_{name}")
 
-    null_reason = F.coalesce(*(lacks(name) for name in bound.required if name not in bound.drop), F.lit(None))
+    required = [name for name in bound.required if name not in bound.drop]
+    null_reason = F.coalesce(*map(lacks, required), F.lit(None).cast("string"))
     removals = F.stack(F.lit(2), F.lit("duplicate"), F.col(COPIES) - 1, null_reason, F.lit(1).cast("bigint"))
     return (
         distinct.select("*", removals.alias("_reason", "_removed"))
@@ -86,11 +89,12 @@ def nulls_before_and_after(table: DataFrame, cleaning: Cleaning) -> DataFrame:
     return before.join(after, "column_name", "left")
 
 
-def dropped_values(table: DataFrame, names: list[str]) -> DataFrame:
+def dropped_values(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per listed column that the table has: its place in the list as ``rule_no``, and the ``values_lost`` with it."""
-    present = [name for name in names if name in table.columns]
-    if not present:
-        return small_frame(table.sparkSession, [], "column_name string, rule_no int, values_lost bigint")
-    return table.agg(
-        row_per_column(present, lambda name: {"rule_no": F.lit(names.index(name) + 1), "values_lost": F.count(quoted(name))})
-    )
+
+    def describe(name: str) -> dict[str, Column]:
+        return {"rule_no": F.lit(names.index(name) + 1), "values_lost": F.count(quoted(name))}
+
+    if present := [name for name in names if name in table.columns]:
+        return table.agg(row_per_column(present, describe))
+    return small_frame(table.sparkSession, [], "column_name string, rule_no int, values_lost bigint")

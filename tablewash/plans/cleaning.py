@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.cells import column, quoted, total
 from tablewash.operators.columns import bind_rules, drop_columns, order_columns, select_columns, standardize_columns
 from tablewash.operators.dates import parse_date_columns
-from tablewash.operators.duplicates import count_copies
+from tablewash.operators.duplicates import count_copies, distinct_rows
 from tablewash.operators.fills import Fill, apply_fills, check_fill_rules, learn_fills
 from tablewash.operators.nulls import drop_null_rows, first_missing
 from tablewash.plans.report import CleaningReport, DateCounts
@@ -64,12 +64,7 @@ class Cleaning:
 
 
 def clean(
-    table: DataFrame,
-    rules: Rules,
-    *,
-    exact_medians: bool = False,
-    complete_columns: bool = False,
-    carry: Sequence[str] | None = None,
+    table: DataFrame, rules: Rules, *, exact_medians: bool = False, carry: Sequence[str] | None = None
 ) -> Cleaning:
     """Clean a table by the rules and audit the run.
 
@@ -77,7 +72,6 @@ def clean(
         table: Any batch DataFrame, under its raw column names.
         rules: The rules, naming columns in raw or standardized spelling.
         exact_medians: Fill with exact lower medians, which repeat from run to run.
-        complete_columns: Find and report fill values even for columns without nulls.
         carry: Which of the columns without a rule to keep, by standardized name; all by default.
             Repeats are still judged on every column, and the report does not change.
 
@@ -91,14 +85,14 @@ def clean(
     if carry is not None:
         names = [name for name in names if name in carry or name in active.columns]
 
-    trace = _with_parsed_dates(select_columns(count_copies(table, COPIES), [*names, COPIES]), active)
+    trace = _with_parsed_dates(count_copies(table, COPIES, keep=names), active)
     check_fill_rules(trace, active)
     scratch, observation = Scratch(table.sparkSession, "clean"), Observation()
     # The counts are taken in the final stage of the write, where Spark counts a retried task only once.
     trace = scratch.store(trace.observe(observation, *_audit_counts(active)))
 
     kept = drop_null_rows(trace, active.required)
-    fills = learn_fills(kept, active, exact_medians=exact_medians, complete_columns=complete_columns)
+    fills = learn_fills(kept, active, exact_medians=exact_medians)
     counts = observation.get
     report = CleaningReport(
         initial_rows=counts["initial rows"],
@@ -135,10 +129,17 @@ def audit(table: DataFrame, rules: Rules, *, exact_medians: bool = False) -> Cle
         return cleaning.report
 
 
-def fit_fills(table: DataFrame, rules: Rules) -> Sequence[Fill]:
+def fit_fills(table: DataFrame, rules: Rules) -> list[Fill]:
     """The constants, exact medians and modes of the rows that cleaning keeps, to fill later rows alike."""
-    with clean(table, rules, exact_medians=True, complete_columns=True, carry=()) as cleaning:
-        return cleaning.report.fills
+    bound = bind_rules(rules, table.columns)
+    used = bound.restricted_to(name for name in [*bound.required, *bound.filled] if name not in bound.drop)
+    if not used.filled:
+        return []
+    parsed = parse_date_columns(distinct_rows(standardize_columns(table), used.columns), used.dates, used.date_layouts)
+    check_fill_rules(parsed, used)
+    with Scratch(table.sparkSession, "fit") as scratch:
+        kept = drop_null_rows(scratch.store(parsed), used.required)
+        return learn_fills(kept, used, exact_medians=True, complete_columns=True)
 
 
 def save_fills(spark: SparkSession, fills: Iterable[Fill], path: str) -> None:

@@ -52,7 +52,7 @@ def start_distinct_table(table: StoredTable, rows: DataFrame) -> None:
     Each row is stored with its ``DIGEST``, the only column that later appends read.
     """
     if not table.exists:
-        table.replace(rows.distinct().withColumn(DIGEST, row_digest(rows.schema.fields)), progress=[])
+        table.replace(rows.distinct().withColumn(DIGEST, row_digest(rows.schema.fields)))
 
 
 def append_unseen_rows(table: StoredTable, feed: Feed) -> None:
@@ -67,9 +67,9 @@ def append_unseen_rows(table: StoredTable, feed: Feed) -> None:
 
 def append_history(table: StoredTable) -> DataFrame:
     """Per batch of a repeat-free table: the rows ``delivered``, ``appended`` and ``skipped``, and its size after."""
-    table_rows = table.read().count() - sum(entry["stored"] for entry in table.progress)
+    table_rows = table.read().count() - sum(entry["stored"] for entry in table.batches)
     history = []
-    for entry in table.progress:
+    for entry in table.batches:
         delivered, appended = entry["delivered"], entry["stored"]
         table_rows += appended
         history.append((date.fromisoformat(entry["month"]), delivered, appended, delivered - appended, table_rows))
@@ -80,7 +80,7 @@ def append_history(table: StoredTable) -> DataFrame:
 def start_keyed_table(table: KeyedTable, rows: DataFrame, order: Sequence[Column | str]) -> None:
     """Store each key's greatest row by ``order`` as the first version of the table, unless it exists already."""
     if not table.exists:
-        table.replace(latest_per_key(rows, table.keys, order), progress=[])
+        table.replace(latest_per_key(rows, table.keys, order))
 
 
 def merge_changes(table: KeyedTable, feed: Feed) -> None:
@@ -97,7 +97,7 @@ def _due_batches(table: StoredTable, feed: Feed) -> list[_Batch]:
     months = feed.rows.groupBy(feed.load_month.cast("string")).agg(F.count("*"), checksum).collect()
     if any(month is None for month, *_ in months):
         raise ValueError(f"Every delivery needs a value in {feed.loaded_column}")
-    recorded = {_Batch(entry["month"], entry["delivered"], entry["checksum"]) for entry in table.progress}
+    recorded = {_Batch(entry["month"], entry["delivered"], entry["checksum"]) for entry in table.batches}
     return sorted({_Batch(*month) for month in months} - recorded)
 
 
@@ -113,5 +113,4 @@ def _commit_each(table: StoredTable, batches: Sequence[_Batch], rows: DataFrame)
     sizes = dict(written.groupBy(_BATCH_NO).count().collect())
     for batch_no, batch in enumerate(batches, 1):
         added = [f"{parent}/{_BATCH_NO}={batch_no}"] if batch_no in sizes else []
-        entry = {**asdict(batch), "stored": sizes.get(batch_no, 0)}
-        table.commit([*table.folders, *added], table.schema, [*table.progress, entry])
+        table.commit([*table.folders, *added], table.schema, {**asdict(batch), "stored": sizes.get(batch_no, 0)})

@@ -32,8 +32,9 @@ def propose_headers(files: DataFrame, rows: DataFrame, rules: DataFrame, min_sco
         F.col("rules")[F.col("header")].isNotNull().alias("has_rule"),
     )
     columns = materialize(named.join(_cell_histograms(rows), ["file_id", "position"], "left"), "file-columns")
-    candidates = columns.where(~F.col("has_rule")).withColumn("raw_name", F.explode("missing"))
-    candidates = materialize(lookup_join(candidates, _stand_ins(columns, candidates), ["office", "header", "raw_name"]), "candidates")
+    unruled = columns.where(~F.col("has_rule")).withColumn("raw_name", F.explode("missing"))
+    stand_ins = _stand_ins(columns, unruled)
+    candidates = materialize(lookup_join(unruled, stand_ins, stand_ins.columns), "candidates")
     scored = (
         lookup_join(candidates, _usual_histograms(columns), ["office", "raw_name"], "left")
         .select(
@@ -48,16 +49,17 @@ def propose_headers(files: DataFrame, rows: DataFrame, rules: DataFrame, min_sco
         .where(F.col("score") >= min_score)
     )
     best_first = [F.desc("score"), "raw_name", "column_no"]
-    places = [F.row_number().over(Window.partitionBy("file_id", side).orderBy(*best_first)) for side in ("raw_name", "column_no")]
+    rivals = (Window.partitionBy("file_id", side).orderBy(*best_first) for side in ("raw_name", "column_no"))
+    places = [F.row_number().over(window) for window in rivals]
     pairs = scored.withColumn("place", F.greatest(*places)).where(F.col("place") == 1).drop("place")
     wanted = with_office_rules(files, rules).select("file_id", F.explode("missing").alias("raw_name"), "office")
     return wanted.join(pairs, ["file_id", "raw_name"], "left")
 
 
-def _stand_ins(columns: DataFrame, candidates: DataFrame) -> DataFrame:
+def _stand_ins(columns: DataFrame, unruled: DataFrame) -> DataFrame:
     """Each office's pairs of a header and a rule's name that is missing from most files with that header."""
     sent = columns.groupBy("office", "header").agg(F.count("*").alias("sent"))
-    instead = candidates.groupBy("office", "header", "raw_name").agg(F.count("*").alias("instead"))
+    instead = unruled.groupBy("office", "header", "raw_name").agg(F.count("*").alias("instead"))
     return instead.join(sent, ["office", "header"]).where(2 * F.col("instead") > F.col("sent")).drop("instead", "sent")
 
 

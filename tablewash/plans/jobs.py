@@ -61,7 +61,10 @@ def run_job(
     check_replaceable(spark, config.output_path)
 
     _log.info("Cleaning %s", config.input_path)
-    raw = _read_checked_csv(spark, config, schema, multiline) if input_format == "csv" else spark.read.parquet(config.input_path)
+    if input_format == "csv":
+        raw = _read_checked_csv(spark, config, schema, multiline)
+    else:
+        raw = spark.read.parquet(config.input_path)
     with clean(raw, config.rules, exact_medians=exact_medians) as cleaning:
         stored = WRITERS[output_format](cleaning.rows, config.output_path)
     report = cleaning.report

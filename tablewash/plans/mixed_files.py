@@ -65,7 +65,8 @@ class FileCleaning:
 
         def with_fill(position: Column) -> Column:
             fill = F.coalesce(*(F.col(source)[position] for source in ("constants", "median_at", "mode_at")))
-            return F.struct(position.alias("position"), F.col("names")[position].alias("column_name"), fill.alias("fill"))
+            name = F.col("names")[position]
+            return F.struct(position.alias("position"), name.alias("column_name"), fill.alias("fill"))
 
         outputs = (
             self.layouts.join(_by_position(medians, "median_at"), "file_id", "left")

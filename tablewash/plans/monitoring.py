@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.cells import quoted, row_per_column, without_nan
 from tablewash.operators.columns import select_columns
 from tablewash.operators.dates import parse_date_columns
+from tablewash.operators.duplicates import combine_copies
 from tablewash.operators.frequencies import of_most_frequent, value_counts
 from tablewash.operators.medians import lower_medians
 from tablewash.operators.nulls import drop_null_rows
@@ -57,8 +58,8 @@ def fills_by_month(export: DataFrame, feed: Feed, rules: Rules) -> DataFrame:
         ``load_month``, ``kept_rows``, and a ``<name>_median`` or ``<name>_mode`` for each such rule.
     """
     months = F.lit([month for (month,) in feed.rows.select(feed.load_month).distinct().collect()]).cast("array<date>")
-    arrived = F.coalesce("load_month", F.array_min(months))
-    first_arrivals = _with_export(export, feed).groupBy(*map(quoted, export.columns)).agg(F.min(arrived).alias("_since"))
+    since = {"_since": F.min(F.coalesce("load_month", F.array_min(months)))}
+    first_arrivals = combine_copies(_with_export(export, feed), export.columns, rules.columns, since)
     kept = drop_null_rows(parse_date_columns(first_arrivals, rules.dates, rules.date_layouts), rules.required)
     statistics = kept.select(
         "_since",

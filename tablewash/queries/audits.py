@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.operators.dates import parse_date_columns
-from tablewash.operators.duplicates import copies_histogram
+from tablewash.operators.duplicates import copies_histogram, distinct_rows
 from tablewash.operators.nulls import null_drop_costs
 from tablewash.permits import RECORD_ID, RULES
 from tablewash.plans.audits import audit_by, changed_cells, removed_rows
@@ -15,7 +15,7 @@ CANDIDATE_REQUIRED_COLUMNS = [RECORD_ID, "permit_number", "filed_date", "issued_
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full audit of a run, one row per figure: sizes, repeats, dropped columns, date errors, null drops and fills."""
+    """The full audit, one row per figure: sizes, repeats, dropped columns, date errors, null drops and fills."""
     return audit(read_permits(spark, data_dir), RULES).to_frame(spark)
 
 
@@ -43,8 +43,8 @@ def audit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_null_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """What it would cost in distinct rows to require an id, a permit number, two dates and a cost, in that order."""
-    parsed = parse_date_columns(read_permits(spark, data_dir).distinct(), ["filed_date", "issued_date"])
-    return null_drop_costs(parsed, CANDIDATE_REQUIRED_COLUMNS)
+    distinct = distinct_rows(read_permits(spark, data_dir), CANDIDATE_REQUIRED_COLUMNS)
+    return null_drop_costs(parse_date_columns(distinct, RULES.dates), CANDIDATE_REQUIRED_COLUMNS)
 
 
 def audit_by_block(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from tablewash.permits import COLUMNS, RULES
 from tablewash.queries.audits import CANDIDATE_REQUIRED_COLUMNS
-from tablewash.queries.shared_sql import CLEAN_COLUMNS, cleaning_steps, each, union, with_dates
+from tablewash.queries.shared_sql import CLEAN_COLUMNS, cleaning_steps, each, not_nan, union, with_dates
 
 _CLEANED = f"WITH {cleaning_steps('permits')}"
 
@@ -99,7 +99,7 @@ _FILLED_CELLS = union(
     lambda name: f"""
         SELECT record_id, '{name}', '{_method(name)}', NULL, {_fill_as(name, "new_text", "new_number")}
         FROM kept
-        WHERE {_is_filled(name)} AND ({name} IS NULL OR {f"isnan({name}::DOUBLE)" if name in RULES.medians else "false"})
+        WHERE {_is_filled(name)} AND {not_nan(name) if name in RULES.medians else name} IS NULL
     """,
 )
 

@@ -28,7 +28,7 @@ UNWANTED_COLUMNS = [*RULES.drop, "inspector"]
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The permits under the standard rules: no repeats, no sparse columns, real dates, an id in every row, gaps filled."""
+    """The permits under the standard rules: no repeats or sparse columns, real dates, all ids, gaps filled."""
     return clean(read_permits(spark, data_dir), RULES).rows
 
 

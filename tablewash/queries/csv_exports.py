@@ -19,7 +19,7 @@ from tablewash.sources.rule_file import read_rule_file
 
 
 def clean_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job: clean the raw CSV export by a rule file, write CSV and audit, and return the output as read back."""
+    """The main job: clean the CSV export by a rule file, write CSV and audit, and read the output back."""
     return _run_rule_file(spark, land_export(spark, data_dir), EXPORT_SCHEMA)
 
 

@@ -76,7 +76,8 @@ def _if_misfit(name: str) -> str:
 DAMAGED_RECORDS = f"""
     WITH judged AS (
         SELECT *, len(fields)::INT AS field_count,
-            CASE WHEN field_count <> {len(COLUMNS)} THEN NULL {each(_NUMBER_COLUMNS, _if_misfit, " ")} END AS column_name,
+            CASE WHEN field_count <> {len(COLUMNS)} THEN NULL
+                {each(_NUMBER_COLUMNS, _if_misfit, " ")} END AS column_name,
             CASE WHEN field_count < {len(COLUMNS)} THEN 'too_few_fields'
                 WHEN field_count > {len(COLUMNS)} THEN 'too_many_fields'
                 WHEN column_name IS NOT NULL THEN 'bad_number' END AS reason
@@ -86,6 +87,7 @@ DAMAGED_RECORDS = f"""
 """
 
 FIRST_RECORDS = f"""
-    SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id)::INT AS row_no, line_id, {TYPED_FIELDS}
+    SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id)::INT AS row_no, line_id,
+        {TYPED_FIELDS}
     FROM {CSV_RECORDS} QUALIFY row_no <= 5
 """

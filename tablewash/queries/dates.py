@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.operators.dates import backward_dates, day_month_evidence, error_shapes, layout_census, parse_date_columns
+from tablewash.operators.dates import (
+    backward_dates,
+    day_month_evidence,
+    error_shapes,
+    layout_census,
+    parse_date_columns,
+)
+from tablewash.operators.duplicates import distinct_rows
 from tablewash.permits import DATE_TEXT_COLUMNS, RECORD_ID
 from tablewash.queries.inputs import distinct_records, read_permits
 from tablewash.sources.parquet import read_table
@@ -19,7 +26,7 @@ PERMIT_STAGES = [
 
 def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date column of the distinct permits: how many values each layout takes, and how many none does."""
-    return layout_census(read_permits(spark, data_dir).distinct(), DATE_TEXT_COLUMNS)
+    return layout_census(distinct_rows(read_permits(spark, data_dir), DATE_TEXT_COLUMNS), DATE_TEXT_COLUMNS)
 
 
 def date_error_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +42,5 @@ def ambiguous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The permits whose parsed dates run backwards, a sign of swapped day and month or of a wrong century."""
     stages = sorted({name for pair in PERMIT_STAGES for name in pair})
-    return backward_dates(parse_date_columns(distinct_records(spark, data_dir), stages), RECORD_ID, PERMIT_STAGES)
+    records = distinct_records(spark, data_dir, RECORD_ID, *stages)
+    return backward_dates(parse_date_columns(records, stages), RECORD_ID, PERMIT_STAGES)

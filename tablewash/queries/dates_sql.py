@@ -8,7 +8,8 @@ _ATTEMPTS = date_attempts("cell")
 
 
 def _date_cells(table: str) -> str:
-    return f"(UNPIVOT (SELECT {', '.join(DATE_TEXT_COLUMNS)} FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE cell)"
+    texts = f"SELECT {', '.join(DATE_TEXT_COLUMNS)} FROM {table}"
+    return f"(UNPIVOT ({texts}) ON COLUMNS(*) INTO NAME column_name VALUE cell)"
 
 
 LAYOUT_CENSUS = f"""

@@ -24,7 +24,9 @@ from tablewash.sources.stored_table import KeyedTable, StoredTable
 # What the table of current permits holds, in the order that decides between a record's rows in the export.
 STATUS_COLUMNS = ["current_status_date", "issued_date", "current_status", "permit_number", "block", "revised_cost"]
 
-WATCHED_FILLS = Rules(required=[RECORD_ID], medians=["estimated_cost", "revised_cost"], modes=["existing_use", "zipcode"])
+WATCHED_FILLS = Rules(
+    required=[RECORD_ID], medians=["estimated_cost", "revised_cost"], modes=["existing_use", "zipcode"]
+)
 
 
 def clean_updates_saved_fills(spark: SparkSession, data_dir: str) -> DataFrame:

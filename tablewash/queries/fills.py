@@ -69,7 +69,7 @@ def impute_mode_null_majority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A whole null policy: drop rows without id or filing date, then fill by constant, median or mode, whichever comes first."""
+    """A whole null policy: drop rows without id or filing date, then fill by constant, median or mode."""
     parsed = parse_date_columns(read_permits(spark, data_dir).select(*POLICY_COLUMNS), FALLBACK_POLICY.dates)
     return apply_null_policy(materialize(parsed, "parsed"), FALLBACK_POLICY, exact_medians=True)
 
@@ -102,7 +102,8 @@ def impute_cost_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = ["permit_type", "existing_use", "proposed_use", "plansets"]
     records = stored_records(spark, data_dir, RECORD_ID, "estimated_cost", *kinds, *_BUILDING_SIZES)
     assigned = with_roles(records, finite(F.col("estimated_cost")) > 1, RECORD_ID)
-    return _filled(predict_amount(assigned, "estimated_cost", kinds, _BUILDING_SIZES), "estimated_cost", "cost")
+    predicted = predict_amount(assigned, "estimated_cost", kinds, _BUILDING_SIZES)
+    return _filled(predicted, "estimated_cost", "cost")
 
 
 def impute_use_learned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,8 @@ def impute_use_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = ["existing_construction_type"]
     records = stored_records(spark, data_dir, RECORD_ID, "existing_use", "description", *kinds, *_BUILDING_SIZES)
     assigned = with_roles(records, F.isnotnull("existing_use"), RECORD_ID)
-    return _filled(predict_label(assigned, "existing_use", "description", kinds, _BUILDING_SIZES), "existing_use", "use")
+    predicted = predict_label(assigned, "existing_use", "description", kinds, _BUILDING_SIZES)
+    return _filled(predicted, "existing_use", "use")
 
 
 def _filled(predicted: DataFrame, target: str, noun: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewash.operators.duplicates import distinct_rows
 from tablewash.operators.nulls import drop_null_rows
 from tablewash.permits import EXPORT_HEADER, RECORD_ID
 from tablewash.plans.deliveries import Feed
@@ -20,14 +21,14 @@ def read_updates(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(read_table(spark, data_dir, "permit_updates"), id_column="update_id", loaded_column="loaded_at")
 
 
-def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One copy of every permit row that has a record id."""
-    return drop_null_rows(read_permits(spark, data_dir), [RECORD_ID]).distinct()
+def distinct_records(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """The named columns of the distinct permit rows that have a record id."""
+    return distinct_rows(drop_null_rows(read_permits(spark, data_dir), [RECORD_ID]), names)
 
 
 def stored_records(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """Some columns of :func:`distinct_records`, stored so that several passes share one deduplication."""
-    return materialize(distinct_records(spark, data_dir).select(*names), "records")
+    """:func:`distinct_records`, stored so that several passes share one deduplication."""
+    return materialize(distinct_records(spark, data_dir, *names), "records")
 
 
 def land_export(spark: SparkSession, data_dir: str) -> str:

@@ -22,7 +22,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent values of every column but the costs, to judge whether a mode is a sound fill."""
+    """The ten most frequent values of every column but the costs, to see whether a mode is a sound fill."""
     permits = read_permits(spark, data_dir)
     costs = profiles.columns_of_type(permits, DoubleType)
     return frequencies.top_values(permits, [name for name in permits.columns if name not in costs])

@@ -62,7 +62,7 @@ NULL_PAIRS = f"""
 
 _VALUE_COUNTS = union(
     COLUMNS,
-    lambda name: f"SELECT '{name}' AS column_name, {name}::VARCHAR AS value, count(*) AS n FROM permits GROUP BY {name}",
+    lambda name: f"SELECT '{name}' AS column_name, {name}::VARCHAR AS value, count(*) AS n FROM permits GROUP BY 2",
 )
 
 SUGGESTED_RULES = f"""

@@ -34,7 +34,9 @@ def link_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permits, cost and the median wait for issue, by district and filing year, from the clean values."""
-    used = RULES.restricted_to([RECORD_ID, "supervisor_district", "filed_date", "issued_date", "completed_date", "estimated_cost"])
+    used = RULES.restricted_to(
+        [RECORD_ID, "supervisor_district", "filed_date", "issued_date", "completed_date", "estimated_cost"]
+    )
     wait = F.datediff("issued_date", "filed_date")
     permits = clean(read_permits(spark, data_dir), used, exact_medians=True, carry=["permit_number"]).rows.withColumns(
         {"filed_year": F.year("filed_date"), "days_to_issue": F.when(wait >= 0, wait)}

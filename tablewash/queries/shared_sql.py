@@ -108,7 +108,7 @@ def filled(table: str, names: Sequence[str], rules: Rules, fills: str) -> str:
 
 
 def cleaning_steps(table: str) -> str:
-    """The steps ``parsed``, ``kept``, ``fills``, ``saved_fills`` and ``clean`` of the standard rules, with exact medians."""
+    """The standard rules with exact medians, as common table expressions that end in ``clean``."""
     raw_dates = each(RULES.dates, lambda name: f"{name} AS raw_{name}")
     return f"""
         counted AS (SELECT *, {raw_dates}, count(*) AS copies FROM {table} GROUP BY ALL),

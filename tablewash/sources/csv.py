@@ -10,11 +10,24 @@ from tablewash.functions.cells import column
 from tablewash.functions.numbers import read_as
 from tablewash.sources.files import check_replaceable, matching_paths
 
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {
+    "escape": '"',
+    # Left at its default, this option swallows NUL characters inside quotes.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # With enforceSchema off, a file whose header differs fails the read instead of filling the wrong columns.
 READ_OPTIONS = {**DIALECT, "header": "true", "multiLine": "true", "enforceSchema": "false"}
 
+_WRITE_OPTIONS = {
+    **DIALECT,
+    "header": "true",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
 _ROW_NUMBER_BITS = 33
 
@@ -63,13 +76,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     check_replaceable(spark, path)
     # In a table of one column an unquoted null would be an empty line, which readers skip.
     null_text = '""' if len(rows.columns) == 1 else ""
-    rows.write.options(**DIALECT).csv(
-        path,
-        mode="overwrite",
-        header=True,
-        nullValue=null_text,
-        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    )
+    rows.write.options(**_WRITE_OPTIONS).csv(path, mode="overwrite", nullValue=null_text)
     return with_types(spark.read.options(**READ_OPTIONS).schema(text_schema(rows.columns)).csv(path), rows.schema)
 
 

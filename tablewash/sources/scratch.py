@@ -6,6 +6,7 @@ chooses a join.
 """
 
 import tempfile
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,7 +18,7 @@ _SETTING = "spark.checkpoint.dir"
 
 
 class Scratch:
-    """A new, uniquely named folder that lasts until :meth:`release` or the end of the application."""
+    """A new, uniquely named folder that lasts until its ``with`` block or the application ends."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self._folder = f"{_shared_root(spark).rstrip('/')}/tablewash-{label}-{uuid4().hex}"
@@ -25,6 +26,12 @@ class Scratch:
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release()
+
     def path(self, name: str) -> str:
         """A path inside the folder."""
         return f"{self._folder}/{name}"

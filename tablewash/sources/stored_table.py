@@ -1,7 +1,7 @@
 """Parquet tables that change by whole batches and stay readable when a writer stops halfway.
 
 A batch is written to a new folder under ``data``. It becomes part of the table only when the next
-small file under ``versions`` lists it, together with the writer's own record of its progress.
+small file under ``versions`` lists it, together with the record of the batches applied so far.
 Nothing is changed in place or removed. A table takes one writer at a time.
 """
 
@@ -41,9 +41,9 @@ class StoredTable:
         return self._version.get("folders", [])
 
     @property
-    def progress(self) -> Any:
-        """What the writer last recorded about its work, as JSON data."""
-        return self._version.get("progress")
+    def batches(self) -> list[dict[str, Any]]:
+        """What the writer has recorded about each batch that it applied, oldest first."""
+        return self._version.get("batches", [])
 
     @property
     def schema(self) -> StructType:
@@ -62,20 +62,20 @@ class StoredTable:
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         return folder
 
-    def commit(self, folders: Sequence[str], schema: StructType, progress: Any = None) -> None:
-        """Make these folders the table, in one step. The recorded progress stays unless a new one is given."""
+    def commit(self, folders: Sequence[str], schema: StructType, batch: dict[str, Any] | None = None) -> None:
+        """Make these folders the table and record the batch, if one is given, in a single step."""
         version = {
             "number": self._version["number"] + 1,
             "folders": list(folders),
-            "progress": self.progress if progress is None else progress,
+            "batches": [*self.batches, batch] if batch else self.batches,
             "schema": schema.json(),
         }
         publish_json(self.spark, version, f"{self.path}/versions/{version['number']:010}.json")
         self._version = version
 
-    def replace(self, rows: DataFrame, progress: Any = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. They may be computed from its present rows."""
-        self.commit([self.write_folder(rows)], rows.schema, progress)
+        self.commit([self.write_folder(rows)], rows.schema)
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded or abandoned data, for a retention job to remove once no reader needs them."""

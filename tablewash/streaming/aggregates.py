@@ -46,7 +46,7 @@ def daily_quality(
 
 
 def last_known_values(feed: DataFrame, key: str, order: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Per non-null key: its number of ``deliveries``, and each column's last value in ``order`` that is not null or NaN.
+    """Per non-null key: its ``deliveries``, and each column's last value in ``order`` other than null and NaN.
 
     A late row can fill a gap but never overwrites a newer value.
     """

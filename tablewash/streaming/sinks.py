@@ -22,8 +22,9 @@ _BATCH_ID = "_batch_id"
 
 # These jobs accept a row however late it comes, so no watermark evicts their state. RocksDB keeps
 # it on disk instead of the heap, and with the changelog a batch uploads only what it changed.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

@@ -15,7 +15,8 @@ from tablewash.permits import SCHEMA
 
 NAN, INF = float("nan"), float("inf")
 
-TEXTS = ["a", "a", "B", "a ", "", " ", "NA", "Ongoing", "é", "e\u0301", "\U0001f3e0", "\uff5e", '5" x, \\"y"\r\nz', "#1"]
+TEXTS = ["a", "a", "B", "a ", "", " ", "NA", "Ongoing"]
+TEXTS += ["é", "e\u0301", "\U0001f3e0", "\uff5e", '5" x, \\"y"\r\nz', "#1"]
 DATES = [
     "01/02/2020",
     "2020-1-2",
@@ -114,7 +115,7 @@ def _csv_lines(rng):
         csv.writer(line, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
         texts.append(line.getvalue().removesuffix("\r\n"))
     names = ["a.csv"] * 20 + ["A.csv"] * 10 + ["b/c.csv"]
-    return [{"line_id": line_id, "file_name": rng.choice(names), "csv_text": text} for line_id, text in enumerate(texts)]
+    return [{"line_id": line, "file_name": rng.choice(names), "csv_text": text} for line, text in enumerate(texts)]
 
 
 def _updates(rng, permits):
@@ -139,10 +140,8 @@ def _source_file(rng, file_id):
 
 
 def _source_rows(rng):
-    rows = [
-        {"file_id": rng.choice([0] * 10 + [*range(30), 99]), "cells": rng.choices(CELLS, k=rng.choice([0, 3, 7, 7, 12]))}
-        for _ in range(400)
-    ]
+    file_ids, widths = [0] * 10 + [*range(30), 99], [0, 3, 7, 7, 12]
+    rows = [{"file_id": rng.choice(file_ids), "cells": rng.choices(CELLS, k=rng.choice(widths))} for _ in range(400)]
     rows += [row | {"cells": row["cells"] + rng.choice([[], [None], ["x"]])} for row in rng.sample(rows, 80)]
     rng.shuffle(rows)
     return [row | {"row_id": row_id} for row_id, row in enumerate(rows)]
