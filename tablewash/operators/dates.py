@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tablewash.functions.cells import column, quoted, text_shape
 from tablewash.functions.dates import DATE_LAYOUTS, as_date, layout_number, parse_date
 from tablewash.operators.frequencies import value_counts
+from tablewash.operators.skew import lookup_join
+from tablewash.sources.scratch import materialize
 
 _MONTH_FIRST = ("%m/%d/%Y", "%m/%d/%y")
 _DAY_FIRST = ("%d/%m/%Y", "%d/%m/%y")
@@ -64,13 +66,7 @@ def day_month_evidence(rows: DataFrame, key: str, texts: Column) -> DataFrame:
     month_first, day_first = F.col("month_first"), F.col("day_first")
     lead = F.col("day_first_only") - F.col("month_first_only")
     return (
-        rows.select(quoted(key), F.explode(texts).alias("_text"))
-        .where(F.col("_text").contains("/"))
-        .select(
-            quoted(key),
-            parse_date(F.col("_text"), _MONTH_FIRST).alias("month_first"),
-            parse_date(F.col("_text"), _DAY_FIRST).alias("day_first"),
-        )
+        _slash_dates(rows, texts)
         .groupBy(quoted(key))
         .agg(
             F.count_if(month_first.isNotNull() & day_first.isNull()).alias("month_first_only"),
@@ -83,6 +79,31 @@ def day_month_evidence(rows: DataFrame, key: str, texts: Column) -> DataFrame:
     )
 
 
+def swapped_dates(rows: DataFrame, key: str, texts: Column) -> DataFrame:
+    """The cells that month-first parsing misreads, because their key's dates are likely day-first.
+
+    Returns:
+        The input columns, ``column_no``, the ``cell``, and its ``month_first`` and ``day_first`` dates.
+    """
+    evidence = day_month_evidence(rows, key, texts)
+    day_first_keys = materialize(evidence.where(F.col("likely_order") == "day_first").select(quoted(key)), "day-first")
+    readings = _slash_dates(lookup_join(rows, day_first_keys, [key], "left_semi"), texts)
+    return readings.where(F.col("month_first") != F.col("day_first"))
+
+
+def _slash_dates(rows: DataFrame, texts: Column) -> DataFrame:
+    """One row per cell that has a slash, read both ways."""
+    cell = F.col("cell")
+    cells = rows.select("*", F.posexplode(texts).alias("column_no", "cell")).where(cell.contains("/"))
+    return cells.withColumns(
+        {
+            "column_no": F.col("column_no") + 1,
+            "month_first": parse_date(cell, _MONTH_FIRST),
+            "day_first": parse_date(cell, _DAY_FIRST),
+        }
+    )
+
+
 def backward_dates(rows: DataFrame, key: str, steps: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per input row and pair of date columns whose second date lies ``days_back`` before its first."""
     checks = [

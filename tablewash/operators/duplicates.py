@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tablewash.functions.cells import column, quoted, row_digest
-from tablewash.operators.frequencies import value_counts
+from tablewash.operators.frequencies import non_null_modes, value_counts
 from tablewash.operators.skew import lookup_join
+from tablewash.sources.scratch import materialize
 
 
 def combine_copies(
@@ -73,8 +74,7 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
         ``distinct_values`` among them, and ``has_null``.
     """
     keyed = rows.where(column(key).isNotNull())
-    repeated_keys = count_copies(keyed.select(quoted(key)), "_copies").where(F.col("_copies") > 1).drop("_copies")
-    versions = lookup_join(keyed, repeated_keys, [key]).distinct()
+    versions = lookup_join(keyed, _repeated_keys(keyed, key), [key], "left_semi").distinct()
     return (
         value_counts(versions, [name for name in rows.columns if name != key], by=[key])
         .groupBy(quoted(key), "column_name")
@@ -87,6 +87,24 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def merge_versions(rows: DataFrame, key: str) -> DataFrame:
+    """One row per non-null key, in which each column has its most frequent non-null value among the distinct rows.
+
+    Ties go to the smallest value. A key that occurs once keeps its row without being taken apart into cells.
+    """
+    keyed = rows.where(column(key).isNotNull())
+    repeated_keys = _repeated_keys(keyed, key)
+    versions = lookup_join(keyed, repeated_keys, [key], "left_semi").distinct()
+    merged = non_null_modes(versions, [name for name in rows.columns if name != key], by=[key])
+    return lookup_join(keyed, repeated_keys, [key], "left_anti").unionByName(merged)
+
+
+def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that occur more than once. Stored, so that Spark can see whether they are few enough to broadcast."""
+    sizes = count_copies(rows.select(quoted(key)), "_copies")
+    return materialize(sizes.where(F.col("_copies") > 1).drop("_copies"), "repeated-keys")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's greatest row by ``order``, nulls lowest. An aggregate, so a hot key is reduced in parallel."""
     others = F.struct(*(quoted(name) for name in rows.columns if name not in keys))

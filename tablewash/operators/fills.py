@@ -61,6 +61,7 @@ def learn_fills(
     exact_medians: bool = False,
     complete_columns: bool = False,
     null_competes: bool = True,
+    nulls: Mapping[str, int] | None = None,
 ) -> list[Fill]:
     """Find the fill values of all columns in at most two passes. Only one value per column is collected.
 
@@ -71,17 +72,22 @@ def learn_fills(
         exact_medians: Use the exact lower median instead of an observed value within 0.001 in rank.
         complete_columns: Also find values for columns without nulls, for use on other rows.
         null_competes: Whether null can be the mode. If not, the most frequent other value is taken.
+        nulls: The columns' null counts, where the caller has them already. They are not counted again.
     """
     rules = rules.restricted_to(rows.columns)
     check_fill_rules(rows, rules)
-    if not rules.filled:
-        return []
-    nulls, middles = _measure(rows, rules)
-    wanted = [name for name in rules.filled if nulls[name] or complete_columns]
-    unsettled = [name for name in wanted if name not in rules.constants]
-    middles = {name: middles[name] for name in unsettled if name in middles}
+    nulls = dict(nulls or {})
+
+    def may_need_fill(name: str) -> bool:
+        return complete_columns or nulls.get(name) != 0
+
+    to_sketch = [name for name in rules.medians if may_need_fill(name) and name not in rules.constants]
+    counted, middles = _measure(rows, [name for name in rules.filled if name not in nulls], to_sketch)
+    nulls |= counted
+    wanted = [name for name in rules.filled if may_need_fill(name)]
+    middles = {name: middles[name] for name in wanted if name in middles}
     to_rank = [middle for middle in middles.values() if exact_medians or not middle.is_usable]
-    to_vote = [name for name in unsettled if name in rules.modes and name not in middles]
+    to_vote = [name for name in rules.modes if name in wanted and name not in {*rules.constants, *middles}]
     found = {name: middle.estimate for name, middle in middles.items()}
     found |= _counted_values(rows, to_rank, to_vote, null_competes)
 
@@ -109,20 +115,24 @@ def fill_constants(rows: DataFrame, values: Mapping[str, FillValue]) -> DataFram
     return rows.withColumns(filled)
 
 
-def _measure(rows: DataFrame, rules: Rules) -> tuple[dict[str, int], dict[str, Middle]]:
-    """The first pass: every fill column's nulls, and the sketch of every median column that has numbers."""
-    fields = [rows.schema[name] for name in rules.medians]
+def _measure(
+    rows: DataFrame, to_count: Sequence[str], to_sketch: Sequence[str]
+) -> tuple[dict[str, int], dict[str, Middle]]:
+    """The first pass: null counts, and the sketches of those median columns that have any number."""
+    if not to_count and not to_sketch:
+        return {}, {}
+    fields = [rows.schema[name] for name in to_sketch]
     row_count, present, observed, sketches = (
         with_few_partials(rows)
         .agg(
             F.count("*"),
-            F.array(*(F.count(quoted(name)) for name in rules.filled)),
+            F.array(*(F.count(quoted(name)) for name in to_count)),
             F.array(*(F.count(without_nan(field)) for field in fields)),
             F.array(*map(Middle.sketch, fields)),
         )
         .first()
     )
-    nulls = {name: row_count - count for name, count in zip(rules.filled, present)}
+    nulls = {name: row_count - count for name, count in zip(to_count, present)}
     middles = {field.name: Middle(field, n, *sketch) for field, n, sketch in zip(fields, observed, sketches) if n}
     return nulls, middles
 

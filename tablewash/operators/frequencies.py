@@ -52,6 +52,17 @@ def modes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*map(quoted, keys)).agg(of_most_frequent("value_text").alias("value_text"))
 
 
+def non_null_modes(rows: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per group, with each named column's most frequent value. Null wins only where there is no other."""
+    counts = value_counts(rows, names, by)
+    votes = counts.withColumn("occurrences", F.when(F.isnull("value"), 0).otherwise(F.col("occurrences")))
+    # A group's map has one entry per named column.
+    by_column = F.map_from_entries(F.collect_list(F.struct("column_name", "value_text"))).alias("_modes")
+    typed = (F.col("_modes")[name].cast(rows.schema[name].dataType.simpleString()).alias(name) for name in names)
+    groups = [quoted(name) for name in by]
+    return modes(votes, [*by, "column_name"]).groupBy(*groups).agg(by_column).select(*groups, *typed)
+
+
 def top_values(rows: DataFrame, names: Sequence[str], places: int = 10) -> DataFrame:
     """Each column's most frequent values, with their ``place``, ``occurrences`` and ``share`` of the rows.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.cells import column, finite, how_many, quoted, row_per_column, without_nan
 from tablewash.operators.fills import learn_fills
-from tablewash.operators.frequencies import modes, value_counts
+from tablewash.operators.frequencies import non_null_modes, value_counts
 from tablewash.operators.medians import lower_medians
 from tablewash.operators.nulls import has_all
 from tablewash.operators.skew import lookup_join
@@ -62,18 +62,16 @@ def fill_with_group_modes(rows: DataFrame, names: Sequence[str], by: Sequence[st
     """
     grouped = has_all(by)
     fillable = grouped & ~has_all(names)
-    counts = value_counts(rows.where(grouped), names, by).where(F.isnotnull("value"))
-    # A group's map has one entry per filled column.
-    by_column = F.map_from_entries(F.collect_list(F.struct("column_name", "value_text"))).alias("_modes")
-    group_modes = modes(counts, [*by, "column_name"]).groupBy(*map(quoted, by)).agg(by_column)
-    mode_of = {name: F.col("_modes")[name].cast(rows.schema[name].dataType) for name in names}
+    aliases = {name: f"_mode_{name}" for name in names}
+    group_modes = non_null_modes(rows.where(grouped), names, by).withColumnsRenamed(aliases)
+    mode_of = {name: column(alias) for name, alias in aliases.items()}
     filled = lookup_join(rows.where(fillable), group_modes, by, "left").withColumns(
         {
             **{name: F.coalesce(quoted(name), mode) for name, mode in mode_of.items()},
             "cells_filled": how_many([column(name).isNull() & mode.isNotNull() for name, mode in mode_of.items()]),
         }
     )
-    return rows.where(~fillable).withColumn("cells_filled", F.lit(0)).unionByName(filled.drop("_modes"))
+    return rows.where(~fillable).withColumn("cells_filled", F.lit(0)).unionByName(filled.drop(*aliases.values()))
 
 
 def median_fill_impact(rows: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -35,17 +35,46 @@ def lower_medians(counts: DataFrame, keys: Sequence[str], *, most_values: float
     counts = counts.where(F.isnotnull("value"))
     if most_values is None:
         counts, most_values = materialize_counted(counts, "value-counts")
-    middle = F.shiftright(F.sum("occurrences").over(Window.partitionBy(*map(quoted, keys))) + 1, 1)
     if most_values <= _ONE_TASK_VALUES:
-        candidates = counts.withColumn(_RANK, middle)
+        candidates = _with_middle_rank(counts, keys)
     else:
         sliced = range_slices(counts, [*keys, "value"])
-        totals = sliced.groupBy(*map(quoted, keys), SLICE).agg(F.sum("occurrences").alias("occurrences"))
-        middle_slices = _holding_rank(totals.withColumn(_RANK, middle), keys, SLICE).drop("occurrences")
-        candidates = null_safe_join(sliced, middle_slices, [*keys, SLICE])
+        candidates = null_safe_join(sliced, _middle_slices(sliced, keys), [*keys, SLICE])
     return _holding_rank(candidates, keys, "value").select(*map(quoted, keys), "value_text")
 
 
+def running_medians(counts: DataFrame, keys: Sequence[str], periods: Column, *, most_values: float) -> DataFrame:
+    """:func:`lower_medians` as of each ``period`` in an array, over the counts whose ``since`` is no later.
+
+    Only the slices' totals are carried from period to period. The values themselves are repeated
+    just for the one slice that holds a period's middle.
+    """
+    counts = counts.where(F.isnotnull("value"))
+    if most_values <= _ONE_TASK_VALUES:
+        sliced = counts.withColumn(SLICE, F.lit(0))
+    else:
+        sliced = range_slices(counts, [*keys, "value"])
+    groups, has_arrived = ["period", *keys], F.col("since") <= F.col("period")
+    totals = _totals(sliced, [*keys, SLICE, "since"]).withColumn("period", F.explode(periods)).where(has_arrived)
+    candidates = null_safe_join(sliced, _middle_slices(totals, groups), [*keys, SLICE]).where(has_arrived)
+    return _holding_rank(candidates, groups, "value").select(*map(quoted, groups), "value_text")
+
+
+def _totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*map(quoted, keys)).agg(F.sum("occurrences").alias("occurrences"))
+
+
+def _with_middle_rank(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    size = F.sum("occurrences").over(Window.partitionBy(*map(quoted, keys)))
+    return counts.withColumn(_RANK, F.ceil(size / 2))
+
+
+def _middle_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the slice that holds its median, and the median's rank within that slice."""
+    totals = _with_middle_rank(_totals(sliced, [*keys, SLICE]), keys)
+    return _holding_rank(totals, keys, SLICE).drop("occurrences")
+
+
 def _holding_rank(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each group's row whose occurrences cover the wanted rank, with the rank now counted within that row."""
     so_far = Window.partitionBy(*map(quoted, keys)).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)

@@ -27,7 +27,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """Give every row the ``lookup`` row of its key, as an inner or left join in which null is a key.
+    """Join rows to the ``lookup`` row of their key, null included, as an inner or any kind of left join.
 
     Neither side is assumed to be small; Spark broadcasts the lookup if its size allows. A first
     pass over the keys finds the hot ones. Their rows are dealt out to several tasks and their

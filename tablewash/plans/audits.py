@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.cells import column, how_many, quoted, row_per_column, without_nan
+from tablewash.functions.cells import column, how_many, quoted, row_digest, row_per_column, without_nan
 from tablewash.functions.dates import as_date
 from tablewash.operators.columns import bind_rules, standardize_columns
 from tablewash.operators.duplicates import count_copies
 from tablewash.operators.fills import MEDIAN, Fill
 from tablewash.operators.nulls import drop_null_rows, has_all
 from tablewash.operators.profiles import null_counts
-from tablewash.plans.cleaning import COPIES, Cleaning, unparsed
+from tablewash.plans.cleaning import COPIES, Cleaning, clean, unparsed
 from tablewash.rules import Rules
 from tablewash.sources.memory import small_frame
 
@@ -82,10 +82,19 @@ def removed_rows(table: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def nulls_before_and_after(table: DataFrame, cleaning: Cleaning) -> DataFrame:
-    """Each column's nulls and their share in the raw table and in the clean one; null there if it was dropped."""
-    before = null_counts(standardize_columns(table)).toDF("column_name", "raw_nulls", "raw_share")
-    after = null_counts(cleaning.rows).toDF("column_name", "clean_nulls", "clean_share")
+def nulls_before_and_after(table: DataFrame, rules: Rules) -> DataFrame:
+    """Each column's nulls and their share in the raw table and in the clean one; null there if it is dropped.
+
+    Of a column that cleaning does not change, only its presence matters. So it goes through the run
+    as a flag, and the row's digest tells the repeats in its place.
+    """
+    bound, table = bind_rules(rules, table.columns), standardize_columns(table)
+    unchanged = [name for name in table.columns if name not in [*bound.dates, *bound.filled]]
+    flags = {name: F.when(column(name).isNotNull(), True) for name in unchanged}
+    digest = max(table.columns, key=len) + "_digest"
+    cleaning = clean(table.withColumns({**flags, digest: row_digest(table.schema.fields)}), bound)
+    before = null_counts(table).toDF("column_name", "raw_nulls", "raw_share")
+    after = null_counts(cleaning.rows.drop(digest)).toDF("column_name", "clean_nulls", "clean_share")
     return before.join(after, "column_name", "left")
 
 

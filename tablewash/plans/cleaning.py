@@ -20,7 +20,7 @@ from tablewash.operators.columns import bind_rules, drop_columns, order_columns,
 from tablewash.operators.dates import parse_date_columns
 from tablewash.operators.duplicates import count_copies, distinct_rows
 from tablewash.operators.fills import Fill, apply_fills, check_fill_rules, learn_fills
-from tablewash.operators.nulls import drop_null_rows, first_missing
+from tablewash.operators.nulls import drop_null_rows, first_missing, has_all
 from tablewash.plans.report import CleaningReport, DateCounts
 from tablewash.rules import Rules
 from tablewash.sources.files import read_json, write_json
@@ -92,8 +92,9 @@ def clean(
     trace = scratch.store(trace.observe(observation, *_audit_counts(active)))
 
     kept = drop_null_rows(trace, active.required)
-    fills = learn_fills(kept, active, exact_medians=exact_medians)
     counts = observation.get
+    nulls = {name: counts[f"gaps {name}"] for name in active.filled}
+    fills = learn_fills(kept, active, exact_medians=exact_medians, nulls=nulls)
     report = CleaningReport(
         initial_rows=counts["initial rows"],
         unique_rows=counts["unique rows"],
@@ -114,12 +115,14 @@ def _with_parsed_dates(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _audit_counts(rules: Rules) -> list[Column]:
+    is_kept, first_lacking = has_all(rules.required), first_missing(rules.required)
     return [
         total(COPIES).alias("initial rows"),
         F.count("*").alias("unique rows"),
         *(F.count(quoted(name)).alias(f"parsed {name}") for name in rules.dates),
         *(F.count(quoted(unparsed(name))).alias(f"unparsed {name}") for name in rules.dates),
-        *(F.count_if(first_missing(rules.required) == name).alias(f"lacking {name}") for name in rules.required),
+        *(F.count_if(first_lacking == name).alias(f"lacking {name}") for name in rules.required),
+        *(F.count_if(is_kept & column(name).isNull()).alias(f"gaps {name}") for name in rules.filled),
     ]
 
 

@@ -56,6 +56,15 @@ def propose_headers(files: DataFrame, rows: DataFrame, rules: DataFrame, min_sco
     return wanted.join(pairs, ["file_id", "raw_name"], "left")
 
 
+def repaired_files(files: DataFrame, proposals: DataFrame) -> DataFrame:
+    """The files that have a proposal, with each proposed header replaced by the name that the rules use."""
+    # A file's map has at most one entry per header.
+    renames = F.map_from_entries(F.collect_list(F.struct("column_no", "raw_name"))).alias("renames")
+    by_file = proposals.where(F.isnotnull("column_no")).groupBy("file_id").agg(renames)
+    headers = F.transform("headers", lambda header, position: F.coalesce(F.col("renames")[position + 1], header))
+    return files.join(by_file, "file_id").withColumn("headers", headers).drop("renames")
+
+
 def _stand_ins(columns: DataFrame, unruled: DataFrame) -> DataFrame:
     """Each office's pairs of a header and a rule's name that is missing from most files with that header."""
     sent = columns.groupBy("office", "header").agg(F.count("*").alias("sent"))

@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.functions.cells import quoted, row_per_column, without_nan
+from tablewash.functions.cells import column, quoted, row_per_column, without_nan
 from tablewash.operators.columns import select_columns
 from tablewash.operators.dates import parse_date_columns
 from tablewash.operators.duplicates import combine_copies
 from tablewash.operators.frequencies import of_most_frequent, value_counts
-from tablewash.operators.medians import lower_medians
+from tablewash.operators.medians import running_medians
 from tablewash.operators.nulls import drop_null_rows
 from tablewash.plans.deliveries import Feed
 from tablewash.rules import Rules
+from tablewash.sources.memory import small_frame
 from tablewash.sources.scratch import materialize_counted
 
 _WHOLE_NUMBER = "decimal(15, 0)"
@@ -52,44 +53,52 @@ def fills_by_month(export: DataFrame, feed: Feed, rules: Rules) -> DataFrame:
     """Per ``load_month``: the exact medians and modes of the export and all deliveries up to that month's end.
 
     The statistics cover the ``kept_rows``, the distinct ones that have every required value. Rows
-    are deduplicated once and dated by their first arrival; only value counts are carried forward.
+    are deduplicated once and dated by their first arrival, so the work does not grow with the months.
 
     Returns:
         ``load_month``, ``kept_rows``, and a ``<name>_median`` or ``<name>_mode`` for each such rule.
     """
-    months = F.lit([month for (month,) in feed.rows.select(feed.load_month).distinct().collect()]).cast("array<date>")
-    since = {"_since": F.min(F.coalesce("load_month", F.array_min(months)))}
+    found_months = [month for (month,) in feed.rows.select(feed.load_month).distinct().collect()]
+    months = F.lit(found_months).cast("array<date>")
+    since = {"since": F.min(F.coalesce("load_month", F.array_min(months)))}
     first_arrivals = combine_copies(_with_export(export, feed), export.columns, rules.columns, since)
     kept = drop_null_rows(parse_date_columns(first_arrivals, rules.dates, rules.date_layouts), rules.required)
-    statistics = kept.select(
-        "_since",
-        *(without_nan(kept.schema[name]).alias(f"{name}_median") for name in rules.medians),
-        *(F.col(quoted(name)).alias(f"{name}_mode") for name in rules.modes),
-    )
-    fields = statistics.schema.fields[1:]
-    arrivals, arrival_count = materialize_counted(
-        value_counts(statistics, [field.name for field in fields], by=["_since"]), "arrivals"
+    medians = {f"{name}_median": without_nan(kept.schema[name]) for name in rules.medians}
+    modes = {f"{name}_mode": column(name) for name in rules.modes}
+    # A constant column is counted along with the others: its occurrences are the number of rows.
+    statistics = {"kept_rows": F.lit(0), **medians, **modes}
+    cells = kept.withColumns(statistics)
+    counts, size = materialize_counted(value_counts(cells, list(statistics), by=["since"]), "arrivals")
+
+    is_median = F.col("column_name").isin(list(medians))
+    results = _running_modes(counts.where(~is_median), months).unionByName(
+        running_medians(counts.where(is_median), ["column_name"], months, most_values=size), allowMissingColumns=True
     )
-    counts = (
-        arrivals.withColumn("load_month", F.explode(months))
-        .where(F.col("load_month") >= F.col("_since"))
-        .groupBy("load_month", "column_name", "value", "value_text")
-        .agg(F.sum("occurrences").alias("occurrences"))
+
+    def result_of(name: str, field: str) -> Column:
+        return F.max(F.when(F.col("column_name") == name, F.col(field)))
+
+    by_month = results.groupBy(F.col("period").alias("load_month")).agg(
+        result_of("kept_rows", "occurrences").alias("kept_rows"),
+        *(result_of(name, "value_text").cast(cells.schema[name].dataType).alias(name) for name in medians | modes),
     )
-    keys, is_median = ["load_month", "column_name"], F.col("column_name").endswith("_median")
-    totals = counts.groupBy(*keys).agg(F.sum("occurrences").alias("rows"), of_most_frequent("value_text").alias("mode"))
-    medians = lower_medians(counts.where(is_median), keys, most_values=arrival_count)
-    found = F.when(is_median, F.col("value_text")).otherwise(F.col("mode"))
+    every_month = small_frame(export.sparkSession, [(month,) for month in found_months], "load_month date")
+    return every_month.join(by_month, "load_month", "left").fillna({"kept_rows": 0})
+
+
+def _running_modes(counts: DataFrame, months: Column) -> DataFrame:
+    """Each column's leading value as of every month. Counts only grow, so it led the values of some earlier arrival."""
+    leader = of_most_frequent(F.struct("value", "value_text", "occurrences")).alias("leader")
+    so_far = F.sum("occurrences").over(Window.partitionBy("column_name", "value").orderBy("since"))
     return (
-        totals.join(medians, keys, "left")
-        .groupBy("load_month")
-        .agg(
-            F.max("rows").alias("kept_rows"),
-            *(
-                F.max(F.when(F.col("column_name") == field.name, found)).cast(field.dataType).alias(field.name)
-                for field in fields
-            ),
-        )
+        counts.withColumn("occurrences", so_far)
+        .groupBy("column_name", "since")
+        .agg(leader)
+        .select("column_name", "since", "leader.*", F.explode(months).alias("period"))
+        .where(F.col("since") <= F.col("period"))
+        .groupBy("period", "column_name")
+        .agg(leader)
+        .select("period", "column_name", "leader.value_text", "leader.occurrences")
     )
 
 

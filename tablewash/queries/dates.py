@@ -9,6 +9,7 @@ from tablewash.operators.dates import (
     error_shapes,
     layout_census,
     parse_date_columns,
+    swapped_dates,
 )
 from tablewash.operators.duplicates import distinct_rows
 from tablewash.permits import DATE_TEXT_COLUMNS, RECORD_ID
@@ -39,6 +40,11 @@ def ambiguous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_month_evidence(read_table(spark, data_dir, "source_rows"), "file_id", F.col("cells"))
 
 
+def day_first_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of a likely day-first file that cleaning would misread, with the date it gets and the one meant."""
+    return swapped_dates(read_table(spark, data_dir, "source_rows"), "file_id", F.col("cells")).drop("cells")
+
+
 def date_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The permits whose parsed dates run backwards, a sign of swapped day and month or of a wrong century."""
     stages = sorted({name for pair in PERMIT_STAGES for name in pair})

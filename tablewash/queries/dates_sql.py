@@ -31,17 +31,24 @@ ERROR_SHAPES = f"""
     FROM {_date_cells("permits")} WHERE {parsed_date("cell")} IS NULL GROUP BY ALL
 """
 
+_READINGS = f"""(
+    SELECT row_id, file_id, column_no::INT AS column_no, cell,
+        coalesce({", ".join(_ATTEMPTS[5:7])}) AS month_first, coalesce({", ".join(_ATTEMPTS[7:9])}) AS day_first
+    FROM source_rows, unnest(cells) WITH ORDINALITY fields(cell, column_no)
+)"""
+
 DAY_MONTH_EVIDENCE = f"""
-    WITH readings AS (
-        SELECT file_id, coalesce({", ".join(_ATTEMPTS[5:7])}) AS month_first,
-            coalesce({", ".join(_ATTEMPTS[7:9])}) AS day_first
-        FROM (SELECT file_id, unnest(cells) AS cell FROM source_rows)
-    )
     SELECT file_id, count(*) - count(day_first) AS month_first_only, count(*) - count(month_first) AS day_first_only,
         count(*) FILTER (month_first <> day_first) AS ambiguous,
         count(*) FILTER (month_first = day_first) AS same_both_ways,
         ['month_first', 'unknown', 'day_first'][2 + sign(day_first_only - month_first_only)] AS likely_order
-    FROM readings WHERE coalesce(month_first, day_first) IS NOT NULL GROUP BY file_id
+    FROM {_READINGS} WHERE coalesce(month_first, day_first) IS NOT NULL GROUP BY file_id
+"""
+
+SWAPPED_DATES = f"""
+    FROM {_READINGS}
+    WHERE month_first <> day_first
+        AND file_id IN (SELECT file_id FROM ({DAY_MONTH_EVIDENCE}) WHERE likely_order = 'day_first')
 """
 
 _STAGES = ["filed_date", "approved_date", "issued_date", "completed_date"]

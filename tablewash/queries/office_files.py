@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.names import base_name
-from tablewash.plans.header_matching import propose_headers
+from tablewash.plans.header_matching import propose_headers, repaired_files
 from tablewash.plans.headers import header_changes, missing_columns, standardized_headers
 from tablewash.plans.mixed_files import clean_files, unify_files
 from tablewash.queries.inputs import output_path
 from tablewash.sources.parquet import read_table, write_parquet
+from tablewash.sources.scratch import materialize
 
 # The permit columns that the offices report.
 REPORTED_COLUMNS = [
@@ -75,5 +76,12 @@ def audit_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_files(*_read(spark, data_dir, _FILES, _ROWS, _RULES)).audit()
 
 
+def audit_repaired_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What accepting the proposed headers would win back: the audit lines of the rejected files once renamed."""
+    files, rows, rules = _read(spark, data_dir, _FILES, _ROWS, _RULES)
+    repaired = materialize(repaired_files(files, propose_headers(files, rows, rules)), "repaired-files")
+    return clean_files(repaired, rows, rules).audit()
+
+
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]

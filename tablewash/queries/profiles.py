@@ -6,14 +6,12 @@ from pyspark.sql.types import DoubleType, StringType
 from tablewash.operators import frequencies, profiles, sketches
 from tablewash.permits import MEASURES, RECORD_ID, RULES
 from tablewash.plans.audits import nulls_before_and_after
-from tablewash.plans.cleaning import clean
 from tablewash.queries.inputs import read_permits
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column's nulls before and after cleaning, to see which gaps the rules close, leave or open."""
-    permits = read_permits(spark, data_dir)
-    return nulls_before_and_after(permits, clean(permits, RULES))
+    return nulls_before_and_after(read_permits(spark, data_dir), RULES)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.cells import finite
-from tablewash.operators.duplicates import key_conflicts, repeats_by_key
+from tablewash.operators.duplicates import key_conflicts, merge_versions, repeats_by_key
 from tablewash.operators.frequencies import value_counts
 from tablewash.operators.linking import link_cases
 from tablewash.operators.medians import lower_medians
@@ -25,6 +25,11 @@ def record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_conflicts(read_permits(spark, data_dir), RECORD_ID)
 
 
+def merge_record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One raw row per record id, each column decided by majority among its versions."""
+    return merge_versions(read_permits(spark, data_dir), RECORD_ID)
+
+
 def link_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the records into cases through shared permit numbers and refilings. A blank number links nothing."""
     usable_number = F.when(F.trim("permit_number") != "", F.col("permit_number"))

@@ -1,7 +1,7 @@
 """The expected results of :mod:`tablewash.queries.records`."""
 
 from tablewash.permits import COLUMNS, RECORD_ID
-from tablewash.queries.shared_sql import DISTINCT_RECORDS, cleaning_steps, lower_median, union
+from tablewash.queries.shared_sql import DISTINCT_RECORDS, cleaning_steps, each, lower_median, mode_of, union
 
 RESIDUAL_DUPLICATES = f"""
     WITH {cleaning_steps("permits")}
@@ -19,6 +19,17 @@ RECORD_CONFLICTS = f"WITH records AS MATERIALIZED {DISTINCT_RECORDS} " + union(
     """,
 )
 
+
+def _majority(name: str) -> str:
+    versions = f"(FROM records WHERE record_id = r.record_id AND {name} IS NOT NULL)"
+    return f"{mode_of(name, versions)} AS {name}"
+
+
+MERGED_VERSIONS = f"""
+    WITH records AS MATERIALIZED {DISTINCT_RECORDS}
+    SELECT {each(COLUMNS, _majority)} FROM (SELECT DISTINCT record_id FROM records) r
+"""
+
 CASES = """
     WITH RECURSIVE filings AS (
         SELECT DISTINCT record_id, CASE WHEN trim(permit_number, ' ') <> '' THEN permit_number END AS number

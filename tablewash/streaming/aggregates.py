@@ -65,9 +65,9 @@ def track_modes(feed: DataFrame, names: Sequence[str], path: str, trigger: Trigg
     Counts only grow, so the new mode is the saved one or a value that the batch has touched. The
     other counts stay in the state and are not read.
     """
+    table = StoredTable(feed.sparkSession, path)
 
     def store(touched: DataFrame, _: int) -> None:
-        table = StoredTable(touched.sparkSession, path)
         contenders = touched.withColumn("nulls", F.when(F.isnull("value"), F.col("occurrences")).otherwise(0))
         if table.exists:
             contenders = contenders.unionByName(table.read())

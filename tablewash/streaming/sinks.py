@@ -48,10 +48,10 @@ def upsert_to_table(
 
     The rows are whole results and not increments, so storing a batch again after a stop is harmless.
     """
+    table = KeyedTable(results.sparkSession, path, keys, [_BATCH_ID])
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        stamped = changed.withColumn(_BATCH_ID, F.lit(batch_id).cast("bigint"))
-        KeyedTable(changed.sparkSession, path, keys, [_BATCH_ID]).merge(stamped)
+        table.merge(changed.withColumn(_BATCH_ID, F.lit(batch_id).cast("bigint")))
 
     return for_each_update(results, store, path, trigger)
 

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from tablewash import Rules
 from tablewash.plans.deliveries import (
     Feed,
     append_history,
@@ -12,7 +13,7 @@ from tablewash.plans.deliveries import (
     start_distinct_table,
     start_keyed_table,
 )
-from tablewash.plans.monitoring import unusable_drift
+from tablewash.plans.monitoring import fills_by_month, unusable_drift
 from tablewash.sources import stored_table
 from tablewash.sources.stored_table import KeyedTable, StoredTable
 from tests.helpers import assert_rows
@@ -129,6 +130,13 @@ def test_a_second_writer_cannot_overwrite_a_version(spark, tmp_path):
     assert StoredTable(spark, str(tmp_path)).read().count() == 1
 
 
+def test_months_before_the_first_kept_row_have_no_fill_values(spark):
+    deliveries = {1: [(None, 1, "x")], 2: [(1, 4, "a"), (2, 9, None)], 3: [(1, 4, "a"), (3, 9, None)]}
+    rules = Rules(required=["key"], medians=["version"], modes=["state"])
+    result = fills_by_month(spark.createDataFrame([], SCHEMA), feed_of(spark, deliveries), rules)
+    assert_rows(result, [(JANUARY, 0, None, None), (FEBRUARY, 2, 4, "a"), (MARCH, 3, 9, None)])
+
+
 def test_a_rise_of_exactly_the_tolerance_is_no_drift(spark):
     def rows(nulls):
         return [(1, 1, None)] * nulls + [(1, 1, "x")] * (10 - nulls)

@@ -60,6 +60,7 @@ EXPECTED = {
     audits.cell_change_log: audits_sql.CHANGED_CELLS,
     records.residual_duplicates: records_sql.RESIDUAL_DUPLICATES,
     records.record_conflicts: records_sql.RECORD_CONFLICTS,
+    records.merge_record_versions: records_sql.MERGED_VERSIONS,
     records.link_records: records_sql.CASES,
     records.permit_summary: records_sql.SUMMARY_BY_DISTRICT_AND_YEAR,
     profiles.null_profile: profiles_sql.NULLS_BEFORE_AND_AFTER,
@@ -70,6 +71,7 @@ EXPECTED = {
     dates.date_format_census: dates_sql.LAYOUT_CENSUS,
     dates.date_error_shapes: dates_sql.ERROR_SHAPES,
     dates.ambiguous_dates: dates_sql.DAY_MONTH_EVIDENCE,
+    dates.day_first_corrections: dates_sql.SWAPPED_DATES,
     dates.date_order_check: dates_sql.BACKWARD_DATES,
     office_files.standardize_names: office_files_sql.STANDARD_NAMES,
     office_files.name_collisions: office_files_sql.NAME_COLLISIONS,

@@ -2,8 +2,9 @@ import random
 import re
 
 from tablewash.plans.header_matching import propose_headers
-from tablewash.queries.office_files import column_contract, match_unknown_headers
-from tests.helpers import assert_rows, run_sql
+from tablewash.queries.office_files import audit_repaired_files, column_contract, match_unknown_headers
+from tablewash.queries.office_files_sql import FILE_AUDIT, MISSING_COLUMNS
+from tests.helpers import assert_matches_sql, assert_rows, run_sql
 
 USUAL = ["Record ID", "Filed Date", "Use", "Memo"]
 
@@ -50,6 +51,21 @@ def test_respelled_columns_are_found_and_absent_ones_are_not_invented(spark, sam
         assert row.proposed_header in (respellings or [None])
 
 
+def test_repaired_files_are_cleaned_like_files_that_were_spelled_right(spark, sample_dir):
+    letters = "regexp_replace(lower({}), '[^a-z0-9]', '', 'g')".format
+    respelled_by_hand = f"""
+        SELECT file_id, f.office, list(coalesce(raw_name, header) ORDER BY place) AS headers
+        FROM main.source_files f CROSS JOIN unnest(headers) WITH ORDINALITY names(header, place)
+        LEFT JOIN (SELECT file_id AS lacking, raw_name FROM ({MISSING_COLUMNS})) m
+            ON lacking = file_id AND {letters("raw_name")} = {letters("header")}
+        GROUP BY file_id, f.office HAVING count(raw_name) > 0
+    """
+    expected = f"WITH repaired AS ({respelled_by_hand}), source_files AS (FROM repaired) FROM ({FILE_AUDIT})"
+    audit = audit_repaired_files(spark, sample_dir)
+    assert_matches_sql(audit, sample_dir, expected)
+    assert audit.where("status = 'cleaned' AND final_rows > 0").count() > 0
+
+
 def test_every_missing_column_gets_one_row(spark, awkward_dir, empty_dir):
     for data_dir in (awkward_dir, empty_dir):
         missing = column_contract(spark, data_dir).select("file_id", "raw_name")

@@ -11,7 +11,7 @@ from tablewash import Rules
 from tablewash.operators.fills import learn_fills
 from tablewash.operators.frequencies import value_counts
 from tablewash.operators.linking import link_cases
-from tablewash.operators.medians import lower_medians
+from tablewash.operators.medians import lower_medians, running_medians
 from tablewash.operators.skew import SLICE, lookup_join, range_slices, with_previous_row
 from tests.helpers import assert_rows
 
@@ -23,14 +23,19 @@ def lopsided_keys(count):
     return [rng.choice([None, 0, 0, rng.randrange(40)]) for _ in range(count)]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, how):
     keys = lopsided_keys(600)
     names = {key: f"name {key}" for key in [None, *range(0, 60, 2)]}
     rows = spark.createDataFrame([(key,) for key in keys], "key int")
     lookup = spark.createDataFrame(list(names.items()), "key bigint, name string")
-    expected = [(key, names.get(key)) for key in keys if how == "left" or key in names]
-    assert_rows(lookup_join(rows, lookup, ["key"], how, hot_key_rows=20), expected)
+    expected = {
+        "inner": [(key, names[key]) for key in keys if key in names],
+        "left": [(key, names.get(key)) for key in keys],
+        "left_semi": [(key,) for key in keys if key in names],
+        "left_anti": [(key,) for key in keys if key not in names],
+    }
+    assert_rows(lookup_join(rows, lookup, ["key"], how, hot_key_rows=20), expected[how])
 
 
 def test_identical_rows_of_a_hot_key_reach_several_tasks(spark, configure):
@@ -72,6 +77,17 @@ def test_group_medians(spark, configure, most_values):
     assert_rows(lower_medians(counts, ["key"], most_values=most_values), expected)
 
 
+@pytest.mark.parametrize("most_values", [900, float("inf")], ids=["whole", "sliced"])
+def test_running_medians_move_between_slices(spark, configure, most_values):
+    configure("spark.sql.shuffle.partitions", "11")
+    rng = random.Random(1)
+    data = [(since, rng.randrange(100 * since, 100 * since + 150)) for since in rng.choices([1, 2, 4], k=900)]
+    counts = value_counts(spark.createDataFrame([*data, (0, None)], "since int, amount int"), ["amount"], by=["since"])
+    medians = running_medians(counts, ["column_name"], F.lit([0, 1, 2, 3, 4]), most_values=most_values)
+    expected = [(period, median_low(value for since, value in data if since <= period)) for period in range(1, 5)]
+    assert_rows(medians.select("period", F.col("value_text").cast("int")), expected)
+
+
 @pytest.mark.parametrize("count", [1, 2, 499, 1_001, 300_000])
 def test_table_median_stays_exact_when_narrowed_by_a_sketch(spark, count):
     rows = spark.range(0, count, numPartitions=16).selectExpr("id * 7919 % 1000003 AS scattered", "id * id AS rising")
