@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -35,7 +35,8 @@ _ROW_NUMBER_BITS = 33
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = True) -> DataFrame:
     """Read a file, folder or glob of CSV files that share one header.
 
-    Empty fields are null, short records are padded and surplus fields are ignored.
+    Empty fields are null, short records are padded and surplus fields are ignored. A blank or
+    doubled header gets its position added to tell it apart, as in ``_c0`` or ``Note3``.
 
     Args:
         schema: The columns to read, named as in the header. A field that does not fit its type
@@ -43,16 +44,27 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, *
         multiline: Whether fields may hold line breaks. Such a file is read by a single task, so
             turn this off for very large files that have none.
     """
+    fields = read_csv_text(spark, path, multiline=multiline)
     if schema is not None:
-        return with_types(read_csv_text(spark, path, multiline=multiline), schema)
-    matching_paths(spark, path)
-    return spark.read.options(**READ_OPTIONS).csv(path, multiLine=multiline, inferSchema=True)
+        return with_types(fields, schema)
+    return _reader(spark, multiline).csv(path, inferSchema=True, enforceSchema=_has_stand_ins(fields.columns))
 
 
 def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Read CSV files with every field as text. Only the first header is read before the frame is used."""
     matching_paths(spark, path)
-    return spark.read.options(**READ_OPTIONS).csv(path, multiLine=multiline)
+    fields = _reader(spark, multiline).csv(path)
+    return _reader(spark, multiline).csv(path, enforceSchema=True) if _has_stand_ins(fields.columns) else fields
+
+
+def _reader(spark: SparkSession, multiline: bool = True) -> DataFrameReader:
+    return spark.read.options(**READ_OPTIONS).option("multiLine", multiline)
+
+
+def _has_stand_ins(names: Sequence[str]) -> bool:
+    """Whether Spark had to name a blank or doubled header. No file's header would then pass its check."""
+    stems = [name.removesuffix(str(place)).lower() for place, name in enumerate(names) if name.endswith(str(place))]
+    return "_c" in stems or len(set(stems)) < len(stems)
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -77,7 +89,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     # In a table of one column an unquoted null would be an empty line, which readers skip.
     null_text = '""' if len(rows.columns) == 1 else ""
     rows.write.options(**_WRITE_OPTIONS).csv(path, mode="overwrite", nullValue=null_text)
-    return with_types(spark.read.options(**READ_OPTIONS).schema(text_schema(rows.columns)).csv(path), rows.schema)
+    return with_types(_reader(spark).csv(path, text_schema(rows.columns)), rows.schema)
 
 
 def land_records(records: DataFrame, text_column: str, header: str, path: str) -> None:

@@ -4,7 +4,7 @@ import json
 from typing import Any
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 _SPARK_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
@@ -14,6 +14,9 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in its absolute form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.LocalFileSystem"):
+        # Without its checksum files, which would make a saved document unreadable once someone edits it.
+        file_system = file_system.getRawFileSystem()
     return file_system, file_system.makeQualified(location)
 
 

@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tablewash.functions.cells import row_digest
+from tablewash.operators.columns import standardize_columns
 from tablewash.operators.fills import Fill
 from tablewash.plans.cleaning import clean_with_fills
 from tablewash.rules import Rules
@@ -25,8 +26,10 @@ def first_copies(rows: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.take(pc.index_in(pc.unique(batch[_DIGEST]), batch[_DIGEST]))
 
-    digested = rows.withColumn(_DIGEST, row_digest(rows.schema.fields))
-    return digested.mapInArrow(thin_out, digested.schema).dropDuplicates([_DIGEST]).drop(_DIGEST)
+    # mapInArrow reads dots in column names as struct fields, so the columns go through under plain names.
+    plain = standardize_columns(rows)
+    digested = plain.withColumn(_DIGEST, row_digest(plain.schema.fields))
+    return digested.mapInArrow(thin_out, digested.schema).dropDuplicates([_DIGEST]).drop(_DIGEST).toDF(*rows.columns)
 
 
 def clean_stream(rows: DataFrame, rules: Rules, fills: Iterable[Fill]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tablewash import read_csv, write_csv
 from tablewash.operators.csv_records import triage_records
-from tablewash.sources.csv import land_records
+from tablewash.sources.csv import land_records, read_csv_text
 from tests.helpers import assert_rows
 
 
@@ -27,6 +27,13 @@ def test_short_and_long_records_are_padded_and_cut(spark, tmp_path, multiline):
     assert rows.count() == len(rows.select("b").collect()) == 4
 
 
+@pytest.mark.parametrize("read", [read_csv, read_csv_text])
+@pytest.mark.parametrize("header, names", [(",a", ["_c0", "a"]), ("Note,note", ["Note0", "note1"])])
+def test_blank_and_doubled_headers_are_told_apart_by_position(spark, tmp_path, read, header, names):
+    (tmp_path / "a.csv").write_text(f"{header}\nx,y\n")
+    assert read(spark, str(tmp_path)).first().asDict() == dict(zip(names, "xy"))
+
+
 def test_missing_input_and_mismatched_headers_fail(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv(spark, str(tmp_path / "absent.csv"))

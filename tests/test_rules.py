@@ -4,6 +4,7 @@ import pytest
 
 from tablewash import JobConfig, RuleError, Rules, read_rule_file
 from tablewash.permits import EXPORT_RULES
+from tablewash.sources.files import write_json
 
 
 def document(**cleaning):
@@ -21,6 +22,13 @@ def test_saved_rules_read_back_equal(spark, tmp_path):
     assert read_rule_file(spark, str(tmp_path / "rules.json")) == config
 
 
+def test_a_saved_rule_file_can_be_edited_by_hand(spark, tmp_path):
+    path = tmp_path / "rules.json"
+    write_json(spark, document(), str(path))
+    path.write_text(path.read_text().replace('"out"', '"elsewhere"'))
+    assert read_rule_file(spark, str(path)).output_path == "elsewhere"
+
+
 @pytest.mark.parametrize(
     "invalid, named",
     [

@@ -95,10 +95,10 @@ def test_modes_change_hands_as_counts_grow(spark, tmp_path):
 def test_csv_files_are_cleaned_as_they_arrive(spark, tmp_path):
     inbox, table = tmp_path / "inbox", tmp_path / "table"
     inbox.mkdir()
-    arriving = stream_csv(spark, str(inbox), StructType.fromDDL("`Item ID` int, Day string, Cost double"), ONE_FILE)
+    arriving = stream_csv(spark, str(inbox), StructType.fromDDL("`Item.ID` int, Day string, Cost double"), ONE_FILE)
     with pytest.raises(RuleError, match="Colour"):
         clean_stream(arriving, Rules(drop=["Colour"]), [])
-    rules = Rules(dates=["Day"], required=["Item ID"], medians=["Cost"])
+    rules = Rules(dates=["Day"], required=["Item.ID"], medians=["Cost"])
     cleaned = clean_stream(arriving, rules, [Fill("cost", "median", 4.0, 0)])
     files = [[(1, "1/2/24", ""), ("", "", 1)], [("01", "1/2/24", ""), (1, "2024-1-2", "NaN"), (2, "two\nlines", 9)]]
     for number, records in enumerate(files):
