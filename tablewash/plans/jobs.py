@@ -1,11 +1,16 @@
 """The file-to-file jobs: clean a raw export and publish it with its audit, or take a first look at it."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
+from tablewash.functions.cells import column, row_per_column
+from tablewash.functions.names import standard_names
+from tablewash.functions.numbers import read_as
 from tablewash.operators.columns import bind_rules
 from tablewash.operators.csv_records import missing_counts
 from tablewash.plans.cleaning import clean
@@ -76,8 +81,26 @@ def run_job(
 def _read_checked_csv(spark: SparkSession, config: JobConfig, schema: StructType | None, multiline: bool) -> DataFrame:
     """Hold the rules against the header first, so that a mismatch does not cost a pass to infer types."""
     fields = read_csv_text(spark, config.input_path, multiline=multiline)
-    bind_rules(config.rules, fields.columns)
-    return read_csv(spark, config.input_path, multiline=multiline) if schema is None else with_types(fields, schema)
+    bound = bind_rules(config.rules, fields.columns)
+    if schema is not None:
+        return with_types(fields, schema)
+    measures = [raw for raw, name in zip(fields.columns, standard_names(fields.columns)) if name in bound.medians]
+    return _with_numbers(read_csv(spark, config.input_path, multiline=multiline), measures)
+
+
+def _with_numbers(inferred: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Read as numbers those measures that were inferred as text only for being empty or for a few stray words."""
+    texts = [name for name in measures if isinstance(inferred.schema[name].dataType, StringType)]
+    if not texts:
+        return inferred
+    numbers = {name: read_as(column(name), DoubleType()) for name in texts}
+    counts = row_per_column(texts, lambda name: {"cells": F.count(column(name)), "numbers": F.count(numbers[name])})
+    for name, cell_count, number_count in inferred.agg(counts).collect():
+        if 2 * number_count < cell_count:
+            del numbers[name]
+        elif number_count < cell_count:
+            _log.warning("%d cells of %r are not numbers and count as gaps", cell_count - number_count, name)
+    return inferred.withColumns(numbers)
 
 
 def explore_csv(spark: SparkSession, path: str, *, preview_rows: int = 5, multiline: bool = True) -> DataFrame:

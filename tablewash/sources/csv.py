@@ -30,6 +30,7 @@ _WRITE_OPTIONS = {
 
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
 _ROW_NUMBER_BITS = 33
+_MAX_RECORDS_PER_FILE = 250_000
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = True) -> DataFrame:
@@ -95,13 +96,14 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 def land_records(records: DataFrame, text_column: str, header: str, path: str) -> None:
     """Write CSV records that arrived as rows of text to files, each under the header line.
 
-    The text is written as it is. Every partition becomes one file, so nothing is shuffled, and a
-    source file of any size is read back in parallel.
+    The text is written as it is, without a shuffle. A multi-line file is read by a single task, so
+    the files are cut small enough to keep every core busy, however large the original ones were.
     """
     spark = records.sparkSession
     check_replaceable(spark, path)
+    per_file = min(records.count() // spark.sparkContext.defaultParallelism + 1, _MAX_RECORDS_PER_FILE)
     # The extra empty line is no record, but gives even an empty table a file with a header.
     lines = records.select(column(text_column).alias("line")).union(spark.range(1, numPartitions=1).select(F.lit("")))
-    opens_file = F.monotonically_increasing_id().bitwiseAND(2**_ROW_NUMBER_BITS - 1) == 0
+    opens_file = F.monotonically_increasing_id().bitwiseAND(2**_ROW_NUMBER_BITS - 1) % per_file == 0
     headed = lines.select(F.concat_ws("\n", F.when(opens_file, header), "line"))
-    headed.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    headed.write.mode("overwrite").option("maxRecordsPerFile", per_file).text(path)

@@ -12,7 +12,7 @@ from tests.helpers import TABLES
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.enabled": "false",

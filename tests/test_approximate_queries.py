@@ -52,6 +52,12 @@ def test_inferred_types_give_the_same_clean_values(spark, sample_dir):
     assert_matches_sql(csv_exports.clean_csv_inferred(spark, sample_dir).select(*names), sample_dir, expected)
 
 
+@pytest.mark.parametrize("data_dir", ["awkward", "empty"], indirect=True)
+def test_inferring_types_loses_no_record(spark, data_dir):
+    ids = csv_exports.clean_csv_inferred(spark, data_dir).selectExpr("bigint(record_id)").distinct()
+    assert_matches_sql(ids, data_dir, f"SELECT DISTINCT record_id FROM {CSV_PERMITS} WHERE record_id IS NOT NULL")
+
+
 @on_all_tables
 def test_approximate_median_fill(spark, data_dir):
     result = fills.impute_median_approx(spark, data_dir)

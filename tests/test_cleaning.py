@@ -2,12 +2,14 @@ import json
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tablewash import RuleError, Rules, audit, clean
 from tablewash.plans.audits import audit_by, changed_cells, removed_rows
 from tablewash.plans.cleaning import clean_with_fills, fit_fills
 from tablewash.plans.report import read_reports, summarize_reports
+from tablewash.sources.scratch import materialize_counted
 from tests.helpers import assert_rows
 
 ORDER_RULES = Rules(
@@ -128,6 +130,19 @@ def test_bad_rules_fail_before_any_row_is_read(spark, rules):
         clean(unreadable, rules)
 
 
+def test_a_task_that_fails_halfway_is_not_counted_twice(spark):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    table = spark.range(0, 100, numPartitions=4).selectExpr("id % 60 AS id")
+    flaky = table.mapInArrow(fail_once, table.schema)
+    report = audit(flaky, Rules())
+    stored, count = materialize_counted(flaky, "flaky")
+    assert (report.initial_rows, report.final_rows, stored.count(), count) == (100, 60, 100, 100)
+
+
 def test_the_input_is_read_once(spark):
     rows_read = spark.sparkContext.accumulator(0)
 

@@ -85,6 +85,13 @@ def test_clean_command_fails_before_writing(folder, caplog, old, new, message):
     assert not (folder / "new").exists()
 
 
+def test_a_median_column_may_be_empty_or_hold_a_stray_word(spark, config, caplog):
+    Path(config.input_path).write_text("ID,Unit Price,Weight\n1,4,\n2,9,\n3,TBD,\n")
+    result = run_job(spark, replace(config, rules=Rules(medians=["Unit Price", "weight"])))
+    assert_rows(result.rows, [(1, 4.0, None), (2, 9.0, None), (3, 4.0, None)])
+    assert "1 cells of 'Unit Price' are not numbers" in caplog.text
+
+
 def test_a_rerun_after_a_stop_replaces_the_output(spark, config):
     first = run_job(spark, config).rows.collect()
     output = Path(config.output_path)
