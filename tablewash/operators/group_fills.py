@@ -28,6 +28,8 @@ def fill_with_group_medians(rows: DataFrame, name: str, levels: Mapping[str, Seq
     """
     field = rows.schema[name]
     keys = list(dict.fromkeys(key for grouping in levels.values() for key in grouping))
+    if not keys:
+        raise ValueError("At least one level must group by a column")
     observed, gaps = rows.where(without_nan(field).isNotNull()), rows.where(without_nan(field).isNull())
 
     def group_at(level: int, grouping: Sequence[str]) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.cells import column, quoted, total
@@ -20,7 +20,7 @@ from tablewash.operators.columns import bind_rules, drop_columns, order_columns,
 from tablewash.operators.dates import parse_date_columns
 from tablewash.operators.duplicates import count_copies, distinct_rows
 from tablewash.operators.fills import Fill, apply_fills, check_fill_rules, learn_fills
-from tablewash.operators.nulls import drop_null_rows, first_missing, has_all
+from tablewash.operators.nulls import drop_null_rows, first_missing
 from tablewash.plans.report import CleaningReport, DateCounts
 from tablewash.rules import Rules
 from tablewash.sources.files import read_json, write_json
@@ -28,6 +28,7 @@ from tablewash.sources.scratch import Scratch
 
 # No standardized name starts with an underscore, so these cannot collide with the table's own columns.
 COPIES = "_copies"
+_LACKING = "_lacking"
 
 
 def unparsed(name: str) -> str:
@@ -89,7 +90,7 @@ def clean(
     check_fill_rules(trace, active)
     scratch, observation = Scratch(table.sparkSession, "clean"), Observation()
     # The counts are taken in the final stage of the write, where Spark counts a retried task only once.
-    trace = scratch.store(trace.observe(observation, *_audit_counts(active)))
+    trace = scratch.store(_with_audit_counts(trace, active, observation))
 
     kept = drop_null_rows(trace, active.required)
     counts = observation.get
@@ -114,16 +115,18 @@ def _with_parsed_dates(rows: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _audit_counts(rules: Rules) -> list[Column]:
-    is_kept, first_lacking = has_all(rules.required), first_missing(rules.required)
-    return [
+def _with_audit_counts(trace: DataFrame, rules: Rules, observation: Observation) -> DataFrame:
+    lacking = F.col(_LACKING)
+    is_kept = lacking.isNull()
+    counts = [
         total(COPIES).alias("initial rows"),
         F.count("*").alias("unique rows"),
         *(F.count(quoted(name)).alias(f"parsed {name}") for name in rules.dates),
         *(F.count(quoted(unparsed(name))).alias(f"unparsed {name}") for name in rules.dates),
-        *(F.count_if(first_lacking == name).alias(f"lacking {name}") for name in rules.required),
+        *(F.count_if(lacking == name).alias(f"lacking {name}") for name in rules.required),
         *(F.count_if(is_kept & column(name).isNull()).alias(f"gaps {name}") for name in rules.filled),
     ]
+    return trace.withColumn(_LACKING, first_missing(rules.required)).observe(observation, *counts).drop(_LACKING)
 
 
 def audit(table: DataFrame, rules: Rules, *, exact_medians: bool = False) -> CleaningReport:

@@ -16,7 +16,7 @@ from tablewash.operators.csv_records import missing_counts
 from tablewash.plans.cleaning import clean
 from tablewash.plans.report import CleaningReport
 from tablewash.rules import JobConfig
-from tablewash.sources.csv import read_csv, read_csv_text, with_types, write_csv
+from tablewash.sources.csv import read_csv, read_csv_text, read_header, write_csv
 from tablewash.sources.files import check_apart, check_replaceable
 from tablewash.sources.parquet import write_parquet
 
@@ -79,13 +79,12 @@ def run_job(
 
 
 def _read_checked_csv(spark: SparkSession, config: JobConfig, schema: StructType | None, multiline: bool) -> DataFrame:
-    """Hold the rules against the header first, so that a mismatch does not cost a pass to infer types."""
-    fields = read_csv_text(spark, config.input_path, multiline=multiline)
-    bound = bind_rules(config.rules, fields.columns)
-    if schema is not None:
-        return with_types(fields, schema)
-    measures = [raw for raw, name in zip(fields.columns, standard_names(fields.columns)) if name in bound.medians]
-    return _with_numbers(read_csv(spark, config.input_path, multiline=multiline), measures)
+    """Hold the rules against the header first, so that a mismatch costs no pass over the data."""
+    header = read_header(spark, config.input_path)
+    bound = bind_rules(config.rules, header)
+    raw = read_csv(spark, config.input_path, schema, multiline=multiline)
+    measures = [raw_name for raw_name, name in zip(header, standard_names(header)) if name in bound.medians]
+    return _with_numbers(raw, measures) if schema is None else raw
 
 
 def _with_numbers(inferred: DataFrame, measures: Sequence[str]) -> DataFrame:

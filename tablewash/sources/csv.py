@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tablewash.functions.cells import column
 from tablewash.functions.numbers import read_as
 from tablewash.sources.files import check_replaceable, matching_paths
+from tablewash.sources.large_csv import cut_into_pieces, has_oversized_file
 
 DIALECT = {
     "escape": '"',
@@ -42,20 +43,31 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, *
     Args:
         schema: The columns to read, named as in the header. A field that does not fit its type
             becomes null. Without a schema the types are inferred, at the cost of one more pass.
-        multiline: Whether fields may hold line breaks. Such a file is read by a single task, so
-            turn this off for very large files that have none.
+        multiline: Whether fields may hold line breaks. If so, a very large file is first cut into
+            pieces in scratch space. Turn this off to spare files without line breaks that copy.
     """
-    fields = read_csv_text(spark, path, multiline=multiline)
-    if schema is not None:
-        return with_types(fields, schema)
-    return _reader(spark, multiline).csv(path, inferSchema=True, enforceSchema=_has_stand_ins(fields.columns))
+    if schema is None:
+        return _read(spark, path, multiline, infer_types=True)
+    return with_types(read_csv_text(spark, path, multiline=multiline), schema)
 
 
 def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Read CSV files with every field as text. Only the first header is read before the frame is used."""
+    """:func:`read_csv` with every field as text."""
+    return _read(spark, path, multiline, infer_types=False)
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of CSV files, from the first record of one of them."""
     matching_paths(spark, path)
-    fields = _reader(spark, multiline).csv(path)
-    return _reader(spark, multiline).csv(path, enforceSchema=True) if _has_stand_ins(fields.columns) else fields
+    return _reader(spark).csv(path).columns
+
+
+def _read(spark: SparkSession, path: str, multiline: bool, infer_types: bool) -> DataFrame:
+    names = read_header(spark, path)
+    if multiline and has_oversized_file(spark, path):
+        path = cut_into_pieces(spark, path, names)
+    reader = _reader(spark, multiline).option("enforceSchema", _has_stand_ins(names))
+    return reader.csv(path, inferSchema=True) if infer_types else reader.csv(path, text_schema(names))
 
 
 def _reader(spark: SparkSession, multiline: bool = True) -> DataFrameReader:
