@@ -79,8 +79,7 @@ def cut_into_pieces(spark: SparkSession, path: str, names: Sequence[str]) -> str
 def _split_outcomes(lines: DataFrame) -> DataFrame:
     """Per split: its first line, and where its quotes lead ``from_outside`` and ``from_inside``."""
     text, line = F.col("value"), F.col("line")
-    opens, stays_open = (begun.rlike(_ENDS_INSIDE_QUOTES).cast("int") for begun in (text, F.concat(F.lit('"'), text)))
-    mark = F.when(text.contains('"'), F.shiftleft(line, _FLAG_BITS) + opens * _OPENS + stays_open * _STAYS_OPEN)
+    mark = F.when(text.contains('"'), F.shiftleft(line, _FLAG_BITS) + _flags(text))
     # A split's list has at most one number per line of that split.
     marked = lines.groupBy("split", "file_path", "file_block_start").agg(
         F.min(line).alias("first_line"),
@@ -91,6 +90,14 @@ def _split_outcomes(lines: DataFrame) -> DataFrame:
     return marked.withColumns(outcomes).drop("marks")
 
 
+def _flags(text: Column) -> Column:
+    opens, stays_open = (begun.rlike(_ENDS_INSIDE_QUOTES).cast("int") for begun in (text, F.concat(F.lit('"'), text)))
+    # A last quote that follows an ordinary character cannot leave a field open, which spares most lines the pattern.
+    padded, after_last_quote = F.concat(F.lit(","), text), F.substring_index(text, '"', -1)
+    after_comma, after_quote = (padded.endswith(F.concat(F.lit(pair), after_last_quote)) for pair in (',"', '""'))
+    return F.when(after_comma | after_quote, opens * _OPENS + stays_open * _STAYS_OPEN).otherwise(0)
+
+
 def _follow_marks(inside: bool) -> Column:
     """Whether the split ends ``inside`` quotes, the first line that closes a record and the last that opens one."""
 
