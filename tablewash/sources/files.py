@@ -88,8 +88,14 @@ def publish_json(spark: SparkSession, document: Any, path: str) -> None:
 
 def check_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse an output folder that holds anything but an earlier, possibly unfinished, Spark output."""
-    foreign = [name for name in list_names(spark, folder) if not name.startswith(_SPARK_OUTPUT_PREFIXES)]
-    if foreign:
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return
+    # Counting first spares fetching the names of what may be a million part files.
+    parts = file_system.globStatus(locate(spark, f"{folder}/{{{','.join(_SPARK_OUTPUT_PREFIXES)}}}*")[1])
+    if len(parts or ()) == len(file_system.listStatus(location)):
+        return
+    if foreign := [name for name in list_names(spark, folder) if not name.startswith(_SPARK_OUTPUT_PREFIXES)]:
         raise FileExistsError(f"Refusing to replace {folder}: {foreign[0]!r} is not part of an earlier output")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewash import RuleError, Rules, audit, clean
 from tablewash.plans.audits import audit_by, changed_cells, removed_rows
 from tablewash.plans.cleaning import clean_with_fills, fit_fills
-from tablewash.plans.report import read_reports, summarize_reports
+from tablewash.plans.report import DateCounts, read_reports, summarize_reports
 from tablewash.sources.scratch import materialize_counted
 from tests.helpers import assert_rows
 
@@ -130,6 +130,27 @@ def test_bad_rules_fail_before_any_row_is_read(spark, rules):
         clean(unreadable, rules)
 
 
+def test_orders_with_known_dirt(spark, sample_dir):
+    # The dirt is made up for the test: it is derived from each order's key, so its amount is known.
+    clean_orders = spark.read.parquet(f"{sample_dir}/orders.parquet").withColumnRenamed("o_orderkey", "k")
+    layouts = ["yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yy", "yyyy.MM.dd"]
+    spellings = ", ".join(f"date_format(o_orderdate, '{layout}')" for layout in layouts)
+    dirty = clean_orders.union(clean_orders.where("k % 10 = 3")).selectExpr(
+        "if(k % 50 = 0, NULL, k) AS ID",
+        "o_custkey AS `Customer #`",
+        f"array({spellings}, 'not a date', NULL)[int(k % 7)] AS Day",
+        "if(k % 11 = 0, NULL, o_orderstatus) AS Status",
+        "if(k % 13 = 0, NULL, o_totalprice) AS Cost",
+        "if(k % 17 = 0, NULL, o_orderpriority) AS Priority",
+    )
+    rules = Rules(dates=["Day"], required=["ID"], constants={"Status": "?"}, medians=["Cost"], modes=["Priority"])
+    report = audit(dirty, rules, exact_medians=True)
+    assert (report.initial_rows, report.unique_rows, report.final_rows) == (16_500, 15_000, 14_700)
+    assert report.dates == {"day": DateCounts(successes=10_715, errors=2_143)}
+    fills = [(fill.value, fill.nulls) for fill in report.fills]
+    assert fills == [("?", 1_336), (251_899.95, 1_130), ("4-NOT SPECIFIED", 865)]
+
+
 def test_a_task_that_fails_halfway_is_not_counted_twice(spark):
     def fail_once(batches):
         yield from batches
