@@ -23,6 +23,8 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The absolute paths that a path or glob stands for. It is an error if there is none."""
     file_system, location = locate(spark, pattern)
+    if not set(pattern) & set("*?[{") and file_system.exists(location):
+        return [location.toString()]
     matches = [status.getPath().toString() for status in file_system.globStatus(location) or ()]
     if not matches:
         raise FileNotFoundError(f"No such file or folder: {pattern}")
@@ -92,8 +94,8 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
     if not file_system.exists(location):
         return
     # Counting first spares fetching the names of what may be a million part files.
-    parts = file_system.globStatus(locate(spark, f"{folder}/{{{','.join(_SPARK_OUTPUT_PREFIXES)}}}*")[1])
-    if len(parts or ()) == len(file_system.listStatus(location)):
+    is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter("{" + ",".join(_SPARK_OUTPUT_PREFIXES) + "}*")
+    if len(file_system.listStatus(location, is_output)) == len(file_system.listStatus(location)):
         return
     if foreign := [name for name in list_names(spark, folder) if not name.startswith(_SPARK_OUTPUT_PREFIXES)]:
         raise FileExistsError(f"Refusing to replace {folder}: {foreign[0]!r} is not part of an earlier output")

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tablewash import JobConfig, Rules, clean, read_csv, run_job
+from tablewash import JobConfig, Rules, clean, read_csv, run_job, write_parquet
 from tablewash.cli import main
 from tablewash.queries.catalog import QUERIES
 from tablewash.sources.scratch import Scratch
@@ -114,6 +114,16 @@ def test_the_job_never_replaces_its_input_or_other_files(spark, folder, config):
     assert (folder / "papers" / "letter.txt").read_text() == "keep me"
 
 
+def test_output_folder_names_are_not_read_as_patterns(spark, tmp_path):
+    write_parquet(spark.range(1), str(tmp_path / "T10:30" / "out"))
+    assert write_parquet(spark.range(2), str(tmp_path / "T10:30" / "out")).count() == 2
+    for name, file in [("out1", "part-0"), ("out[1]", "letter.txt")]:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / file).touch()
+    with pytest.raises(FileExistsError, match="letter.txt"):
+        write_parquet(spark.range(1), str(tmp_path / "out[1]"))
+
+
 def test_explore_command_shows_records_and_gaps(folder, capsys):
     assert main(["explore", str(folder / "raw.csv")]) == 0
     printed = capsys.readouterr().out
