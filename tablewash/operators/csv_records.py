@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from tablewash.functions.cells import column, quoted
 from tablewash.functions.numbers import is_number, read_as
-from tablewash.sources.csv import DIALECT
+from tablewash.sources.csv import DIALECT, typed_fields
 
 # The spellings of "no value" that spreadsheets and data-frame libraries commonly write.
 MISSING_MARKERS = (
@@ -56,7 +56,7 @@ def parse_records(records: DataFrame, text_column: str, schema: StructType) -> D
     """Replace the text by the record's typed fields. Empty text is no record."""
     text = column(text_column)
     fields = records.where(text != "").select("*", split_fields(text, schema.names)).drop(text_column)
-    return fields.withColumns(_typed_fields(schema))
+    return fields.withColumns(typed_fields(schema))
 
 
 def triage_records(records: DataFrame, text_column: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +67,7 @@ def triage_records(records: DataFrame, text_column: str, schema: StructType) ->
         with ``field_count``, ``reason`` and the ``column_name`` of the leftmost bad number.
     """
     text, found, expected = column(text_column), F.col("_field_count"), len(schema)
-    conversions = _typed_fields(schema)
+    conversions = typed_fields(schema)
     converted = F.struct(*(value.alias(name) for name, value in conversions.items())).alias("_typed")
     fields = (
         records.where(text != "")
@@ -90,14 +90,6 @@ def triage_records(records: DataFrame, text_column: str, schema: StructType) ->
     return sound, damaged
 
 
-def _typed_fields(schema: StructType) -> dict[str, Column]:
-    return {
-        field.name: read_as(column(field.name), field.dataType)
-        for field in schema
-        if not isinstance(field.dataType, StringType)
-    }
-
-
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int = 5) -> DataFrame:
     """The first rows of each group, numbered in ``row_no``.
 

@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tablewash.functions.cells import column, quoted, row_digest
 from tablewash.operators.columns import select_columns
@@ -60,7 +61,7 @@ def append_unseen_rows(table: StoredTable, feed: Feed) -> None:
     if batches := _due_batches(table, feed):
         held = table.read()
         fields = [field for field in held.schema if field.name != DIGEST]
-        delivered = _rows_of(batches, feed, [field.name for field in fields]).withColumn(DIGEST, row_digest(fields))
+        delivered = _rows_of(batches, feed, fields).withColumn(DIGEST, row_digest(fields))
         first_copies = latest_per_key(delivered, [DIGEST], [-F.col(_BATCH_NO)])
         _commit_each(table, batches, first_copies.join(held.select(DIGEST), DIGEST, "left_anti"))
 
@@ -86,7 +87,7 @@ def start_keyed_table(table: KeyedTable, rows: DataFrame, order: Sequence[Column
 def merge_changes(table: KeyedTable, feed: Feed) -> None:
     """Merge the feed into the table batch by batch. The table's order picks the winner, not the arrival."""
     if batches := _due_batches(table, feed):
-        changes = _rows_of(batches, feed, table.schema.names)
+        changes = _rows_of(batches, feed, table.schema.fields)
         _commit_each(table, batches, latest_per_key(changes, [*table.keys, _BATCH_NO], table.order))
     table.compact()
 
@@ -101,9 +102,13 @@ def _due_batches(table: StoredTable, feed: Feed) -> list[_Batch]:
     return sorted({_Batch(*month) for month in months} - recorded)
 
 
-def _rows_of(batches: Sequence[_Batch], feed: Feed, names: Sequence[str]) -> DataFrame:
+def _rows_of(batches: Sequence[_Batch], feed: Feed, fields: Sequence[StructField]) -> DataFrame:
+    """The batches' rows in the table's columns. Other types are refused, as they would leave it unreadable."""
+    stored, delivered = {field.name: field.dataType.simpleString() for field in fields}, dict(feed.rows.dtypes)
+    if unmet := {name: kind for name, kind in stored.items() if delivered.get(name) != kind}:
+        raise ValueError(f"The deliveries do not have the table's columns {unmet}")
     batch_no = F.array_position(F.lit([batch.month for batch in batches]), feed.load_month.cast("string"))
-    return select_columns(feed.rows.withColumn(_BATCH_NO, batch_no), [*names, _BATCH_NO]).where(F.col(_BATCH_NO) > 0)
+    return select_columns(feed.rows.withColumn(_BATCH_NO, batch_no), [*stored, _BATCH_NO]).where(F.col(_BATCH_NO) > 0)
 
 
 def _commit_each(table: StoredTable, batches: Sequence[_Batch], rows: DataFrame) -> None:

@@ -17,7 +17,7 @@ from tablewash.plans.cleaning import clean
 from tablewash.plans.report import CleaningReport
 from tablewash.rules import JobConfig
 from tablewash.sources.csv import read_csv, read_csv_text, read_header, write_csv
-from tablewash.sources.files import check_apart, check_replaceable
+from tablewash.sources.files import check_apart, check_replaceable, lies_within
 from tablewash.sources.parquet import write_parquet
 
 WRITERS = {"csv": write_csv, "parquet": write_parquet}
@@ -64,6 +64,8 @@ def run_job(
     check_apart(spark, config.input_path, config.output_path)
     check_apart(spark, config.input_path, report_path)
     check_replaceable(spark, config.output_path)
+    if lies_within(spark, report_path, config.output_path):
+        raise ValueError(f"The report {report_path} would be read as part of the table {config.output_path}")
 
     _log.info("Cleaning %s", config.input_path)
     if input_format == "csv":
@@ -82,9 +84,9 @@ def _read_checked_csv(spark: SparkSession, config: JobConfig, schema: StructType
     """Hold the rules against the header first, so that a mismatch costs no pass over the data."""
     header = read_header(spark, config.input_path)
     bound = bind_rules(config.rules, header)
-    raw = read_csv(spark, config.input_path, schema, multiline=multiline)
-    measures = [raw_name for raw_name, name in zip(header, standard_names(header)) if name in bound.medians]
-    return _with_numbers(raw, measures) if schema is None else raw
+    in_header = bound.renamed({name: [raw_name] for raw_name, name in zip(header, standard_names(header))})
+    raw = read_csv(spark, config.input_path, schema, multiline=multiline, text_columns=in_header.dates)
+    return _with_numbers(raw, in_header.medians) if schema is None else raw
 
 
 def _with_numbers(inferred: DataFrame, measures: Sequence[str]) -> DataFrame:

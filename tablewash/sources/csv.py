@@ -1,14 +1,15 @@
 """Headed UTF-8 CSV files in which quotes enclose commas and line breaks and are doubled to escape."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, BooleanType, NumericType, StringType, StructField, StructType
 
 from tablewash.functions.cells import column
 from tablewash.functions.numbers import read_as
-from tablewash.sources.files import check_replaceable, matching_paths
+from tablewash.sources.files import check_replaceable, literal, matching_paths
 from tablewash.sources.large_csv import cut_into_pieces, has_oversized_file
 
 DIALECT = {
@@ -34,26 +35,43 @@ _ROW_NUMBER_BITS = 33
 _MAX_RECORDS_PER_FILE = 250_000
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    multiline: bool = True,
+    text_columns: Sequence[str] = (),
+) -> DataFrame:
     """Read a file, folder or glob of CSV files that share one header.
 
-    Empty fields are null, short records are padded and surplus fields are ignored. A blank or
-    doubled header gets its position added to tell it apart, as in ``_c0`` or ``Note3``.
+    Empty fields are null, short records are padded and surplus fields are ignored. A file with
+    another header fails the read. The exception is a header with blank or doubled names: these get
+    their position added, as in ``_c0`` or ``Note3``, and all files are then read by position.
 
     Args:
-        schema: The columns to read, named as in the header. A field that does not fit its type
-            becomes null. Without a schema the types are inferred, at the cost of one more pass.
+        schema: Types by header name; other columns stay text. A field that does not fit its type
+            becomes null. Without a schema, numbers and booleans are inferred in one more pass.
+            Dates and times are not, so that only a date rule decides how they are read.
         multiline: Whether fields may hold line breaks. If so, a very large file is first cut into
             pieces in scratch space. Turn this off to spare files without line breaks that copy.
+        text_columns: Columns to keep as text whatever is inferred for them.
     """
-    if schema is None:
-        return _read(spark, path, multiline, infer_types=True)
-    return with_types(read_csv_text(spark, path, multiline=multiline), schema)
+    read, names = _open(spark, path, multiline)
+    if schema is not None:
+        return with_types(read(schema=text_schema(names)), schema)
+    inferred = [
+        field
+        if isinstance(field.dataType, (NumericType, BooleanType)) and field.name not in text_columns
+        else StructField(field.name, StringType())
+        for field in read(inferSchema=True).schema
+    ]
+    return read(schema=StructType(inferred), inferSchema=False)
 
 
 def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """:func:`read_csv` with every field as text."""
-    return _read(spark, path, multiline, infer_types=False)
+    return read_csv(spark, path, StructType(), multiline=multiline)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -62,22 +80,24 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return _reader(spark).csv(path).columns
 
 
-def _read(spark: SparkSession, path: str, multiline: bool, infer_types: bool) -> DataFrame:
+def _open(spark: SparkSession, path: str, multiline: bool) -> tuple[Callable[..., DataFrame], list[str]]:
+    """Spark's ``csv`` method bound to the files, or to their pieces, and the column names."""
     names = read_header(spark, path)
+    reader = _reader(spark, multiline).option("enforceSchema", _were_renamed(spark, path, names))
     if multiline and has_oversized_file(spark, path):
         path = cut_into_pieces(spark, path, names)
-    reader = _reader(spark, multiline).option("enforceSchema", _has_stand_ins(names))
-    return reader.csv(path, inferSchema=True) if infer_types else reader.csv(path, text_schema(names))
+    return partial(reader.csv, path), names
 
 
 def _reader(spark: SparkSession, multiline: bool = True) -> DataFrameReader:
     return spark.read.options(**READ_OPTIONS).option("multiLine", multiline)
 
 
-def _has_stand_ins(names: Sequence[str]) -> bool:
-    """Whether Spark had to name a blank or doubled header. No file's header would then pass its check."""
-    stems = [name.removesuffix(str(place)).lower() for place, name in enumerate(names) if name.endswith(str(place))]
-    return "_c" in stems or len(set(stems)) < len(stems)
+def _were_renamed(spark: SparkSession, path: str, names: Sequence[str]) -> bool:
+    """Whether Spark had to number a blank or doubled name. No file's header would then pass its check."""
+    if not any(name.endswith(str(place)) for place, name in enumerate(names)):
+        return False
+    return any(name != raw_name for name, raw_name in zip(names, _reader(spark).csv(path, header=False).first()))
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -86,10 +106,19 @@ def text_schema(names: Sequence[str]) -> StructType:
 
 
 def with_types(fields: DataFrame, schema: StructType) -> DataFrame:
-    """The declared columns of an all-text frame, converted to their types."""
+    """An all-text frame with its declared columns converted to their types."""
     if missing := [name for name in schema.names if name not in fields.columns]:
         raise ValueError(f"The header lacks declared columns: {missing}")
-    return fields.select(*(read_as(column(field.name), field.dataType).alias(field.name) for field in schema))
+    return fields.withColumns(typed_fields(schema))
+
+
+def typed_fields(schema: StructType) -> dict[str, Column]:
+    """For each declared column that is not text, its value as read from the text column of that name."""
+    return {
+        field.name: read_as(column(field.name), field.dataType)
+        for field in schema
+        if not isinstance(field.dataType, StringType)
+    }
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -99,10 +128,13 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """
     spark = rows.sparkSession
     check_replaceable(spark, path)
+    # Spark would refuse these too, but only after removing the earlier output.
+    if nested := [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]:
+        raise ValueError(f"CSV cannot hold the columns {nested}")
     # In a table of one column an unquoted null would be an empty line, which readers skip.
     null_text = '""' if len(rows.columns) == 1 else ""
     rows.write.options(**_WRITE_OPTIONS).csv(path, mode="overwrite", nullValue=null_text)
-    return with_types(_reader(spark).csv(path, text_schema(rows.columns)), rows.schema)
+    return with_types(_reader(spark).csv(literal(path), text_schema(rows.columns)), rows.schema)
 
 
 def land_records(records: DataFrame, text_column: str, header: str, path: str) -> None:

@@ -1,13 +1,20 @@
 """Small files and folder checks through Hadoop's file system, so that any URI works like a local path."""
 
 import json
+import re
+from fnmatch import fnmatchcase
+from pathlib import PurePosixPath
 from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
-_SPARK_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+# The names that Spark gives to the files of a finished or unfinished output.
+_PART_FILE = "part-[0-9][0-9][0-9][0-9][0-9]*-*"
+_SPARK_OUTPUT = (_PART_FILE, f".{_PART_FILE}.crc", "_SUCCESS", "._SUCCESS.crc", "_temporary", ".spark-staging-*")
+
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -20,10 +27,15 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return file_system, file_system.makeQualified(location)
 
 
+def literal(path: str) -> str:
+    """The path as Spark's readers need it to take it literally, as its writers do, and not as a glob."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The absolute paths that a path or glob stands for. It is an error if there is none."""
     file_system, location = locate(spark, pattern)
-    if not set(pattern) & set("*?[{") and file_system.exists(location):
+    if not _GLOB_CHARACTER.search(pattern) and file_system.exists(location):
         return [location.toString()]
     matches = [status.getPath().toString() for status in file_system.globStatus(location) or ()]
     if not matches:
@@ -94,17 +106,23 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
     if not file_system.exists(location):
         return
     # Counting first spares fetching the names of what may be a million part files.
-    is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter("{" + ",".join(_SPARK_OUTPUT_PREFIXES) + "}*")
+    is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter("{" + ",".join(_SPARK_OUTPUT) + "}")
     if len(file_system.listStatus(location, is_output)) == len(file_system.listStatus(location)):
         return
-    if foreign := [name for name in list_names(spark, folder) if not name.startswith(_SPARK_OUTPUT_PREFIXES)]:
-        raise FileExistsError(f"Refusing to replace {folder}: {foreign[0]!r} is not part of an earlier output")
+    for name in list_names(spark, folder):
+        if not any(fnmatchcase(name, pattern) for pattern in _SPARK_OUTPUT):
+            raise FileExistsError(f"Refusing to replace {folder}: {name!r} is not part of an earlier output")
+
+
+def lies_within(spark: SparkSession, path: str, outer: str) -> bool:
+    """Whether the path is ``outer`` or lies below it. Wildcards in ``outer`` stand for the names that they match."""
+    inner, enclosing = (PurePosixPath("/", locate(spark, each)[1].toString()) for each in (path, outer))
+    return any(step == enclosing or step.match(str(enclosing)) for step in (inner, *inner.parents))
 
 
 def check_apart(spark: SparkSession, input_pattern: str, output_path: str) -> None:
     """Refuse an output that would replace the input, or be read as part of it the next time."""
     output = locate(spark, output_path)[1].toString().rstrip("/") + "/"
-    for match in matching_paths(spark, input_pattern):
-        source = match.rstrip("/") + "/"
-        if source.startswith(output) or output.startswith(source):
-            raise ValueError(f"The output {output_path} overlaps the input {input_pattern}")
+    holds_input = any(f"{match}/".startswith(output) for match in matching_paths(spark, input_pattern))
+    if holds_input or lies_within(spark, output_path, input_pattern):
+        raise ValueError(f"The output {output_path} overlaps the input {input_pattern}")

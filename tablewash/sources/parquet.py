@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.sources.files import check_replaceable
+from tablewash.sources.files import check_replaceable, literal
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,4 +19,4 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a folder of part files in place of an earlier output, and return them as stored."""
     check_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))

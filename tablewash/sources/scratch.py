@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.sources.files import locate
+from tablewash.sources.files import literal, locate
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -40,7 +40,7 @@ class Scratch:
         """Compute the rows now and return them as read from the folder."""
         path = self.path(uuid4().hex)
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
     def release(self) -> None:
         """Remove the folder that this object created. Frames stored in it can no longer be read."""

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tablewash.functions.cells import quoted
 from tablewash.operators.duplicates import latest_per_key
 from tablewash.operators.skew import null_safe_join
-from tablewash.sources.files import list_names, publish_json, read_json, size_in_bytes
+from tablewash.sources.files import list_names, literal, publish_json, read_json, size_in_bytes
 
 _MAX_CHANGE_FOLDERS = 16
 _REWRITE_SHARE = 0.25
@@ -83,7 +83,7 @@ class StoredTable:
         return [f"{self.path}/data/{name}" for name in list_names(self.spark, f"{self.path}/data") if name not in used]
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return self.spark.read.schema(self.schema).parquet(*(literal(f"{self.path}/{folder}") for folder in folders))
 
 
 class KeyedTable(StoredTable):

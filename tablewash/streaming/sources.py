@@ -29,10 +29,20 @@ def stream_parquet(
 
 
 def stream_csv(
-    spark: SparkSession, path: str, schema: StructType, batch_limit: Mapping[str, object] = BATCH_LIMIT
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    batch_limit: Mapping[str, object] = BATCH_LIMIT,
+    *,
+    check_header: bool = True,
 ) -> DataFrame:
-    """The CSV files in a folder, present and future, read as in a batch. Each header must match the schema."""
-    return with_types(_reader(spark, text_schema(schema.names), batch_limit).options(**READ_OPTIONS).csv(path), schema)
+    """The CSV files in a folder, present and future, with fields typed as in a batch.
+
+    The schema lists all columns in order. A file whose header spells them otherwise stops the
+    stream; turn ``check_header`` off for headers with blank or doubled names, which no schema can match.
+    """
+    reader = _reader(spark, text_schema(schema.names), batch_limit).options(**READ_OPTIONS)
+    return with_types(reader.csv(path, enforceSchema=not check_header), schema)
 
 
 def _reader(spark: SparkSession, schema: StructType, batch_limit: Mapping[str, object]) -> DataStreamReader:

@@ -16,7 +16,7 @@ def test_types_are_inferred_unless_declared(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes('\ufeffZip,Note,Cost\r\n01234,"two\nlines, ""é""",1.5\r\n7,NA,\r\n'.encode())
     assert_rows(read_csv(spark, str(tmp_path)), [(1234, 'two\nlines, "é"', 1.5), (7, "NA", None)])
     declared = read_csv(spark, str(tmp_path / "*.csv"), StructType.fromDDL("Cost int, Zip string"))
-    assert_rows(declared, [(None, "01234"), (None, "7")])
+    assert_rows(declared, [("01234", 'two\nlines, "é"', None), ("7", "NA", None)])
 
 
 @pytest.mark.parametrize("multiline", [True, False])
@@ -45,6 +45,20 @@ def test_missing_input_and_mismatched_headers_fail(spark, tmp_path):
         read_csv(spark, str(tmp_path), StructType.fromDDL("a int, b int")).collect()
 
 
+def test_numbered_names_do_not_turn_the_header_check_off(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,line1,line2,city,state\n1,a,b,c,d\n")
+    (tmp_path / "b.csv").write_text("id,line1,line2,state,city\n2,a,b,d,c\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv_text(spark, str(tmp_path)).collect()
+
+
+def test_nested_columns_are_refused_before_the_earlier_output_goes(spark, tmp_path):
+    earlier = write_csv(spark.range(3), str(tmp_path / "out[1]"))
+    with pytest.raises(ValueError, match="tags"):
+        write_csv(spark.sql("SELECT array(1) AS tags"), str(tmp_path / "out[1]"))
+    assert earlier.count() == 3
+
+
 def test_any_text_reads_back_in_spark_and_in_other_readers(spark, tmp_path):
     rng = random.Random(0)
     letters = ['"', '"', ",", "\\", "\n", "\r", "\t", " ", "#", "'", "a", "é", "\U0001f3e0", "\ufeff", "\0"]

@@ -92,6 +92,14 @@ def test_a_month_that_receives_more_rows_is_applied_again(spark, tmp_path):
     assert_rows(append_history(table), [*HISTORY, (MARCH, 4, 1, 3, 7)])
 
 
+def test_deliveries_of_other_types_are_refused(spark, tmp_path):
+    table, feed = run_append(spark, tmp_path, {}), feed_of(spark, DELIVERIES)
+    retyped = Feed(feed.rows.withColumn("version", feed.rows.version.cast("double")), "id", "loaded")
+    with pytest.raises(ValueError, match="version"):
+        append_unseen_rows(table, retyped)
+    assert_rows(append_history(run_append(spark, tmp_path)), HISTORY)
+
+
 def test_a_stopped_merge_leaves_the_last_table_readable(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at_version(patch, 4)

@@ -7,6 +7,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tablewash import JobConfig, Rules, clean, read_csv, run_job, write_parquet
 from tablewash.cli import main
@@ -55,7 +56,8 @@ def config(folder):
 
 def test_clean_command_writes_the_table_and_its_report(spark, folder, capsys):
     assert main(["clean", str(folder / "rules.yml")]) == 0
-    assert_rows(read_csv(spark, str(folder / "new" / "clean")), CLEAN_ROWS)
+    types = StructType.fromDDL("added date, item_id int, price int, sold_on date")
+    assert_rows(read_csv(spark, str(folder / "new" / "clean"), types), CLEAN_ROWS)
     report = json.loads((folder / "new" / "clean.report.json").read_text())
     assert report == json.loads(capsys.readouterr().out)
     assert report["null_handling"]["imputation_summary"]["price"]["imputation_value"] == 10
@@ -92,6 +94,20 @@ def test_a_median_column_may_be_empty_or_hold_a_stray_word(spark, config, caplog
     assert "1 cells of 'Unit Price' are not numbers" in caplog.text
 
 
+def test_only_a_date_rule_decides_how_dates_are_read(spark, config):
+    Path(config.input_path).write_text("a,b,c\n20240131,2024-03-04,09:30\n")
+    rules = Rules(dates=["a", "b"], date_layouts=["%Y%m%d", "%Y-%d-%m"])
+    assert_rows(run_job(spark, replace(config, rules=rules)).rows, [(date(2024, 1, 31), date(2024, 4, 3), "09:30")])
+
+
+def test_paths_that_would_break_a_rerun_are_refused(spark, folder, config):
+    with pytest.raises(ValueError, match="overlaps"):
+        run_job(spark, JobConfig(str(folder / "*.csv"), str(folder / "clean.csv"), Rules()))
+    with pytest.raises(ValueError, match="part of the table"):
+        run_job(spark, config, report_path=f"{config.output_path}/report.json")
+    run_job(spark, JobConfig(str(folder / "*.csv"), str(folder / "below" / "clean.csv"), Rules()))
+
+
 def test_a_rerun_after_a_stop_replaces_the_output(spark, config):
     first = run_job(spark, config).rows.collect()
     output = Path(config.output_path)
@@ -106,18 +122,18 @@ def test_the_job_never_replaces_its_input_or_other_files(spark, folder, config):
         with pytest.raises(ValueError, match="overlaps"):
             run_job(spark, replace(config, output_path=str(overlapping)))
     (folder / "papers").mkdir()
-    (folder / "papers" / "letter.txt").write_text("keep me")
-    for occupied in (folder / "papers", folder / "papers" / "letter.txt"):
-        with pytest.raises(FileExistsError, match="letter.txt"):
+    (folder / "papers" / "part-numbers.txt").write_text("keep me")
+    for occupied in (folder / "papers", folder / "papers" / "part-numbers.txt"):
+        with pytest.raises(FileExistsError, match="part-numbers.txt"):
             run_job(spark, replace(config, output_path=str(occupied)))
     assert (folder / "raw.csv").read_text() == RAW
-    assert (folder / "papers" / "letter.txt").read_text() == "keep me"
+    assert (folder / "papers" / "part-numbers.txt").read_text() == "keep me"
 
 
 def test_output_folder_names_are_not_read_as_patterns(spark, tmp_path):
     write_parquet(spark.range(1), str(tmp_path / "T10:30" / "out"))
     assert write_parquet(spark.range(2), str(tmp_path / "T10:30" / "out")).count() == 2
-    for name, file in [("out1", "part-0"), ("out[1]", "letter.txt")]:
+    for name, file in [("out1", "part-00000-a"), ("out[1]", "letter.txt")]:
         (tmp_path / name).mkdir()
         (tmp_path / name / file).touch()
     with pytest.raises(FileExistsError, match="letter.txt"):

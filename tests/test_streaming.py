@@ -110,6 +110,14 @@ def test_csv_files_are_cleaned_as_they_arrive(spark, tmp_path):
     assert_rows(spark.read.parquet(str(table)), [(4.0, date(2024, 1, 2), 1)] * 2 + [(9.0, None, 2)])
 
 
+def test_files_with_a_blank_header_can_be_streamed_by_position(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_text(",a\n0,x\n")
+    rows = stream_csv(spark, str(tmp_path / "inbox"), StructType.fromDDL("line int, a string"), check_header=False)
+    append_to_parquet(rows, str(tmp_path / "table")).awaitTermination()
+    assert_rows(spark.read.parquet(str(tmp_path / "table")), [(0, "x")])
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "feed"))
     before = spark.conf.getAll
