@@ -16,17 +16,20 @@ from tablewash.operators.frequencies import non_null_modes, value_counts
 from tablewash.operators.skew import lookup_join
 from tablewash.sources.scratch import materialize
 
+# Below this share of kept columns, a digest costs no more time than shuffling the others.
+_NARROW_SHARE = 0.6
+
 
 def combine_copies(
     rows: DataFrame, compared: Sequence[str], keep: Sequence[str], aggregates: Mapping[str, Column]
 ) -> DataFrame:
     """One row per set of rows that are equal in ``compared``: its ``keep`` columns and the aggregates.
 
-    If most of the compared columns are not kept, a row's SHA-256 digest stands in for them. For a
+    If many of the compared columns are not kept, a row's SHA-256 digest stands in for them. For a
     few columns of a wide table that makes the shuffle several times smaller.
     """
     fields = [rows.schema[name] for name in compared]
-    if 2 * len(keep) < len(fields) and all(isinstance(field.dataType, AtomicType) for field in fields):
+    if len(keep) < _NARROW_SHARE * len(fields) and all(isinstance(field.dataType, AtomicType) for field in fields):
         identity = [row_digest(fields).alias("_digest"), *map(quoted, keep)]
     else:
         identity = map(quoted, compared)

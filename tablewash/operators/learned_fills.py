@@ -5,6 +5,7 @@ holds, and null or unseen values need no special care. The rows are read more th
 should be a stored table or cheap to compute.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.cells import column, finite, quoted
 from tablewash.operators.frequencies import top_values
+from tablewash.sources.scratch import materialize
 
 ROLE = "row_role"
 TRAIN, TEST, FILL = "train", "test", "fill"
@@ -48,18 +50,26 @@ def predict_amount(rows: DataFrame, target: str, categories: Sequence[str], size
     numbers = {f"_size_{place}": F.coalesce(_log_size(name), F.lit(0.0)) for place, name in enumerate(sizes)}
     traits = [*map(column, categories), *(_log_size(name).isNull() for name in sizes)]
     inputs = {**numbers, **{f"_trait_{place}": _token(trait) for place, trait in enumerate(traits)}}
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="_features", numFeatures=_AMOUNT_FEATURES)
-    encoded = hasher.transform(rows.withColumns({**inputs, "_label": F.log(quoted(target))}))
-    training = encoded.where(F.col(ROLE) == TRAIN)
+    described = rows.withColumns(inputs)
+    # Rows with equal features enter least squares only through their mean and their number.
+    alike = described.where(F.col(ROLE) == TRAIN).groupBy(*inputs)
+    means = alike.agg(F.avg(F.log(quoted(target))).alias("_label"), F.count("*").alias("_rows"))
+    training = materialize(means, "training")
 
     lowest, highest = training.agg(F.min("_label"), F.max("_label")).first()
-    if lowest == highest:
+    if lowest is None or math.isclose(lowest, highest):
         return rows.withColumn("prediction", F.exp(F.lit(lowest).cast("double")))
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="_features", numFeatures=_AMOUNT_FEATURES)
     regression = LinearRegression(
-        featuresCol="_features", labelCol="_label", predictionCol="_fitted", regParam=_RIDGE_PENALTY, solver="normal"
+        featuresCol="_features",
+        labelCol="_label",
+        weightCol="_rows",
+        predictionCol="_fitted",
+        regParam=_RIDGE_PENALTY,
+        solver="normal",
     )
     bounded = F.least(F.greatest("_fitted", F.lit(lowest)), F.lit(highest))
-    predicted = regression.fit(training).transform(encoded)
+    predicted = regression.fit(hasher.transform(training)).transform(hasher.transform(described))
     return predicted.select(*map(quoted, rows.columns), F.exp(bounded).alias("prediction"))
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # A few jobs generate more classes than the default 100, and an evicted one is compiled and warmed up again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The JVM never compiles a longer method, so a stage with many date columns runs faster unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression triples the time to plan a wide table.
