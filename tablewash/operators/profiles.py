@@ -16,6 +16,12 @@ def columns_of_type(rows: DataFrame, kind: type) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, kind)]
 
 
+def first_by_key(rows: DataFrame, key: str, count: int = 5) -> DataFrame:
+    """The first rows in order of the key, nulls last. The other columns break ties, so the choice repeats."""
+    order = [key, *(name for name in rows.columns if name != key)]
+    return rows.orderBy(*(column(name).asc_nulls_last() for name in order)).limit(count)
+
+
 def null_counts(rows: DataFrame) -> DataFrame:
     """Per ``column_name``, also in an empty table: its ``nulls`` and their ``share`` of the rows."""
     row_count = F.count("*")

@@ -6,7 +6,7 @@ from tablewash.operators.dates import parse_date_columns
 from tablewash.operators.duplicates import copies_histogram, distinct_rows
 from tablewash.operators.nulls import null_drop_costs
 from tablewash.permits import RECORD_ID, RULES
-from tablewash.plans.audits import audit_by, changed_cells, removed_rows
+from tablewash.plans.audits import audit_by, changed_cells, dropped_values, removed_rows
 from tablewash.plans.cleaning import audit, clean
 from tablewash.queries.inputs import output_path, read_permits
 from tablewash.sources.parquet import write_parquet
@@ -25,6 +25,11 @@ def audit_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit(read_permits(spark, data_dir), sizing_rules).dimensions_frame(spark)
 
 
+def audit_dropped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that the standard rules drop, in rule order, and the values that would go with each."""
+    return dropped_values(read_permits(spark, data_dir), RULES.drop)
+
+
 def audit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells of each date column parse, and how many are lost."""
     return audit(read_permits(spark, data_dir), RULES.restricted_to(RULES.dates)).dates_frame(spark)

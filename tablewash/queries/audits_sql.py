@@ -2,6 +2,7 @@
 
 from tablewash.permits import COLUMNS, RULES
 from tablewash.queries.audits import CANDIDATE_REQUIRED_COLUMNS
+from tablewash.queries.cleaning_sql import DROPPED_VALUES
 from tablewash.queries.shared_sql import CLEAN_COLUMNS, cleaning_steps, each, not_nan, union, with_dates
 
 _CLEANED = f"WITH {cleaning_steps('permits')}"
@@ -47,6 +48,8 @@ DIMENSIONS = f"""
     FROM (SELECT DISTINCT * FROM permits)
 """
 
+DROPPED_COLUMNS = f"SELECT column_name, rule_no, values_lost FROM ({DROPPED_VALUES})"
+
 DATE_OUTCOMES = f"{_CLEANED} {DATE_COUNTS}"
 
 IMPUTATIONS = f"{_CLEANED} {FILLS_MADE}"

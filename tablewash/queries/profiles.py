@@ -9,6 +9,11 @@ from tablewash.plans.audits import nulls_before_and_after
 from tablewash.queries.inputs import read_permits
 
 
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five raw permit rows with the lowest record ids, as a first look at the columns."""
+    return profiles.first_by_key(read_permits(spark, data_dir), RECORD_ID)
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column's nulls before and after cleaning, to see which gaps the rules close, leave or open."""
     return nulls_before_and_after(read_permits(spark, data_dir), RULES)

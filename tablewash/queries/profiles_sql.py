@@ -32,6 +32,8 @@ def _profile(name: str) -> str:
     """
 
 
+FIRST_ROWS = "FROM permits ORDER BY record_id NULLS LAST, COLUMNS(*) NULLS LAST LIMIT 5"
+
 NULLS_BEFORE_AND_AFTER = f"""
     WITH {cleaning_steps("permits")}, result AS MATERIALIZED (FROM clean)
     FROM ({_nulls_in("permits", COLUMNS, "raw")})

@@ -51,6 +51,7 @@ EXPECTED = {
     fills.impute_mode_by_block: fills_sql.BLOCK_MODE_FILLS,
     fills.imputation_impact: fills_sql.MEDIAN_FILL_IMPACT,
     audits.audit_dimensions: audits_sql.DIMENSIONS,
+    audits.audit_dropped_columns: audits_sql.DROPPED_COLUMNS,
     audits.audit_dates: audits_sql.DATE_OUTCOMES,
     audits.audit_imputations: audits_sql.IMPUTATIONS,
     audits.audit_duplicates: audits_sql.COPIES_HISTOGRAM,
@@ -63,6 +64,7 @@ EXPECTED = {
     records.merge_record_versions: records_sql.MERGED_VERSIONS,
     records.link_records: records_sql.CASES,
     records.permit_summary: records_sql.SUMMARY_BY_DISTRICT_AND_YEAR,
+    profiles.preview: profiles_sql.FIRST_ROWS,
     profiles.null_profile: profiles_sql.NULLS_BEFORE_AND_AFTER,
     profiles.column_profile: profiles_sql.COLUMN_PROFILE,
     profiles.top_values: profiles_sql.TOP_VALUES,
