@@ -46,17 +46,17 @@ def lower_medians(counts: DataFrame, keys: Sequence[str], *, most_values: float
 def running_medians(counts: DataFrame, keys: Sequence[str], periods: Column, *, most_values: float) -> DataFrame:
     """:func:`lower_medians` as of each ``period`` in an array, over the counts whose ``since`` is no later.
 
-    Only the slices' totals are carried from period to period. The values themselves are repeated
-    just for the one slice that holds a period's middle.
+    Where there are many values, only the slices' totals are carried from period to period. The
+    values themselves are repeated just for the one slice that holds a period's middle.
     """
     counts = counts.where(F.isnotnull("value"))
+    groups, has_arrived = ["period", *keys], F.col("since") <= F.col("period")
     if most_values <= _ONE_TASK_VALUES:
-        sliced = counts.withColumn(SLICE, F.lit(0))
+        candidates = _with_middle_rank(counts.withColumn("period", F.explode(periods)).where(has_arrived), groups)
     else:
         sliced = range_slices(counts, [*keys, "value"])
-    groups, has_arrived = ["period", *keys], F.col("since") <= F.col("period")
-    totals = _totals(sliced, [*keys, SLICE, "since"]).withColumn("period", F.explode(periods)).where(has_arrived)
-    candidates = null_safe_join(sliced, _middle_slices(totals, groups), [*keys, SLICE]).where(has_arrived)
+        totals = _totals(sliced, [*keys, SLICE, "since"]).withColumn("period", F.explode(periods)).where(has_arrived)
+        candidates = null_safe_join(sliced, _middle_slices(totals, groups), [*keys, SLICE]).where(has_arrived)
     return _holding_rank(candidates, groups, "value").select(*map(quoted, groups), "value_text")
 
 
@@ -70,9 +70,12 @@ def _with_middle_rank(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _middle_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the slice that holds its median, and the median's rank within that slice."""
+    """Per group, the slice that holds its median, and the median's rank within that slice.
+
+    Stored, so that Spark sees when the groups are few and can join them without shuffling the counts again.
+    """
     totals = _with_middle_rank(_totals(sliced, [*keys, SLICE]), keys)
-    return _holding_rank(totals, keys, SLICE).drop("occurrences")
+    return materialize(_holding_rank(totals, keys, SLICE).drop("occurrences"), "middle-slices")
 
 
 def _holding_rank(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
