@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql.types import StructType
 
@@ -61,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="the folder with one <table>.parquet per table")
     query.add_argument("--output", metavar="FOLDER", help="store the whole result instead of showing its first rows")
     query.add_argument("--output-format", choices=WRITERS, default="parquet")
+    query.add_argument("--work-dir", metavar="FOLDER", help="keep what the query stores, so that a rerun resumes")
     query.set_defaults(run=_query)
     return parser
 
@@ -92,10 +94,14 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    spark = get_session()
+    spark, query = get_session(), QUERIES[options.name]
+    if options.work_dir is not None:
+        if "work_dir" not in inspect.signature(query).parameters:
+            raise ValueError(f"{options.name} stores nothing, so it takes no --work-dir")
+        query = partial(query, work_dir=options.work_dir)
     if options.output is None:
-        QUERIES[options.name](spark, options.data_dir).show()
+        query(spark, options.data_dir).show()
         return
     check_apart(spark, options.data_dir, options.output)
     check_replaceable(spark, options.output)
-    WRITERS[options.output_format](QUERIES[options.name](spark, options.data_dir), options.output)
+    WRITERS[options.output_format](query(spark, options.data_dir), options.output)

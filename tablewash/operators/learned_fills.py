@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.cells import column, finite, quoted
 from tablewash.operators.frequencies import top_values
+from tablewash.operators.medians import SKETCH_ACCURACY
+from tablewash.operators.sketches import with_few_partials
 from tablewash.sources.scratch import materialize
 
 ROLE = "row_role"
@@ -50,10 +52,10 @@ def predict_amount(rows: DataFrame, target: str, categories: Sequence[str], size
     numbers = {f"_size_{place}": F.coalesce(_log_size(name), F.lit(0.0)) for place, name in enumerate(sizes)}
     traits = [*map(column, categories), *(_log_size(name).isNull() for name in sizes)]
     inputs = {**numbers, **{f"_trait_{place}": _token(trait) for place, trait in enumerate(traits)}}
-    described = rows.withColumns(inputs)
+    described = rows.withColumns({**inputs, "_label": F.log(quoted(target))})
     # Rows with equal features enter least squares only through their mean and their number.
-    alike = described.where(F.col(ROLE) == TRAIN).groupBy(*inputs)
-    means = alike.agg(F.avg(F.log(quoted(target))).alias("_label"), F.count("*").alias("_rows"))
+    alike = _without_far_outliers(described.where(F.col(ROLE) == TRAIN), "_label").groupBy(*inputs)
+    means = alike.agg(F.avg("_label").alias("_label"), F.count("*").alias("_rows"))
     training = materialize(means, "training")
 
     lowest, highest = training.agg(F.min("_label"), F.max("_label")).first()
@@ -111,10 +113,21 @@ def predict_label(
         probabilityCol="",
         smoothing=_SMOOTHING,
     )
-    predicted = bayes.fit(encoded.where((F.col(ROLE) == TRAIN) & (F.col("_label") >= 0))).transform(encoded)
+    training = encoded.where((F.col(ROLE) == TRAIN) & (F.col("_label") >= 0))
+    predicted = bayes.fit(with_few_partials(training)).transform(encoded)
     return predicted.select(*map(quoted, rows.columns), F.lit(labels)[F.col("_fitted").cast("int")].alias("prediction"))
 
 
+def _without_far_outliers(rows: DataFrame, name: str) -> DataFrame:
+    """The rows within Tukey's outer fences. Placeholders such as 999999999 would drag a least-squares fit along."""
+    [quartiles] = with_few_partials(rows).agg(F.percentile_approx(name, [0.25, 0.75], SKETCH_ACCURACY)).first()
+    if quartiles is None:
+        return rows
+    lower, upper = quartiles
+    reach = 3 * max(upper - lower, 1.0)
+    return rows.where(F.col(name).between(lower - reach, upper + reach))
+
+
 def _log_size(name: str) -> Column:
     size = finite(column(name))
     return F.when(size >= 0, F.log1p(size))

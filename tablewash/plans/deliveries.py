@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField
 from tablewash.functions.cells import column, quoted, row_digest
 from tablewash.operators.columns import select_columns
 from tablewash.operators.duplicates import latest_per_key
+from tablewash.sources.files import literal
 from tablewash.sources.memory import small_frame
 from tablewash.sources.stored_table import KeyedTable, StoredTable
 
@@ -67,7 +68,10 @@ def append_unseen_rows(table: StoredTable, feed: Feed) -> None:
 
 
 def append_history(table: StoredTable) -> DataFrame:
-    """Per batch of a repeat-free table: the rows ``delivered``, ``appended`` and ``skipped``, and its size after."""
+    """Per batch of a repeat-free table: the rows ``delivered``, ``appended`` and ``skipped``, and its size after.
+
+    A month that was applied again, because more of its rows had arrived, has a row for each time.
+    """
     table_rows = table.read().count() - sum(entry["stored"] for entry in table.batches)
     history = []
     for entry in table.batches:
@@ -114,7 +118,7 @@ def _rows_of(batches: Sequence[_Batch], feed: Feed, fields: Sequence[StructField
 def _commit_each(table: StoredTable, batches: Sequence[_Batch], rows: DataFrame) -> None:
     """Write every batch's rows to a folder of its own, then add the folders to the table one at a time."""
     parent = table.write_folder(rows, partition_by=_BATCH_NO)
-    written = table.spark.read.schema(rows.schema).parquet(f"{table.path}/{parent}")
+    written = table.spark.read.schema(rows.schema).parquet(literal(f"{table.path}/{parent}"))
     sizes = dict(written.groupBy(_BATCH_NO).count().collect())
     for batch_no, batch in enumerate(batches, 1):
         added = [f"{parent}/{_BATCH_NO}={batch_no}"] if batch_no in sizes else []

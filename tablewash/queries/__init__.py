@@ -1,8 +1,9 @@
 """Ready-made jobs and reports on the building-permit tables.
 
 Each takes ``(spark, data_dir)``, where the folder holds one ``<table>.parquet`` per table, and
-returns a DataFrame. Those that write put their files in a scratch folder of the session; to keep
-the files, call the plan that they use with a path of your own.
+returns a DataFrame. Those that write also take a ``work_dir``. Their files then stay in that
+folder, where the next run replaces them or resumes from them. Without one, the files go to scratch
+space and last as long as the application.
 
 Beside each module, a ``*_sql`` module states the same results in DuckDB's SQL for the tests.
 """

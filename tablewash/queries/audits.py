@@ -57,9 +57,9 @@ def audit_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_by(clean(read_permits(spark, data_dir), RULES, carry=["block"]), "block")
 
 
-def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Quarantine every row that cleaning removes, raw and with its reason, so that nothing vanishes unseen."""
-    return write_parquet(removed_rows(read_permits(spark, data_dir), RULES), output_path(spark, "quarantine"))
+    return write_parquet(removed_rows(read_permits(spark, data_dir), RULES), output_path(spark, work_dir, "quarantine"))
 
 
 def cell_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

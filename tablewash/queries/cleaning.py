@@ -32,9 +32,9 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_permits(spark, data_dir), RULES).rows
 
 
-def clean_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_parquet_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the clean permits as Parquet with their audit. Exact medians make the copy repeatable."""
-    config = JobConfig(table_path(data_dir, "permits"), output_path(spark, "clean_permits"), RULES)
+    config = JobConfig(table_path(data_dir, "permits"), output_path(spark, work_dir, "clean_permits"), RULES)
     return run_job(spark, config, input_format="parquet", output_format="parquet", exact_medians=True).rows
 
 
@@ -48,11 +48,11 @@ def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_copies(read_permits(spark, data_dir))
 
 
-def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_columns(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the permits without the unwanted columns, and report how many values went with each."""
     permits = read_permits(spark, data_dir)
     narrowed = columns.order_columns(columns.drop_columns(permits, UNWANTED_COLUMNS))
-    stored = write_parquet(narrowed, output_path(spark, "narrowed_permits"))
+    stored = write_parquet(narrowed, output_path(spark, work_dir, "narrowed_permits"))
     size = {"rows_kept": stored.agg(F.count("*")).scalar(), "columns_kept": F.lit(len(stored.columns))}
     return dropped_values(permits, UNWANTED_COLUMNS).withColumns(size)
 

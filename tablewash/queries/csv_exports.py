@@ -18,26 +18,25 @@ from tablewash.sources.parquet import read_table, write_parquet
 from tablewash.sources.rule_file import read_rule_file
 
 
-def clean_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_csv_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The main job: clean the CSV export by a rule file, write CSV and audit, and read the output back."""
-    return _run_rule_file(spark, land_export(spark, data_dir), EXPORT_SCHEMA)
+    return _run_rule_file(spark, data_dir, EXPORT_SCHEMA, output_path(spark, work_dir, "clean_export"))
 
 
-def clean_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_csv_inferred(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The main job for an export whose types nobody has declared: they are inferred from its values."""
-    return _run_rule_file(spark, land_export(spark, data_dir), None)
+    return _run_rule_file(spark, data_dir, None, output_path(spark, work_dir, "inferred_export"))
 
 
-def _run_rule_file(spark: SparkSession, export: str, schema: StructType | None) -> DataFrame:
-    folder = output_path(spark, "clean_export")
-    rule_file = f"{folder}/rules.json"
+def _run_rule_file(spark: SparkSession, data_dir: str, schema: StructType | None, folder: str) -> DataFrame:
+    export, rule_file = land_export(spark, data_dir), f"{folder}/rules.json"
     write_json(spark, JobConfig(export, f"{folder}/permits", EXPORT_RULES).to_document(), rule_file)
     return run_job(spark, read_rule_file(spark, rule_file), schema=schema).rows
 
 
-def report_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_json_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Audit the cleaning of the CSV export, save the nested JSON report, and return its totals as read back."""
-    path = output_path(spark, "report.json")
+    path = output_path(spark, work_dir, "report.json")
     audit(read_csv(spark, land_export(spark, data_dir), EXPORT_SCHEMA), EXPORT_RULES).save(spark, path)
     return summarize_reports(read_reports(spark, path))
 
@@ -52,14 +51,14 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize_columns(read_csv(spark, land_export(spark, data_dir), EXPORT_SCHEMA))
 
 
-def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def parquet_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Convert the CSV export to Parquet, so that later jobs need not parse it, and return it as read back."""
-    return write_parquet(csv_scan(spark, data_dir), output_path(spark, "typed_export"))
+    return write_parquet(csv_scan(spark, data_dir), output_path(spark, work_dir, "typed_export"))
 
 
-def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export the permits as CSV and return them as read back: unchanged, but for empty strings turned null."""
-    return write_csv(read_permits(spark, data_dir), output_path(spark, "permits_csv"))
+    return write_csv(read_permits(spark, data_dir), output_path(spark, work_dir, "permits_csv"))
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +67,10 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(parse_records(records, "csv_text", text_schema(EXPORT_SCHEMA.names)))
 
 
-def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the sound CSV records as a typed table, set the damaged ones aside, and return these with their reasons."""
     sound, damaged = triage_records(read_table(spark, data_dir, "permit_csv"), "csv_text", SCHEMA)
-    folder = output_path(spark, "triage")
+    folder = output_path(spark, work_dir, "triage")
     write_parquet(sound, f"{folder}/sound")
     return write_parquet(damaged, f"{folder}/quarantine")
 

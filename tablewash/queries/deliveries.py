@@ -29,24 +29,24 @@ WATCHED_FILLS = Rules(
 )
 
 
-def clean_updates_saved_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_updates_saved_fills(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Clean the deliveries with fill values saved from the main export, so that old and new rows are filled alike."""
-    path = output_path(spark, "fills.json")
+    path = output_path(spark, work_dir, "fills.json")
     save_fills(spark, fit_fills(read_permits(spark, data_dir), RULES), path)
     first_copies = read_updates(spark, data_dir).rows.groupBy(*COLUMNS).agg(F.min("update_id").alias("update_id"))
     cleaned = clean_with_fills(first_copies, RULES, load_fills(spark, path))
     return cleaned.select("update_id", *(name for name in cleaned.columns if name != "update_id"))
 
 
-def append_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_new_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Grow a repeat-free raw table month by month, and report how many delivered rows were new each time."""
-    table = StoredTable(spark, output_path(spark, "raw_permits"))
+    table = StoredTable(spark, output_path(spark, work_dir, "raw_permits"))
     start_distinct_table(table, read_permits(spark, data_dir))
     append_unseen_rows(table, read_updates(spark, data_dir))
     return append_history(table)
 
 
-def upsert_permits(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_permits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the feed into a stored table of one current row per record. Late rows never overwrite newer ones."""
 
     def statuses(rows: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def upsert_permits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     feed = read_updates(spark, data_dir)
     any_update_then_newest = [F.isnotnull("update_id"), "changed_at", "update_id"]
-    table = KeyedTable(spark, output_path(spark, "current_permits"), [RECORD_ID], any_update_then_newest)
+    table = KeyedTable(spark, output_path(spark, work_dir, "current_permits"), [RECORD_ID], any_update_then_newest)
     never_updated = {name: F.lit(None).cast(feed.rows.schema[name].dataType) for name in ("update_id", "changed_at")}
     exported = statuses(read_permits(spark, data_dir).select(RECORD_ID, *STATUS_COLUMNS))
     start_keyed_table(table, exported.withColumns(never_updated), STATUS_COLUMNS)

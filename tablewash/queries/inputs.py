@@ -31,13 +31,13 @@ def stored_records(spark: SparkSession, data_dir: str, *names: str) -> DataFrame
     return materialize(distinct_records(spark, data_dir, *names), "records")
 
 
-def land_export(spark: SparkSession, data_dir: str) -> str:
-    """Write the records of ``permit_csv`` as headed CSV files, and return their folder."""
-    path = output_path(spark, "export")
+def land_export(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
+    """Write the records of ``permit_csv`` as headed CSV files, by default in scratch space, and return their folder."""
+    path = path or output_path(spark, None, "export")
     land_records(read_table(spark, data_dir, "permit_csv"), "csv_text", EXPORT_HEADER, path)
     return path
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the session's scratch space."""
-    return Scratch(spark, "job").path(name)
+def output_path(spark: SparkSession, work_dir: str | None, name: str) -> str:
+    """Where a query stores the named output: in the given folder, or else in new scratch space."""
+    return Scratch(spark, "job").path(name) if work_dir is None else f"{work_dir}/{name}"

@@ -1,5 +1,7 @@
 """The live jobs. Each streams all that has arrived into a stored table and returns that table."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.operators.dates import parse_date_columns
@@ -7,6 +9,7 @@ from tablewash.operators.nulls import drop_null_rows
 from tablewash.permits import COLUMNS, EXPORT_RULES, EXPORT_SCHEMA, RECORD_ID, RULES
 from tablewash.plans.cleaning import fit_fills
 from tablewash.queries.inputs import land_export, output_path, read_permits
+from tablewash.sources.files import literal
 from tablewash.sources.parquet import table_path
 from tablewash.streaming.aggregates import daily_quality, last_known_values, read_modes, track_modes
 from tablewash.streaming.cleaning import clean_stream, first_copies
@@ -14,36 +17,40 @@ from tablewash.streaming.sinks import append_to_parquet, read_upserted, upsert_t
 from tablewash.streaming.sources import stream_csv, stream_parquet
 
 
-def stream_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Clean CSV files as they arrive, with the fill values of the main export, and append the rows to a table."""
     fills = fit_fills(read_permits(spark, data_dir), RULES)
-    arriving = stream_csv(spark, land_export(spark, data_dir), EXPORT_SCHEMA)
-    return _appended(clean_stream(arriving, EXPORT_RULES, fills), "clean_permits")
+    inbox = output_path(spark, work_dir, "inbox")
+    land_export(spark, data_dir, f"{inbox}/{uuid4().hex}")
+    arriving = stream_csv(spark, f"{literal(inbox)}/*", EXPORT_SCHEMA)
+    return _appended(clean_stream(arriving, EXPORT_RULES, fills), output_path(spark, work_dir, "live_permits"))
 
 
-def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Drop resent changes from the feed, so that each change is passed on once however late its copy comes."""
-    return _appended(first_copies(_feed(spark, data_dir).select("changed_at", *COLUMNS)), "changes")
+    changes = first_copies(_feed(spark, data_dir).select("changed_at", *COLUMNS))
+    return _appended(changes, output_path(spark, work_dir, "changes"))
 
 
-def stream_daily_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live quality counters per day of change. A late row corrects its own day, however old."""
     null_counters = {"null_ids": RECORD_ID, "cost_gaps": "estimated_cost"}
     counters = daily_quality(_feed(spark, data_dir), "changed_at", "loaded_at", null_counters, RULES.dates)
-    return _upserted(counters, "change_day", "daily_audit")
+    return _upserted(counters, "change_day", output_path(spark, work_dir, "daily_audit"))
 
 
-def stream_current_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each record's current state, with its gaps filled from its own earlier versions."""
     tracked = ["current_status", "issued_date", "revised_cost", "zipcode"]
     feed = parse_date_columns(_feed(spark, data_dir), ["issued_date"])
     current = last_known_values(feed, RECORD_ID, ["changed_at", "update_id"], ["update_id", *tracked])
-    return _upserted(current.select(RECORD_ID, "update_id", "deliveries", *tracked), RECORD_ID, "current_records")
+    stored = _upserted(current, RECORD_ID, output_path(spark, work_dir, "current_records"))
+    return stored.select(RECORD_ID, "update_id", "deliveries", *tracked)
 
 
-def stream_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fill_values(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The mode of each category column, kept up to date from the feed and ready for use as a fill."""
-    path = output_path(spark, "modes")
+    path = output_path(spark, work_dir, "modes")
     track_modes(drop_null_rows(_feed(spark, data_dir), [RECORD_ID]), RULES.modes, path).awaitTermination()
     return read_modes(spark, path)
 
@@ -52,13 +59,11 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, "permit_updates"))
 
 
-def _appended(rows: DataFrame, name: str) -> DataFrame:
-    path = output_path(rows.sparkSession, name)
+def _appended(rows: DataFrame, path: str) -> DataFrame:
     append_to_parquet(rows, path).awaitTermination()
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
-def _upserted(results: DataFrame, key: str, name: str) -> DataFrame:
-    path = output_path(results.sparkSession, name)
+def _upserted(results: DataFrame, key: str, path: str) -> DataFrame:
     upsert_to_table(results, [key], path).awaitTermination()
     return read_upserted(results.sparkSession, [key], path)

@@ -18,6 +18,8 @@ DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # A record with more fields than this stops the job instead of being cut.
+    "maxColumns": "1000000",
 }
 
 # With enforceSchema off, a file whose header differs fails the read instead of filling the wrong columns.

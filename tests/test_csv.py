@@ -21,7 +21,7 @@ def test_types_are_inferred_unless_declared(spark, tmp_path):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_short_and_long_records_are_padded_and_cut(spark, tmp_path, multiline):
-    (tmp_path / "a.csv").write_text('a,b\n1\n\n2,x,surplus\n,""\n#3, y\\\n')
+    (tmp_path / "a.csv").write_text('a,b\n1\n\n2,x{}\n,""\n#3, y\\\n'.format(",surplus" * 30_000))
     rows = read_csv(spark, str(tmp_path), StructType.fromDDL("a string, b string"), multiline=multiline)
     assert_rows(rows, [("1", None), ("2", "x"), (None, None), ("#3", " y\\")])
     assert rows.count() == len(rows.select("b").collect()) == 4

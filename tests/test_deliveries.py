@@ -72,7 +72,7 @@ def run_merge(spark, path, deliveries=DELIVERIES):
 def test_appending_month_by_month_equals_catching_up(spark, tmp_path):
     for month, batch in DELIVERIES.items():
         stepwise = run_append(spark, tmp_path / "stepwise", {month: batch})
-    for table in (stepwise, run_append(spark, tmp_path / "at_once")):
+    for table in (stepwise, run_append(spark, tmp_path / "at once [1]")):
         assert_rows(append_history(table), HISTORY)
         assert_rows(table.read().select("key", "version", "state"), set(EXPORT).union(*DELIVERIES.values()))
 

@@ -99,3 +99,14 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, query, data_dir):
     assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [deliveries.append_new_rows, deliveries.upsert_permits, streams.stream_clean_csv, streams.stream_daily_audit],
+    ids=lambda query: query.__name__,
+)
+def test_a_second_run_in_the_same_folder_doubles_nothing(spark, query, awkward_dir, tmp_path):
+    query(spark, awkward_dir, str(tmp_path))
+    assert any(tmp_path.iterdir())
+    assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), awkward_dir, EXPECTED[query])

@@ -150,6 +150,9 @@ def test_explore_command_shows_records_and_gaps(folder, capsys):
 def test_list_and_query_commands(spark, awkward_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    assert main(["query", "rejected_rows", awkward_dir, "--work-dir", str(tmp_path / "work")]) == 0
+    assert (tmp_path / "work" / "quarantine" / "_SUCCESS").exists()
+    assert main(["query", "preview", awkward_dir, "--work-dir", str(tmp_path / "work")]) == 1
     assert main(["query", "audit_duplicates", awkward_dir, "--output", str(tmp_path / "out")]) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "out")), QUERIES["audit_duplicates"](spark, awkward_dir).collect())
 

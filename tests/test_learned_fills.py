@@ -99,6 +99,12 @@ def test_only_train_rows_are_learned_from(spark, known, amount, label):
     assert_rows(predict_label(assigned, "label", "label", [], ["amount"]).select("prediction"), [(label,)] * 20)
 
 
+def test_huge_placeholders_do_not_drag_the_predictions_along(spark):
+    rows = spark.range(700).selectExpr("id", "id % 2 kind", "if(id % 7 = 0, 999999999D, 100D + 900 * (id % 2)) amount")
+    predicted = predict_amount(with_roles(rows, F.lit(True), "id"), "amount", ["kind"], [])
+    assert dict(predicted.select("kind", "prediction").collect()) == pytest.approx({0: 100, 1: 1_000}, rel=0.05)
+
+
 def test_the_end_of_a_long_text_counts(spark):
     clues = {"till": "shop", "bed": "hotel"}
     data = [(n, "the " * 6_000 + word, label) for n in range(10) for word, label in clues.items()]
