@@ -1,8 +1,8 @@
 """Repeated rows and repeated keys.
 
 Rows are equal when all their columns are: nulls equal each other, NaN equals NaN, and text is
-compared exactly. Every step aggregates inside the task first, so a row with a billion copies
-crosses the shuffle once per task.
+compared exactly. Copies are combined inside each task before they are grouped, and joins on a key
+are salted, so a row with a billion copies never lands in one task.
 """
 
 from collections.abc import Mapping, Sequence

@@ -42,8 +42,8 @@ def with_roles(rows: DataFrame, is_known: Column, id_column: str, folds: int = 5
 def predict_amount(rows: DataFrame, target: str, categories: Sequence[str], sizes: Sequence[str]) -> DataFrame:
     """Add a ``prediction`` of a positive, long-tailed amount, by ridge regression on its logarithm.
 
-    Only the ``train`` rows are learned from; without any, predictions are null. Predictions stay
-    within the range seen in training.
+    Only the ``train`` rows are learned from, less their far outliers; without any, predictions are
+    null. Predictions stay within the range seen in training.
 
     Args:
         categories: Columns in which every value, null too, has an effect of its own.

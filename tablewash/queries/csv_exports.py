@@ -13,7 +13,7 @@ from tablewash.plans.report import read_reports, summarize_reports
 from tablewash.queries.inputs import land_export, output_path, read_permits
 from tablewash.rules import JobConfig
 from tablewash.sources.csv import read_csv, text_schema, write_csv
-from tablewash.sources.files import write_json
+from tablewash.sources.files import literal, write_json
 from tablewash.sources.parquet import read_table, write_parquet
 from tablewash.sources.rule_file import read_rule_file
 
@@ -38,7 +38,7 @@ def report_json_job(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Audit the cleaning of the CSV export, save the nested JSON report, and return its totals as read back."""
     path = output_path(spark, work_dir, "report.json")
     audit(read_csv(spark, land_export(spark, data_dir), EXPORT_SCHEMA), EXPORT_RULES).save(spark, path)
-    return summarize_reports(read_reports(spark, path))
+    return summarize_reports(read_reports(spark, literal(path)))
 
 
 def explore_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
