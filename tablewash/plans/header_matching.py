@@ -14,8 +14,9 @@ _HISTOGRAM_BUCKETS = 256
 def propose_headers(files: DataFrame, rows: DataFrame, rules: DataFrame, min_score: float = 0.3) -> DataFrame:
     """One row per file and missing ``raw_name``, with the header proposed for it or nulls if none fits.
 
-    A header is a candidate if no rule names it and the office mostly sends it *instead of* the
-    missing column, not beside it. Its ``score`` is the mean of two likenesses from 0 to 1:
+    A header that no rule names is a candidate if it merely respells the missing name, or if the
+    office mostly sends it *instead of* that column and not beside it. Its ``score`` is the mean of
+    two likenesses from 0 to 1:
 
     * ``name_score`` compares the letters and digits of the two names by edit distance.
     * ``content_score`` compares its cells with that column's cells in the office's other files.
@@ -66,10 +67,11 @@ def repaired_files(files: DataFrame, proposals: DataFrame) -> DataFrame:
 
 
 def _stand_ins(columns: DataFrame, unruled: DataFrame) -> DataFrame:
-    """Each office's pairs of a header and a rule's name that is missing from most files with that header."""
+    """Each office's pairs of a header and a rule's name that it respells, or that most files with the header lack."""
     sent = columns.groupBy("office", "header").agg(F.count("*").alias("sent"))
     instead = unruled.groupBy("office", "header", "raw_name").agg(F.count("*").alias("instead"))
-    return instead.join(sent, ["office", "header"]).where(2 * F.col("instead") > F.col("sent")).drop("instead", "sent")
+    stands_in = (2 * F.col("instead") > F.col("sent")) | (_name_likeness(F.col("raw_name"), F.col("header")) == 1)
+    return instead.join(sent, ["office", "header"]).where(stands_in).drop("instead", "sent")
 
 
 def _cell_histograms(rows: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ def test_headers_are_recognized_by_name_or_by_cells_alone(spark):
         21: ["RecordID", "filed date*", "Use", "Memo"],
         22: ["Record ID", "Filed Date", "Memo"],
         23: ["Record ID", "Filed Date", "Fee"],
+        24: [*USUAL, "RecordID"],
+        25: [*USUAL, "RecordID"],
     }
     files = [(file_id, "east", names) for file_id, names in headers.items()]
     rows = [(file_id, cells()) for file_id in [*range(10), 20, 22] for _ in range(6)]
