@@ -6,25 +6,36 @@ chooses a join.
 """
 
 import tempfile
-from typing import Self
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.session import session_settings
 from tablewash.sources.files import literal, locate
 
 _SETTING = "spark.checkpoint.dir"
+# Nothing reads the shuffles behind a stored table again. Left alone, they stay until a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scope: ContextVar[list["Scratch"] | None] = ContextVar("scratch_scope", default=None)
 
 
 class Scratch:
-    """A new, uniquely named folder that lasts until its ``with`` block or the application ends."""
+    """A new, uniquely named folder that lasts until its ``with`` block, its scope or the application ends."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self._folder = f"{_shared_root(spark).rstrip('/')}/tablewash-{label}-{uuid4().hex}"
         self._file_system, self._location = locate(spark, self._folder)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
+        self._stored: dict[DataFrame, str] = {}
+        if (scope := _scope.get()) is not None:
+            scope.append(self)
 
     def __enter__(self) -> Self:
         return self
@@ -39,8 +50,27 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return them as read from the folder."""
         path = self.path(uuid4().hex)
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
+        with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            rows.write.parquet(path)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
+        self._stored[stored] = path
+        return stored
+
+    def store_observed(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """:meth:`store`, and the named aggregates of the rows, taken during the same pass."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
+        return stored, observation.get
+
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """:meth:`store`, and the number of rows."""
+        stored, totals = self.store_observed(rows, count=F.count("*"))
+        return stored, totals["count"]
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned and that a later one has superseded."""
+        for table in tables:
+            self._file_system.delete(locate(table.sparkSession, self._stored.pop(table))[1], True)
 
     def release(self) -> None:
         """Remove the folder that this object created. Frames stored in it can no longer be read."""
@@ -48,16 +78,27 @@ class Scratch:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release all scratch space made inside the block when it ends. Write the results out before then."""
+    made: list[Scratch] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for scratch in made:
+            scratch.release()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once and cut their lineage, for the life of the application."""
+    """Compute the rows once and cut their lineage, for the life of the enclosing scope or the application."""
     return Scratch(rows.sparkSession, label).store(rows)
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """:func:`materialize`, and the number of rows, taken during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count("*").alias("rows")), label)
-    return stored, observation.get["rows"]
+    return Scratch(rows.sparkSession, label).store_counted(rows)
 
 
 def _shared_root(spark: SparkSession) -> str:
