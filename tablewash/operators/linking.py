@@ -1,19 +1,14 @@
 """Grouping records that are connected through shared values, over chains of any length."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.cells import column
-from tablewash.operators.skew import lookup_join
-from tablewash.sources.scratch import materialize, materialize_counted
-
-ONE_TASK_EDGES = 50_000
+from tablewash.operators.skew import HOT_KEY_ROWS, find_hot_keys, lookup_join
+from tablewash.sources.scratch import Scratch, materialize
 
 
-def link_cases(rows: DataFrame, record: str, link: str, *, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
+def link_cases(rows: DataFrame, record: str, link: str) -> DataFrame:
     """Put records into cases: two belong together if a chain of shared, non-null link values connects them.
 
     Records are never paired. Each is attached to its smallest link value, and only a record with
@@ -24,16 +19,17 @@ def link_cases(rows: DataFrame, record: str, link: str, *, one_task_edges: int =
         numbers of records and link values as ``case_records`` and ``case_links``.
     """
     named = rows.select(column(record).alias("record"), column(link).alias("link"))
-    pairs = materialize(named.where(F.isnotnull("record")).distinct(), "links")
-    records = pairs.groupBy("record").agg(F.min("link").alias("node"), F.count("link").alias("links"))
-    bridges = lookup_join(pairs, records.where(F.col("links") > 1), ["record"]).select("node", "link")
-    components = connected_components(bridges, one_task_edges=one_task_edges)
+    with Scratch(rows.sparkSession, "links") as scratch:
+        pairs = scratch.store(named.where(F.isnotnull("record")).distinct())
+        records = pairs.groupBy("record").agg(F.min("link").alias("node"), F.count("link").alias("links"))
+        bridges = lookup_join(pairs, records.where(F.col("links") > 1), ["record"]).select("node", "link")
+        components = connected_components(bridges)
+        attached = lookup_join(records, components, ["node"], "left")
+        members = materialize(attached.select("record", F.coalesce("component", "node").alias("component")), "members")
 
-    attached = lookup_join(records, components, ["node"], "left")
-    members = materialize(attached.select("record", F.coalesce("component", "node").alias("component")), "members")
-    linked = members.where(F.isnotnull("component"))
     cases = (
-        linked.groupBy("component")
+        members.where(F.isnotnull("component"))
+        .groupBy("component")
         .agg(F.min("record").alias("case_id"), F.count("*").alias("case_records"))
         .join(components.groupBy("component").agg(F.count("*").alias("case_links")), "component", "left")
         .fillna({"case_links": 1})
@@ -46,61 +42,46 @@ def link_cases(rows: DataFrame, record: str, link: str, *, one_task_edges: int =
     )
 
 
-def connected_components(edges: DataFrame, *, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, *, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """For a two-column table of undirected edges: every ``node`` with a neighbour, and its ``component``.
 
     A component is named after one of its nodes. The graph is shrunk by randomised contraction
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every node merges
-    into the one with the lowest hash among itself and its neighbours. Each step removes a constant
-    share of the nodes, even on a long chain. A remainder of at most ``one_task_edges`` edges is
-    solved in one task, which saves the last, nearly empty steps.
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020) until no edge is
+    left: every node merges into the one with the lowest hash among itself and its neighbours. Each
+    step removes a constant share of the nodes, even on a long chain. Nodes with more than
+    ``hot_key_rows`` neighbours are found once per step and salted in all of its joins.
     """
-    graph, edge_count = _simple_graph(edges.toDF("node", "other"))
-    merges = []
-    while edge_count > one_task_edges:
-        merged_into = materialize(_lowest_neighbours(graph, seed=len(merges)), "merges")
-        for _ in ("one end", "the other end"):
-            moved = lookup_join(graph, merged_into, ["node"])
-            graph = moved.select(F.col("other").alias("node"), F.col("component").alias("other"))
-        graph, edge_count = _simple_graph(graph)
-        merges.append(merged_into)
-
-    components = materialize(_solve_in_one_task(graph), "components")
-    for merged_into in reversed(merges):
-        resolved = lookup_join(merged_into.toDF("member", "node"), components, ["node"], "left")
-        named = resolved.select(F.col("member").alias("node"), F.coalesce("component", "node").alias("component"))
-        components = materialize(named, "components")
-    return components
-
-
-def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The stored edges without loops and repeats, and their number."""
+    with Scratch(edges.sparkSession, "graph") as scratch:
+        graph, edge_count = scratch.store_counted(_simple_graph(edges.toDF("node", "other")))
+        steps = []
+        while edge_count:
+            ends = graph.select(F.explode(F.array("node", "other")).alias("node"))
+            hubs = find_hot_keys(ends, ["node"], hot_key_rows) if edge_count > hot_key_rows else {}
+            merged_into, moved = scratch.store(_lowest_neighbours(graph, seed=len(steps))), graph
+            for _ in ("one end", "the other end"):
+                moved = lookup_join(moved, merged_into, ["node"], hot=hubs)
+                moved = moved.select(F.col("other").alias("node"), F.col("component").alias("other"))
+            smaller, edge_count = scratch.store_counted(_simple_graph(moved))
+            scratch.discard(graph)
+            graph = smaller
+            steps.append((merged_into, hubs))
+
+        components = steps.pop()[0] if steps else graph.toDF("node", "component")
+        for merged_into, hubs in reversed(steps):
+            named = lookup_join(merged_into.toDF("member", "node"), components, ["node"], "left", hot=hubs)
+            components = named.select("member", F.coalesce("component", "node")).toDF("node", "component")
+        return materialize(components, "components")
+
+
+def _simple_graph(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats."""
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return materialize_counted(edges.where(F.col("node") != F.col("other")).select(*ends).distinct(), "edges")
+    return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
 def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ("node", "other"))
-    offers = graph.select(F.least(*ends).alias("lowest"), F.explode(F.array("node", "other")).alias("node"))
-    return offers.groupBy("node").agg(F.min("lowest")["id"].alias("component"))
-
-
-def _solve_in_one_task(graph: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, node_type = {}, None
-
-        def root(node: object) -> object:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[parent]
-            return node
-
-        for batch in batches:
-            node_type = batch["node"].type
-            for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
-                parents[root(node)] = root(other)
-        if nodes := list(parents):
-            roots = [root(node) for node in nodes]
-            yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(roots, node_type)})
-
-    return graph.coalesce(1).mapInArrow(union_find, graph.toDF("node", "component").schema)
+    lower_end = F.when(F.xxhash64(F.lit(seed), "node") < F.xxhash64(F.lit(seed), "other"), F.col("node"))
+    offers = graph.select(
+        lower_end.otherwise(F.col("other")).alias("offer"), F.explode(F.array("node", "other")).alias("node")
+    )
+    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("component"))

@@ -1,7 +1,7 @@
 """Joins and ordered work that stay parallel when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 10_000
 _SALT = "_salt"
 
+# Into how many parts to split each hot key, by the key's hash.
+HotKeys = Mapping[int, int]
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on like-named columns, with null equal to null. The keys appear once, as in ``left``."""
@@ -24,19 +27,30 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> HotKeys:
+    """Count the keys in one pass and plan how to split the hot ones.
+
+    A key left out holds under 0.1% of the rows, or few. It is joined like any other.
+    """
+    sizes = rows.groupBy(_key_hash(rows, keys)).count().where(F.col("count") > hot_key_rows)
+    hot = dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+    rows_per_salt = max(hot_key_rows, sum(hot.values()) / _MAX_SALTS)
+    return {key_hash: math.ceil(size / rows_per_salt) for key_hash, size in hot.items()}
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, hot: HotKeys | None = None
 ) -> DataFrame:
     """Join rows to the ``lookup`` row of their key, null included, as an inner or any kind of left join.
 
-    Neither side is assumed to be small; Spark broadcasts the lookup if its size allows. A first
-    pass over the keys finds the hot ones. Their rows are dealt out to several tasks and their
-    lookup row is copied to each, while all other keys join as usual. The salt is the number of
-    the input partition, so it also splits identical rows and is the same when a task is retried.
+    Neither side is assumed to be small; Spark broadcasts the lookup if its size allows. The rows
+    of a ``hot`` key are dealt out to several tasks and its lookup row is copied to each, while all
+    other keys join as usual. The salt is the number of the input partition, so it also splits
+    identical rows and is the same when a task is retried.
 
-    ``rows`` is read twice and should be a stored table or cheap to compute.
+    Without ``hot``, a first pass finds the hot keys, so ``rows`` should be stored or cheap to compute.
     """
-    salts = _salts_by_key_hash(rows, keys, hot_key_rows)
+    salts = find_hot_keys(rows, keys) if hot is None else hot
     if not salts:
         return null_safe_join(rows, lookup, keys, how)
     salt_counts = F.create_map(*(F.lit(number).cast("bigint") for entry in salts.items() for number in entry))
@@ -50,14 +64,6 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
 
 
-def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> dict[int, int]:
-    """Into how many parts to split each hot key. A key left out holds under 0.1% of the rows, or few."""
-    sizes = rows.groupBy(_key_hash(rows, keys)).count().where(F.col("count") > hot_key_rows)
-    hot = dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
-    rows_per_salt = max(hot_key_rows, sum(hot.values()) / _MAX_SALTS)
-    return {key_hash: math.ceil(size / rows_per_salt) for key_hash, size in hot.items()}
-
-
 def range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the rows into consecutive runs of the order, each the size of one partition, numbered in ``SLICE``.
 

@@ -83,12 +83,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def write_json(spark: SparkSession, document: Any, path: str) -> None:
     """Save a document as one indented UTF-8 file, creating missing folders and replacing an earlier one."""
     content = json.dumps(document, indent=2, ensure_ascii=False, allow_nan=False) + "\n"
+    write_bytes(spark, content.encode(), path)
+
+
+def write_bytes(spark: SparkSession, content: bytes, path: str) -> str:
+    """Save one small file, creating missing folders and replacing an earlier one, and return its full URI."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
+    return location.toString()
 
 
 def publish_json(spark: SparkSession, document: Any, path: str) -> None:

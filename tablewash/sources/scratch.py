@@ -26,15 +26,18 @@ _scope: ContextVar[list["Scratch"] | None] = ContextVar("scratch_scope", default
 
 
 class Scratch:
-    """A new, uniquely named folder that lasts until its ``with`` block, its scope or the application ends."""
+    """A new, uniquely named folder that lasts until its ``with`` block or the application ends.
 
-    def __init__(self, spark: SparkSession, label: str) -> None:
+    If it is ``scoped``, the end of the enclosing :func:`scratch_scope` also releases it.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, *, scoped: bool = True) -> None:
         self._folder = f"{_shared_root(spark).rstrip('/')}/tablewash-{label}-{uuid4().hex}"
         self._file_system, self._location = locate(spark, self._folder)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
         self._stored: dict[DataFrame, str] = {}
-        if (scope := _scope.get()) is not None:
+        if scoped and (scope := _scope.get()) is not None:
             scope.append(self)
 
     def __enter__(self) -> Self:

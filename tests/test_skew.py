@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tablewash import Rules
 from tablewash.operators.fills import learn_fills
 from tablewash.operators.frequencies import value_counts
-from tablewash.operators.linking import link_cases
+from tablewash.operators.linking import connected_components, link_cases
 from tablewash.operators.medians import lower_medians, running_medians
-from tablewash.operators.skew import SLICE, lookup_join, range_slices, with_previous_row
+from tablewash.operators.skew import SLICE, find_hot_keys, lookup_join, range_slices, with_previous_row
 from tests.helpers import assert_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -35,14 +35,15 @@ def test_salted_join_equals_a_plain_one(spark, how):
         "left_semi": [(key,) for key in keys if key in names],
         "left_anti": [(key,) for key in keys if key not in names],
     }
-    assert_rows(lookup_join(rows, lookup, ["key"], how, hot_key_rows=20), expected[how])
+    assert_rows(lookup_join(rows, lookup, ["key"], how, hot=find_hot_keys(rows, ["key"], 20)), expected[how])
 
 
 def test_identical_rows_of_a_hot_key_reach_several_tasks(spark, configure):
     configure("spark.sql.shuffle.partitions", "16")
     rows = spark.range(0, 3_200, numPartitions=32).select(F.lit("hot").alias("key"))
     lookup = spark.createDataFrame([("hot", 1)], "key string, value int")
-    sizes = lookup_join(rows, lookup, ["key"], hot_key_rows=100).groupBy(F.spark_partition_id()).count()
+    joined = lookup_join(rows, lookup, ["key"], hot=find_hot_keys(rows, ["key"], 100))
+    sizes = joined.groupBy(F.spark_partition_id()).count()
     assert max(size for _, size in sizes.collect()) <= 3_200 / 4
 
 
@@ -96,8 +97,7 @@ def test_table_median_stays_exact_when_narrowed_by_a_sketch(spark, count):
     assert [fill.value for fill in fills] == expected
 
 
-@pytest.mark.parametrize("one_task_edges", [0, 20, 1_000])
-def test_cases_follow_long_chains_and_hubs(spark, one_task_edges):
+def test_cases_follow_long_chains_and_hubs(spark):
     rng = random.Random(2)
     chain = rng.sample(range(100, 900), 40)
     filings = [(record, f"chain {step + side}") for step, record in enumerate(chain) for side in (0, 1)]
@@ -106,4 +106,11 @@ def test_cases_follow_long_chains_and_hubs(spark, one_task_edges):
     expected = [(record, min(chain), 40, 41) for record in chain]
     expected += [(record, 1_000, 50, 21) for record in range(1_000, 1_050)] + [(1, 1, 1, 0), (2, 2, 1, 1)]
     rows = spark.createDataFrame(filings, "id bigint, number string")
-    assert_rows(link_cases(rows, "id", "number", one_task_edges=one_task_edges), expected)
+    assert_rows(link_cases(rows, "id", "number"), expected)
+
+
+def test_components_with_salted_hubs(spark):
+    edges = [(hub, spoke) for hub in (0, 1_000, 2_000) for spoke in range(hub + 1, hub + 60)] + [(7, 1_007), (5, 5)]
+    components = connected_components(spark.createDataFrame(edges, "one int, other int"), hot_key_rows=10)
+    sizes = components.groupBy("component").agg(F.min("node"), F.count("*")).drop("component")
+    assert_rows(sizes, [(0, 120), (2_000, 60)])
