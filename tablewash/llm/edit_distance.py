@@ -4,12 +4,9 @@ from bisect import bisect_left
 
 import numpy as np
 
-_SKETCH_BITS = 256
-
+from tablewash.llm.arrays import code_points
 
-def code_points(text: str) -> np.ndarray:
-    """The characters of a text as numbers."""
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+_SKETCH_BITS = 256
 
 
 def bigram_sketches(lines: list[str]) -> np.ndarray:

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.cells import column
-from tablewash.llm.arrays import mix, offsets_of, spread, strings
+from tablewash.llm.arrays import code_points, mix, offsets_of, spread, strings
 from tablewash.llm.documents import KEY, keyed_texts, let, text_bytes, with_findings
-from tablewash.llm.edit_distance import bigram_sketches, code_points, is_within, may_be_within
+from tablewash.llm.edit_distance import bigram_sketches, is_within, may_be_within
 from tablewash.llm.tally import BLOCK_BYTES, Block, Total, block_count, saturating_sum, tally
 from tablewash.llm.tasks import SLICE_BYTES, bounded_slices, whole_groups
 from tablewash.llm.words import has_word

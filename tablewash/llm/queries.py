@@ -6,21 +6,26 @@ Texts and token ids are summarized by digests here; the operators themselves ret
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.llm.byte_bpe import ByteBpe
+from tablewash.llm.html_extraction import extract_main_text
 from tablewash.llm.jaccard_join import JaccardJoin
+from tablewash.llm.language_id import LanguageIdentifier
 from tablewash.llm.line_dedup import remove_repeated_lines
+from tablewash.llm.nearest_neighbours import PermutationIndex
 from tablewash.llm.packing import pack_documents
 from tablewash.llm.quality import judge_quality
 from tablewash.llm.substring_dedup import remove_repeated_passages
+from tablewash.llm.toxicity import ToxicityScorer
 from tablewash.llm.words import split_words
 from tablewash.sources.parquet import read_table
 
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+TOXIC_FROM_SCORE = 0.7
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +70,52 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     return pack_documents(docs, path, end_id=END_OF_DOCUMENT_ID, by_word=True)
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the language that compresses it best, and whether that is too narrow a win to rely on.
+
+    A quarter of the documents is held out of the learning, so that accuracy can be measured on them.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", _held_out(2, folds=4))
+    verdict = LanguageIdentifier.fit(docs.where(~F.col("held_out"))).identify(F.col("text"))
+    return docs.select("doc_id", "held_out", verdict.alias("verdict")).select(
+        "doc_id",
+        "held_out",
+        F.col("verdict.best").alias("lang_pred"),
+        "verdict.score",
+        "verdict.margin",
+        (F.col("verdict.language") != F.col("verdict.best")).alias("rejected"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: its main text."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic. The labels of a third of the documents are held out of the learning."""
+    docs, held_out = _texts(spark, data_dir), _held_out(1, folds=3)
+    scorer = ToxicityScorer.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out, scorer.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM_SCORE).cast("int"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without the lines that are within three edits of an earlier one, and their number."""
     return remove_repeated_lines(_texts(spark, data_dir))
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding: the 20 others with the largest inner product that the index finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), neighbours=20)
+
+
+def _held_out(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

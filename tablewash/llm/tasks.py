@@ -47,13 +47,18 @@ def map_texts(convert: Callable[..., pa.Array], return_type: str, text: Column,
     def run(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for start, end in bounded_slices(pc.binary_length(columns[0]).fill_null(0).to_numpy(), SLICE_BYTES):
+            for start, end in text_slices(columns[0]):
                 yield convert(*(cells[start:end] for cells in columns))
 
     ship_package(SparkSession.active())
     return F.arrow_udf(run, return_type).asNondeterministic()(text, *others)
 
 
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of the texts that hold about ``SLICE_BYTES`` each."""
+    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut a sequence into ranges whose items, all but the last, are together smaller than the limit."""
     _, starts = np.unique((np.cumsum(sizes, dtype=np.int64) - sizes) // limit, return_index=True)

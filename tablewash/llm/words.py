@@ -3,10 +3,12 @@
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewash.llm.arrays import mix, offsets_of, runs, spread
+from tablewash.llm.arrays import mix, offsets_of, runs, spread, strings
 
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
@@ -22,6 +24,12 @@ def has_word(text: Column) -> Column:
     return F.coalesce(text.rlike(WORD_CHARACTER), F.lit(False))
 
 
+def lower_case_letters(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with spaces for everything but letters and their marks. Null reads as empty."""
+    lowered = pa.array([text.lower() for text in strings(texts)], pa.string())
+    return pc.replace_substring_regex(lowered, r" ?[^\pL\pM ][^\pL\pM]*", " ")
+
+
 class Words:
     """The words of a batch of texts, numbered through the batch, without one Python object per word.
 
