@@ -53,7 +53,8 @@ def main_text(html: str) -> str:
     while first and lines[first - 1].is_heading and not is_furniture[first - 1] and not lines[first].is_heading:
         first -= 1
     is_link_list = _in_a_row(2 * link_chars > chars) & ~np.array([line.is_heading for line in lines])
-    return "\n".join(lines[number].text for number in range(first, end) if not (is_furniture[number] or is_link_list[number]))
+    kept = first + np.flatnonzero(~(is_furniture | is_link_list)[first:end])
+    return "\n".join(lines[number].text for number in kept)
 
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:

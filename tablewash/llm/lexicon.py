@@ -42,7 +42,8 @@ class RestoredWords:
         matching = np.flatnonzero((found >= 0).any(axis=1)[self._words])
         rows, kinds = np.nonzero(found[self._words[matching]] >= 0)
         words = matching[rows]
-        return self._owners[words], words - offsets_of(self.n_words)[self._owners[words]], found[self._words[words], kinds]
+        owners = self._owners[words]
+        return owners, words - offsets_of(self.n_words)[owners], found[self._words[words], kinds]
 
     def summary(self, terms: pa.Array) -> dict[str, pa.Array]:
         """Per text, what :meth:`Lexicon.fit` needs: ``n_words``, and the ``words`` and ``terms`` of its matches."""

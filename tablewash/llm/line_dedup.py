@@ -162,7 +162,8 @@ class _Segments(Block):
         np.bitwise_or.at(merged_roles, merged, roles)
         owners = owners[sent[firsts]]
         lines = pa.array([self._lines[owner] for owner in owners.tolist()], pa.string())
-        return pa.table({**_place_columns(self._places[owners]), "line": lines, "tile": tiles[firsts], "role": merged_roles})
+        entries = {"line": lines, "tile": tiles[firsts], "role": merged_roles}
+        return pa.table(_place_columns(self._places[owners]) | entries)
 
 
 def _first_occurrences(documents: pa.Table, min_chars: int) -> tuple[np.ndarray, list[str]]:

@@ -100,7 +100,8 @@ class PermutationIndex:
             empty = small_frame(queries.sparkSession, [], "query_id bigint, rank int, id bigint, score double")
             return empty.withColumnRenamed("id", id_column)
         asked = _usable(queries, id_column, vector_column).where(F.size("vector") == self.pivots.shape[1])
-        asked, count = materialize_counted(asked.withColumn("order", _orders(asked, self.pivots, self.depth)), "queries")
+        asked = asked.withColumn("order", _orders(asked, self.pivots, self.depth))
+        asked, count = materialize_counted(asked, "queries")
         blocks = max(math.ceil(count / block_queries), 1)
         asked = asked.select("*", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), _each("shard", self.shards))
         visit = partial(

@@ -93,8 +93,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def words_covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(added, F.lit(0), lambda so_far, more: so_far + more)
+        gaps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        return F.aggregate(gaps, F.lit(0), lambda so_far, gap: so_far + F.least(gap, F.lit(REPEAT_WINDOW)))
 
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
     windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, REPEAT_WINDOW), " "))
@@ -141,7 +141,8 @@ def drop_low_quality(
     """The unchanged rows that :func:`judge_quality` keeps."""
     name = unused_name(docs, "document")
     packed = docs.withColumn(name, F.struct(*map(column, docs.columns)))
-    return judge_quality(packed, by=by, text_column=text_column, keep=[name], **options).where("kept").select(f"{name}.*")
+    judged = judge_quality(packed, by=by, text_column=text_column, keep=[name], **options)
+    return judged.where("kept").select(f"{name}.*")
 
 
 def _judged(
@@ -161,7 +162,8 @@ def _judged(
     )
     counts, keys = F.col("counts"), list(groups)
     too_repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
-    measured = materialize(measured, "measures").withColumn("base_failed", (counts["n_words"] < MIN_WORDS) | too_repetitive)
+    base_failed = (counts["n_words"] < MIN_WORDS) | too_repetitive
+    measured = materialize(measured, "measures").withColumn("base_failed", base_failed)
 
     values = {name: ratio(counts[signal.part], counts[signal.whole]) for name, signal in signals.items()}
     quartiles = _group_quartiles(measured.where(~F.col("base_failed")), keys, values, min_group_docs)

@@ -89,7 +89,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page: its main text."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
+    text = extract_main_text(F.col("html")).alias("text")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", text)
     return pages.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

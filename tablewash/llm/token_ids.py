@@ -32,7 +32,8 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for null."""
         if not self._by_word:
-            return [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE) for text in strings(texts)]
+            encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in strings(texts))
+            return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
         words = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = words.flatten().dictionary_encode()
         ids, offsets = from_blobs(self._ids_of(byte_strings(coded.dictionary)).take(coded.indices), ID_TYPE)

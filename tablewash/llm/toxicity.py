@@ -127,7 +127,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_toxic = toxic.to_numpy(zero_copy_only=False)[owners]
         once_per_text = np.unique_counts((owners << 32 | used)[in_toxic]).values & 0xFFFFFFFF
         counted = {"uses": used, "toxic_uses": used[in_toxic], "toxic_docs": once_per_text}
-        yield pa.record_batch({"term": terms} | {name: np.bincount(each, minlength=len(terms)) for name, each in counted.items()})
+        counts = {name: np.bincount(each, minlength=len(terms)) for name, each in counted.items()}
+        yield pa.record_batch({"term": terms, **counts})
 
 
 def _find_terms(batches: Iterator[pa.RecordBatch], terms: pa.Array) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,6 @@
 import random
 import re
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -46,4 +45,4 @@ def with_clashing_columns(frame):
 
 
 def read_rows(data_dir, table, *columns):
-    return list(zip(*map(pa.ChunkedArray.to_pylist, pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)))))
+    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))

@@ -19,7 +19,7 @@ RANT = "I could not agree less with all of this. " * 40
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{STORY}</article><aside>{RANT}</aside>",
-    "labelled": f'<div id="cookieNotice">{RANT}</div><div class="post">{STORY}</div><ol class="comment-list"><li>{RANT}',
+    "labelled": f'<div id="cookieNotice">{RANT}</div><div class="post">{STORY}</div><ol class="comments"><li>{RANT}',
     "unlabelled": f"<div>{MENU}</div><div>Buy our boots today</div><div>{STORY}</div><div>All rights ours</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>All rights ours</table>",
     "flat": f"<p>Welcome</p>{MENU}{STORY}{MENU}<p>Imprint</p>",
@@ -59,7 +59,8 @@ def test_broken_markup_gives_trimmed_lines(fragments):
 
 
 def test_odd_rows_and_columns(spark):
-    pages = {None: "", "": "", MENU: "", "plain": "plain", "<div>" * 20_000 + STORY * 3_000: "\n".join([EXPECTED] * 3_000)}
+    pages = {None: "", "": "", MENU: "", "plain": "plain"}
+    pages["<div>" * 20_000 + STORY * 3_000] = "\n".join([EXPECTED] * 3_000)
     docs = with_clashing_columns(documents(spark, [(None, page) for page in pages] * 2))
     assert_rows(docs.select(extract_main_text(F.col("text"))), [(text,) for text in pages.values()] * 2)
     assert docs.limit(0).select(extract_main_text(F.col("text"))).collect() == []

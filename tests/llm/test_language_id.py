@@ -20,7 +20,8 @@ def speech(language, words, seed=0):
 
 
 def fit(spark, rows, **options):
-    return LanguageIdentifier.fit(with_clashing_columns(small_frame(spark, rows, "text string, lang string")), **options)
+    labelled = small_frame(spark, rows, "text string, lang string")
+    return LanguageIdentifier.fit(with_clashing_columns(labelled), **options)
 
 
 def verdicts(spark, model, texts):

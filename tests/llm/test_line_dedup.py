@@ -57,7 +57,8 @@ def test_banded_distance_and_its_filter_agree_with_the_full_matrix(one, other, l
 def test_equals_brute_force(spark, as_if_large, configure, max_edits, tile_lines):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     rng = random.Random(tile_lines + max_edits)
-    bases = ["".join(rng.choices("abc dé", k=length)) for length in (5, 9, 12, 13, 14, 15, 25, 40)] + ["ab" * 9, " " * 15]
+    bases = ["".join(rng.choices("abc dé", k=length)) for length in (5, 9, 12, 13, 14, 15, 25, 40)]
+    bases += ["ab" * 9, " " * 15]
     lines = [mistyped(rng, rng.choice(bases), rng.randrange(6)) for _ in range(360)]
     rows = numbered(["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)] + ODD_TEXTS)
     options = {"max_edits": max_edits, "min_chars": 6, "min_near_chars": 12}
@@ -68,7 +69,8 @@ def test_equals_brute_force(spark, as_if_large, configure, max_edits, tile_lines
 def test_odd_rows_and_columns(spark):
     rng = random.Random(0)
     line, long_line = prose(rng, 10), prose(rng, 100_000)
-    rows = [(1, f"{line}\n}}\n{line}!")] * 2 + [(None, f"{line}\n}}"), (None, None), (2, long_line), (3, f"<{long_line}>")]
+    rows = [(1, f"{line}\n}}\n{line}!")] * 2 + [(None, f"{line}\n}}"), (None, None)]
+    rows += [(2, long_line), (3, f"<{long_line}>")]
     expected = [(1, f"{line}\n}}", 3, 0, 1)] * 2 + [(None, "}", 2, 1, 0), (None, None, 0, 0, 0)]
     expected += [(2, long_line, 1, 0, 0), (3, "", 1, 0, 1)]
     result = remove_repeated_lines(with_clashing_columns(documents(spark, rows)))

@@ -45,7 +45,8 @@ def test_recall_on_full_shards_of_unclustered_vectors(spark, spread):
     matrix = rng.normal(size=(16_000, 64))
     matrix *= rng.lognormal(sigma=spread, size=(16_000, 1)) / np.linalg.norm(matrix, axis=1, keepdims=True)
     rows = list(enumerate(matrix.tolist()))
-    found = PermutationIndex.build(vectors(spark, rows)).search(vectors(spark, rows[:100]), 20, block_queries=60).collect()
+    index = PermutationIndex.build(vectors(spark, rows))
+    found = index.search(vectors(spark, rows[:100]), 20, block_queries=60).collect()
     assert recall(found, brute_force(rows, range(100), 20)) >= 0.9
     scores = defaultdict(list)
     for row in sorted(found):

@@ -26,7 +26,7 @@ def fewest_bins(sizes, capacity):
     def best(left):
         """The bins, and the load of the last one, of the best order in which to pack these items."""
         options = ((best(left[:at] + left[at + 1 :]), size) for at, size in enumerate(left))
-        packed = ((bins, load + size) if load + size <= capacity else (bins + 1, size) for (bins, load), size in options)
+        packed = ((n, load + size) if load + size <= capacity else (n + 1, size) for (n, load), size in options)
         return min(packed, default=(0, capacity))
 
     return best(tuple(sorted(sizes)))[0]

@@ -8,7 +8,16 @@ from tablewash.llm import queries
 from tablewash.llm.quality import drop_low_quality, judge_quality
 from tablewash.sources.memory import small_frame
 from tests.helpers import assert_rows
-from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, numbered, prose, read_rows, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    CLASHING,
+    ODD_TEXTS,
+    documents,
+    numbered,
+    prose,
+    read_rows,
+    with_clashing_columns,
+    words_of,
+)
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]

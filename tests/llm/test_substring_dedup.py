@@ -34,14 +34,15 @@ def test_equals_brute_force(spark, window, first_window):
     texts += [edited(rng, text, 2).replace(" ", rng.choice([" ", "\n", " \t"])) for text in texts[:30]]
     texts += [prose(rng, 90, vocabulary=2) for _ in range(15)] + ["la " * 40] * 2
     rows = numbered(texts + ODD_TEXTS)
-    result = remove_repeated_passages(documents(spark, rows), window=window, first_window=first_window, block_bytes=4_000)
+    docs = documents(spark, rows)
+    result = remove_repeated_passages(docs, window=window, first_window=first_window, block_bytes=4_000)
     assert_as_brute_force(result, rows, window)
 
 
 def test_odd_rows_and_columns(spark):
     rng = random.Random(0)
     passage, long_text = prose(rng, 20), prose(rng, 150_000) + " " + "x" * 300_000
-    rows = [(5, passage), (5, passage), (5, f"own {passage}"), (None, passage), (None, None), (7, passage), (7, passage)]
+    rows = [(5, passage), (7, passage)] * 2 + [(5, f"own {passage}"), (None, passage), (None, None)]
     rows += [(1, long_text), (2, f"{long_text} end")]
     result = remove_repeated_passages(with_clashing_columns(documents(spark, rows)))
     assert result.columns == ["doc_id", "text", *CLASHING, "n_words", "n_removed"]
