@@ -54,7 +54,7 @@ class RestoredWords:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms, and a logistic model over how many distinct words of a text match one and how many it has."""
+    """Terms, and a logistic model over how many distinct words of a text match one, and what share."""
 
     terms: list[str] = field(default_factory=list)
     weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
@@ -102,7 +102,8 @@ def _cover(toxic: np.ndarray, owners: np.ndarray, words: np.ndarray, terms: np.n
 
 def _features(owners: np.ndarray, places: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     matching_words = np.bincount(np.unique_counts(owners << 32 | places).values >> 32, minlength=len(n_words))
-    return np.column_stack([np.ones(len(n_words)), np.log1p(matching_words), (matching_words > 0) * np.log1p(n_words)])
+    percent = 100 * matching_words / np.maximum(n_words, 1)
+    return np.column_stack([np.ones(len(n_words)), np.log1p(matching_words), np.log1p(percent)])
 
 
 def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray:

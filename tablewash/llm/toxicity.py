@@ -107,8 +107,9 @@ def _learn_lexicon(scratch: Scratch, examples: DataFrame) -> Lexicon:
     totals = counts.groupBy("term").sum().toDF(*counts.columns)
     precision = F.col("toxic_uses") / (F.col("uses") + 1)
     leaning = totals.where((F.col("toxic_docs") >= _MIN_TOXIC_DOCS) & (precision > 0.5))
-    # Of terms that match the same words, the longest comes first and wins: it claims the least about unseen words.
-    best_first = leaning.orderBy((F.col("toxic_docs") * precision**4).desc(), F.length("term").desc(), "term")
+    # Of terms that match the same words the first wins. The longest stem also covers inflections, and little else.
+    preference = F.col("term").endswith(" "), F.length("term").desc(), "term"
+    best_first = leaning.orderBy((F.col("toxic_docs") * precision**4).desc(), *preference)
     terms = pa.array([row.term for row in best_first.take(_MAX_CANDIDATE_TERMS)], pa.string())
     schema = "toxic boolean, n_words bigint, words array<bigint>, terms array<int>"
     return Lexicon.fit(terms, examples.mapInArrow(partial(_find_terms, terms=terms), schema).toArrow())
