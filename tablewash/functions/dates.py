@@ -54,6 +54,7 @@ _TOKEN_PATTERNS = {
 
 # The part of the date that each group of a token's pattern captures.
 _CAPTURED_PARTS = {"%Y": "y", "%y": "yy", "%m": "m", "%d": "d"}
+_NUMBER = "%[YymdHIMSf]"
 
 
 def _tokens(layout: str) -> list[str]:
@@ -87,22 +88,57 @@ def _iso_rewrite(*layouts: str) -> tuple[str, str]:
     return rf"(?is)\A{pattern}{re.escape(_CENTURIES)}\z", "-".join(fields)
 
 
+def _may_rescue(earlier: str, later: str) -> bool:
+    """Whether a text that fits the earlier layout with a day that does not exist might be a date in the later one.
+
+    That is ruled out if their separators differ. If every number stands alone, it is also ruled out by a
+    four-digit year in another place, by the same date fields, or by a day of 29 or more having to be a month.
+    """
+    if _separators(earlier) != _separators(later):
+        return False
+    if any(re.search(rf"\d|{_NUMBER}{_NUMBER}", layout) for layout in (earlier, later)):
+        return True
+    fields = [re.findall(_NUMBER, layout) for layout in (earlier, later)]
+    if len(fields[0]) != len(fields[1]):
+        return False
+    changed = {(one, other) for one, other in zip(*fields) if one != other}
+    moves_long_year = any("%Y" in pair and "%f" not in pair for pair in changed)
+    return any(one in _CAPTURED_PARTS for one, _ in changed) and not moves_long_year and ("%d", "%m") not in changed
+
+
+def _separators(layout: str) -> str:
+    return re.sub(rf"{_NUMBER}|[\d\s]", "", layout).replace("%p", "am").lower().replace("p", "a")
+
+
+def _attempts(layouts: Sequence[str]) -> list[list[str]]:
+    """The layouts in runs that can share a pattern, because within a run the first that fits is the only hope."""
+    runs: list[list[str]] = []
+    for layout in layouts:
+        if not runs or any(_may_rescue(earlier, layout) for earlier in runs[-1]):
+            runs.append([])
+        runs[-1].append(layout)
+    return runs
+
+
 def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
-    """The date under the first layout that fits the whole, untrimmed text.
+    """The date under the first layout that fits the whole, untrimmed text and gives a day that exists.
 
-    The result is null if no layout fits or the day does not exist; nothing raises. A time part
-    must be valid and is then discarded. Letter case is ignored; digits and spaces are ASCII.
+    The result is null if there is none; nothing raises. A time part must be valid and is then
+    discarded. Letter case is ignored; digits and spaces are ASCII.
     """
-    pattern, replacement = _iso_rewrite(*layouts)
-    # Any other text matches the last alternative and is rewritten as two dashes, which is no date.
-    return F.try_to_date(F.regexp_replace(F.concat(text, F.lit(_CENTURIES)), pattern + r"|\A.*", replacement))
+
+    def attempt(run: list[str]) -> Column:
+        pattern, replacement = _iso_rewrite(*run)
+        # Any other text matches the last alternative and is rewritten as two dashes, which is no date.
+        return F.try_to_date(F.regexp_replace(F.concat(text, F.lit(_CENTURIES)), pattern + r"|\A.*", replacement))
+
+    return F.coalesce(*map(attempt, _attempts(layouts)))
 
 
 def layout_number(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
-    """The place, from 1, of the first layout that fits the text, whether or not the day exists."""
-    extended = F.concat(text, F.lit(_CENTURIES))
-    fits = (extended.rlike(_iso_rewrite(layout)[0]) for layout in layouts)
-    return F.coalesce(*(F.when(fit, place) for place, fit in enumerate(fits, 1)))
+    """The place, from 1, of the layout that :func:`parse_date` takes the text's date from; null without a date."""
+    parses = (parse_date(text, [layout]).isNotNull() for layout in layouts)
+    return F.coalesce(*(F.when(parsed, place) for place, parsed in enumerate(parses, 1)))
 
 
 def as_date(field: StructField, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:

@@ -56,12 +56,27 @@ def test_examples(spark):
     assert dict(texts.select("text", parse_date(F.col("text"))).collect()) == EXAMPLES
 
 
-@pytest.mark.parametrize("layouts", [DATE_LAYOUTS, ("%d/%m/%Y", "%m/%d/%Y", "%Y-%m-%d %H:%M:%S.%f", "%Y%m%d")])
+def test_a_day_that_does_not_exist_falls_through_to_the_next_layout(spark):
+    text, layouts = F.lit("15/04/31"), ["%y/%m/%d", "%d/%m/%y"]
+    assert tuple(spark.range(1).select(parse_date(text, layouts), layout_number(text, layouts)).first()) == (
+        date(2031, 4, 15),
+        2,
+    )
+
+
+@pytest.mark.parametrize(
+    "layouts",
+    [
+        DATE_LAYOUTS,
+        ("%d/%m/%Y", "%m/%d/%Y", "%Y-%m-%d %H:%M:%S.%f", "%Y%m%d"),
+        ("%y/%m/%d", "%d/%m/%y", "%m %y %d", "%m %d %y", "%y-%m-%d %H", "%d-%m-%y %H"),
+    ],
+)
 def test_parsing_agrees_with_the_standard_library(spark, layouts):
     text = F.col("text")
     texts = spark.createDataFrame(list(near_dates(layouts, 6_000)), "text string")
     for raw, day, place in texts.select(text, parse_date(text, layouts), layout_number(text, layouts)).collect():
-        assert (day, place if day else None) == by_strptime(raw, layouts), raw
+        assert (day, place) == by_strptime(raw, layouts), raw
 
 
 def test_typed_columns_keep_their_day_and_other_types_become_null(spark):
