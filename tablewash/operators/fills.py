@@ -15,8 +15,8 @@ from pyspark.sql.types import AtomicType, BinaryType, BooleanType, DataType, Int
 
 from tablewash.functions.cells import is_floating, quoted, without_nan
 from tablewash.operators.frequencies import modes, value_counts
-from tablewash.operators.medians import Middle, lower_medians
-from tablewash.operators.sketches import with_few_partials
+from tablewash.operators.medians import MIDDLE_FRACTIONS, Middle, lower_medians
+from tablewash.operators.sketches import sketch_quantiles
 from tablewash.rules import RuleError, Rules
 
 CONSTANT, MEDIAN, MODE = "category", "median", "mode"
@@ -40,7 +40,11 @@ class Fill:
 def check_fill_rules(rows: DataFrame, rules: Rules) -> None:
     """Raise a :class:`RuleError` naming every fill rule that does not suit its column's type. Reads no data."""
     types = {field.name: field.dataType for field in rows.schema}
-    problems = [f"{name} has no median" for name in rules.medians if not isinstance(types[name], NumericType)]
+    problems = [
+        f"{name} has no median, as it is of type {types[name].simpleString()}"
+        for name in rules.medians
+        if not isinstance(types[name], NumericType)
+    ]
     problems += [
         f"{name} has no mode"
         for name in rules.modes
@@ -63,7 +67,7 @@ def learn_fills(
     null_competes: bool = True,
     nulls: Mapping[str, int] | None = None,
 ) -> list[Fill]:
-    """Find the fill values of all columns in at most two passes. Only one value per column is collected.
+    """Find the fill values of all columns in at most three narrow passes. Only one value per column is collected.
 
     A column takes its constant, else its median, else its mode. It gets no fill if it has no
     number to take a median of, or if null is its mode. Rules on absent columns are skipped.
@@ -118,29 +122,21 @@ def fill_constants(rows: DataFrame, values: Mapping[str, FillValue]) -> DataFram
 def _measure(
     rows: DataFrame, to_count: Sequence[str], to_sketch: Sequence[str]
 ) -> tuple[dict[str, int], dict[str, Middle]]:
-    """The first pass: null counts, and the sketches of those median columns that have any number."""
-    if not to_count and not to_sketch:
-        return {}, {}
-    fields = [rows.schema[name] for name in to_sketch]
-    row_count, present, observed, sketches = (
-        with_few_partials(rows)
-        .agg(
-            F.count("*"),
-            F.array(*(F.count(quoted(name)) for name in to_count)),
-            F.array(*(F.count(without_nan(field)) for field in fields)),
-            F.array(*map(Middle.sketch, fields)),
-        )
-        .first()
-    )
-    nulls = {name: row_count - count for name, count in zip(to_count, present)}
-    middles = {field.name: Middle(field, n, *sketch) for field, n, sketch in zip(fields, observed, sketches) if n}
+    """Null counts, and the sketches of those median columns that have any number."""
+    nulls, middles = {}, {}
+    if to_count:
+        row_count, *present = rows.agg(F.count("*"), *(F.count(quoted(name)) for name in to_count)).first()
+        nulls = {name: row_count - count for name, count in zip(to_count, present)}
+    if to_sketch:
+        sketches = sketch_quantiles(rows, [], to_sketch, MIDDLE_FRACTIONS).collect()
+        middles = {name: Middle(rows.schema[name], n, *quantiles) for name, n, quantiles in sketches}
     return nulls, middles
 
 
 def _counted_values(
     rows: DataFrame, middles: Sequence[Middle], mode_columns: Sequence[str], null_competes: bool
 ) -> Mapping[str, str | None]:
-    """The second pass: exact medians and modes as text, both taken from value counts."""
+    """Exact medians and modes as text, both taken from value counts."""
     results = []
     if middles:
         narrowed = rows.select(*(middle.narrowed().alias(middle.field.name) for middle in middles))

@@ -1,33 +1,33 @@
-"""Predicting a column from other columns with MLlib, where one median or mode is too coarse a fill.
+"""Predicting a column from other columns, where one median or mode is too coarse a fill.
 
-Features are hashed into vectors of a fixed width, so the models stay small whatever the data
-holds, and null or unseen values need no special care. The rows are read more than once, so they
-should be a stored table or cheap to compute.
+Every ``train`` row and every label enters the fit, and null or unseen features need no special care.
+The rows are read more than once, so they should be a stored table or cheap to compute.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, HashingTF
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.cells import column, finite, quoted
-from tablewash.operators.frequencies import top_values
-from tablewash.operators.medians import SKETCH_ACCURACY
-from tablewash.operators.sketches import with_few_partials
-from tablewash.sources.scratch import materialize
+from tablewash.operators.skew import lookup_join
+from tablewash.sources.scratch import Scratch, materialize
 
 ROLE = "row_role"
 TRAIN, TEST, FILL = "train", "test", "fill"
 
 _AMOUNT_FEATURES = 2**9
-_LABEL_FEATURES = 2**13
 _RIDGE_PENALTY = 0.01
-# Most hash buckets are empty, so add-one smoothing would drown the counts of a rare label.
-_SMOOTHING = 0.03
+_REWEIGHTINGS = 3
+
+_LABELS_PER_TOKEN = 8
+# A label's rate for a token starts from the table's, as if seen in so many rows, and never falls below a share of it.
+_PRIOR_ROWS, _BACKGROUND_SHARE = 20, 0.1
+# Scores are added as whole numbers, so that the order of addition cannot change a prediction.
+_SCORE_UNITS = 1e6
 
 
 def with_roles(rows: DataFrame, is_known: Column, id_column: str, folds: int = 5) -> DataFrame:
@@ -40,10 +40,11 @@ def with_roles(rows: DataFrame, is_known: Column, id_column: str, folds: int = 5
 
 
 def predict_amount(rows: DataFrame, target: str, categories: Sequence[str], sizes: Sequence[str]) -> DataFrame:
-    """Add a ``prediction`` of a positive, long-tailed amount, by ridge regression on its logarithm.
+    """Add a ``prediction`` of a positive, long-tailed amount, by robust regression on its logarithm.
 
-    Only the ``train`` rows are learned from, less their far outliers; without any, predictions are
-    null. Predictions stay within the range seen in training.
+    A ridge fit on hashed features is repeated with each row weighted down by its own residual. So a
+    placeholder such as 999999999 hardly counts, while a kind of row that really is expensive is fitted.
+    Without ``train`` rows, predictions are null. They stay within the range seen in training.
 
     Args:
         categories: Columns in which every value, null too, has an effect of its own.
@@ -53,79 +54,90 @@ def predict_amount(rows: DataFrame, target: str, categories: Sequence[str], size
     traits = [*map(column, categories), *(_log_size(name).isNull() for name in sizes)]
     inputs = {**numbers, **{f"_trait_{place}": _token(trait) for place, trait in enumerate(traits)}}
     described = rows.withColumns({**inputs, "_label": F.log(quoted(target))})
-    # Rows with equal features enter least squares only through their mean and their number.
-    alike = _without_far_outliers(described.where(F.col(ROLE) == TRAIN), "_label").groupBy(*inputs)
-    means = alike.agg(F.avg("_label").alias("_label"), F.count("*").alias("_rows"))
-    training = materialize(means, "training")
-
-    lowest, highest = training.agg(F.min("_label"), F.max("_label")).first()
-    if lowest is None or math.isclose(lowest, highest):
-        return rows.withColumn("prediction", F.exp(F.lit(lowest).cast("double")))
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="_features", numFeatures=_AMOUNT_FEATURES)
     regression = LinearRegression(
         featuresCol="_features",
         labelCol="_label",
-        weightCol="_rows",
+        weightCol="_weight",
         predictionCol="_fitted",
         regParam=_RIDGE_PENALTY,
         solver="normal",
     )
-    bounded = F.least(F.greatest("_fitted", F.lit(lowest)), F.lit(highest))
-    predicted = regression.fit(hasher.transform(training)).transform(hasher.transform(described))
+    examples = described.where(F.col(ROLE) == TRAIN).groupBy(*inputs, "_label").agg(F.count("*").alias("_weight"))
+    with Scratch(rows.sparkSession, "training") as scratch:
+        training, seen = scratch.store_observed(examples, lowest=F.min("_label"), highest=F.max("_label"))
+        if seen["lowest"] is None or math.isclose(seen["lowest"], seen["highest"]):
+            return rows.withColumn("prediction", F.exp(F.lit(seen["lowest"]).cast("double")))
+        training = hasher.transform(training)
+        model = regression.fit(training)
+        for _ in range(_REWEIGHTINGS):
+            cauchy_weight = F.col("_weight") / (1 + (F.col("_label") - F.col("_fitted")) ** 2)
+            model = regression.fit(model.transform(training).withColumn("_weight", cauchy_weight).drop("_fitted"))
+    bounded = F.least(F.greatest("_fitted", F.lit(seen["lowest"])), F.lit(seen["highest"]))
+    predicted = model.transform(hasher.transform(described))
     return predicted.select(*map(quoted, rows.columns), F.exp(bounded).alias("prediction"))
 
 
 def predict_label(
-    rows: DataFrame,
-    target: str,
-    text: str,
-    categories: Sequence[str],
-    sizes: Sequence[str],
-    min_share: float = 0.001,
+    rows: DataFrame, target: str, text: str, categories: Sequence[str], sizes: Sequence[str]
 ) -> DataFrame:
     """Add a ``prediction`` of a text label, by naive Bayes on the words of a text and on the other columns.
 
-    Only the ``train`` rows are learned from; without any, predictions are null.
+    The model is a table of weights by token and label, and rows are scored by joining it, so there may
+    be any number of labels and none is collected. Without ``train`` rows, predictions are null. Ties go
+    to the smallest label.
 
     Args:
         categories: Columns in which every value, null too, is evidence of its own.
         sizes: Numeric columns, taken in logarithmic steps.
-        min_share: Rarer labels are taken for misspellings and are never predicted, unless no label
-            is more frequent. This also bounds the model at ``1 / min_share`` classes.
     """
-    ranked = top_values(rows.where(F.col(ROLE) == TRAIN), [target], places=int(1 / min_share))
-    common = ranked.where((F.col("share") >= min_share) | (F.col("place") == 1)).select("place", "value_text")
-    labels = [label for _, label in sorted(common.collect())]
-    if len(labels) <= 1:
-        return rows.withColumn("prediction", F.lit(labels[0] if labels else None).cast("string"))
-
     words = F.regexp_extract_all(F.lower(F.coalesce(quoted(text), F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
     traits = {name: column(name) for name in categories} | {name: F.floor(3 * _log_size(name)) for name in sizes}
-    tokens = F.concat(words, F.array(*(F.concat(F.lit(name), _token(trait)) for name, trait in traits.items())))
-    label_no = F.array_position(F.lit(labels), column(target)) - 1
-    hasher = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=_LABEL_FEATURES, binary=True)
-    encoded = hasher.transform(rows.withColumns({"_tokens": tokens, "_label": label_no}))
-    bayes = NaiveBayes(
-        featuresCol="_features",
-        labelCol="_label",
-        predictionCol="_fitted",
-        rawPredictionCol="",
-        probabilityCol="",
-        smoothing=_SMOOTHING,
+    # Every row has the empty token, through which the most frequent labels always stand for election.
+    others = F.array(F.lit(""), *(F.concat(F.lit(name), _token(trait)) for name, trait in traits.items()))
+    tokens = F.array_distinct(F.transform(F.concat(words, others), lambda token: F.xxhash64(token)))
+    numbered = materialize(rows.withColumns({"_row": F.monotonically_increasing_id(), "_tokens": tokens}), "tokens")
+
+    training = numbered.where((F.col(ROLE) == TRAIN) & column(target).isNotNull())
+    model = _token_weights(training.select(column(target).alias("label"), "_tokens"))
+    votes = lookup_join(numbered.select("_row", F.explode("_tokens").alias("token")), model, ["token"])
+    scores = (
+        votes.select("_row", F.inline("votes"))
+        .groupBy("_row", "label")
+        .agg((F.max("prior") + F.sum("weight")).alias("score"))
     )
-    training = encoded.where((F.col(ROLE) == TRAIN) & (F.col("_label") >= 0))
-    predicted = bayes.fit(with_few_partials(training)).transform(encoded)
-    return predicted.select(*map(quoted, rows.columns), F.lit(labels)[F.col("_fitted").cast("int")].alias("prediction"))
-
-
-def _without_far_outliers(rows: DataFrame, name: str) -> DataFrame:
-    """The rows within Tukey's outer fences. Placeholders such as 999999999 would drag a least-squares fit along."""
-    [quartiles] = with_few_partials(rows).agg(F.percentile_approx(name, [0.25, 0.75], SKETCH_ACCURACY)).first()
-    if quartiles is None:
-        return rows
-    lower, upper = quartiles
-    reach = 3 * max(upper - lower, 1.0)
-    return rows.where(F.col(name).between(lower - reach, upper + reach))
+    best = scores.groupBy("_row").agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias("prediction"))
+    return numbered.join(best, "_row", "left").select(*map(quoted, rows.columns), "prediction")
+
+
+def _token_weights(examples: DataFrame) -> DataFrame:
+    """Per ``token``: its ``votes``, each a ``label`` with its log ``prior`` and the token's ``weight`` for it.
+
+    The few labels that a token occurs with most often get a rate of their own, and all others share
+    one. A weight is the log ratio of the two, so it is zero for the others and needs no row. That keeps
+    a common word from pairing every row with every label; a rare label is known by its rare words.
+    """
+    with Scratch(examples.sparkSession, "token-counts") as scratch:
+        sizes = examples.groupBy("label").agg(F.count("*").alias("size"))
+        sizes, table = scratch.store_observed(sizes, size=F.sum("size"))
+        pairs = examples.select("label", F.explode("_tokens").alias("token"))
+        counts = scratch.store(pairs.groupBy("token", "label").count())
+        place = F.row_number().over(Window.partitionBy("token").orderBy(F.desc("count"), "label"))
+        leading = scratch.store(counts.withColumn("place", place).where(F.col("place") <= _LABELS_PER_TOKEN))
+        uses = counts.groupBy("token").agg(F.sum("count").alias("uses"))
+
+        all_rows = F.lit(table["size"]).cast("bigint")
+        table_rate = F.col("uses") / all_rows
+
+        def log_rate(count: Column, size: Column) -> Column:
+            return F.log((count + _PRIOR_ROWS * table_rate) / (size + _PRIOR_ROWS) + _BACKGROUND_SHARE * table_rate)
+
+        led_count, led_size = (F.sum(name).over(Window.partitionBy("token")) for name in ("count", "size"))
+        weight = log_rate(F.col("count"), F.col("size")) - log_rate(F.col("uses") - led_count, all_rows - led_size)
+        terms = {"prior": F.log(F.col("size") / all_rows), "weight": weight}
+        vote = F.struct("label", *((term * _SCORE_UNITS).cast("bigint").alias(name) for name, term in terms.items()))
+        voting = lookup_join(leading, sizes, ["label"]).join(uses, "token").select("token", vote.alias("vote"))
+        return materialize(voting.groupBy("token").agg(F.collect_list("vote").alias("votes")), "token-weights")
 
 
 def _log_size(name: str) -> Column:

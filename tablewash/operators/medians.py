@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField
 
 from tablewash.functions.cells import quoted, without_nan
+from tablewash.operators.sketches import SKETCH_ACCURACY
 from tablewash.operators.skew import SLICE, null_safe_join, range_slices
 from tablewash.sources.scratch import materialize, materialize_counted
 
-# A quantile sketch is off by at most 1 / SKETCH_ACCURACY in rank.
-SKETCH_ACCURACY = 1_000
 _MARGIN = 4 / SKETCH_ACCURACY
+MIDDLE_FRACTIONS = (0.5 - _MARGIN, 0.5, 0.5 + _MARGIN)
 _ONE_TASK_VALUES = 200_000
 _RANK = "_rank"
 
@@ -98,12 +98,6 @@ class Middle:
     estimate: float
     high: float
 
-    @staticmethod
-    def sketch(field: StructField) -> Column:
-        """The aggregate that yields ``[low, estimate, high]``, or null for a column without numbers."""
-        fractions = [0.5 - _MARGIN, 0.5, 0.5 + _MARGIN]
-        return F.percentile_approx(without_nan(field).cast("double"), fractions, SKETCH_ACCURACY)
-
     @property
     def is_usable(self) -> bool:
         """Whether the values are the column's own. The sketch holds doubles, which blur wider numbers."""
@@ -122,4 +116,4 @@ class Middle:
     @property
     def most_values(self) -> float:
         """A bound on the distinct values of :meth:`narrowed`."""
-        return 2 * (_MARGIN + 1 / SKETCH_ACCURACY) * self.observed + 2 if self.is_usable else self.observed
+        return 2 * (_MARGIN + 2 / SKETCH_ACCURACY) * self.observed + 2 if self.is_usable else self.observed

@@ -1,40 +1,64 @@
-"""Approximate profiles from fixed-size sketches: one scan, and no shuffle of the values."""
+"""Approximate profiles from fixed-size sketches: one scan at full width, and no shuffle of the values.
+
+Sketches are merged in two levels, so that no task has to take those of all the others: first
+within buckets of scan tasks, and then across the buckets, column by column.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablewash.functions.cells import column, quoted, row_per_column, without_nan
-from tablewash.operators.medians import SKETCH_ACCURACY
+from tablewash.sources.memory import small_frame
+
+# A quantile is off by at most 1 / SKETCH_ACCURACY in rank at each of the two levels.
+SKETCH_ACCURACY = 1_000
+TASKS_PER_BUCKET = 256
 
-_MAX_PARTIALS = 8_192
 # 2 ** 14 registers give a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
 
 
-def with_few_partials(rows: DataFrame) -> DataFrame:
-    """Bound the tasks that build sketches, and with them the sketches that the final task has to merge."""
-    return rows.coalesce(_MAX_PARTIALS)
-
+def sketch_quantiles(rows: DataFrame, by: Sequence[str], names: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+    """Per group and ``column_name`` that has numbers: their count ``n``, and the ``quantiles``, observed values all.
 
-def approx_quantiles(rows: DataFrame, by: Sequence[str], names: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Per group, ``column_name`` and ``percent``: a ``quantile`` among its ``n`` numbers, within 0.001 in rank."""
+    Each bucket hands on a thousand evenly spaced quantiles, which each stand for as many of its numbers.
+    """
+    steps = ",".join(str(step / SKETCH_ACCURACY) for step in range(1, SKETCH_ACCURACY + 1))
+    grid = F.split(F.lit(steps), ",").cast("array<double>")
 
     def describe(name: str) -> dict[str, Column]:
         number = without_nan(rows.schema[name]).cast("double")
-        fractions = [percent / 100 for percent in percents]
-        return {"n": F.count(number), "quantiles": F.percentile_approx(number, fractions, SKETCH_ACCURACY)}
+        return {"numbers": F.count(number), "grid": F.percentile_approx(number, grid, SKETCH_ACCURACY)}
 
-    groups = [quoted(name) for name in by]
+    def quantile(step: Column) -> Column:
+        def advance(so_far: Column, point: Column) -> Column:
+            reached = F.struct(point["value"].alias("value"), (so_far["weight"] + point["weight"]).alias("weight"))
+            return F.when(so_far["weight"] < F.greatest(step * F.col("n"), F.lit(1)), reached).otherwise(so_far)
+
+        start = F.struct(F.lit(0.0).alias("value"), F.lit(0).cast("bigint").alias("weight"))
+        return F.aggregate("points", start, advance)["value"]
+
+    weighted = F.transform("grid", lambda point: F.struct(point.alias("value"), F.col("numbers").alias("weight")))
+    wanted = F.lit([round(fraction * SKETCH_ACCURACY) for fraction in fractions])
+    return (
+        _bucket_sketches(rows, by, names, describe)
+        .agg(F.sum("numbers").alias("n"), F.sort_array(F.flatten(F.collect_list(weighted))).alias("points"))
+        .where(F.col("n") > 0)
+        .withColumn("quantiles", F.transform(wanted, quantile))
+        .drop("points")
+    )
+
+
+def approx_quantiles(rows: DataFrame, by: Sequence[str], names: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Per group, ``column_name`` and ``percent``: a ``quantile`` among its ``n`` numbers, within 0.002 in rank."""
     by_percent = F.map_from_arrays(F.lit(list(percents)), "quantiles")
     return (
-        with_few_partials(rows)
-        .groupBy(*groups)
-        .agg(row_per_column(names, describe))
+        sketch_quantiles(rows, by, names, [percent / 100 for percent in percents])
         .select("*", F.explode(by_percent).alias("percent", "quantile"))
-        .select(*groups, "column_name", "percent", "n", "quantile")
+        .select(*map(quoted, by), "column_name", "percent", "n", "quantile")
     )
 
 
@@ -45,10 +69,14 @@ def approx_distinct(rows: DataFrame) -> DataFrame:
         # Hashing first admits every type, and the empty string, which the sketch would skip.
         value = column(name)
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_REGISTER_BITS)
-        return {"non_null": F.count(value), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+        return {"non_null": F.count(value), "sketch": sketch}
 
-    estimates = with_few_partials(rows).agg(row_per_column(rows.columns, describe))
-    return estimates.withColumn("distinct_estimate", F.least("distinct_estimate", "non_null"))
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("non_null"))
+    estimates = _bucket_sketches(rows, [], rows.columns, describe).agg(
+        F.sum("non_null").alias("non_null"), estimate.alias("distinct_estimate")
+    )
+    every_column = small_frame(rows.sparkSession, zip(rows.columns), "column_name string")
+    return every_column.join(estimates, "column_name", "left").fillna(0)
 
 
 def approx_frequent_values(rows: DataFrame, names: Sequence[str], min_share: float = 0.01) -> DataFrame:
@@ -57,18 +85,29 @@ def approx_frequent_values(rows: DataFrame, names: Sequence[str], min_share: flo
     Every value held by ``min_share`` of the rows is reported, and none held by less than half as
     many. A count is off by less than a quarter of ``min_share`` of the rows.
     """
-    # A frequent-items sketch of m slots is off by at most 3.5 / m of the rows.
+    # A frequent-items sketch of m slots is off by at most 3.5 / m of the rows, however it was merged.
     slots = F.lit(math.ceil(16 / min_share))
     candidates = F.lit(math.ceil(2 / min_share))
     row_count = F.count("*")
 
     def describe(name: str) -> dict[str, Column]:
-        text = column(name).cast("string")
-        return {"items": F.call_function("approx_top_k", text, candidates, slots), "row_count": row_count}
+        sketch = F.call_function("approx_top_k_accumulate", column(name).cast("string"), slots)
+        return {"sketch": sketch, "row_count": row_count}
 
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), slots)
+    items = F.call_function("approx_top_k_estimate", F.col("sketch"), candidates)
     return (
-        with_few_partials(rows)
-        .agg(row_per_column(names, describe))
-        .select("column_name", F.inline("items").alias("value_text", "count_estimate"), "row_count")
+        _bucket_sketches(rows, [], names, describe)
+        .agg(merged.alias("sketch"), F.sum("row_count").alias("row_count"))
+        .select("column_name", F.inline(items).alias("value_text", "count_estimate"), "row_count")
         .where(F.isnotnull("value_text") & (F.col("count_estimate") >= 0.75 * min_share * F.col("row_count")))
     )
+
+
+def _bucket_sketches(
+    rows: DataFrame, by: Sequence[str], names: Sequence[str], describe: Callable[[str], Mapping[str, Column]]
+) -> GroupedData:
+    """The aggregates of ``describe(name)`` for each bucket, grouped for the second merge."""
+    groups = [quoted(name) for name in by]
+    bucketed = rows.withColumn("_bucket", F.floor(F.spark_partition_id() / TASKS_PER_BUCKET))
+    return bucketed.groupBy(*groups, "_bucket").agg(row_per_column(names, describe)).groupBy(*groups, "column_name")

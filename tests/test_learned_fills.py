@@ -105,6 +105,18 @@ def test_huge_placeholders_do_not_drag_the_predictions_along(spark):
     assert dict(predicted.select("kind", "prediction").collect()) == pytest.approx({0: 100, 1: 1_000}, rel=0.05)
 
 
+def test_a_small_and_truly_expensive_kind_is_learned(spark):
+    rows = spark.range(700).selectExpr("id", "id % 7 kind", "if(id % 7 = 0, 2.1e6, 5e3) * (0.9 + id % 3 / 10) amount")
+    predicted = predict_amount(with_roles(rows, F.lit(True), "id"), "amount", ["kind"], [])
+    assert predicted.where("kind = 0").first().prediction == pytest.approx(2.1e6, rel=0.1)
+
+
+def test_every_one_of_many_even_labels_is_learned(spark, as_if_large):
+    rows = spark.range(6_000).selectExpr("id", "'use ' || id div 5 AS label", "'work on the w' || id div 5 AS text")
+    predicted = predict_label(with_roles(rows, F.lit(True), "id"), "label", "text", [], [])
+    assert predicted.where("row_role = 'test' AND prediction = label").count() == 1_200
+
+
 def test_the_end_of_a_long_text_counts(spark):
     clues = {"till": "shop", "bed": "hotel"}
     data = [(n, "the " * 6_000 + word, label) for n in range(10) for word, label in clues.items()]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewash import Rules
+from tablewash.operators import sketches
 from tablewash.operators.fills import learn_fills
 from tablewash.operators.frequencies import value_counts
 from tablewash.operators.linking import connected_components, link_cases
@@ -89,8 +90,19 @@ def test_running_medians_move_between_slices(spark, configure, most_values):
     assert_rows(medians.select("period", F.col("value_text").cast("int")), expected)
 
 
+def test_sketches_keep_their_error_bounds_across_buckets(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_BUCKET", 3)
+    rows = spark.range(0, 100_000, numPartitions=16).selectExpr("id", "if(id % 50 = 0, -1, id) AS mostly_rare")
+    for row in sketches.approx_quantiles(rows, [], ["id"], [0, 5, 50, 100]).collect():
+        assert (row.n, row.quantile) == (100_000, pytest.approx(1_000 * row.percent, abs=200))
+    assert sketches.approx_distinct(rows.select("id")).first().distinct_estimate == pytest.approx(100_000, rel=0.05)
+    [frequent] = sketches.approx_frequent_values(rows, ["mostly_rare"]).collect()
+    assert (frequent.value_text, frequent.count_estimate) == ("-1", pytest.approx(2_000, abs=250))
+
+
 @pytest.mark.parametrize("count", [1, 2, 499, 1_001, 300_000])
-def test_table_median_stays_exact_when_narrowed_by_a_sketch(spark, count):
+def test_table_median_stays_exact_when_narrowed_by_a_sketch(spark, monkeypatch, count):
+    monkeypatch.setattr(sketches, "TASKS_PER_BUCKET", 3)
     rows = spark.range(0, count, numPartitions=16).selectExpr("id * 7919 % 1000003 AS scattered", "id * id AS rising")
     fills = learn_fills(rows, Rules(medians=rows.columns), exact_medians=True, complete_columns=True)
     expected = [median_low(n * 7919 % 1000003 for n in range(count)), median_low(n * n for n in range(count))]
