@@ -14,6 +14,11 @@ def _is_wholly(text: Column, *patterns: str) -> Column:
     return text.rlike(rf"\A(?:{'|'.join(patterns)})\z")
 
 
+def is_integer(text: Column) -> Column:
+    """Whether the text is digits with an optional sign, however many."""
+    return _is_wholly(text, _INTEGER)
+
+
 def is_number(text: Column) -> Column:
     """Whether the text is NaN, or digits with an optional sign, fraction and exponent."""
     return _is_wholly(text, _NUMBER)

@@ -1,36 +1,14 @@
-"""CSV records that are held as rows of text, and first looks at fields that have no types yet."""
+"""CSV records that are held as rows of text."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from tablewash.functions.cells import column, quoted
-from tablewash.functions.numbers import is_number, read_as
 from tablewash.sources.csv import DIALECT, typed_fields
-
-# The spellings of "no value" that spreadsheets and data-frame libraries commonly write.
-MISSING_MARKERS = (
-    "NA",
-    "N/A",
-    "n/a",
-    "NULL",
-    "null",
-    "None",
-    "NaN",
-    "nan",
-    "-NaN",
-    "-nan",
-    "<NA>",
-    "#N/A",
-    "#NA",
-    "#N/A N/A",
-    "1.#IND",
-    "-1.#IND",
-    "1.#QNAN",
-    "-1.#QNAN",
-)
+from tablewash.sources.scratch import materialize
 
 # A field is an optional quoted part and whatever follows up to the next comma.
 _FIELD_CONTENT = r'(?:"[^"]*+")++[^,]*+|[^,]++'
@@ -62,6 +40,8 @@ def parse_records(records: DataFrame, text_column: str, schema: StructType) -> D
 def triage_records(records: DataFrame, text_column: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """Separate the sound records from those that a lenient read would pad, cut or null.
 
+    Every record is parsed once, into scratch space, and both results read their own part of that.
+
     Returns:
         The sound records with typed fields in place of their text, and the damaged ones unchanged,
         with ``field_count``, ``reason`` and the ``column_name`` of the leftmost bad number.
@@ -83,9 +63,14 @@ def triage_records(records: DataFrame, text_column: str, schema: StructType) ->
         .when(found > expected, "too_many_fields")
         .when(misfit.isNotNull(), "bad_number")
     )
-    sound = fields.where(reason.isNull()).withColumns(typed).drop(text_column, "_field_count", "_typed")
-    damaged = fields.where(reason.isNotNull()).select(
-        *map(quoted, records.columns), found.alias("field_count"), reason.alias("reason"), misfit.alias("column_name")
+    verdict = {"_reason": reason, "_misfit": misfit, text_column: F.when(reason.isNotNull(), text)}
+    judged = materialize(fields.withColumns(typed | verdict).drop("_typed"), "triage")
+    sound = judged.where(F.isnull("_reason")).drop(*verdict, "_field_count")
+    damaged = judged.where(F.isnotnull("_reason")).select(
+        *map(quoted, records.columns),
+        found.alias("field_count"),
+        F.col("_reason").alias("reason"),
+        F.col("_misfit").alias("column_name"),
     )
     return sound, damaged
 
@@ -97,44 +82,3 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int = 5)
     """
     in_order = Window.partitionBy(*map(quoted, keys)).orderBy(quoted(order))
     return rows.withColumn("row_no", F.row_number().over(in_order)).where(F.col("row_no") <= count)
-
-
-def missing_counts(fields: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """Per column of an all-text frame: its empty fields, and these plus the fields that spell "no value"."""
-    cell = F.col("cell")
-    return _per_field(
-        fields,
-        F.count("*").alias("row_count"),
-        F.count_if(cell.isNull()).alias("null_count"),
-        F.count_if(cell.isNull() | cell.isin(list(markers))).alias("missing_count"),
-    )
-
-
-def infer_types(fields: DataFrame) -> DataFrame:
-    """Per column of an all-text frame: the narrowest of int, bigint, double and string that holds all its values."""
-    cell, non_null = F.col("cell"), F.col("non_null")
-    integer = read_as(cell, LongType())
-    counts = _per_field(
-        fields,
-        F.count(cell).alias("non_null"),
-        F.count(integer).alias("integers"),
-        F.count_if(integer.isNotNull() | is_number(cell)).alias("numbers"),
-        F.count_if(integer.between(-(2**31), 2**31 - 1)).alias("small_integers"),
-    )
-    inferred = (
-        F.when((non_null == 0) | (F.col("numbers") < non_null), "string")
-        .when(F.col("integers") < non_null, "double")
-        .when(F.col("small_integers") < non_null, "bigint")
-        .otherwise("int")
-    )
-    return counts.withColumn("inferred_type", inferred).drop("small_integers")
-
-
-def _per_field(fields: DataFrame, *counts: Column) -> DataFrame:
-    """``column_no``, ``raw_name`` and the counts over each column's ``cell`` values; zeros without rows."""
-    cells = fields.select(F.posexplode(F.array("*")).alias("place", "cell"))
-    header = fields.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(fields.columns)).alias("place", "raw_name")
-    )
-    found = header.join(cells.groupBy("place").agg(*counts), "place", "left").fillna(0)
-    return found.select((F.col("place") + 1).alias("column_no"), *found.columns[1:])

@@ -6,6 +6,7 @@ several batches are due, their rows are worked out together, so that catching up
 the feed and the table once instead of twelve times.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -70,14 +71,18 @@ def append_unseen_rows(table: StoredTable, feed: Feed) -> None:
 def append_history(table: StoredTable) -> DataFrame:
     """Per batch of a repeat-free table: the rows ``delivered``, ``appended`` and ``skipped``, and its size after.
 
-    A month that was applied again, because more of its rows had arrived, has a row for each time.
+    A month that was applied again, because more of its rows had arrived, still has one row: with what it
+    delivered the last time, and all that it appended.
     """
-    table_rows = table.read().count() - sum(entry["stored"] for entry in table.batches)
-    history = []
+    delivered, appended = {}, Counter()
     for entry in table.batches:
-        delivered, appended = entry["delivered"], entry["stored"]
-        table_rows += appended
-        history.append((date.fromisoformat(entry["month"]), delivered, appended, delivered - appended, table_rows))
+        appended[entry["month"]] += entry["stored"]
+        # A feed that has dropped its earlier rows still delivered those that were appended.
+        delivered[entry["month"]] = max(entry["delivered"], appended[entry["month"]])
+    table_rows, history = table.read().count() - appended.total(), []
+    for month, rows in sorted(delivered.items()):
+        table_rows += appended[month]
+        history.append((date.fromisoformat(month), rows, appended[month], rows - appended[month], table_rows))
     schema = "load_month date, delivered bigint, appended bigint, skipped bigint, table_rows bigint"
     return small_frame(table.spark, history, schema)
 

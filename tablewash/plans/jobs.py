@@ -1,26 +1,24 @@
 """The file-to-file jobs: clean a raw export and publish it with its audit, or take a first look at it."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from tablewash.functions.cells import column, row_per_column
 from tablewash.functions.names import standard_names
-from tablewash.functions.numbers import read_as
 from tablewash.operators.columns import bind_rules
-from tablewash.operators.csv_records import missing_counts
+from tablewash.operators.text_fields import missing_counts
 from tablewash.plans.cleaning import clean
 from tablewash.plans.report import CleaningReport
 from tablewash.rules import JobConfig
 from tablewash.sources.csv import read_csv, read_csv_text, read_header, write_csv
-from tablewash.sources.files import check_apart, check_replaceable, lies_within
+from tablewash.sources.files import check_apart, check_replaceable, is_file, lies_within, write_json
 from tablewash.sources.parquet import write_parquet
+from tablewash.sources.scratch import scratch_scope
 
 WRITERS = {"csv": write_csv, "parquet": write_parquet}
+UNFINISHED_REPORT = {"status": "unfinished"}
 
 _log = logging.getLogger(__name__)
 
@@ -47,8 +45,12 @@ def run_job(
 ) -> JobResult:
     """Read the raw table, clean it, and write the clean table and its JSON report.
 
-    Paths, rules and columns are checked before anything is written. The report is saved last, so
-    a new report means that its table is complete. A rerun, also after a stop, replaces both.
+    Paths, rules and columns are checked before anything is written. An earlier report is marked as
+    unfinished before the table is touched, and the new one is saved last, so a report always describes
+    the complete table beside it. A rerun, also after a stop, replaces both. No scratch space is left.
+
+    Without a schema, a column with one field that is no number is text, and a median rule on it is an
+    error. To read such fields as gaps, declare the column's type.
 
     Args:
         input_format: ``csv`` or ``parquet``.
@@ -68,11 +70,14 @@ def run_job(
         raise ValueError(f"The report {report_path} would be read as part of the table {config.output_path}")
 
     _log.info("Cleaning %s", config.input_path)
-    if input_format == "csv":
-        raw = _read_checked_csv(spark, config, schema, multiline)
-    else:
-        raw = spark.read.parquet(config.input_path)
-    with clean(raw, config.rules, exact_medians=exact_medians) as cleaning:
+    with scratch_scope():
+        if input_format == "csv":
+            raw = _read_checked_csv(spark, config, schema, multiline)
+        else:
+            raw = spark.read.parquet(config.input_path)
+        cleaning = clean(raw, config.rules, exact_medians=exact_medians)
+        if is_file(spark, report_path):
+            write_json(spark, UNFINISHED_REPORT, report_path)
         stored = WRITERS[output_format](cleaning.rows, config.output_path)
     report = cleaning.report
     report.save(spark, report_path)
@@ -85,23 +90,9 @@ def _read_checked_csv(spark: SparkSession, config: JobConfig, schema: StructType
     header = read_header(spark, config.input_path)
     bound = bind_rules(config.rules, header)
     in_header = bound.renamed({name: [raw_name] for raw_name, name in zip(header, standard_names(header))})
-    raw = read_csv(spark, config.input_path, schema, multiline=multiline, text_columns=in_header.dates)
-    return _with_numbers(raw, in_header.medians) if schema is None else raw
-
-
-def _with_numbers(inferred: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Read as numbers those measures that were inferred as text only for being empty or for a few stray words."""
-    texts = [name for name in measures if isinstance(inferred.schema[name].dataType, StringType)]
-    if not texts:
-        return inferred
-    numbers = {name: read_as(column(name), DoubleType()) for name in texts}
-    counts = row_per_column(texts, lambda name: {"cells": F.count(column(name)), "numbers": F.count(numbers[name])})
-    for name, cell_count, number_count in inferred.agg(counts).collect():
-        if 2 * number_count < cell_count:
-            del numbers[name]
-        elif number_count < cell_count:
-            _log.warning("%d cells of %r are not numbers and count as gaps", cell_count - number_count, name)
-    return inferred.withColumns(numbers)
+    return read_csv(
+        spark, config.input_path, schema, multiline=multiline, text_columns=in_header.dates, measures=in_header.medians
+    )
 
 
 def explore_csv(spark: SparkSession, path: str, *, preview_rows: int = 5, multiline: bool = True) -> DataFrame:

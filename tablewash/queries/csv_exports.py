@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewash.operators.columns import standardize_columns
-from tablewash.operators.csv_records import first_rows, infer_types, parse_records, triage_records
+from tablewash.operators.csv_records import first_rows, parse_records, triage_records
+from tablewash.operators.text_fields import infer_types
 from tablewash.permits import EXPORT_RULES, EXPORT_SCHEMA, SCHEMA
 from tablewash.plans.cleaning import audit
 from tablewash.plans.jobs import explore_csv, run_job
@@ -16,6 +17,7 @@ from tablewash.sources.csv import read_csv, text_schema, write_csv
 from tablewash.sources.files import literal, write_json
 from tablewash.sources.parquet import read_table, write_parquet
 from tablewash.sources.rule_file import read_rule_file
+from tablewash.sources.scratch import scratch_scope
 
 
 def clean_csv_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -29,15 +31,17 @@ def clean_csv_inferred(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def _run_rule_file(spark: SparkSession, data_dir: str, schema: StructType | None, folder: str) -> DataFrame:
-    export, rule_file = land_export(spark, data_dir), f"{folder}/rules.json"
-    write_json(spark, JobConfig(export, f"{folder}/permits", EXPORT_RULES).to_document(), rule_file)
-    return run_job(spark, read_rule_file(spark, rule_file), schema=schema).rows
+    with scratch_scope():
+        export, rule_file = land_export(spark, data_dir), f"{folder}/rules.json"
+        write_json(spark, JobConfig(export, f"{folder}/permits", EXPORT_RULES).to_document(), rule_file)
+        return run_job(spark, read_rule_file(spark, rule_file), schema=schema).rows
 
 
 def report_json_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Audit the cleaning of the CSV export, save the nested JSON report, and return its totals as read back."""
     path = output_path(spark, work_dir, "report.json")
-    audit(read_csv(spark, land_export(spark, data_dir), EXPORT_SCHEMA), EXPORT_RULES).save(spark, path)
+    with scratch_scope():
+        audit(read_csv(spark, land_export(spark, data_dir), EXPORT_SCHEMA), EXPORT_RULES).save(spark, path)
     return summarize_reports(read_reports(spark, literal(path)))
 
 
@@ -53,7 +57,8 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Convert the CSV export to Parquet, so that later jobs need not parse it, and return it as read back."""
-    return write_parquet(csv_scan(spark, data_dir), output_path(spark, work_dir, "typed_export"))
+    with scratch_scope():
+        return write_parquet(csv_scan(spark, data_dir), output_path(spark, work_dir, "typed_export"))
 
 
 def csv_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -64,15 +69,17 @@ def csv_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) ->
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV column's type as judged from all its values, with the counts that explain the choice."""
     records = read_table(spark, data_dir, "permit_csv").select("csv_text")
-    return infer_types(parse_records(records, "csv_text", text_schema(EXPORT_SCHEMA.names)))
+    fields = parse_records(records, "csv_text", text_schema(EXPORT_SCHEMA.names))
+    return infer_types(fields).drop("wide_integers", "booleans")
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the sound CSV records as a typed table, set the damaged ones aside, and return these with their reasons."""
-    sound, damaged = triage_records(read_table(spark, data_dir, "permit_csv"), "csv_text", SCHEMA)
     folder = output_path(spark, work_dir, "triage")
-    write_parquet(sound, f"{folder}/sound")
-    return write_parquet(damaged, f"{folder}/quarantine")
+    with scratch_scope():
+        sound, damaged = triage_records(read_table(spark, data_dir, "permit_csv"), "csv_text", SCHEMA)
+        write_parquet(sound, f"{folder}/sound")
+        return write_parquet(damaged, f"{folder}/quarantine")
 
 
 def preview_files(spark: SparkSession, data_dir: str) -> DataFrame:

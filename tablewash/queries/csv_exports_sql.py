@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import StringType
 
-from tablewash.operators.csv_records import MISSING_MARKERS
+from tablewash.operators.text_fields import MISSING_MARKERS
 from tablewash.permits import COLUMNS, EXPORT_SCHEMA, RULES, SCHEMA
 from tablewash.queries.audits_sql import DATE_COUNTS, FILLS_MADE
 from tablewash.queries.shared_sql import (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewash.operators.dates import parse_date_columns
 from tablewash.operators.nulls import drop_null_rows
 from tablewash.permits import COLUMNS, DATE_TEXT_COLUMNS, RECORD_ID, RULES
-from tablewash.plans.cleaning import clean_with_fills, fit_fills, load_fills, save_fills
+from tablewash.plans.cleaning import clean_with_fills
 from tablewash.plans.deliveries import (
     append_history,
     append_unseen_rows,
@@ -17,7 +17,7 @@ from tablewash.plans.deliveries import (
     start_keyed_table,
 )
 from tablewash.plans.monitoring import fills_by_month, unusable_drift
-from tablewash.queries.inputs import output_path, read_permits, read_updates
+from tablewash.queries.inputs import output_path, read_permits, read_updates, saved_fills
 from tablewash.rules import Rules
 from tablewash.sources.stored_table import KeyedTable, StoredTable
 
@@ -31,10 +31,9 @@ WATCHED_FILLS = Rules(
 
 def clean_updates_saved_fills(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Clean the deliveries with fill values saved from the main export, so that old and new rows are filled alike."""
-    path = output_path(spark, work_dir, "fills.json")
-    save_fills(spark, fit_fills(read_permits(spark, data_dir), RULES), path)
+    fills = saved_fills(spark, data_dir, output_path(spark, work_dir, "fills.json"))
     first_copies = read_updates(spark, data_dir).rows.groupBy(*COLUMNS).agg(F.min("update_id").alias("update_id"))
-    cleaned = clean_with_fills(first_copies, RULES, load_fills(spark, path))
+    cleaned = clean_with_fills(first_copies, RULES, fills)
     return cleaned.select("update_id", *(name for name in cleaned.columns if name != "update_id"))
 
 

@@ -1,14 +1,20 @@
 """The inputs that several queries share."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.operators.duplicates import distinct_rows
+from tablewash.operators.fills import Fill
 from tablewash.operators.nulls import drop_null_rows
-from tablewash.permits import EXPORT_HEADER, RECORD_ID
+from tablewash.permits import EXPORT_HEADER, RECORD_ID, RULES
+from tablewash.plans.cleaning import fit_fills, load_fills, save_fills
 from tablewash.plans.deliveries import Feed
 from tablewash.sources.csv import land_records
+from tablewash.sources.files import is_file
 from tablewash.sources.parquet import read_table
 from tablewash.sources.scratch import Scratch, materialize
+from tablewash.sources.stored_table import StoredTable
 
 
 def read_permits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +37,37 @@ def stored_records(spark: SparkSession, data_dir: str, *names: str) -> DataFrame
     return materialize(distinct_records(spark, data_dir, *names), "records")
 
 
-def land_export(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
-    """Write the records of ``permit_csv`` as headed CSV files, by default in scratch space, and return their folder."""
-    path = path or output_path(spark, None, "export")
+def saved_fills(spark: SparkSession, data_dir: str, path: str) -> list[Fill]:
+    """The fill values saved at the path. Only if there are none yet is the export read to learn them."""
+    if not is_file(spark, path):
+        save_fills(spark, fit_fills(read_permits(spark, data_dir), RULES), path)
+    return load_fills(spark, path)
+
+
+def land_export(spark: SparkSession, data_dir: str) -> str:
+    """Write the records of ``permit_csv`` as headed CSV files in scratch space, and return their folder."""
+    path = Scratch(spark, "export").path("csv")
     land_records(read_table(spark, data_dir, "permit_csv"), "csv_text", EXPORT_HEADER, path)
     return path
 
 
+def land_new_records(spark: SparkSession, data_dir: str, inbox: str, landed: StoredTable) -> None:
+    """Write to a new folder of the inbox those records of ``permit_csv`` whose ids are not in ``landed``, and add them.
+
+    A stop between the two steps lands those records once more, so the inbox's reader must drop repeats.
+    """
+    records = read_table(spark, data_dir, "permit_csv")
+    new_ids = records.select("line_id")
+    with Scratch(spark, "arrivals") as scratch:
+        if landed.exists:
+            new_ids, count = scratch.store_counted(new_ids.join(landed.read(), "line_id", "left_anti"))
+            if not count:
+                return
+            records = records.join(new_ids, "line_id", "left_semi")
+        land_records(records, "csv_text", EXPORT_HEADER, f"{inbox}/{uuid4().hex}")
+        landed.commit([*landed.folders, landed.write_folder(new_ids)], new_ids.schema)
+
+
 def output_path(spark: SparkSession, work_dir: str | None, name: str) -> str:
     """Where a query stores the named output: in the given folder, or else in new scratch space."""
-    return Scratch(spark, "job").path(name) if work_dir is None else f"{work_dir}/{name}"
+    return Scratch(spark, "job", scoped=False).path(name) if work_dir is None else f"{work_dir}/{name}"

@@ -9,7 +9,7 @@ from tablewash.plans.headers import header_changes, missing_columns, standardize
 from tablewash.plans.mixed_files import clean_files, unify_files
 from tablewash.queries.inputs import output_path
 from tablewash.sources.parquet import read_table, write_parquet
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import materialize, scratch_scope
 
 # The permit columns that the offices report.
 REPORTED_COLUMNS = [
@@ -61,14 +61,16 @@ def match_unknown_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unify_sources(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the rows of all files as one raw table, whatever the spelling, order and number of their headers."""
-    unified = unify_files(*_read(spark, data_dir, _FILES, _ROWS), REPORTED_COLUMNS)
-    return write_parquet(unified, output_path(spark, work_dir, "unified"))
+    with scratch_scope():
+        unified = unify_files(*_read(spark, data_dir, _FILES, _ROWS), REPORTED_COLUMNS)
+        return write_parquet(unified, output_path(spark, work_dir, "unified"))
 
 
 def clean_source_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Clean all files at once, each by its office's rules and its own statistics, and store the clean cells."""
-    cleaning = clean_files(*_read(spark, data_dir, _FILES, _ROWS, _RULES))
-    return write_parquet(cleaning.cells(), output_path(spark, work_dir, "clean_cells"))
+    with scratch_scope():
+        cleaning = clean_files(*_read(spark, data_dir, _FILES, _ROWS, _RULES))
+        return write_parquet(cleaning.cells(), output_path(spark, work_dir, "clean_cells"))
 
 
 def audit_source_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,14 @@
 """The live jobs. Each streams all that has arrived into a stored table and returns that table."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.operators.dates import parse_date_columns
 from tablewash.operators.nulls import drop_null_rows
 from tablewash.permits import COLUMNS, EXPORT_RULES, EXPORT_SCHEMA, RECORD_ID, RULES
-from tablewash.plans.cleaning import fit_fills, load_fills, save_fills
-from tablewash.queries.inputs import land_export, output_path, read_permits
-from tablewash.sources.files import is_file, literal
+from tablewash.queries.inputs import land_new_records, output_path, saved_fills
+from tablewash.sources.files import literal
 from tablewash.sources.parquet import table_path
+from tablewash.sources.stored_table import StoredTable
 from tablewash.streaming.aggregates import daily_quality, last_known_values, read_modes, track_modes
 from tablewash.streaming.cleaning import clean_stream, first_copies
 from tablewash.streaming.sinks import append_to_parquet, read_upserted, upsert_to_table
@@ -20,13 +18,10 @@ from tablewash.streaming.sources import stream_csv, stream_parquet
 def stream_clean_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Clean CSV files as they arrive, with the fill values of the main export, and append the rows to a table."""
     folder = output_path(spark, work_dir, "live_export")
-    fills_path = f"{folder}/fills.json"
-    # A resumed stream keeps the values that it started with, even if the export has changed since.
-    if not is_file(spark, fills_path):
-        save_fills(spark, fit_fills(read_permits(spark, data_dir), RULES), fills_path)
-    land_export(spark, data_dir, f"{folder}/inbox/{uuid4().hex}")
+    fills = saved_fills(spark, data_dir, f"{folder}/fills.json")
+    land_new_records(spark, data_dir, f"{folder}/inbox", StoredTable(spark, f"{folder}/landed"))
     arriving = stream_csv(spark, f"{literal(folder)}/inbox/*", EXPORT_SCHEMA)
-    return _appended(clean_stream(arriving, EXPORT_RULES, load_fills(spark, fills_path)), f"{folder}/permits")
+    return _appended(clean_stream(arriving, EXPORT_RULES, fills), f"{folder}/permits")
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,16 +1,16 @@
 """Headed UTF-8 CSV files in which quotes enclose commas and line breaks and are doubled to escape."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BooleanType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
-from tablewash.functions.cells import column
+from tablewash.functions.cells import column, quoted
 from tablewash.functions.numbers import read_as
+from tablewash.operators.text_fields import inferred_schema
 from tablewash.sources.files import check_replaceable, literal, matching_paths
-from tablewash.sources.large_csv import cut_into_pieces, has_oversized_file
+from tablewash.sources.large_csv import cut_into_pieces, oversized_files
 
 DIALECT = {
     "escape": '"',
@@ -44,31 +44,27 @@ def read_csv(
     *,
     multiline: bool = True,
     text_columns: Sequence[str] = (),
+    measures: Sequence[str] = (),
 ) -> DataFrame:
     """Read a file, folder or glob of CSV files that share one header.
 
     Empty fields are null, short records are padded and surplus fields are ignored. A file with
-    another header fails the read. The exception is a header with blank or doubled names: these get
-    their position added, as in ``_c0`` or ``Note3``, and all files are then read by position.
+    another header fails the read. Blank or doubled names get their position added, as in ``_c0`` or ``Note3``.
 
     Args:
         schema: Types by header name; other columns stay text. A field that does not fit its type
-            becomes null. Without a schema, numbers and booleans are inferred in one more pass.
-            Dates and times are not, so that only a date rule decides how they are read.
+            becomes null. Without a schema, one more pass finds the columns in which every field is
+            a number or a boolean. Dates and times stay text, so that only a date rule decides on them.
         multiline: Whether fields may hold line breaks. If so, a very large file is first cut into
             pieces in scratch space. Turn this off to spare files without line breaks that copy.
         text_columns: Columns to keep as text whatever is inferred for them.
+        measures: Columns to infer as numbers, and not as text, if they have no value at all.
     """
-    read, names = _open(spark, path, multiline)
-    if schema is not None:
-        return with_types(read(schema=text_schema(names)), schema)
-    inferred = [
-        field
-        if isinstance(field.dataType, (NumericType, BooleanType)) and field.name not in text_columns
-        else StructField(field.name, StringType())
-        for field in read(inferSchema=True).schema
-    ]
-    return read(schema=StructType(inferred), inferSchema=False)
+    fields = _read_fields(spark, path, multiline)
+    if schema is None:
+        untyped = (quoted(name) for name, kind in fields.dtypes if kind == "string" and name not in text_columns)
+        schema = inferred_schema(fields.select(*untyped), measures)
+    return with_types(fields, schema)
 
 
 def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
@@ -82,24 +78,42 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return _reader(spark).csv(path).columns
 
 
-def _open(spark: SparkSession, path: str, multiline: bool) -> tuple[Callable[..., DataFrame], list[str]]:
-    """Spark's ``csv`` method bound to the files, or to their pieces, and the column names."""
+def _read_fields(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """Every field as text. Oversized files are read from their pieces, and all others where they are."""
     names = read_header(spark, path)
-    reader = _reader(spark, multiline).option("enforceSchema", _were_renamed(spark, path, names))
-    if multiline and has_oversized_file(spark, path):
-        path = cut_into_pieces(spark, path, names)
-    return partial(reader.csv, path), names
+    by_position = _check_numbered_header(spark, path, names)
+    reader = _reader(spark, multiline).option("enforceSchema", by_position).schema(text_schema(names))
+    if not (oversized := oversized_files(spark, path) if multiline else []):
+        return reader.csv(path)
+    in_place = reader.csv(path).where(~F.col("_metadata.file_path").isin(oversized))
+    return in_place.union(reader.csv(cut_into_pieces(spark, path, oversized, names)))
 
 
 def _reader(spark: SparkSession, multiline: bool = True) -> DataFrameReader:
     return spark.read.options(**READ_OPTIONS).option("multiLine", multiline)
 
 
-def _were_renamed(spark: SparkSession, path: str, names: Sequence[str]) -> bool:
-    """Whether Spark had to number a blank or doubled name. No file's header would then pass its check."""
+def _check_numbered_header(spark: SparkSession, path: str, names: Sequence[str]) -> bool:
+    """Whether Spark had to number a blank or doubled name.
+
+    No file would then pass Spark's own header check, so the files' first records are compared here.
+    """
     if not any(name.endswith(str(place)) for place, name in enumerate(names)):
         return False
-    return any(name != raw_name for name, raw_name in zip(names, _reader(spark).csv(path, header=False).first()))
+    if list(_reader(spark).csv(path, header=False).first()) == list(names):
+        return False
+    places = [f"field_{place}" for place in range(len(names) + 1)]
+    spans_lines = any("\n" in name or "\r" in name for name in names)
+    first_splits = (
+        _reader(spark, spans_lines)
+        .csv(path, text_schema(places), header=False)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select("_metadata.file_path", F.array(*places).alias("record"), F.monotonically_increasing_id().alias("place"))
+    )
+    headers = first_splits.groupBy("file_path").agg(F.min_by("record", "place").alias("header"))
+    if len(examples := headers.groupBy("header").agg(F.min("file_path")).take(2)) > 1:
+        raise ValueError(f"The headers of {examples[0][1]} and {examples[1][1]} differ")
+    return True
 
 
 def text_schema(names: Sequence[str]) -> StructType:

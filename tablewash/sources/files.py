@@ -111,6 +111,8 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return
+    if file_system.isFile(location):
+        raise FileExistsError(f"Refusing to replace the file {folder}: the output is a folder of part files")
     # Counting first spares fetching the names of what may be a million part files.
     is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter("{" + ",".join(_SPARK_OUTPUT) + "}")
     if len(file_system.listStatus(location, is_output)) == len(file_system.listStatus(location)):

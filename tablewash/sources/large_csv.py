@@ -7,14 +7,15 @@ the file shows which records cross a boundary. They get pieces of their own, and
 are copied as they are, without a shuffle. The fields are still parsed by Spark's own reader.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewash.sources.files import matching_paths, size_in_bytes
-from tablewash.sources.memory import small_frame
-from tablewash.sources.scratch import Scratch
+from tablewash.sources.scratch import Scratch, materialize
 
 ONE_TASK_BYTES = 256 * 2**20
 
@@ -26,36 +27,38 @@ _ENDS_INSIDE_QUOTES = rf'\A(?:{_WHOLE_FIELD},)*+"{_INSIDE_QUOTES}\z'
 # A mark packs a line's number with whether the line ends inside quotes, for either way that it may begin.
 _OPENS, _STAYS_OPEN, _FLAG_BITS = 2, 1, 2
 
-_PLAN_SCHEMA = """
-    split bigint, split_no int, head_piece int, body_from bigint, tail_from bigint, header_line bigint, crlf boolean
-"""
+_PLAN_SCHEMA = pa.schema(
+    dict.fromkeys(["split", "split_no", "head_piece", "body_from", "tail_from", "header_line"], pa.int64())
+    | {"crlf": pa.bool_()}
+)
+
 
+def oversized_files(spark: SparkSession, path: str) -> list[str]:
+    """The large files that can be cut and hold well over one core's share of the input, so fewer than there are cores.
 
-def has_oversized_file(spark: SparkSession, path: str) -> bool:
-    """Whether a file that can be cut is large and holds several cores' share of the input. Reads no content."""
+    No content is read.
+    """
     total = sum(size_in_bytes(spark, match) for match in matching_paths(spark, path))
-    limit = max(ONE_TASK_BYTES, 3 * total // spark.sparkContext.defaultParallelism)
-    if total <= limit:
-        return False
+    limit = max(ONE_TASK_BYTES, 1.5 * total / spark.sparkContext.defaultParallelism)
     # Columns that come from folder names, as in year=2024, would be lost in the pieces.
-    if spark.read.text(path).columns != ["value"]:
-        return False
-    files = spark.read.format("binaryFile").load(path).select("path", "length")
-    return not files.where((F.col("length") > limit) & ~F.col("path").rlike(_COMPRESSED)).isEmpty()
+    if total <= limit or spark.read.text(path).columns != ["value"]:
+        return []
+    files = spark.read.format("binaryFile").load(path)
+    oversized = files.where((F.col("length") > limit) & ~F.col("path").rlike(_COMPRESSED))
+    return [file for (file,) in oversized.select("_metadata.file_path").collect()]
 
 
-def cut_into_pieces(spark: SparkSession, path: str, names: Sequence[str]) -> str:
-    """Copy the files to scratch space as pieces of whole records under a header of these names, and return a glob."""
-    lines = spark.read.text(path, lineSep="\n").select(
+def cut_into_pieces(spark: SparkSession, path: str, files: Sequence[str], names: Sequence[str]) -> str:
+    """Copy these of the path's files to scratch space as pieces of whole records under a header, and return a glob."""
+    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_path").isin(list(files)))
+    lines = lines.select(
         "value",
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.xxhash64("_metadata", F.spark_partition_id()).alias("split"),
         F.monotonically_increasing_id().alias("line"),
     )
-    # One small row per input split is collected and broadcast; the application already holds a task for each.
-    splits = sorted(_split_outcomes(lines).collect(), key=lambda split: (split.file_path, split.file_block_start))
-    planned = lines.join(F.broadcast(small_frame(spark, _plan(splits), _PLAN_SCHEMA)), "split", "left")
+    planned = lines.join(materialize(_plan(_split_outcomes(lines)), "splits"), "split", "left")
 
     line, body_piece = F.col("line"), 2 * F.col("split_no")
     piece = (
@@ -70,7 +73,8 @@ def cut_into_pieces(spark: SparkSession, path: str, names: Sequence[str]) -> str
     placed = planned.withColumns({"piece": piece, "value": F.concat_ws("\n", added_header, "value")})
 
     folder, in_body = Scratch(spark, "pieces").path("csv"), F.col("piece") == body_piece
-    gathered = placed.where(in_body).union(placed.where(~in_body).repartition("piece"))
+    placed = placed.withColumns({"in_body": in_body, "piece": F.concat_ws("-", F.md5("file_path"), "piece")})
+    gathered = placed.where("in_body").union(placed.where("NOT in_body").repartition("piece"))
     in_order = gathered.sortWithinPartitions("piece", "split_no", "line").select("piece", "value")
     in_order.write.partitionBy("piece").option("maxRecordsPerFile", 0).text(folder)
     return f"{folder}/piece=*"
@@ -114,19 +118,24 @@ def _follow_marks(inside: bool) -> Column:
     return F.aggregate("marks", state(F.lit(inside), no_line, no_line), step)
 
 
-def _plan(splits: Iterable[Row]) -> Iterator[tuple]:
+def _plan(outcomes: DataFrame) -> DataFrame:
     """Divide each split into a head that ends an earlier record, a body of whole records, and an unfinished tail."""
-    for split_no, split in enumerate(splits):
-        if split.file_block_start == 0:
-            file_start, head_piece = split, None
-        if head_piece is None:
-            outcome, body_from = split.from_outside, split.first_line
-        else:
-            outcome = split.from_inside
-            body_from = None if outcome.first_close is None else outcome.first_close + 1
-        tail_from = outcome.last_open if outcome.inside else None
-        yield split.split, split_no, head_piece, body_from, tail_from, file_start.first_line, file_start.crlf
-        if not outcome.inside:
-            head_piece = None
-        elif tail_from is not None:
-            head_piece = 2 * split_no + 1
+
+    def follow_file(splits: pa.Table) -> pa.Table:
+        splits, head_piece, plans = splits.sort_by("file_block_start").to_pylist(), None, []
+        header_line, crlf = splits[0]["first_line"], splits[0]["crlf"]
+        for split_no, split in enumerate(splits):
+            if head_piece is None:
+                outcome, body_from = split["from_outside"], split["first_line"]
+            else:
+                outcome = split["from_inside"]
+                body_from = None if outcome["first_close"] is None else outcome["first_close"] + 1
+            tail_from = outcome["last_open"] if outcome["inside"] else None
+            plans.append((split["split"], split_no, head_piece, body_from, tail_from, header_line, crlf))
+            if not outcome["inside"]:
+                head_piece = None
+            elif tail_from is not None:
+                head_piece = 2 * split_no + 1
+        return pa.table(list(zip(*plans)), schema=_PLAN_SCHEMA)
+
+    return outcomes.groupBy("file_path").applyInArrow(follow_file, from_arrow_schema(_PLAN_SCHEMA))

@@ -6,17 +6,18 @@ Nothing is changed in place or removed. A table takes one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewash.functions.cells import quoted
 from tablewash.operators.duplicates import latest_per_key
-from tablewash.operators.skew import null_safe_join
-from tablewash.sources.files import list_names, literal, publish_json, read_json, size_in_bytes
+from tablewash.sources.files import is_file, list_names, literal, publish_json, read_json, size_in_bytes
 
 _MAX_CHANGE_FOLDERS = 16
 _REWRITE_SHARE = 0.25
@@ -27,8 +28,8 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
-        versions = [name for name in list_names(spark, f"{path}/versions") if name.endswith(".json")]
-        self._version = read_json(spark, f"{path}/versions/{versions[-1]}") if versions else {"number": 0}
+        number = self._last_version_number()
+        self._version = read_json(spark, self._version_path(number)) if number else {"number": 0}
 
     @property
     def exists(self) -> bool:
@@ -70,7 +71,7 @@ class StoredTable:
             "batches": [*self.batches, batch] if batch else self.batches,
             "schema": schema.json(),
         }
-        publish_json(self.spark, version, f"{self.path}/versions/{version['number']:010}.json")
+        publish_json(self.spark, version, self._version_path(version["number"]))
         self._version = version
 
     def replace(self, rows: DataFrame) -> None:
@@ -82,6 +83,20 @@ class StoredTable:
         used = {folder.split("/")[1] for folder in self.folders}
         return [f"{self.path}/data/{name}" for name in list_names(self.spark, f"{self.path}/data") if name not in used]
 
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010}.json"
+
+    def _last_version_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last one however many there are."""
+
+        def is_absent(number: int) -> bool:
+            return not is_file(self.spark, self._version_path(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_absent)
+
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(literal(f"{self.path}/{folder}") for folder in folders))
 
@@ -99,15 +114,16 @@ class KeyedTable(StoredTable):
         self.keys, self.order = keys, order
 
     def read(self) -> DataFrame:
-        """The current rows. Base rows whose key has no change pass through without being compared."""
+        """The current rows. The base is read once, in an outer join with each key's latest change."""
         base = self._read_folders(self.folders[:1])
         if len(self.folders) == 1:
             return base
-        changes = self._read_folders(self.folders[1:])
-        changed_keys = changes.select(*map(quoted, self.keys))
-        contested = null_safe_join(base, changed_keys, self.keys, "left_semi").unionByName(changes)
-        untouched = null_safe_join(base, changed_keys, self.keys, "left_anti")
-        return untouched.unionByName(latest_per_key(contested, self.keys, self.order))
+        changes = latest_per_key(self._read_folders(self.folders[1:]), self.keys, self.order)
+        key = F.struct(*map(quoted, self.keys)).alias("key")
+        entry = F.struct(F.struct(*self.order).alias("order"), F.struct("*").alias("row"))
+        joined = base.select(key, entry.alias("old")).join(changes.select(key, entry.alias("new")), "key", "full")
+        stays = F.isnull("new") | (F.col("old.order") > F.col("new.order"))
+        return joined.select(F.when(stays, F.col("old.row")).otherwise(F.col("new.row")).alias("row")).select("row.*")
 
     def merge(self, changes: DataFrame) -> None:
         """Add a batch that has at most one row per key. Merging it again leaves the rows as they are."""

@@ -34,6 +34,16 @@ def test_blank_and_doubled_headers_are_told_apart_by_position(spark, tmp_path, r
     assert read(spark, str(tmp_path)).first().asDict() == dict(zip(names, "xy"))
 
 
+@pytest.mark.parametrize("other", [",Zip,Cost", ",Cost", ",Cost,Zip,More", "id,Cost,Zip"])
+def test_a_blank_name_does_not_turn_the_header_check_off(spark, tmp_path, other):
+    (tmp_path / "a.csv").write_text(",Cost,Zip\n" + "0,10,94110\n" * 9)
+    (tmp_path / "b.csv").write_text('\ufeff"","Cost",Zip\r\n0,10,94110\r\n')
+    assert read_csv_text(spark, str(tmp_path)).distinct().count() == 1
+    (tmp_path / "c.csv").write_text(f"{other}\n0,94110,10\n")
+    with pytest.raises(Exception, match="headers of .* differ|header does not conform|CSV header"):
+        read_csv_text(spark, str(tmp_path)).collect()
+
+
 def test_missing_input_and_mismatched_headers_fail(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv(spark, str(tmp_path / "absent.csv"))

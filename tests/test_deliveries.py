@@ -14,6 +14,7 @@ from tablewash.plans.deliveries import (
     start_keyed_table,
 )
 from tablewash.plans.monitoring import fills_by_month, unusable_drift
+from tablewash.queries.deliveries import clean_updates_saved_fills
 from tablewash.sources import stored_table
 from tablewash.sources.stored_table import KeyedTable, StoredTable
 from tests.helpers import assert_rows
@@ -86,10 +87,16 @@ def test_append_resumes_at_the_first_unfinished_batch_and_ignores_a_replay(spark
         assert_rows(append_history(run_append(spark, tmp_path)), HISTORY)
 
 
-def test_a_month_that_receives_more_rows_is_applied_again(spark, tmp_path):
+def test_a_month_that_receives_more_rows_is_applied_again_and_keeps_one_row(spark, tmp_path):
     run_append(spark, tmp_path)
     table = run_append(spark, tmp_path, DELIVERIES | {3: [*DELIVERIES[3], (4, 1, "straggler")]})
-    assert_rows(append_history(table), [*HISTORY, (MARCH, 4, 1, 3, 7)])
+    assert_rows(append_history(table), [*HISTORY[:2], (MARCH, 4, 4, 0, 7)])
+
+
+def test_saved_fills_spare_a_later_delivery_the_export(spark, awkward_dir, tmp_path):
+    first = clean_updates_saved_fills(spark, awkward_dir, str(tmp_path)).collect()
+    (tmp_path / "permit_updates.parquet").symlink_to(f"{awkward_dir}/permit_updates.parquet")
+    assert_rows(clean_updates_saved_fills(spark, str(tmp_path), str(tmp_path)), first)
 
 
 def test_deliveries_of_other_types_are_refused(spark, tmp_path):

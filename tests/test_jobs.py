@@ -4,13 +4,15 @@ import json
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql.types import StructType
 
-from tablewash import JobConfig, Rules, clean, read_csv, run_job, write_parquet
+from tablewash import JobConfig, RuleError, Rules, clean, read_csv, run_job, write_parquet
 from tablewash.cli import main
+from tablewash.plans.jobs import WRITERS
 from tablewash.queries.catalog import QUERIES
 from tablewash.sources.scratch import Scratch
 from tests.helpers import assert_rows
@@ -87,11 +89,45 @@ def test_clean_command_fails_before_writing(folder, caplog, old, new, message):
     assert not (folder / "new").exists()
 
 
-def test_a_median_column_may_be_empty_or_hold_a_stray_word(spark, config, caplog):
-    Path(config.input_path).write_text("ID,Unit Price,Weight\n1,4,\n2,9,\n3,TBD,\n")
+def test_an_empty_median_column_stays_unfilled(spark, config):
+    Path(config.input_path).write_text("ID,Unit Price,Weight\n1,4,\n2,9,\n3,,\n")
     result = run_job(spark, replace(config, rules=Rules(medians=["Unit Price", "weight"])))
-    assert_rows(result.rows, [(1, 4.0, None), (2, 9.0, None), (3, 4.0, None)])
-    assert "1 cells of 'Unit Price' are not numbers" in caplog.text
+    assert_rows(result.rows, [(1, 4, None), (2, 9, None), (3, 4, None)])
+
+
+@pytest.mark.parametrize("numbers", [1, 500])
+def test_a_median_rule_on_text_fails_at_any_share_of_numbers(spark, config, numbers):
+    Path(config.input_path).write_text('ID,Cost\n1,"$12,500"\n1,TBD\n' + "2,4\n" * numbers)
+    with pytest.raises(RuleError, match="cost has no median"):
+        run_job(spark, replace(config, rules=Rules(medians=["Cost"])))
+    assert not Path(config.output_path).exists()
+
+
+def test_inferred_types_never_merge_different_rows(spark, config):
+    Path(config.input_path).write_text(f"Unit,Serial,Sold\n4F,{10**20},TRUE\n4D,{10**20},TRUE\n4D,{10**20 + 1},TRUE\n")
+    rows = run_job(spark, replace(config, rules=Rules())).rows
+    assert_rows(rows, [(str(10**20), True, "4F"), (str(10**20), True, "4D"), (str(10**20 + 1), True, "4D")])
+
+
+def test_a_stopped_rerun_leaves_no_old_report(spark, config, monkeypatch):
+    report = Path(run_job(spark, config).report_path)
+    monkeypatch.setitem(WRITERS, "csv", Mock(side_effect=KeyboardInterrupt))
+    with pytest.raises(KeyboardInterrupt):
+        run_job(spark, config)
+    assert json.loads(report.read_text()) == {"status": "unfinished"}
+
+
+def test_each_step_is_logged_with_its_counts(folder, caplog):
+    main(["clean", str(folder / "rules.yml")])
+    for step in ("4 rows and removed 1 repeats", "2 dates of sold_on", "1 rows without item_id", "1 nulls of price"):
+        assert step in caplog.text
+
+
+@pytest.mark.parametrize("name", ["clean_csv_job", "clean_source_files", "csv_quarantine"])
+def test_a_finished_job_leaves_only_its_output(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("tablewash.sources.scratch._shared_root", lambda _: str(tmp_path / "scratch"))
+    assert QUERIES[name](spark, awkward_dir, str(tmp_path / "work")).count() > 0
+    assert list((tmp_path / "scratch").iterdir()) == []
 
 
 def test_only_a_date_rule_decides_how_dates_are_read(spark, config):

@@ -2,6 +2,8 @@
 
 import csv
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -55,8 +57,20 @@ def test_stray_quotes_are_read_as_without_cutting(spark, tmp_path, treat_as_over
 def test_only_a_file_that_would_hold_up_the_read_is_cut(spark, tmp_path, treat_as_oversized):
     for name in ("a.csv", "b.csv", "c.csv.gz"):
         (tmp_path / name).write_text("x\n" * 500)
-    assert not large_csv.has_oversized_file(spark, str(tmp_path / "a.csv"))
+    assert not large_csv.oversized_files(spark, str(tmp_path / "a.csv"))
     treat_as_oversized()
-    assert large_csv.has_oversized_file(spark, str(tmp_path / "a.csv"))
-    assert not large_csv.has_oversized_file(spark, str(tmp_path))
-    assert not large_csv.has_oversized_file(spark, str(tmp_path / "c.csv.gz"))
+    assert large_csv.oversized_files(spark, str(tmp_path / "a.csv"))
+    assert not large_csv.oversized_files(spark, str(tmp_path))
+    assert not large_csv.oversized_files(spark, str(tmp_path / "c.csv.gz"))
+
+
+def test_other_files_are_read_in_place_and_nothing_is_broadcast(spark, tmp_path, treat_as_oversized, as_if_large):
+    records = [(number, f"two\nlines {number}") for number in range(402)]
+    files = {"large 1%.csv": records[:200], "large 2.csv": records[200:400], "small.csv": records[400:]}
+    for name, part in files.items():
+        write_records(tmp_path / name, ["id", "note"], part)
+    treat_as_oversized()
+    rows = read_csv(spark, str(tmp_path))
+    assert_rows(rows, records)
+    pieces = [file for file in rows.inputFiles() if "piece=" in file]
+    assert not any("lines 400" in Path(urlparse(piece).path).read_text() for piece in pieces)

@@ -3,11 +3,14 @@
 import csv
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from tablewash import RuleError, Rules
 from tablewash.operators.fills import Fill
+from tablewash.queries.streams import stream_clean_csv
+from tablewash.sources.csv import read_csv_text
 from tablewash.streaming.aggregates import daily_quality, last_known_values, read_modes, track_modes
 from tablewash.streaming.cleaning import clean_stream, first_copies
 from tablewash.streaming.sinks import append_to_parquet, read_upserted, upsert_to_table
@@ -110,6 +113,16 @@ def test_csv_files_are_cleaned_as_they_arrive(spark, tmp_path):
     assert_rows(spark.read.parquet(str(table)), [(4.0, date(2024, 1, 2), 1)] * 2 + [(9.0, None, 2)])
 
 
+def test_a_resumed_export_stream_lands_only_new_records(spark, sample_dir, tmp_path):
+    records, inbox = pq.read_table(f"{sample_dir}/permit_csv.parquet"), tmp_path / "live_export" / "inbox"
+    (tmp_path / "permits.parquet").symlink_to(f"{sample_dir}/permits.parquet")
+    for arrived in (records[20:50], records[:50], records[:50]):
+        pq.write_table(arrived, tmp_path / "permit_csv.parquet")
+        stream_clean_csv(spark, str(tmp_path), str(tmp_path))
+    assert len(list(inbox.iterdir())) == 2
+    assert read_csv_text(spark, f"{inbox}/*").count() == sum(map(bool, records["csv_text"][:50].to_pylist()))
+
+
 def test_files_with_a_blank_header_can_be_streamed_by_position(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "a.csv").write_text(",a\n0,x\n")
