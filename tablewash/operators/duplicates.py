@@ -13,7 +13,7 @@ from pyspark.sql.types import AtomicType
 
 from tablewash.functions.cells import column, quoted, row_digest
 from tablewash.operators.frequencies import non_null_modes, value_counts
-from tablewash.operators.skew import lookup_join
+from tablewash.operators.skew import HotKeys, find_hot_keys, lookup_join
 from tablewash.sources.scratch import materialize
 
 # Below this share of kept columns, a digest costs no more time than shuffling the others.
@@ -77,7 +77,8 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
         ``distinct_values`` among them, and ``has_null``.
     """
     keyed = rows.where(column(key).isNotNull())
-    versions = lookup_join(keyed, _repeated_keys(keyed, key), [key], "left_semi").distinct()
+    repeated_keys, hot = _repeated_keys(keyed, key)
+    versions = lookup_join(keyed, repeated_keys, [key], "left_semi", hot=hot).distinct()
     return (
         value_counts(versions, [name for name in rows.columns if name != key], by=[key])
         .groupBy(quoted(key), "column_name")
@@ -96,16 +97,17 @@ def merge_versions(rows: DataFrame, key: str) -> DataFrame:
     Ties go to the smallest value. A key that occurs once keeps its row without being taken apart into cells.
     """
     keyed = rows.where(column(key).isNotNull())
-    repeated_keys = _repeated_keys(keyed, key)
-    versions = lookup_join(keyed, repeated_keys, [key], "left_semi").distinct()
+    repeated_keys, hot = _repeated_keys(keyed, key)
+    versions = lookup_join(keyed, repeated_keys, [key], "left_semi", hot=hot).distinct()
     merged = non_null_modes(versions, [name for name in rows.columns if name != key], by=[key])
-    return lookup_join(keyed, repeated_keys, [key], "left_anti").unionByName(merged)
+    return lookup_join(keyed, repeated_keys, [key], "left_anti", hot=hot).unionByName(merged)
 
 
-def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that occur more than once. Stored, so that Spark can see whether they are few enough to broadcast."""
+def _repeated_keys(rows: DataFrame, key: str) -> tuple[DataFrame, HotKeys]:
+    """The keys that occur more than once, stored so that Spark can see whether to broadcast them, and the hot ones."""
     sizes = count_copies(rows.select(quoted(key)), "_copies")
-    return materialize(sizes.where(F.col("_copies") > 1).drop("_copies"), "repeated-keys")
+    repeated = materialize(sizes.where(F.col("_copies") > 1), "repeated-keys")
+    return repeated.drop("_copies"), find_hot_keys(repeated, [key], copies=F.col("_copies"))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

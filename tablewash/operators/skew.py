@@ -27,13 +27,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> HotKeys:
-    """Count the keys in one pass and plan how to split the hot ones.
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS, *, copies: Column | int = 1
+) -> HotKeys:
+    """Count the keys in one pass and plan how to split the hot ones. Each row stands for so many ``copies``.
 
     A key left out holds under 0.1% of the rows, or few. It is joined like any other.
     """
-    sizes = rows.groupBy(_key_hash(rows, keys)).count().where(F.col("count") > hot_key_rows)
-    hot = dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+    sizes = rows.groupBy(_key_hash(rows, keys)).agg(F.sum(F.lit(copies)).alias("count"))
+    hot = dict(sizes.where(F.col("count") > hot_key_rows).orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
     rows_per_salt = max(hot_key_rows, sum(hot.values()) / _MAX_SALTS)
     return {key_hash: math.ceil(size / rows_per_salt) for key_hash, size in hot.items()}
 

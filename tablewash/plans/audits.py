@@ -4,18 +4,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from tablewash.functions.cells import column, how_many, quoted, row_digest, row_per_column, without_nan
+from pyspark.sql.types import StructField
+
+from tablewash.functions.cells import (
+    column,
+    how_many,
+    is_floating,
+    quoted,
+    ratio,
+    row_digest,
+    row_per_column,
+    without_nan,
+)
 from tablewash.functions.dates import as_date
 from tablewash.operators.columns import bind_rules, standardize_columns
+from tablewash.operators.dates import parse_date_columns
 from tablewash.operators.duplicates import count_copies
-from tablewash.operators.fills import MEDIAN, Fill
+from tablewash.operators.fills import MEDIAN, Fill, check_fill_rules
 from tablewash.operators.nulls import drop_null_rows, has_all
-from tablewash.operators.profiles import null_counts
-from tablewash.plans.cleaning import COPIES, Cleaning, clean, unparsed
+from tablewash.plans.cleaning import COPIES, Cleaning, unparsed
 from tablewash.rules import Rules
 from tablewash.sources.memory import small_frame
 
+_STATES = "_states"
+# A cell is null as read, lost to date parsing, NaN or a value. In a mode column it also votes, for null or a value.
+_NULL, _LOST, _NAN, _VALUE, _NULL_VOTE, _VOTE = "nlxv01"
+
 
 def audit_by(cleaning: Cleaning, key: str) -> DataFrame:
     """The run's counts for each value that the key column had before any fill. They add up to the report's."""
@@ -85,17 +99,69 @@ def removed_rows(table: DataFrame, rules: Rules) -> DataFrame:
 def nulls_before_and_after(table: DataFrame, rules: Rules) -> DataFrame:
     """Each column's nulls and their share in the raw table and in the clean one; null there if it is dropped.
 
-    Of a column that cleaning does not change, only its presence matters. So it goes through the run
-    as a flag, and the row's digest tells the repeats in its place.
+    The table is scanned once and never cleaned: it is enough to know whether a fill exists, not its value.
+    Each distinct row is reduced to a letter per column for the state of its cell, and to its mode columns.
     """
     bound, table = bind_rules(rules, table.columns), standardize_columns(table)
-    unchanged = [name for name in table.columns if name not in [*bound.dates, *bound.filled]]
-    flags = {name: F.when(column(name).isNotNull(), True) for name in unchanged}
-    digest = max(table.columns, key=len) + "_digest"
-    cleaning = clean(table.withColumns({**flags, digest: row_digest(table.schema.fields)}), bound)
-    before = null_counts(table).toDF("column_name", "raw_nulls", "raw_share")
-    after = null_counts(cleaning.rows.drop(digest)).toDF("column_name", "clean_nulls", "clean_share")
-    return before.join(after, "column_name", "left")
+    active = bound.restricted_to(name for name in table.columns if name not in bound.drop)
+    counts = _state_and_mode_counts(table, active)
+
+    is_states, is_kept, text = F.col("column_name") == _STATES, F.col("kept"), F.col("text")
+    every_state = F.arrays_zip(F.lit(table.columns).alias("column_name"), F.split(text, "").alias("state"))
+    one_vote = F.array(F.struct("column_name", F.when(text.isNull(), _NULL_VOTE).otherwise(_VOTE).alias("state")))
+    cells = counts.select("kept", "raw", "distinct", F.inline(F.when(is_states, every_state).otherwise(one_vote)))
+
+    def rows_in(states: str, count: str = "distinct") -> Column:
+        return F.when(F.col("state").isin(*states) & (is_kept | (count == "raw")), F.col(count)).otherwise(0)
+
+    any_cell = _NULL + _LOST + _NAN + _VALUE
+    totals = cells.groupBy("column_name").agg(
+        F.sum(rows_in(any_cell, "raw")).alias("raw_rows"),
+        F.sum(rows_in(_NULL, "raw")).alias("raw_nulls"),
+        F.sum(rows_in(any_cell)).alias("kept_rows"),
+        F.sum(rows_in(_NULL + _LOST)).alias("gaps"),
+        F.sum(rows_in(_VALUE)).alias("values"),
+        F.max(rows_in(_VOTE)).alias("most_votes"),
+    )
+    name = F.col("column_name")
+    is_filled = (
+        name.isin(list(active.constants))
+        | name.isin(list(active.medians)) & (F.col("values") > 0)
+        | name.isin(list(active.modes)) & (F.col("most_votes") >= F.col("gaps"))
+    )
+    is_dropped, clean_nulls = name.isin(list(bound.drop)), F.when(is_filled, 0).otherwise(F.col("gaps"))
+    every_column = small_frame(table.sparkSession, zip(table.columns), "column_name string")
+    return every_column.join(totals, "column_name", "left").fillna(0).select(
+        "column_name",
+        "raw_nulls",
+        ratio("raw_nulls", "raw_rows").alias("raw_share"),
+        F.when(~is_dropped, clean_nulls).alias("clean_nulls"),
+        F.when(~is_dropped, ratio(clean_nulls, "kept_rows")).alias("clean_share"),
+    )
+
+
+def _state_and_mode_counts(table: DataFrame, rules: Rules) -> DataFrame:
+    """The ``raw`` and ``distinct`` rows with each ``text`` of ``_STATES`` and of every mode column, by ``kept``."""
+    were_null = {unparsed(name): column(name).isNull() for name in rules.dates}
+    marked = table.withColumns({**were_null, "_digest": row_digest(table.schema.fields)})
+    parsed = parse_date_columns(marked, rules.dates, rules.date_layouts)
+    check_fill_rules(parsed, rules)
+
+    def state(field: StructField) -> Column:
+        value = column(field.name)
+        if field.name in rules.dates:
+            return F.when(column(unparsed(field.name)), _NULL).when(value.isNull(), _LOST).otherwise(_VALUE)
+        is_nan = F.isnan(value) if is_floating(field.dataType) else F.lit(False)
+        return F.when(value.isNull(), _NULL).when(is_nan, _NAN).otherwise(_VALUE)
+
+    states, kept = F.concat(*map(state, table.schema)).alias(_STATES), has_all(rules.required).alias("_kept")
+    distinct = parsed.groupBy("_digest", states, kept, *map(quoted, rules.modes)).agg(F.count("*").alias(COPIES))
+    texts = row_per_column([_STATES, *rules.modes], lambda name: {"text": column(name).cast("string")})
+    return (
+        distinct.select(COPIES, F.col("_kept").alias("kept"), texts)
+        .groupBy("column_name", "text", "kept")
+        .agg(F.sum(COPIES).alias("raw"), F.count("*").alias("distinct"))
+    )
 
 
 def dropped_values(table: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -8,11 +8,12 @@ The input is read and shuffled once, however many rules there are. That pass sto
 rows and takes the audit's counts; fill values come from the few stored columns that need them.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+import logging
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.cells import column, quoted, total
@@ -30,6 +31,8 @@ from tablewash.sources.scratch import Scratch
 COPIES = "_copies"
 _LACKING = "_lacking"
 
+_log = logging.getLogger(__name__)
+
 
 def unparsed(name: str) -> str:
     """The trace column that holds the raw text of a date column wherever it failed to parse."""
@@ -80,32 +83,31 @@ def clean(
         RuleError: Before any data is read, if a rule names a missing column or does not suit its type.
     """
     bound = bind_rules(rules, table.columns)
+    trace, names, active = _trace(table, bound, carry)
+    scratch = Scratch(table.sparkSession, "clean")
+    # The counts are taken in the final stage of the write, where Spark counts a retried task only once.
+    trace, counts = scratch.store_observed(trace, **_audit_counts(active))
+    report = _report(table, bound, active, counts)
+
+    kept = drop_null_rows(trace, active.required)
+    nulls = {name: counts[f"gaps {name}"] for name in active.filled}
+    fills = learn_fills(kept, active, exact_medians=exact_medians, nulls=nulls)
+    for fill in fills:
+        _log.info("Filling %d nulls of %s with %r (%s)", fill.nulls, fill.column, fill.value, fill.method)
+    rows = select_columns(apply_fills(kept, fills), sorted(names))
+    return Cleaning(rows, replace(report, fills=fills), trace.drop(_LACKING), active, scratch)
+
+
+def _trace(table: DataFrame, bound: Rules, carry: Sequence[str] | None) -> tuple[DataFrame, list[str], Rules]:
+    """The distinct rows with dates parsed, the names of their own columns, and the rules that act on those."""
     table = standardize_columns(table)
     names = [name for name in table.columns if name not in bound.drop]
     active = bound.restricted_to(names)
     if carry is not None:
         names = [name for name in names if name in carry or name in active.columns]
-
     trace = _with_parsed_dates(count_copies(table, COPIES, keep=names), active)
     check_fill_rules(trace, active)
-    scratch, observation = Scratch(table.sparkSession, "clean"), Observation()
-    # The counts are taken in the final stage of the write, where Spark counts a retried task only once.
-    trace = scratch.store(_with_audit_counts(trace, active, observation))
-
-    kept = drop_null_rows(trace, active.required)
-    counts = observation.get
-    nulls = {name: counts[f"gaps {name}"] for name in active.filled}
-    fills = learn_fills(kept, active, exact_medians=exact_medians, nulls=nulls)
-    report = CleaningReport(
-        initial_rows=counts["initial rows"],
-        unique_rows=counts["unique rows"],
-        initial_columns=len(table.columns),
-        columns_dropped=bound.drop,
-        dates={name: DateCounts(counts[f"parsed {name}"], counts[f"unparsed {name}"]) for name in active.dates},
-        null_drops={name: dropped for name in active.required if (dropped := counts[f"lacking {name}"])},
-        fills=fills,
-    )
-    return Cleaning(select_columns(apply_fills(kept, fills), sorted(names)), report, trace, active, scratch)
+    return trace.withColumn(_LACKING, first_missing(active.required)), names, active
 
 
 def _with_parsed_dates(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -115,24 +117,50 @@ def _with_parsed_dates(rows: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _with_audit_counts(trace: DataFrame, rules: Rules, observation: Observation) -> DataFrame:
+def _audit_counts(rules: Rules) -> dict[str, Column]:
     lacking = F.col(_LACKING)
-    is_kept = lacking.isNull()
-    counts = [
-        total(COPIES).alias("initial rows"),
-        F.count("*").alias("unique rows"),
-        *(F.count(quoted(name)).alias(f"parsed {name}") for name in rules.dates),
-        *(F.count(quoted(unparsed(name))).alias(f"unparsed {name}") for name in rules.dates),
-        *(F.count_if(lacking == name).alias(f"lacking {name}") for name in rules.required),
-        *(F.count_if(is_kept & column(name).isNull()).alias(f"gaps {name}") for name in rules.filled),
-    ]
-    return trace.withColumn(_LACKING, first_missing(rules.required)).observe(observation, *counts).drop(_LACKING)
+    return {
+        "initial rows": total(COPIES),
+        "unique rows": F.count("*"),
+        **{f"parsed {name}": F.count(quoted(name)) for name in rules.dates},
+        **{f"unparsed {name}": F.count(quoted(unparsed(name))) for name in rules.dates},
+        **{f"lacking {name}": F.count_if(lacking == name) for name in rules.required},
+        **{f"gaps {name}": F.count_if(lacking.isNull() & column(name).isNull()) for name in rules.filled},
+    }
+
+
+def _report(table: DataFrame, bound: Rules, active: Rules, counts: Mapping[str, int]) -> CleaningReport:
+    """The audit of every step before the fills, which is also logged."""
+    report = CleaningReport(
+        initial_rows=counts["initial rows"],
+        unique_rows=counts["unique rows"],
+        initial_columns=len(table.columns),
+        columns_dropped=bound.drop,
+        dates={name: DateCounts(counts[f"parsed {name}"], counts[f"unparsed {name}"]) for name in active.dates},
+        null_drops={name: dropped for name in active.required if (dropped := counts[f"lacking {name}"])},
+        fills=[],
+    )
+    _log.info("Read %d rows and removed %d repeats", report.initial_rows, report.duplicates_removed)
+    _log.info("Dropped %d of %d columns", len(report.columns_dropped), report.initial_columns)
+    for name, outcome in report.dates.items():
+        _log.info("Parsed %d dates of %s, and failed on %d", outcome.successes, name, outcome.errors)
+    for name, dropped in report.null_drops.items():
+        _log.info("Dropped %d rows without %s", dropped, name)
+    return report
 
 
 def audit(table: DataFrame, rules: Rules, *, exact_medians: bool = False) -> CleaningReport:
-    """The report of :func:`clean` without its rows. Only the columns that have rules are stored."""
-    with clean(table, rules, exact_medians=exact_medians, carry=()) as cleaning:
-        return cleaning.report
+    """The report of :func:`clean` without its rows.
+
+    Only the columns that have rules are stored, and without fill rules nothing is: one aggregate is enough.
+    """
+    if rules.filled:
+        with clean(table, rules, exact_medians=exact_medians, carry=()) as cleaning:
+            return cleaning.report
+    bound = bind_rules(rules, table.columns)
+    trace, _, active = _trace(table, bound, carry=())
+    counts = trace.agg(*(count.alias(name) for name, count in _audit_counts(active).items())).first()
+    return _report(table, bound, active, counts.asDict())
 
 
 def fit_fills(table: DataFrame, rules: Rules) -> list[Fill]:

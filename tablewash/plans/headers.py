@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.names import standard_header
-from tablewash.operators.skew import lookup_join, with_previous_row
+from tablewash.operators.skew import null_safe_join, with_previous_row
 
 
 def standardized_headers(files: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ def with_office_rules(files: DataFrame, rules: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("raw_name", "rule"))).alias("rules")
     )
     missing = F.coalesce(F.array_except(F.map_keys("rules"), "headers"), F.array())
-    return lookup_join(files, by_office, ["office"], "left").withColumn("missing", missing)
+    # The rules do not grow with the data, so Spark broadcasts them and no office needs salting.
+    return null_safe_join(files, by_office, ["office"], "left").withColumn("missing", missing)
 
 
 def missing_columns(files: DataFrame, rules: DataFrame) -> DataFrame:

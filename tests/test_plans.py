@@ -1,6 +1,7 @@
 """Properties of the physical plans that large tables depend on."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,6 +9,11 @@ from tablewash.queries import audits, cleaning, csv_exports, fills, office_files
 from tests.helpers import plan_of
 
 
+@pytest.fixture
+def no_scratch(monkeypatch):
+    monkeypatch.setattr("tablewash.sources.scratch.Scratch.store", Mock(side_effect=AssertionError))
+
+
 def steps_of(frame):
     return re.findall(r"^\(\d+\) (\w+)", plan_of(frame), re.MULTILINE)
 
@@ -53,3 +59,26 @@ def test_counting_copies_shuffles_digests_and_not_rows(spark, awkward_dir):
 @pytest.mark.parametrize("query", [csv_exports.preview_files, profiles.top_values])
 def test_rankings_are_trimmed_before_their_shuffle(spark, awkward_dir, query):
     assert "WindowGroupLimit Exchange" in " ".join(steps_of(query(spark, awkward_dir)))
+
+
+def test_the_null_profile_scans_the_permits_once(spark, awkward_dir, no_scratch):
+    assert steps_of(profiles.null_profile(spark, awkward_dir)).count("Scan") == 1
+
+
+@pytest.mark.parametrize("query", [audits.audit_dimensions, audits.audit_dates])
+def test_audits_that_only_count_write_nothing(spark, awkward_dir, no_scratch, query):
+    assert query(spark, awkward_dir).count() > 0
+
+
+def test_the_column_contract_scans_the_files_once(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tablewash.operators.skew.find_hot_keys", Mock(side_effect=AssertionError))
+    assert plan_of(office_files.column_contract(spark, awkward_dir)).count("source_files.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    "query", [profiles.approx_distinct, profiles.approx_frequent_values, profiles.approx_quantiles]
+)
+def test_sketches_scan_at_full_width_and_merge_by_bucket(spark, awkward_dir, query):
+    result = query(spark, awkward_dir)
+    assert "Coalesce" not in steps_of(result)
+    assert re.search(r"hashpartitioning\(.*_bucket", plan_of(result))
