@@ -8,15 +8,21 @@ packed arrays:
 2. Each bucket combines what it receives and sends the totals back in the order of the questions.
 3. Each block works out its keys again, lines them up with the totals, and draws its conclusions.
 
-No position or document id is shuffled, and the text is shuffled once for both visits. However
-many documents share a key, its bucket hears of it only once per block. Blocks and buckets depend
-on content alone, so a task that is run again gives the same answers.
+No position or document id is shuffled, and the text is shuffled once for both visits. Blocks and
+buckets depend on content alone, so a task that is run again gives the same answers.
+
+There are as many buckets as blocks. With millions of them a block would have less than one key for
+each, and packing would gain nothing. So no task talks to more than ``FAN_OUT`` others. Beyond that,
+the keys go through relays, each of which combines one range of keys for one group of blocks and asks
+on their behalf. However many documents share a key, no task hears of it more than ``FAN_OUT`` times.
 """
 
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +35,11 @@ from tablewash.llm.documents import KEY
 from tablewash.llm.tasks import ship_package
 
 BLOCK_BYTES = 4 << 20
+FAN_OUT = 1 << 14
 
 _SMALLEST_BLOCK_BYTES = 256 << 10
+_QUESTIONS = "asker bigint, node bigint, keys binary, checks binary, values binary"
+_ANSWERS = "asker bigint, node bigint, totals binary"
 
 
 class Block(ABC):
@@ -82,39 +91,65 @@ def tally(
     rows: DataFrame, blocks: int, open_block: Callable[[pa.Table], Block], total: Total, schema: str
 ) -> DataFrame:
     """The conclusions of all blocks. Rows with the same document key are always in the same block."""
-
-    def ask(documents: pa.Table) -> pa.Table:
-        block = open_block(documents)
-        order, starts = _sorted_groups(block.keys)
-        distinct = order[starts]
-        buckets, offsets = np.unique((block.keys[distinct] >> 32) * blocks >> 32, return_index=True)
-        offsets = np.append(offsets, len(distinct))
-        return pa.table(
-            {
-                "block": pa.repeat(documents["block"][0], len(buckets)),
-                "bucket": buckets.astype(np.int32),
-                "checks": to_blobs(block.checks(distinct), offsets),
-                "values": to_blobs(total.combine(block.values[order], starts), offsets),
-            }
-        )
-
-    def answer(questions: pa.Table) -> pa.Table:
-        checks, _ = from_blobs(questions["checks"], total.check_type)
-        values, offsets = from_blobs(questions["values"], total.value_type)
-        order, starts = _sorted_groups(checks)
-        totals = _to_members(total.combine(values[order], starts), order, starts)
-        return questions.select(["block", "bucket"]).append_column("totals", to_blobs(totals, offsets))
-
-    def conclude(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        block = open_block(documents)
-        totals, _ = from_blobs(answers.sort_by("bucket")["totals"], total.value_type)
-        return block.conclude(_to_members(totals, *_sorted_groups(block.keys)))
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= blocks)
+    fan_out = next(width for width in count(1) if width**hops >= blocks)
+
+    def exchange(nodes: DataFrame, open_node: Callable[[pa.Table], Block], schema: str, hop: int) -> DataFrame:
+        """Let the nodes of one level ask those of the next, which split the keys finer and the blocks coarser."""
+        key_ranges, groups = fan_out**hop, fan_out ** (hops - hop)
+
+        def ask(held: pa.Table) -> pa.Table:
+            block, node = open_node(held), held["node"][0].as_py()
+            order, starts = _sorted_groups(block.keys)
+            distinct = order[starts]
+            ranges, offsets = np.unique((block.keys[distinct] >> 32) * key_ranges >> 32, return_index=True)
+            offsets = np.append(offsets, len(distinct))
+            return pa.table(
+                {
+                    "asker": np.full(len(ranges), node),
+                    "node": ranges.view(np.int64) * groups + node // fan_out % groups,
+                    "keys": to_blobs(block.keys[distinct], offsets) if hop < hops else pa.nulls(len(ranges), "binary"),
+                    "checks": to_blobs(block.checks(distinct), offsets),
+                    "values": to_blobs(total.combine(block.values[order], starts), offsets),
+                }
+            )
+
+        def answer(questions: pa.Table) -> pa.Table:
+            bucket = _Relay(questions, total)
+            order, starts = _sorted_groups(bucket.checks(slice(None)))
+            return bucket.conclude(_to_members(total.combine(bucket.values[order], starts), order, starts))
+
+        def conclude(held: pa.Table, answers: pa.Table) -> pa.Table:
+            block = open_node(held)
+            totals, _ = from_blobs(answers.sort_by("node")["totals"], total.value_type)
+            return block.conclude(_to_members(totals, *_sorted_groups(block.keys)))
+
+        dealt = nodes.groupBy("node")
+        questions = dealt.applyInArrow(ask, _QUESTIONS)
+        if hop < hops:
+            answers = exchange(questions, partial(_Relay, total=total), _ANSWERS, hop + 1)
+        else:
+            answers = questions.groupBy("node").applyInArrow(answer, _ANSWERS)
+        return dealt.cogroup(answers.groupBy("asker")).applyInArrow(conclude, schema)
 
     ship_package(rows.sparkSession)
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(blocks)).cast("int")).groupBy("block")
-    questions = dealt.applyInArrow(ask, "block int, bucket int, checks binary, values binary")
-    answers = questions.groupBy("bucket").applyInArrow(answer, "block int, bucket int, totals binary")
-    return dealt.cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
+    return exchange(rows.withColumn("node", F.pmod(F.xxhash64(*KEY), F.lit(blocks))), open_block, schema, hop=1)
+
+
+class _Relay(Block):
+    """The questions that one node has received, as a block whose conclusions are their answers."""
+
+    def __init__(self, questions: pa.Table, total: Total) -> None:
+        self._addresses = questions.select(["asker", "node"])
+        self.keys, _ = from_blobs(questions["keys"].fill_null(b""), np.uint64)
+        self._checks, _ = from_blobs(questions["checks"], total.check_type)
+        self.values, self._offsets = from_blobs(questions["values"], total.value_type)
+
+    def checks(self, occurrences: np.ndarray | slice) -> np.ndarray:
+        return self._checks[occurrences]
+
+    def conclude(self, totals: np.ndarray) -> pa.Table:
+        return self._addresses.append_column("totals", to_blobs(totals, self._offsets))
 
 
 def _sorted_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -53,8 +53,9 @@ def test_banded_distance_and_its_filter_agree_with_the_full_matrix(one, other, l
     assert may_be_within(sketches[:1], sketches[1:], distance(one, other))
 
 
-@pytest.mark.parametrize("max_edits, tile_lines", [(3, 1_024), (3, 2), (1, 3), (0, 1_024)])
-def test_equals_brute_force(spark, as_if_large, configure, max_edits, tile_lines):
+@pytest.mark.parametrize("max_edits, tile_lines, fan_out", [(3, 1_024, 100), (3, 2, 100), (1, 3, 3), (0, 1_024, 100)])
+def test_equals_brute_force(spark, as_if_large, configure, monkeypatch, max_edits, tile_lines, fan_out):
+    monkeypatch.setattr("tablewash.llm.tally.FAN_OUT", fan_out)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     rng = random.Random(tile_lines + max_edits)
     bases = ["".join(rng.choices("abc dé", k=length)) for length in (5, 9, 12, 13, 14, 15, 25, 40)]

@@ -26,8 +26,9 @@ def assert_as_brute_force(result, rows, window):
     assert sorted(found, key=repr) == sorted(brute_force(rows, window), key=repr)
 
 
-@pytest.mark.parametrize("window, first_window", [(13, 4), (8, 1), (3, 4)])
-def test_equals_brute_force(spark, window, first_window):
+@pytest.mark.parametrize("window, first_window, fan_out", [(13, 4, 100), (8, 1, 100), (3, 4, 100), (13, 7, 2)])
+def test_equals_brute_force(spark, monkeypatch, window, first_window, fan_out):
+    monkeypatch.setattr("tablewash.llm.tally.FAN_OUT", fan_out)
     rng = random.Random(window)
     passages = [prose(rng, length) for length in (7, 12, 13, 14, 26, 60)]
     texts = [" ".join(rng.choice([prose(rng, 5), *passages]) for _ in range(rng.randrange(1, 6))) for _ in range(60)]
