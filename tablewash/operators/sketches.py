@@ -7,7 +7,7 @@ within buckets of scan tasks, and then across the buckets, column by column.
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.cells import column, quoted, row_per_column, without_nan
@@ -25,6 +25,7 @@ def sketch_quantiles(rows: DataFrame, by: Sequence[str], names: Sequence[str], f
     """Per group and ``column_name`` that has numbers: their count ``n``, and the ``quantiles``, observed values all.
 
     Each bucket hands on a thousand evenly spaced quantiles, which each stand for as many of its numbers.
+    Equal ones travel as one, so a small group hands on no more values than it has.
     """
     steps = ",".join(str(step / SKETCH_ACCURACY) for step in range(1, SKETCH_ACCURACY + 1))
     grid = F.split(F.lit(steps), ",").cast("array<double>")
@@ -41,12 +42,20 @@ def sketch_quantiles(rows: DataFrame, by: Sequence[str], names: Sequence[str], f
         start = F.struct(F.lit(0.0).alias("value"), F.lit(0).cast("bigint").alias("weight"))
         return F.aggregate("points", start, advance)["value"]
 
-    weighted = F.transform("grid", lambda point: F.struct(point.alias("value"), F.col("numbers").alias("weight")))
+    def point(end: Column, place: Column) -> Column:
+        steps = end - F.coalesce(F.get("run_ends", place - 1), F.lit(0))
+        return F.struct(F.element_at("grid", end).alias("value"), (steps * F.col("numbers")).alias("weight"))
+
+    every_step = F.sequence(F.lit(1), F.lit(SKETCH_ACCURACY))
+    run_ends = F.filter(every_step, lambda end: ~F.get("grid", end).eqNullSafe(F.element_at("grid", end)))
+    points = F.sort_array(F.flatten(F.collect_list(F.transform("run_ends", point))))
     wanted = F.lit([round(fraction * SKETCH_ACCURACY) for fraction in fractions])
     return (
         _bucket_sketches(rows, by, names, describe)
-        .agg(F.sum("numbers").alias("n"), F.sort_array(F.flatten(F.collect_list(weighted))).alias("points"))
-        .where(F.col("n") > 0)
+        .where(F.col("numbers") > 0)
+        .withColumn("run_ends", run_ends)
+        .groupBy(*map(quoted, by), "column_name")
+        .agg(F.sum("numbers").alias("n"), points.alias("points"))
         .withColumn("quantiles", F.transform(wanted, quantile))
         .drop("points")
     )
@@ -72,7 +81,7 @@ def approx_distinct(rows: DataFrame) -> DataFrame:
         return {"non_null": F.count(value), "sketch": sketch}
 
     estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("non_null"))
-    estimates = _bucket_sketches(rows, [], rows.columns, describe).agg(
+    estimates = _bucket_sketches(rows, [], rows.columns, describe).groupBy("column_name").agg(
         F.sum("non_null").alias("non_null"), estimate.alias("distinct_estimate")
     )
     every_column = small_frame(rows.sparkSession, zip(rows.columns), "column_name string")
@@ -98,6 +107,7 @@ def approx_frequent_values(rows: DataFrame, names: Sequence[str], min_share: flo
     items = F.call_function("approx_top_k_estimate", F.col("sketch"), candidates)
     return (
         _bucket_sketches(rows, [], names, describe)
+        .groupBy("column_name")
         .agg(merged.alias("sketch"), F.sum("row_count").alias("row_count"))
         .select("column_name", F.inline(items).alias("value_text", "count_estimate"), "row_count")
         .where(F.isnotnull("value_text") & (F.col("count_estimate") >= 0.75 * min_share * F.col("row_count")))
@@ -106,8 +116,8 @@ def approx_frequent_values(rows: DataFrame, names: Sequence[str], min_share: flo
 
 def _bucket_sketches(
     rows: DataFrame, by: Sequence[str], names: Sequence[str], describe: Callable[[str], Mapping[str, Column]]
-) -> GroupedData:
-    """The aggregates of ``describe(name)`` for each bucket, grouped for the second merge."""
+) -> DataFrame:
+    """The aggregates of ``describe(name)`` for each group, bucket and ``column_name``."""
     groups = [quoted(name) for name in by]
     bucketed = rows.withColumn("_bucket", F.floor(F.spark_partition_id() / TASKS_PER_BUCKET))
-    return bucketed.groupBy(*groups, "_bucket").agg(row_per_column(names, describe)).groupBy(*groups, "column_name")
+    return bucketed.groupBy(*groups, "_bucket").agg(row_per_column(names, describe))
