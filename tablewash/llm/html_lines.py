@@ -4,7 +4,7 @@ No tree is built. An element is remembered only as the range of lines that it sp
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -70,13 +70,22 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     return reader.lines, reader.elements
 
 
+def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[str, bool, bool]:
+    """An element's classes, whether it is labelled as furniture, and whether it is hidden."""
+    values = {name: value or "" for name, value in attributes}
+    labels = " ".join([values[name] for name in ("class", "id", "role") if name in values])
+    is_labelled = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(labels)))
+    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    return values.get("class", ""), is_labelled, is_hidden
+
+
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[Line] = []
         self.elements: list[Element] = []
         self._open: list[Element] = []
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: defaultdict[str, int] = defaultdict(int)
         self._parts: list[str] = []
         self._link_chars = self._tags = 0
 
@@ -89,14 +98,11 @@ class _LineReader(HTMLParser):
         self._tags += 1
         if tag in _EMPTY:
             return
-        values = {name: value or "" for name, value in attrs}
-        labels = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-        is_labelled = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(labels)))
+        classes, is_labelled, is_hidden = _read_attributes(attrs) if attrs else ("", False, False)
         is_furniture = tag in _FURNITURE_TAGS or is_labelled and tag not in _NEVER_FURNITURE
-        is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         is_inline_furniture = is_furniture and tag not in _BLOCKS and not self._open_tags["pre"]
         is_silent = within_silence or is_hidden or tag in _NOT_PROSE or is_inline_furniture
-        self._open.append(Element(tag, values.get("class", ""), is_furniture, is_silent, parent, len(self.lines)))
+        self._open.append(Element(tag, classes, is_furniture, is_silent, parent, len(self.lines)))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -128,7 +134,7 @@ class _LineReader(HTMLParser):
             self._end_through("a")
         if tag in _BLOCKS and self._open_tags["p"] and self._open[-1].tag not in _NOT_PROSE:
             self._end_through("p")
-        if any(self._open_tags[ended] for ended in _ENDED_BY.get(tag, ())):
+        if tag in _ENDED_BY and any(map(self._open_tags.get, _ENDED_BY[tag])):
             nearest = next(each.tag for each in reversed(self._open) if each.tag in _ENDED_BY[tag] | _LISTS_AND_TABLES)
             if nearest not in _LISTS_AND_TABLES:
                 self._end_through(nearest)
@@ -148,7 +154,7 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            is_heading = any(self._open_tags[heading] for heading in HEADINGS)
+            is_heading = any(map(self._open_tags.get, HEADINGS))
             self.lines.append(Line(text, min(self._link_chars, len(text)), self._tags, is_heading))
             self._tags = 0
         self._parts, self._link_chars = [], 0
