@@ -12,8 +12,10 @@ from tablewash.llm.words import lower_case_letters
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 # A toxic example counts as explained once this many of its words match.
-_ENOUGH_MATCHES = 8
-_MIN_GAIN = 0.1
+_ENOUGH_MATCHES = 16
+# The least that a term must explain, per toxic example. A larger sample has more coincidences.
+_MIN_GAIN = 0.0008
+_FEW_EXAMPLES = 30
 _MAX_TERMS = 2_000
 _RIDGE = 0.05
 
@@ -82,21 +84,22 @@ def _cover(toxic: np.ndarray, owners: np.ndarray, words: np.ndarray, terms: np.n
 
     A harmless word that merely stands in some toxic texts, or in many near copies of one, has nothing
     left to explain once their offensive words are in. So it stays out, however lopsided its counts.
+    A term is judged only on the words that no earlier pick matches, or a short stem would take the
+    credit of a longer one.
     """
-    precision = np.bincount(terms, toxic[owners], count) / (np.bincount(terms, minlength=count) + 1)
-    owners, words, terms = (each[toxic[owners]] for each in (owners, words, terms))
-    missing, chosen = np.full(len(toxic), _ENOUGH_MATCHES), []
+    missing, chosen = _ENOUGH_MATCHES * toxic, []
     while len(terms) and len(chosen) < _MAX_TERMS:
-        pairs, matches = np.unique_counts(owners * count + terms)
+        precision = np.bincount(terms, toxic[owners], count) / (np.bincount(terms, minlength=count) + 1)
+        pairs, matches = np.unique_counts((owners * count + terms)[missing[owners] > 0])
         users, used = np.divmod(pairs, count)
         explained = np.minimum(matches, missing[users]) * missing[users] / _ENOUGH_MATCHES**2
-        gains = np.bincount(used, explained, count) * precision**4
-        if gains.max() < _MIN_GAIN:
+        gains = np.bincount(used, explained, count) * precision**2
+        if gains.max() < _MIN_GAIN * (toxic.sum() + _FEW_EXAMPLES):
             break
         chosen.append(int(gains.argmax()))
         missing -= np.bincount(owners[terms == chosen[-1]], minlength=len(toxic))
-        still_open = (missing[owners] > 0) & ~np.isin(words, words[terms == chosen[-1]])
-        owners, words, terms = owners[still_open], words[still_open], terms[still_open]
+        unmatched = ~np.isin(words, words[terms == chosen[-1]])
+        owners, words, terms = owners[unmatched], words[unmatched], terms[unmatched]
     return chosen
 
 

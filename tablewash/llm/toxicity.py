@@ -20,11 +20,14 @@ from tablewash.functions.cells import column
 from tablewash.llm.arrays import strings
 from tablewash.llm.character_model import CharacterModel
 from tablewash.llm.deobfuscation import Deobfuscator
+from tablewash.llm.documents import let
 from tablewash.llm.lexicon import Lexicon, RestoredWords
 from tablewash.llm.tasks import map_texts, text_slices
+from tablewash.llm.words import split_words
 from tablewash.sources.scratch import Scratch
 
 _MIN_TOXIC_DOCS = 2
+_MIN_PRECISION = 0.3
 _MAX_CANDIDATE_TERMS = 20_000
 
 
@@ -65,7 +68,7 @@ class ToxicityScorer:
             .limit(max_labelled_docs)
         )
         texts = docs.select(column(id_column).alias("id"), column(text_column).cast("string").alias("text"))
-        examples = texts.join(F.broadcast(sample), "id").select("text", "toxic")
+        examples = _without_near_copies(texts.join(F.broadcast(sample), "id"))
         with Scratch(docs.sparkSession, "examples") as scratch:
             restored = cls(characters, Lexicon()).restore(F.col("text"))
             return cls(characters, _learn_lexicon(scratch, examples.select(restored.alias("text"), "toxic")))
@@ -92,6 +95,16 @@ class ToxicityScorer:
         return Deobfuscator(self.characters)
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """One example per label and MinHash of word triples. Else every rare word of a much copied text looks telling."""
+
+    def min_hash(words: Column) -> Column:
+        return F.array_min(F.transform(words, lambda word, at: F.xxhash64(word, F.slice(words, at + 2, 2))))
+
+    alike = examples.groupBy("toxic", let(split_words(F.col("text")), min_hash).alias("min_hash"))
+    return alike.agg(F.min_by("text", "id").alias("text"))
+
+
 def _restore(texts: pa.Array, scorer: Broadcast) -> pa.Array:
     return pa.array(scorer.value.deobfuscator.restore(strings(texts)), pa.string())
 
@@ -102,14 +115,14 @@ def _score(texts: pa.Array, scorer: Broadcast) -> pa.Array:
 
 def _learn_lexicon(scratch: Scratch, examples: DataFrame) -> Lexicon:
     """Spark counts every term by class. Only the uses of the terms that lean towards toxic are collected."""
-    examples = scratch.store(examples.distinct())
+    examples = scratch.store(examples)
     counts = examples.mapInArrow(_count_terms, "term string, uses bigint, toxic_uses bigint, toxic_docs bigint")
     totals = counts.groupBy("term").sum().toDF(*counts.columns)
     precision = F.col("toxic_uses") / (F.col("uses") + 1)
-    leaning = totals.where((F.col("toxic_docs") >= _MIN_TOXIC_DOCS) & (precision > 0.5))
+    leaning = totals.where((F.col("toxic_docs") >= _MIN_TOXIC_DOCS) & (precision > _MIN_PRECISION))
     # Of terms that match the same words the first wins. The longest stem also covers inflections, and little else.
     preference = F.col("term").endswith(" "), F.length("term").desc(), "term"
-    best_first = leaning.orderBy((F.col("toxic_docs") * precision**4).desc(), *preference)
+    best_first = leaning.orderBy((F.col("toxic_docs") * precision**2).desc(), *preference)
     terms = pa.array([row.term for row in best_first.take(_MAX_CANDIDATE_TERMS)], pa.string())
     schema = "toxic boolean, n_words bigint, words array<bigint>, terms array<int>"
     return Lexicon.fit(terms, examples.mapInArrow(partial(_find_terms, terms=terms), schema).toArrow())
