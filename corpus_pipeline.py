@@ -4,6 +4,8 @@ The cheap filter runs first, and each kind of deduplication then leaves less tex
 stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from tablewash.llm.quality import drop_low_quality
 from tablewash.llm.queries import pack_for_training
 from tablewash.llm.substring_dedup import remove_repeated_passages
 from tablewash.llm.words import has_word
-from tablewash.sources.parquet import read_table
+from tablewash.session import get_session
+from tablewash.sources.files import check_apart, check_replaceable
+from tablewash.sources.parquet import read_table, write_parquet
 from tablewash.sources.scratch import Scratch, scratch_scope
 
 
@@ -73,3 +77,18 @@ def _tidied(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return worded
     return worded.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store the packed pieces."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the Parquet folder to write")
+    options, spark = parser.parse_args(), get_session("corpus-pipeline")
+    check_apart(spark, options.data_dir, options.output)
+    check_replaceable(spark, options.output)
+    write_parquet(run(spark, options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()
