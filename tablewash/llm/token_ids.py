@@ -1,18 +1,18 @@
 """Token ids of whole texts by a tokenizer of the ``tokenizers`` library, inside tasks."""
 
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tablewash.llm.arrays import byte_strings, from_blobs, offsets_of, strings, to_blobs
+from tablewash.llm.arrays import from_blobs, offsets_of, strings, to_blobs
+from tablewash.llm.words import hash_ranges
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
+_MEMORY_BYTES = 64 << 20
 _WORDS_PER_CALL = 512
 
 
@@ -27,32 +27,46 @@ class TextEncoder:
         self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        # Known words in order of their hash. Packed like this they take a quarter of a dictionary's memory.
+        nothing = pa.array([""])
+        self._known = pa.record_batch({"hash": _hashes(nothing), "word": nothing, "ids": [b""]})
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for null."""
         if not self._by_word:
             encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in strings(texts))
             return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
-        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        ids, offsets = from_blobs(self._ids_of(byte_strings(coded.dictionary)).take(coded.indices), ID_TYPE)
+        ids, offsets = from_blobs(self._ids_of(coded.dictionary).take(coded.indices), ID_TYPE)
         return np.split(ids, offsets[offsets_of(words.value_lengths().to_numpy())[1:-1]])
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word. Frequent words turn up early, so a full memory simply takes no more."""
-        found = list(map(self._known.get, words))
-        for places in batched((place for place, ids in enumerate(found) if ids is None), _WORDS_PER_CALL):
-            new_words = [words[place] for place in places]
-            texts = [word.decode(errors="replace") for word in new_words]
+        hashes, known = _hashes(words), self._known
+        places = np.minimum(np.searchsorted(known["hash"].to_numpy(), hashes), len(known) - 1)
+        is_new = pc.not_equal(known["word"].take(places), words)
+        new = pa.record_batch({"hash": hashes, "word": words}).filter(is_new)
+        new = new.append_column("ids", self._encode_words(new["word"]))
+        if known.nbytes < _MEMORY_BYTES:
+            grown = pa.concat_batches([known, new])
+            self._known = grown.take(np.argsort(grown["hash"].to_numpy(), kind="stable"))
+            pa.default_memory_pool().release_unused()
+        return pc.replace_with_mask(known["ids"].take(places), is_new, new["ids"])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        parts = []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            texts = strings(words[start : start + _WORDS_PER_CALL])
             encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
             offsets = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
-            new_ids = to_blobs(np.array(encoding.ids, ID_TYPE), offsets).to_pylist()
-            for place, ids in zip(places, new_ids):
-                found[place] = ids
-            if len(self._known) < _REMEMBERED_WORDS:
-                self._known.update(zip(new_words, new_ids))
-        return pa.array(found, pa.large_binary())
+            parts.append(to_blobs(np.array(encoding.ids, ID_TYPE), offsets))
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = from_blobs(pc.binary_join_element_wise(words, "", " "), np.uint8)
+    return hash_ranges(data.tobytes(), offsets[:-1], offsets[1:])
 
 
 @lru_cache(maxsize=1)

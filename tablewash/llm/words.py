@@ -39,7 +39,7 @@ class Words:
     """
 
     def __init__(self, texts: list[bytes]) -> None:
-        self._data = b" ".join([*texts, b" " * 8])
+        self._data = b" ".join(texts)
         data = np.frombuffer(self._data, np.uint8)
         self._starts, self._ends = runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)))
         text_starts = offsets_of(np.fromiter((len(text) + 1 for text in texts), np.int64, len(texts)))
@@ -69,11 +69,15 @@ class Words:
 
     @cached_property
     def _hashes(self) -> np.ndarray:
-        """One hash per word: the sum over its 8-byte chunks, each mixed with its distance from the word's end."""
-        lengths = self._ends - self._starts
-        chunk_counts = (lengths + 7) >> 3
-        words, places = spread(chunk_counts)
-        bytes_left = lengths[words] - 8 * places
-        eight_bytes_at = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
-        chunks = eight_bytes_at[self._ends[words] - bytes_left] << (8 * np.maximum(8 - bytes_left, 0)).view(np.uint64)
-        return np.add.reduceat(mix(mix(chunks) + bytes_left.view(np.uint64)), offsets_of(chunk_counts)[:-1])
+        return hash_ranges(self._data, self._starts, self._ends)
+
+
+def hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty range: the sum over its 8-byte chunks, mixed with their distance from its end."""
+    lengths = ends - starts
+    chunk_counts = (lengths + 7) >> 3
+    ranges, places = spread(chunk_counts)
+    bytes_left = lengths[ranges] - 8 * places
+    eight_bytes_at = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+    chunks = eight_bytes_at[ends[ranges] - bytes_left] << (8 * np.maximum(8 - bytes_left, 0)).view(np.uint64)
+    return np.add.reduceat(mix(mix(chunks) + bytes_left.view(np.uint64)), offsets_of(chunk_counts)[:-1])
