@@ -20,6 +20,7 @@ from tablewash.sources.scratch import materialize, materialize_counted
 
 _NORM_CLASS_RATIO = 1.2
 _MAX_PIVOTS = 1 << 16
+_SHARDS_PER_MERGE = 1_024
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ class PermutationIndex:
         """Each query's nearest rows by inner product, or all rows if there are fewer.
 
         Every block of queries visits every shard. There the ``candidates`` rows of least footrule distance
-        are scored exactly, in double precision, and the best go on to be merged with the other shards'.
+        are scored exactly, in double precision, and the best of all shards are merged in two levels.
 
         Returns:
             ``query_id``, ``rank`` (from 1), the neighbour's id and its ``score``. Ties go to the smaller id.
@@ -116,14 +117,16 @@ class PermutationIndex:
             .cogroup(self.entries.select("*", _each("block", blocks)).groupBy("shard", "block"))
             .applyInArrow(lambda block, shard: visit(block, shard), "query_id bigint, id bigint, score double")
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-        return (
-            found.repartition("query_id")
-            .groupBy("query_id", "id")
-            .agg(F.max("score").alias("score"))
-            .select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score")
-            .where(F.col("rank") <= neighbours)
-        )
+        parts = math.ceil(self.shards / _SHARDS_PER_MERGE)
+        found = found.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts))).repartition("query_id", "part")
+        distinct = found.groupBy("query_id", "part", "id").agg(F.max("score").alias("score"))
+        nearest = _top(_top(distinct, ["query_id", "part"], neighbours), ["query_id"], neighbours)
+        return nearest.select("query_id", "rank", F.col("id").alias(id_column), "score")
+
+
+def _top(scored: DataFrame, keys: list[str], count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), "id"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
