@@ -79,26 +79,29 @@ def content_cluster(ratios: np.ndarray) -> np.ndarray:
 def _furniture(lines: list[Line], elements: list[Element], chars: np.ndarray) -> np.ndarray:
     """The lines that the page itself labels as lying around the article. Their text counts as markup.
 
-    A label is not believed on a wrapper of the title and most of the page, nor on an article's own title.
+    A label is not believed on a wrapper of the title and most of the page, nor on the headings in an
+    article's own header.
     """
 
-    def inside(chosen: list[Element]) -> np.ndarray:
+    def depth(chosen: list[Element]) -> np.ndarray:
         edges = np.array([(element.first, element.end) for element in chosen], np.int64).reshape(-1, 2).T
         opened, closed = (np.bincount(edge, minlength=len(lines) + 1) for edge in edges)
-        return np.cumsum(opened - closed)[:-1] > 0
+        return np.cumsum(opened - closed)[:-1]
 
     def total(running: np.ndarray, element: Element) -> int:
         return running[element.end] - running[element.first]
 
-    is_title, in_article = (inside([each for each in elements if each.tag == tag]) for tag in ("h1", "article"))
+    is_title, in_article = (depth([each for each in elements if each.tag == tag]) > 0 for tag in ("h1", "article"))
     titles, text = offsets_of(is_title), offsets_of(chars * ~is_title)
-    labelled = [
-        element
-        for element in elements
-        if element.is_furniture
-        and (element.tag == "header" or not (total(titles, element) and 2 * total(text, element) > text[-1]))
-    ]
-    return inside(labelled) & ~(is_title & in_article)
+
+    def is_wrapper(element: Element) -> bool:
+        follows_article_text = element.first and in_article[element.first - 1]
+        holds_the_page = total(titles, element) and 2 * total(text, element) > text[-1]
+        return holds_the_page and element.tag not in ("aside", "header") and not follows_article_text
+
+    labelled = [element for element in elements if element.is_furniture and not is_wrapper(element)]
+    own_headers = [each for each in labelled if in_article[each.first] and "header" in each.tag + each.classes]
+    return depth(labelled) > depth(own_headers) * np.array([line.is_heading for line in lines])
 
 
 def _region(elements: list[Element], content_chars: np.ndarray) -> tuple[int, int]:

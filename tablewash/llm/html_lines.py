@@ -31,7 +31,7 @@ _FURNITURE_WORDS = frozenset(
     "nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-_NEVER_FURNITURE = frozenset("body h1 html main".split())
+_NEVER_FURNITURE = HEADINGS | {"body", "html", "main"}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

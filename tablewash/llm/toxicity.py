@@ -54,7 +54,7 @@ class ToxicityScorer:
         Args:
             labels: Document ids, and a label that is 1 or true for toxic ones. Rows with a null in either
                 are ignored, and of several labels for one id the highest counts. With no toxic example,
-                every text scores low.
+                no text scores above a half.
             max_labelled_docs: The most labels to learn from, chosen by the hash of their id. This bounds
                 what is broadcast to pick out their texts, and what is collected to fit the lexicon.
         """

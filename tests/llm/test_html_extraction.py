@@ -26,6 +26,10 @@ LAYOUTS = {
     "wrapped": f'<body class="has-sidebar"><form><nav>{MENU}</nav><div class="with-sidebar">{STORY}</div></form>',
     "sections": f"{MENU}<section><h1>Harbour</h1><p>{FIRST}<p>Yes.</section><section>{SECOND}</section>{MENU}",
     "title apart": f"{MENU}<h1>Harbour</h1><div><p>{FIRST}<p>Yes.<p>{SECOND}</div><div>All rights ours</div>",
+    "nested": (
+        f'<article><div class="entry-header"><h2 id="related-work">Harbour</h2>3 May</div><p>{FIRST}<p>Yes.<p>{SECOND}'
+        f'<article class="comment"><header><h1>Wrong</h1></header>{RANT}</article><footer>Tags</footer></article>'
+    ),
     "interrupted": (
         f'<article><header><h1>Harbour</h1></header>{FIRST}<br>Yes.<div class="ad">{RANT}</div><p hidden>Draft'
         f'<form>Sign up<input></form><p><b>{SECOND}<script>"</p>"</script><button>Share</button>{MENU}</article>'
