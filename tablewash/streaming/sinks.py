@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablewash.session import session_settings
 from tablewash.sources.stored_table import KeyedTable
 
 Trigger = Mapping[str, object]
@@ -64,10 +65,5 @@ def read_upserted(spark: SparkSession, keys: Sequence[str], path: str) -> DataFr
 def _start(spark: SparkSession, writer: DataStreamWriter, path: str, trigger: Trigger) -> StreamingQuery:
     """Start the stream with its state on disk, unless the session says otherwise. The session is left as it was."""
     defaults = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    for key, value in defaults.items():
-        spark.conf.set(key, value)
-    try:
+    with session_settings(spark, defaults):
         return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
-    finally:
-        for key in defaults:
-            spark.conf.unset(key)
