@@ -39,6 +39,16 @@ def group_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(running[offsets])
 
 
+def parity_sketches(owners: np.ndarray, classes: np.ndarray, count: int, bits: int) -> np.ndarray:
+    """For each of ``count`` owners, a row of 64-bit words: whether each class occurs an odd number of times.
+
+    Two sketches differ in no more bits than their owners do in items.
+    """
+    occurrences = np.zeros(count * bits, np.uint8)
+    np.add.at(occurrences, owners * bits + classes, np.uint8(1))
+    return np.packbits(occurrences & 1).view(np.uint64).reshape(count, bits // 64)
+
+
 def to_blobs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The raw bytes of consecutive groups of values, one binary cell per group."""
     byte_offsets = (offsets * values[:1].nbytes).astype(np.int32)

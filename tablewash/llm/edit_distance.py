@@ -4,18 +4,15 @@ from bisect import bisect_left
 
 import numpy as np
 
-from tablewash.llm.arrays import code_points
-
-_SKETCH_BITS = 256
+from tablewash.llm.arrays import code_points, parity_sketches
 
 
 def bigram_sketches(lines: list[str]) -> np.ndarray:
     """One row of bits per line: whether each class of character pairs occurs an odd number of times."""
     codes = code_points("\n".join(["", *lines, ""]))
     classes = (codes[:-1] * 0x01000193 + codes[1:]) * 0x9E3779B1 >> 24
-    rows = np.repeat(np.arange(len(lines)) * _SKETCH_BITS, [len(line) + 1 for line in lines])
-    is_odd = np.bincount(rows + classes, minlength=len(lines) * _SKETCH_BITS).astype(np.uint8) & 1
-    return np.packbits(is_odd).view(np.uint64).reshape(len(lines), _SKETCH_BITS // 64)
+    owners = np.repeat(np.arange(len(lines)), [len(line) + 1 for line in lines])
+    return parity_sketches(owners, classes, len(lines), bits=256)
 
 
 def may_be_within(sketches: np.ndarray, others: np.ndarray, limit: int) -> np.ndarray:

@@ -82,7 +82,7 @@ class JaccardJoin:
             profiles = self._profiles(docs)
             sets = self._distinct_sets(profiles)
             lists = self._lists(sets).withColumn("group", F.col("node"))
-            links = self._verified(pairs_across_groups(lists, self.subset_size), sets)
+            links = self._verified(pairs_across_groups(lists, sets, self._ratio, self.subset_size), sets)
             ends = F.least("id", "other_id").alias("left_id"), F.greatest("id", "other_id").alias("right_id")
             members = _with_set(profiles, sets.select(*_SAME_SET, F.col("id").alias("set_id")))
             representative = F.coalesce("set_id", "id").alias("representative_id")
@@ -102,13 +102,13 @@ class JaccardJoin:
             profiles = self._profiles(docs)
             sets = self._distinct_sets(profiles)
             identity = F.struct(*KEY, "id")
-            nodes = materialize(_with_group(sets.drop("text", "prefix"), self._groups(sets), "node"), "nodes")
+            nodes = materialize(self._groups(sets).select("group", "id", *KEY, *_SAME_SET), "nodes")
             firsts = nodes.groupBy("group").agg(F.min(identity).alias("first"))
             members = _with_set(profiles, lookup_join(nodes, firsts, ["group"]).select(*_SAME_SET, "first"))
             return results.store(members.select(*KEY, "id", "size", F.coalesce("first", identity).alias("first")))
 
     def _groups(self, sets: DataFrame) -> DataFrame:
-        """The ``component`` of each ``node`` that may have links, found without verifying all pairs within one.
+        """The sets with their component as ``group``, found without verifying all pairs within one.
 
         Each set is first tried against one hub, which connects most near copies with one comparison
         apiece. Then all candidates are verified that could still join two of the groups so formed.
@@ -117,9 +117,9 @@ class JaccardJoin:
         stars = connected_components(self._verified(hub_pairs(lists), sets).select("node", "other"))
         lists = materialize(_with_group(lists, stars, "node"), "grouped-lists")
         starred = _with_group(sets, stars, "node")
-        bridges = self._verified(pairs_across_groups(lists, self.subset_size), starred)
+        bridges = self._verified(pairs_across_groups(lists, sets, self._ratio, self.subset_size), starred)
         merged = connected_components(bridges.select("group", "other_group"))
-        return _with_group(starred.select("node", "group"), merged, "group").select("node", "group")
+        return _with_group(starred, merged, "group")
 
     def _profiles(self, docs: DataFrame) -> DataFrame:
         """The stored profile of every row, under a unique number as ``node``."""
@@ -156,7 +156,8 @@ class JaccardJoin:
         """The similar ones among pairs of ``node`` and ``other``, with the columns of both and the ``similarity``."""
         pairs = materialize(candidates, "candidates")
         others = sets.toDF(*("other" if name == "node" else f"other_{name}" for name in sets.columns))
-        both = lookup_join(lookup_join(pairs, sets, ["node"]), others, ["other"], hot=find_hot_keys(pairs, ["other"]))
+        hubs = find_hot_keys(pairs.select(F.explode(F.array("node", "other")).alias("node")), ["node"])
+        both = lookup_join(lookup_join(pairs, sets, ["node"], hot=hubs), others, ["other"], hot=hubs)
         overlap = map_texts(partial(overlaps, length=self.shingle_words), "bigint", F.col("text"), F.col("other_text"))
         union = F.col("size") + F.col("other_size") - F.col("overlap")
         return (

@@ -24,7 +24,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.llm.shingles import SKETCH_WORDS
 from tablewash.operators.skew import lookup_join
+from tablewash.sources.scratch import materialize
 
 # Shuffling one posting takes about as long as passing this many list entries in a join.
 _POSTING_COST = 20
@@ -98,20 +100,25 @@ def hub_pairs(lists: DataFrame) -> DataFrame:
     return spokes.groupBy("node").agg(F.max_by("hub", "list_size").alias("other"))
 
 
-def pairs_across_groups(lists: DataFrame, shared: int, tile_sets: int = _TILE_SETS) -> DataFrame:
+def pairs_across_groups(
+    lists: DataFrame, sets: DataFrame, threshold: Fraction, shared: int, tile_sets: int = _TILE_SETS
+) -> DataFrame:
     """Every ``node`` and ``other`` that may be similar and differ in the stored lists' column ``group``.
 
     Only the sets outside a list's largest group scan it, so a list of near copies that are already
     connected costs nothing more. A long list is cut into tiles of ``tile_sets`` by ``tile_sets``.
+    A meeting counts only if the two ``sets`` have sketches close enough for the threshold, so hardly
+    any pair leaves its task but those that will link.
     """
     groups = lists.groupBy("key", "group").count()
     mixed = groups.groupBy("key").agg(
         F.max(F.struct("count", "group"))["group"].alias("home"), (F.sum("count") - F.max("count")).alias("outsiders")
     )
     members = lookup_join(lists, mixed.where(F.col("outsiders") > 0), ["key"])
+    members = materialize(members.join(sets.select("node", "sketch"), "node"), "mixed-lists")
     rows, columns = (F.ceil(F.col(size) / tile_sets) for size in ("outsiders", "list_size"))
     is_home = F.col("group") == F.col("home")
-    posting = F.struct("node", "group", "size", "reach", "weight", "scans", is_home.alias("is_home"))
+    posting = F.struct("node", "group", "size", "reach", "weight", "scans", "sketch", is_home.alias("is_home"))
 
     def tiled(sets: DataFrame, name: str, row: Column, column: Column) -> DataFrame:
         return sets.select("key", row.alias("row"), column.alias("column"), posting.alias(name))
@@ -122,6 +129,10 @@ def pairs_across_groups(lists: DataFrame, shared: int, tile_sets: int = _TILE_SE
         "a.group != b.group AND (b.is_home OR a.node < b.node) AND (a.scans OR b.scans)"
         " AND a.size <= b.reach AND b.size <= a.reach"
     )
+    differing = (F.col("a.sketch")[word].bitwiseXOR(F.col("b.sketch")[word]) for word in range(SKETCH_WORDS))
+    allowance = (1 - threshold) / (1 + threshold)
+    least_difference, sizes = sum(map(F.bit_count, differing)).cast("bigint"), F.col("a.size") + F.col("b.size")
+    meetings = meetings.where(least_difference * allowance.denominator <= sizes * allowance.numerator)
     pair = F.least("a.node", "b.node").alias("node"), F.greatest("a.node", "b.node").alias("other")
     counted = meetings.groupBy(*pair).agg(F.sum("a.weight").alias("common"))
     return counted.where(F.col("common") >= shared).drop("common")

@@ -6,14 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tablewash.llm.arrays import byte_strings, group_sums, mix, offsets_of, spread, to_lists
+from tablewash.llm.arrays import byte_strings, group_sums, mix, offsets_of, parity_sketches, spread, to_lists
 from tablewash.llm.tally import Block
 from tablewash.llm.words import Words
 
 PROFILES = (
     "id bigint, rank bigint, variant bigint, size bigint, digest bigint, digest_2 bigint, "
-    "n_unique bigint, prefix array<bigint>, text string"
+    "n_unique bigint, prefix array<bigint>, sketch array<bigint>, text string"
 )
+SKETCH_WORDS = 16
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +57,8 @@ class Profiles(Block):
     With all shingles ordered from the rarest, two sets that reach the threshold have their first
     ``shared`` common shingles among the first ``size - ceil(threshold * size) + shared`` of each.
     That is the prefix. Shingles that no other document holds come first in it and are only counted,
-    as ``n_unique``. A set with too many of them can be similar to nothing, and gets no prefix or text.
+    as ``n_unique``. A set with too many of them can be similar to nothing, and gets no prefix,
+    parity ``sketch`` or text.
     """
 
     def __init__(self, documents: pa.Table, length: int, threshold: Fraction, shared: int) -> None:
@@ -78,6 +80,10 @@ class Profiles(Block):
         in_prefix = places < (spare + self._shared - n_unique)[owners]
         prefix_offsets = offsets_of(np.bincount(owners[in_prefix], minlength=count))
 
+        sketched, _ = spread(sizes[can_link])
+        classes = (self.keys[can_link[self._owners]] % (64 * SKETCH_WORDS)).view(np.int64)
+        sketches = parity_sketches(sketched, classes, can_link.sum(), 64 * SKETCH_WORDS)
+
         return pa.table(
             {
                 **{name: self._documents[name] for name in ("id", "rank", "variant")},
@@ -86,6 +92,7 @@ class Profiles(Block):
                 "digest_2": group_sums(mix(self.keys), offsets_of(sizes)).view(np.int64),
                 "n_unique": n_unique,
                 "prefix": to_lists(self.keys[common[in_prefix]].view(np.int64), prefix_offsets),
+                "sketch": to_lists(sketches.view(np.int64).ravel(), offsets_of(can_link * SKETCH_WORDS)),
                 "text": pc.if_else(can_link, self._documents["text"], None),
             }
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewash.llm.jaccard_join import JaccardJoin
 from tablewash.llm.set_candidates import cheapest_boundary, pairs_across_groups, post_sets, shared_lists
+from tablewash.llm.shingles import SKETCH_WORDS
 from tablewash.sources.memory import small_frame
 from tests.helpers import assert_rows
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, edited, numbered, prose, with_clashing_columns, words_of
@@ -90,8 +91,9 @@ def test_the_boundary_rises_where_elements_are_common_but_their_subsets_are_not(
     assert cheapest_boundary(small_frame(spark, near_copies, SETS), 2) <= 30
 
 
-def test_a_tiled_list_pairs_only_sets_of_different_groups(spark):
-    sets = small_frame(spark, [(node, 30, 0, [1, 2, 3]) for node in range(40)], SETS)
+def test_a_tiled_list_pairs_only_sets_of_different_groups_with_close_sketches(spark):
+    sets = small_frame(spark, [(node, 30, 0, [1, 2, 3]) for node in range(41)], SETS)
+    sets = sets.withColumn("sketch", F.array_repeat((F.col("node") == 40).cast("bigint"), SKETCH_WORDS))
     lists = shared_lists(post_sets(sets, 0, Fraction(4, 5), 2)).withColumn("group", F.least("node", F.lit(7)))
     expected = [(one, other) for one, other in combinations(range(40), 2) if one < 7]
-    assert_rows(pairs_across_groups(lists, 2, tile_sets=3), expected)
+    assert_rows(pairs_across_groups(lists, sets, Fraction(4, 5), 2, tile_sets=3), expected)
