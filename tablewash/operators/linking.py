@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame, *, hot_key_rows: int = HOT_KEY_ROWS)
         while edge_count:
             ends = graph.select(F.explode(F.array("node", "other")).alias("node"))
             hubs = find_hot_keys(ends, ["node"], hot_key_rows) if edge_count > hot_key_rows else {}
-            merged_into, moved = scratch.store(_lowest_neighbours(graph, seed=len(steps))), graph
+            merged_into, moved = scratch.store(_merge_targets(graph, len(steps))), graph
             for _ in ("one end", "the other end"):
                 moved = lookup_join(moved, merged_into, ["node"], hot=hubs)
                 moved = moved.select(F.col("other").alias("node"), F.col("component").alias("other"))
@@ -79,9 +79,17 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
-def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.when(F.xxhash64(F.lit(seed), "node") < F.xxhash64(F.lit(seed), "other"), F.col("node"))
-    offers = graph.select(
-        lower_end.otherwise(F.col("other")).alias("offer"), F.explode(F.array("node", "other")).alias("node")
+def _merge_targets(graph: DataFrame, step: int) -> DataFrame:
+    """Each ``node`` with the ``component`` that it joins: itself or a neighbour.
+
+    By hash alone, a star would lose only some of its leaves at a time. So in every other step a leaf
+    always takes its neighbour; in every step, the two ends of a lone edge would just swap places.
+    """
+    arcs = graph.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other"))
+    neighbours = arcs.groupBy("node").agg(
+        F.min_by("other", F.xxhash64(F.lit(step), "other")).alias("lowest"), F.count("*").alias("degree")
     )
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("component"))
+    moves = F.xxhash64(F.lit(step), "lowest") < F.xxhash64(F.lit(step), "node")
+    if step % 2 == 0:
+        moves |= F.col("degree") == 1
+    return neighbours.select("node", F.when(moves, F.col("lowest")).otherwise(F.col("node")).alias("component"))
