@@ -2,7 +2,8 @@
 
 What counts as an odd word length or too many symbols differs between German prose and a code
 forum, so those limits are not constants. They are fences around each group's quartiles, which come
-from mergeable sketches: every task summarizes its own rows, and only the summaries are shuffled.
+from mergeable sketches: every task summarizes its own rows, and only the summaries are shuffled and
+merged, in two levels, so that not even the largest source brings them all to one task.
 Unlike a percentile cut, a fence rejects nothing in a group that has no outliers.
 
 Everything here is a Spark SQL expression; no row passes through Python.
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.cells import column, ratio
 from tablewash.llm.documents import let, unused_name
 from tablewash.llm.words import has_word, split_words
+from tablewash.operators.sketches import sketch_quantiles
 from tablewash.operators.skew import lookup_join, null_safe_join
 from tablewash.sources.scratch import materialize
 
@@ -154,7 +156,8 @@ def _judged(
     text_column: str,
     keep: Sequence[str],
 ) -> DataFrame:
-    groups = {f"group_{depth}": value for depth, value in enumerate([F.lit("corpus"), *map(column, by)])}
+    levels = [F.lit("corpus"), *(column(name).cast("string") for name in by)]
+    groups = {f"group_{depth}": value for depth, value in enumerate(levels)}
     measured = docs.select(
         F.struct(*map(column, keep)).alias("row"),
         *(value.alias(name) for name, value in groups.items()),
@@ -168,7 +171,7 @@ def _judged(
     values = {name: ratio(counts[signal.part], counts[signal.whole]) for name, signal in signals.items()}
     quartiles = _group_quartiles(measured.where(~F.col("base_failed")), keys, values, min_group_docs)
     outliers = [
-        F.when(_is_outlier(values[name], F.col("quartiles")[name], signal, fence), F.lit(name))
+        F.when(_is_outlier(values[name], F.col("quartiles")[f"signal_{name}"], signal, fence), F.lit(name))
         for name, signal in signals.items()
     ]
     return (
@@ -181,12 +184,15 @@ def _judged(
 def _group_quartiles(rows: DataFrame, keys: list[str], values: Mapping[str, Column], min_docs: int) -> DataFrame:
     """Per finest group: the ``quartiles`` of each value in the finest enclosing group that is large enough."""
     levels = [keys[: depth + 1] for depth in range(len(keys))]
-    sketches = (F.percentile_approx(f"value_{place}", [0.25, 0.75]).alias(name) for place, name in enumerate(values))
-    numbers = rows.select(*keys, *(value.alias(f"value_{place}") for place, value in enumerate(values.values())))
-    summaries = numbers.groupingSets(levels, *keys).agg(
-        (len(keys) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.count("*").alias("docs"),
-        F.struct(*sketches).alias("quartiles"),
+    kept_keys = {key: F.when(F.col("depth") > place, F.col(key)) for place, key in enumerate(keys)}
+    depths = F.explode(F.lit([len(level) for level in levels])).alias("depth")
+    numbers = {f"signal_{name}": value for name, value in values.items()}
+    at_every_level = rows.withColumns(numbers).select("*", depths).withColumns(kept_keys)
+    by_signal = F.map_from_entries(F.collect_list(F.struct("column_name", "quantiles")))
+    summaries = (
+        sketch_quantiles(at_every_level, ["depth", *keys], list(numbers), [0.25, 0.75])
+        .groupBy("depth", *keys)
+        .agg(F.max("n").alias("docs"), by_signal.alias("quartiles"))
     )
     summaries = materialize(summaries, "quartiles")
 
