@@ -23,23 +23,31 @@ _RANK = "_rank"
 
 
 def lower_medians(counts: DataFrame, keys: Sequence[str], *, most_values: float | None = None) -> DataFrame:
-    """The ``keys`` and the ``value_text`` of each group's exact median. Null values are ignored.
+    """The :func:`lower_quantiles` at one half."""
+    return lower_quantiles(counts, keys, 0.5, most_values=most_values)
+
+
+def lower_quantiles(
+    counts: DataFrame, keys: Sequence[str], share: Column | float, *, most_values: float | None = None
+) -> DataFrame:
+    """The ``keys``, and the ``value_text`` at place ``ceil(share * n)`` of each group's ``n`` non-null values.
 
     If a group may have too many values for one task, the counts are cut into ordered slices. The
-    slices' totals tell which one holds a group's middle, and only that slice is ranked.
+    slices' totals tell which one holds that place, and only that slice is ranked.
 
     Args:
         counts: Rows of ``keys``, a sortable ``value``, its ``value_text`` and ``occurrences``.
+        share: A number, or an expression of the keys.
         most_values: A proven bound on the rows of one group. Without it the counts are stored and measured.
     """
     counts = counts.where(F.isnotnull("value"))
     if most_values is None:
         counts, most_values = materialize_counted(counts, "value-counts")
     if most_values <= _ONE_TASK_VALUES:
-        candidates = _with_middle_rank(counts, keys)
+        candidates = _with_wanted_rank(counts, keys, share)
     else:
         sliced = range_slices(counts, [*keys, "value"])
-        candidates = null_safe_join(sliced, _middle_slices(sliced, keys), [*keys, SLICE])
+        candidates = null_safe_join(sliced, _holding_slices(sliced, keys, share), [*keys, SLICE])
     return _holding_rank(candidates, keys, "value").select(*map(quoted, keys), "value_text")
 
 
@@ -52,11 +60,11 @@ def running_medians(counts: DataFrame, keys: Sequence[str], periods: Column, *,
     counts = counts.where(F.isnotnull("value"))
     groups, has_arrived = ["period", *keys], F.col("since") <= F.col("period")
     if most_values <= _ONE_TASK_VALUES:
-        candidates = _with_middle_rank(counts.withColumn("period", F.explode(periods)).where(has_arrived), groups)
+        candidates = _with_wanted_rank(counts.withColumn("period", F.explode(periods)).where(has_arrived), groups)
     else:
         sliced = range_slices(counts, [*keys, "value"])
         totals = _totals(sliced, [*keys, SLICE, "since"]).withColumn("period", F.explode(periods)).where(has_arrived)
-        candidates = null_safe_join(sliced, _middle_slices(totals, groups), [*keys, SLICE]).where(has_arrived)
+        candidates = null_safe_join(sliced, _holding_slices(totals, groups), [*keys, SLICE]).where(has_arrived)
     return _holding_rank(candidates, groups, "value").select(*map(quoted, groups), "value_text")
 
 
@@ -64,17 +72,17 @@ def _totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*map(quoted, keys)).agg(F.sum("occurrences").alias("occurrences"))
 
 
-def _with_middle_rank(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_wanted_rank(counts: DataFrame, keys: Sequence[str], share: Column | float = 0.5) -> DataFrame:
     size = F.sum("occurrences").over(Window.partitionBy(*map(quoted, keys)))
-    return counts.withColumn(_RANK, F.ceil(size / 2))
+    return counts.withColumn(_RANK, F.ceil(size * share))
 
 
-def _middle_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the slice that holds its median, and the median's rank within that slice.
+def _holding_slices(sliced: DataFrame, keys: Sequence[str], share: Column | float = 0.5) -> DataFrame:
+    """Per group, the slice that holds its quantile, and the quantile's rank within that slice.
 
     Stored, so that Spark sees when the groups are few and can join them without shuffling the counts again.
     """
-    totals = _with_middle_rank(_totals(sliced, [*keys, SLICE]), keys)
+    totals = _with_wanted_rank(_totals(sliced, [*keys, SLICE]), keys, share)
     return materialize(_holding_rank(totals, keys, SLICE).drop("occurrences"), "middle-slices")
 
 

@@ -15,11 +15,13 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField
 
 from tablewash.functions.cells import column, quoted, total
+from tablewash.functions.numbers import is_number, read_as
 from tablewash.operators.columns import bind_rules, drop_columns, order_columns, select_columns, standardize_columns
 from tablewash.operators.dates import parse_date_columns
-from tablewash.operators.duplicates import count_copies, distinct_rows
+from tablewash.operators.duplicates import combine_copies, distinct_rows
 from tablewash.operators.fills import Fill, apply_fills, check_fill_rules, learn_fills
 from tablewash.operators.nulls import drop_null_rows, first_missing
 from tablewash.plans.report import CleaningReport, DateCounts
@@ -35,7 +37,7 @@ _log = logging.getLogger(__name__)
 
 
 def unparsed(name: str) -> str:
-    """The trace column that holds the raw text of a date column wherever it failed to parse."""
+    """The trace column that holds the raw text of a date or number column wherever it failed to parse."""
     return f"_unparsed_{name}"
 
 
@@ -68,7 +70,13 @@ class Cleaning:
 
 
 def clean(
-    table: DataFrame, rules: Rules, *, exact_medians: bool = False, carry: Sequence[str] | None = None
+    table: DataFrame,
+    rules: Rules,
+    *,
+    exact_medians: bool = False,
+    carry: Sequence[str] | None = None,
+    origin: Sequence[str] = (),
+    numbers: Iterable[StructField] = (),
 ) -> Cleaning:
     """Clean a table by the rules and audit the run.
 
@@ -78,16 +86,22 @@ def clean(
         exact_medians: Fill with exact lower medians, which repeat from run to run.
         carry: Which of the columns without a rule to keep, by standardized name; all by default.
             Repeats are still judged on every column, and the report does not change.
+        origin: Columns that tell where a row came from, by standardized name. They play no part in
+            judging repeats, and the copy that is lowest in the first of them stays.
+        numbers: Types for text columns, by standardized name, to be read once repeats are removed.
+            Text that is no such number becomes null and is counted in the report.
 
     Raises:
         RuleError: Before any data is read, if a rule names a missing column or does not suit its type.
     """
-    bound = bind_rules(rules, table.columns)
-    trace, names, active = _trace(table, bound, carry)
+    bound, types = bind_rules(rules, table.columns), {field.name: field.dataType for field in numbers}
+    trace, names, active = _trace(table, bound, carry, origin, types)
     scratch = Scratch(table.sparkSession, "clean")
     # The counts are taken in the final stage of the write, where Spark counts a retried task only once.
-    trace, counts = scratch.store_observed(trace, **_audit_counts(active))
-    report = _report(table, bound, active, counts)
+    lost = {unparsed(name): F.count(quoted(unparsed(name))) for name in types}
+    trace, counts = scratch.store_observed(trace, **_audit_counts(active), **lost)
+    non_numbers = {name: counts[unparsed(name)] for name in types}
+    report = replace(_report(table, bound, active, counts), non_numbers=non_numbers)
 
     kept = drop_null_rows(trace, active.required)
     nulls = {name: counts[f"gaps {name}"] for name in active.filled}
@@ -98,22 +112,31 @@ def clean(
     return Cleaning(rows, replace(report, fills=fills), trace.drop(_LACKING), active, scratch)
 
 
-def _trace(table: DataFrame, bound: Rules, carry: Sequence[str] | None) -> tuple[DataFrame, list[str], Rules]:
-    """The distinct rows with dates parsed, the names of their own columns, and the rules that act on those."""
+def _trace(
+    table: DataFrame, bound: Rules, carry: Sequence[str] | None, origin: Sequence[str], numbers: Mapping[str, DataType]
+) -> tuple[DataFrame, list[str], Rules]:
+    """The distinct rows with text parsed, the names of their own columns, and the rules that act on those."""
     table = standardize_columns(table)
     names = [name for name in table.columns if name not in bound.drop]
     active = bound.restricted_to(names)
     if carry is not None:
-        names = [name for name in names if name in carry or name in active.columns]
-    trace = _with_parsed_dates(count_copies(table, COPIES, keep=names), active)
+        names = [name for name in names if name in {*carry, *active.columns, *origin, *numbers}]
+    compared, keep = ([name for name in each if name not in origin] for each in (table.columns, names))
+    first_origin = {name: F.min_by(quoted(name), quoted(origin[0])) for name in origin}
+    distinct = combine_copies(table, compared, keep, {COPIES: F.count("*"), **first_origin})
+    trace = _with_parsed_text(distinct, active, numbers)
     check_fill_rules(trace, active)
     return trace.withColumn(_LACKING, first_missing(active.required)), names, active
 
 
-def _with_parsed_dates(rows: DataFrame, rules: Rules) -> DataFrame:
-    with_raw_text = rows.withColumns({unparsed(name): column(name).cast("string") for name in rules.dates})
-    return parse_date_columns(with_raw_text, rules.dates, rules.date_layouts).withColumns(
-        {unparsed(name): F.when(column(name).isNull(), column(unparsed(name))) for name in rules.dates}
+def _with_parsed_text(rows: DataFrame, rules: Rules, numbers: Mapping[str, DataType]) -> DataFrame:
+    names = [*rules.dates, *numbers]
+    with_raw_text = rows.withColumns({unparsed(name): column(name).cast("string") for name in names})
+    with_numbers = with_raw_text.withColumns(
+        {name: F.when(is_number(column(name)), read_as(column(name), kind)) for name, kind in numbers.items()}
+    )
+    return parse_date_columns(with_numbers, rules.dates, rules.date_layouts).withColumns(
+        {unparsed(name): F.when(column(name).isNull(), column(unparsed(name))) for name in names}
     )
 
 
@@ -158,7 +181,7 @@ def audit(table: DataFrame, rules: Rules, *, exact_medians: bool = False) -> Cle
         with clean(table, rules, exact_medians=exact_medians, carry=()) as cleaning:
             return cleaning.report
     bound = bind_rules(rules, table.columns)
-    trace, _, active = _trace(table, bound, carry=())
+    trace, _, active = _trace(table, bound, carry=(), origin=(), numbers={})
     counts = trace.agg(*(count.alias(name) for name, count in _audit_counts(active).items())).first()
     return _report(table, bound, active, counts.asDict())
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tablewash.functions.names import standard_names
 from tablewash.operators.columns import bind_rules
 from tablewash.operators.text_fields import missing_counts
-from tablewash.plans.cleaning import clean
+from tablewash.plans.cleaning import Cleaning, clean
 from tablewash.plans.report import CleaningReport
 from tablewash.rules import JobConfig
 from tablewash.sources.csv import read_csv, read_csv_text, read_header, write_csv
@@ -76,13 +76,19 @@ def run_job(
         else:
             raw = spark.read.parquet(config.input_path)
         cleaning = clean(raw, config.rules, exact_medians=exact_medians)
-        if is_file(spark, report_path):
-            write_json(spark, UNFINISHED_REPORT, report_path)
-        stored = WRITERS[output_format](cleaning.rows, config.output_path)
-    report = cleaning.report
+        stored = publish(cleaning, output_format, config.output_path, report_path)
+    return JobResult(stored, cleaning.report, report_path)
+
+
+def publish(cleaning: Cleaning, output_format: str, path: str, report_path: str) -> DataFrame:
+    """Write the clean rows and then their report, in place of earlier ones, and return the rows as stored."""
+    spark, report = cleaning.rows.sparkSession, cleaning.report
+    if is_file(spark, report_path):
+        write_json(spark, UNFINISHED_REPORT, report_path)
+    stored = WRITERS[output_format](cleaning.rows, path)
     report.save(spark, report_path)
-    _log.info("Wrote %d of %d rows to %s", report.final_rows, report.initial_rows, config.output_path)
-    return JobResult(stored, report, report_path)
+    _log.info("Wrote %d of %d rows to %s", report.final_rows, report.initial_rows, path)
+    return stored
 
 
 def _read_checked_csv(spark: SparkSession, config: JobConfig, schema: StructType | None, multiline: bool) -> DataFrame:

@@ -49,6 +49,7 @@ class CleaningReport:
     dates: Mapping[str, DateCounts]
     null_drops: Mapping[str, int]
     fills: Sequence[Fill]
+    non_numbers: Mapping[str, int] = field(default_factory=dict)
     created_at: datetime = field(default_factory=lambda: datetime.now(UTC), compare=False)
 
     @property
@@ -77,7 +78,8 @@ class CleaningReport:
         return 100 * self.final_rows / self.initial_rows if self.initial_rows else 0.0
 
     def to_document(self) -> dict[str, dict[str, Any]]:
-        """The report in its five sections, as plain data."""
+        """The report in its five sections, as plain data. A run that read numbers from text has a sixth."""
+        numbers = {"non_numbers": dict(self.non_numbers), "total_non_numbers": sum(self.non_numbers.values())}
         return {
             "data_dimensions": {
                 "initial_rows": self.initial_rows,
@@ -103,6 +105,7 @@ class CleaningReport:
                 "columns_converted": list(self.dates),
                 "details": {name: asdict(counts) for name, counts in self.dates.items()},
             },
+            **({"number_conversion": numbers} if self.non_numbers else {}),
         }
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablewash.operators import columns, nulls
 from tablewash.operators.dates import parse_date_columns
 from tablewash.operators.duplicates import count_copies
+from tablewash.operators.spellings import standardize_spellings
 from tablewash.permits import RECORD_ID, RULES
 from tablewash.plans.audits import dropped_values
 from tablewash.plans.cleaning import clean
@@ -26,6 +27,17 @@ LINEITEM_RULES = Rules(
 # The standard drop list, and a column that only some exports have.
 UNWANTED_COLUMNS = [*RULES.drop, "inspector"]
 
+CATEGORY_COLUMNS = [
+    "permit_type_definition",
+    "street_name",
+    "street_suffix",
+    "current_status",
+    "existing_use",
+    "proposed_use",
+    "existing_occupancy",
+    "proposed_occupancy",
+]
+
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The permits under the standard rules: no repeats or sparse columns, real dates, all ids, gaps filled."""
@@ -71,3 +83,8 @@ def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The permit rows that have an id, a permit number, a filing date and a revised cost."""
     required = [RECORD_ID, "permit_number", "filed_date", "revised_cost"]
     return nulls.drop_null_rows(read_permits(spark, data_dir), required)
+
+
+def standardize_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each hand-typed category one spelling, and turn placeholder words into nulls that the rules can see."""
+    return standardize_spellings(read_permits(spark, data_dir).select(RECORD_ID, *CATEGORY_COLUMNS), CATEGORY_COLUMNS)

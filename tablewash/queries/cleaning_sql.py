@@ -1,8 +1,8 @@
 """The expected results of :mod:`tablewash.queries.cleaning`."""
 
 from tablewash.permits import COLUMNS, RULES
-from tablewash.queries.cleaning import LINEITEM_RULES
-from tablewash.queries.shared_sql import CLEAN_COLUMNS, cleaning_steps, fill_values, filled, union, with_dates
+from tablewash.queries.cleaning import CATEGORY_COLUMNS, LINEITEM_RULES
+from tablewash.queries.shared_sql import CLEAN_COLUMNS, cleaning_steps, each, fill_values, filled, union, with_dates
 
 CLEAN_PERMITS = f"WITH {cleaning_steps('permits')} FROM clean"
 
@@ -36,3 +36,21 @@ ROWS_WITH_REQUIRED_VALUES = """
     SELECT * FROM permits
     WHERE record_id IS NOT NULL AND permit_number IS NOT NULL AND filed_date IS NOT NULL AND revised_cost IS NOT NULL
 """
+
+
+def _usual_spelling(name: str) -> str:
+    tidy = r"trim(regexp_replace({}, '[\x20\x09-\x0D]+', ' ', 'g'), ' ')".format
+    return f"""(
+        SELECT {tidy(name)} AS tidy FROM permits
+        WHERE lower(tidy) = lower({tidy(f"raw.{name}")})
+            AND lower(tidy) NOT IN ('', 'na', 'n/a', 'nan', 'none', 'null', '-', '?')
+        GROUP BY tidy ORDER BY count(*) DESC, tidy LIMIT 1
+    ) AS new_{name}"""
+
+
+STANDARD_SPELLINGS = f"""
+    SELECT record_id, {each(CATEGORY_COLUMNS, "new_{0} AS {0}".format)},
+        {each(CATEGORY_COLUMNS, "(old.{0} IS NOT NULL AND new_{0} IS NULL)::INT".format, " + ")} AS cells_nulled,
+        {each(CATEGORY_COLUMNS, "coalesce(old.{0} <> new_{0}, false)::INT".format, " + ")} AS cells_respelled
+    FROM (SELECT *, {each(CATEGORY_COLUMNS, _usual_spelling)} FROM permits raw) old
+"""

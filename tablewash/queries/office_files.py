@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewash.functions.names import base_name
+from tablewash.permits import RULES
+from tablewash.plans.cleaning import clean
 from tablewash.plans.header_matching import propose_headers, repaired_files
 from tablewash.plans.headers import header_changes, missing_columns, standardized_headers
+from tablewash.plans.jobs import publish
 from tablewash.plans.mixed_files import clean_files, unify_files
 from tablewash.queries.inputs import output_path
 from tablewash.sources.parquet import read_table, write_parquet
@@ -31,6 +35,8 @@ REPORTED_COLUMNS = [
 ]
 
 _FILES, _ROWS, _RULES = "source_files", "source_rows", "cleaning_rules"
+_ORIGIN = ["row_id", "file_id", "office"]
+_REPORTED_NUMBERS = "record_id bigint, estimated_cost double, existing_units int, zipcode int"
 
 
 def standardize_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +72,20 @@ def unify_sources(spark: SparkSession, data_dir: str, work_dir: str | None = Non
         return write_parquet(unified, output_path(spark, work_dir, "unified"))
 
 
+def clean_unified_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """From the offices' files to one typed table under the standard rules, published with its raw form and audit.
+
+    A row that several files hold stays once, with the file in which it came first.
+    """
+    folder = output_path(spark, work_dir, "office_permits")
+    raw = unify_sources(spark, data_dir, folder).drop("unmapped_cells")
+    rules, numbers = RULES.restricted_to(REPORTED_COLUMNS), StructType.fromDDL(_REPORTED_NUMBERS)
+    with scratch_scope():
+        cleaning = clean(raw, rules, exact_medians=True, origin=_ORIGIN, numbers=numbers)
+        stored = publish(cleaning, "parquet", f"{folder}/clean", f"{folder}/clean.report.json")
+    return stored.select(*_ORIGIN, *stored.drop(*_ORIGIN).columns)
+
+
 def clean_source_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Clean all files at once, each by its office's rules and its own statistics, and store the clean cells."""
     with scratch_scope():

@@ -1,7 +1,16 @@
 """The expected results of :mod:`tablewash.queries.office_files`."""
 
+from tablewash.permits import RULES
 from tablewash.queries.office_files import REPORTED_COLUMNS
-from tablewash.queries.shared_sql import each, parsed_date
+from tablewash.queries.shared_sql import (
+    INTEGER_PATTERN,
+    NUMBER_PATTERN,
+    each,
+    fill_values,
+    filled,
+    parsed_date,
+    with_dates,
+)
 
 _NAMES = r"""
     bases AS MATERIALIZED (
@@ -122,3 +131,23 @@ FILE_AUDIT = f"""
         100 * final_rows / greatest(initial_rows, 1) AS retention_rate
     FROM sizes LEFT JOIN counts USING (file_id)
 """
+
+_UNIFIED_RULES = RULES.restricted_to(REPORTED_COLUMNS)
+_NUMBERS = {"record_id": "BIGINT", "existing_units": "INT", "zipcode": "INT", "estimated_cost": "DOUBLE"}
+_CLEAN_UNIFIED_COLUMNS = ["row_id", "file_id", "office", *sorted(set(REPORTED_COLUMNS) - {"site_permit"})]
+
+
+def _as_number(name: str) -> str:
+    pattern = NUMBER_PATTERN if _NUMBERS[name] == "DOUBLE" else INTEGER_PATTERN
+    return f"CASE WHEN regexp_full_match({name}, '{pattern}') THEN try_cast({name} AS {_NUMBERS[name]}) END AS {name}"
+
+
+CLEAN_UNIFIED_ROWS = f"""
+    WITH first_copies AS (
+        FROM ({UNIFIED_ROWS}) QUALIFY row_id = min(row_id) OVER (PARTITION BY {", ".join(REPORTED_COLUMNS)})
+    ),
+    typed AS (SELECT * REPLACE ({each(_NUMBERS, _as_number)}) FROM {with_dates("first_copies", _UNIFIED_RULES.dates)}),
+    kept AS MATERIALIZED (FROM typed WHERE record_id IS NOT NULL),
+    fills AS MATERIALIZED {fill_values(_UNIFIED_RULES, "kept")}
+    {filled("kept", _CLEAN_UNIFIED_COLUMNS, _UNIFIED_RULES, "fills")}
+"""

@@ -4,9 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType
 
 from tablewash.operators import frequencies, profiles, sketches
+from tablewash.operators.dependencies import dependencies
+from tablewash.operators.outliers import amount_outliers
 from tablewash.permits import MEASURES, RECORD_ID, RULES
 from tablewash.plans.audits import nulls_before_and_after
-from tablewash.queries.inputs import read_permits
+from tablewash.queries.inputs import read_permits, stored_records
+
+COSTS = ["estimated_cost", "revised_cost"]
+DETERMINING_COLUMNS = [
+    *RULES.modes,
+    "permit_type",
+    "block",
+    "street_name",
+    "neighborhoods_analysis_boundaries",
+    "existing_construction_type",
+    "proposed_construction_type",
+]
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +68,14 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that hold about 1% or more of a text column: mode candidates, placeholders and hot keys."""
     permits = read_permits(spark, data_dir)
     return sketches.approx_frequent_values(permits, profiles.columns_of_type(permits, StringType))
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that determine the mode-filled ones, and how often a table-wide mode would contradict them."""
+    return dependencies(stored_records(spark, data_dir, *DETERMINING_COLUMNS), DETERMINING_COLUMNS, RULES.modes)
+
+
+def cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The costs that are impossible or far from those of the same permit type, which no null rule catches."""
+    records = stored_records(spark, data_dir, RECORD_ID, "permit_type", *COSTS)
+    return amount_outliers(records, COSTS, by=["permit_type"], carry=[RECORD_ID]).withColumnRenamed("amount", "cost")

@@ -1,7 +1,17 @@
 """The expected results of :mod:`tablewash.queries.profiles`."""
 
-from tablewash.permits import COLUMNS, SCHEMA
-from tablewash.queries.shared_sql import CLEAN_COLUMNS, cleaning_steps, each, not_nan, parsed_date, union
+from tablewash.permits import COLUMNS, RULES, SCHEMA
+from tablewash.queries.profiles import COSTS, DETERMINING_COLUMNS
+from tablewash.queries.shared_sql import (
+    CLEAN_COLUMNS,
+    DISTINCT_RECORDS,
+    cleaning_steps,
+    each,
+    mode_of,
+    not_nan,
+    parsed_date,
+    union,
+)
 
 _TYPES = {field.name: field.dataType.simpleString() for field in SCHEMA}
 
@@ -80,3 +90,48 @@ SUGGESTED_RULES = f"""
             ELSE 'impute_with_category' END AS rule_kind
     FROM unnest({COLUMNS}) header(column_name) LEFT JOIN ({_VALUE_COUNTS}) USING (column_name) GROUP BY column_name
 """
+
+
+def _dependencies_of(target: str) -> str:
+    return f"""
+        SELECT source_column, '{target}' AS target_column, coalesce(sum(known), 0)::BIGINT AS compared,
+            count(known) AS source_values, coalesce(sum(most), 0)::BIGINT AS agreeing,
+            sum(most) / sum(known) AS strength, coalesce(sum(gaps), 0)::BIGINT AS fillable,
+            coalesce(sum(gaps) FILTER (implied <> {mode_of(target, "records")}), 0)::BIGINT AS mode_conflicts
+        FROM (SELECT unnest({DETERMINING_COLUMNS}) AS source_column) LEFT JOIN (
+            SELECT source_column, sum(n) AS known, max(n) AS most, sum(nulls) AS gaps,
+                first({target} ORDER BY n DESC, {target}) AS implied
+            FROM (
+                SELECT source_column, source, {target}, count({target}) AS n, count(*) - n AS nulls
+                FROM cells WHERE source IS NOT NULL GROUP BY 1, 2, 3
+            )
+            GROUP BY source_column, source HAVING known > 0
+        ) USING (source_column)
+        WHERE source_column <> '{target}' GROUP BY source_column
+    """
+
+
+COLUMN_DEPENDENCIES = f"""
+    WITH records AS MATERIALIZED {DISTINCT_RECORDS},
+    cells AS MATERIALIZED (
+        {union(DETERMINING_COLUMNS, "SELECT *, '{0}' AS source_column, {0}::VARCHAR AS source FROM records".format)}
+    )
+    {union(RULES.modes, _dependencies_of)}
+"""
+
+SUSPECT_COSTS = f"""
+    WITH records AS MATERIALIZED {DISTINCT_RECORDS},
+    cells AS ({union(COSTS, "SELECT record_id, permit_type, '{0}' AS column_name, {0} AS cost FROM records".format)}),
+    groups AS (
+        SELECT permit_type, column_name, list(cost ORDER BY cost)[(count(*) + 3) // 4] AS lower_quartile,
+            list(cost ORDER BY cost)[(3 * count(*) + 3) // 4] AS upper_quartile
+        FROM cells WHERE isfinite(cost) AND cost > 0 GROUP BY ALL
+    )
+    SELECT cells.*, CASE WHEN NOT isfinite(cost) THEN 'not_finite' WHEN cost <= 0 THEN 'not_positive'
+            WHEN cost < lower_quartile / (upper_quartile / lower_quartile) ^ 1.5 * (1 - 1e-9) THEN 'low'
+            WHEN cost > upper_quartile * (upper_quartile / lower_quartile) ^ 1.5 * (1 + 1e-9) THEN 'high'
+        END AS reason, lower_quartile, upper_quartile
+    FROM cells LEFT JOIN groups
+        ON cells.permit_type IS NOT DISTINCT FROM groups.permit_type AND cells.column_name = groups.column_name
+    WHERE reason IS NOT NULL
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.cells import finite
 from tablewash.operators.duplicates import key_conflicts, merge_versions, repeats_by_key
 from tablewash.operators.frequencies import value_counts
+from tablewash.operators.id_recovery import recover_ids
 from tablewash.operators.linking import link_cases
 from tablewash.operators.medians import lower_medians
 from tablewash.operators.skew import null_safe_join
@@ -37,6 +38,12 @@ def link_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_cases(permits, RECORD_ID, "permit_number").withColumnRenamed("case_links", "case_permits")
 
 
+def recover_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which rows without an id are within two cells of an identified record, and which are real losses."""
+    matched = recover_ids(read_permits(spark, data_dir), RECORD_ID)
+    return matched.withColumnRenamed("recovered_id", "recovered_record_id")
+
+
 def permit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permits, cost and the median wait for issue, by district and filing year, from the clean values."""
     used = RULES.restricted_to(

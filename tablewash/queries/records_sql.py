@@ -58,3 +58,21 @@ SUMMARY_BY_DISTRICT_AND_YEAR = f"""
             AS median_days_to_issue
     FROM clean GROUP BY ALL
 """
+
+_CELLS = [name for name in COLUMNS if name != RECORD_ID]
+
+NEAREST_IDENTIFIED_ROWS = f"""
+    WITH orphans AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS orphan FROM (SELECT DISTINCT * FROM permits WHERE record_id IS NULL)
+    ),
+    nearest AS (
+        SELECT orphan, r.record_id AS id, {each(_CELLS, "(o.{0} IS DISTINCT FROM r.{0})::INT".format, " + ")} AS cells
+        FROM orphans o, {DISTINCT_RECORDS} r WHERE cells <= 2 QUALIFY cells = min(cells) OVER (PARTITION BY orphan)
+    )
+    SELECT {", ".join(_CELLS)}, differing_cells, coalesce(ids, 0) AS candidates,
+        CASE candidates WHEN 0 THEN 'lost' WHEN 1 THEN 'recovered' ELSE 'ambiguous' END AS verdict,
+        CASE WHEN ids = 1 THEN id END AS recovered_record_id
+    FROM orphans LEFT JOIN (
+        SELECT orphan, min(cells) AS differing_cells, count(DISTINCT id) AS ids, min(id) AS id FROM nearest GROUP BY 1
+    ) USING (orphan)
+"""

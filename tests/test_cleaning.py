@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewash import RuleError, Rules, audit, clean
 from tablewash.plans.audits import audit_by, changed_cells, removed_rows
@@ -175,3 +176,12 @@ def test_the_input_is_read_once(spark):
     table = spark.range(100).selectExpr("id", "nullif(id % 7, 0) AS size", "nullif(id % 3, 0) AS kind")
     with clean(table.mapInArrow(count_rows, table.schema), Rules(medians=["size"], modes=["kind"])) as result:
         assert result.rows.count() == len(result.rows.collect()) == rows_read.value == 100
+
+
+def test_numbers_are_read_after_repeats_are_judged_and_their_losses_are_reported(spark):
+    rows = [(3, "late", "$5"), (1, "early", "$5"), (2, "early", "TBD"), (4, "late", "7"), (5, "late", "Infinity")]
+    table = spark.createDataFrame(rows, "line int, file string, cost string")
+    cleaning = clean(table, Rules(medians=["cost"]), origin=["line", "file"], numbers=StructType.fromDDL("cost double"))
+    assert_rows(cleaning.rows, [(7.0, "early", 1), (7.0, "early", 2), (7.0, "late", 4), (7.0, "late", 5)])
+    assert cleaning.report.duplicates_removed == 1
+    assert cleaning.report.to_document()["number_conversion"]["non_numbers"] == {"cost": 3}

@@ -42,6 +42,7 @@ EXPECTED = {
     cleaning.order_columns: cleaning_sql.COLUMNS_IN_NAME_ORDER,
     cleaning.parse_dates: cleaning_sql.PARSED_DATES,
     cleaning.drop_null_rows: cleaning_sql.ROWS_WITH_REQUIRED_VALUES,
+    cleaning.standardize_values: cleaning_sql.STANDARD_SPELLINGS,
     fills.impute_constant: fills_sql.CONSTANT_FILLS,
     fills.impute_median: fills_sql.MEDIAN_FILLS,
     fills.impute_mode: fills_sql.MODE_FILLS,
@@ -63,6 +64,7 @@ EXPECTED = {
     records.record_conflicts: records_sql.RECORD_CONFLICTS,
     records.merge_record_versions: records_sql.MERGED_VERSIONS,
     records.link_records: records_sql.CASES,
+    records.recover_record_ids: records_sql.NEAREST_IDENTIFIED_ROWS,
     records.permit_summary: records_sql.SUMMARY_BY_DISTRICT_AND_YEAR,
     profiles.preview: profiles_sql.FIRST_ROWS,
     profiles.null_profile: profiles_sql.NULLS_BEFORE_AND_AFTER,
@@ -70,6 +72,8 @@ EXPECTED = {
     profiles.top_values: profiles_sql.TOP_VALUES,
     profiles.null_cooccurrence: profiles_sql.NULL_PAIRS,
     profiles.suggest_rules: profiles_sql.SUGGESTED_RULES,
+    profiles.column_dependencies: profiles_sql.COLUMN_DEPENDENCIES,
+    profiles.cost_outliers: profiles_sql.SUSPECT_COSTS,
     dates.date_format_census: dates_sql.LAYOUT_CENSUS,
     dates.date_error_shapes: dates_sql.ERROR_SHAPES,
     dates.ambiguous_dates: dates_sql.DAY_MONTH_EVIDENCE,
@@ -80,6 +84,7 @@ EXPECTED = {
     office_files.column_contract: office_files_sql.MISSING_COLUMNS,
     office_files.header_drift: office_files_sql.HEADER_CHANGES,
     office_files.unify_sources: office_files_sql.UNIFIED_ROWS,
+    office_files.clean_unified_job: office_files_sql.CLEAN_UNIFIED_ROWS,
     office_files.clean_source_files: office_files_sql.CLEAN_CELLS,
     office_files.audit_source_files: office_files_sql.FILE_AUDIT,
     deliveries.clean_updates_saved_fills: deliveries_sql.CLEAN_UPDATES,
