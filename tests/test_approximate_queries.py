@@ -2,11 +2,14 @@
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 
+from tablewash import JobConfig, RuleError, run_job
 from tablewash.permits import COLUMNS, MEASURES, RULES
 from tablewash.queries import audits, audits_sql, cleaning, csv_exports, fills, profiles
+from tablewash.queries.inputs import land_export
 from tablewash.queries.shared_sql import CLEAN_COLUMNS, CSV_PERMITS, cleaning_steps, filled, not_nan
 from tests.helpers import assert_matches_sql, assert_near_rank, assert_rows, run_sql
 
@@ -53,11 +56,19 @@ def test_inferred_types_give_the_same_clean_values(spark, sample_dir):
 
 
 @pytest.mark.parametrize("data_dir", ["awkward", "empty"], indirect=True)
-def test_inferring_types_loses_no_record(spark, data_dir):
-    ids = csv_exports.clean_csv_inferred(spark, data_dir).selectExpr("bigint(record_id)").distinct()
+def test_inferring_types_loses_no_record(spark, data_dir, tmp_path):
+    rules = replace(RULES, medians=[name for name in RULES.medians if name != "estimated_cost"])
+    result = run_job(spark, JobConfig(land_export(spark, data_dir), str(tmp_path / "clean"), rules))
+    ids = result.rows.selectExpr("bigint(record_id)").distinct()
     assert_matches_sql(ids, data_dir, f"SELECT DISTINCT record_id FROM {CSV_PERMITS} WHERE record_id IS NOT NULL")
 
 
+def test_an_inferred_cost_column_may_be_empty_but_may_not_hold_words(spark, empty_dir, awkward_dir):
+    assert csv_exports.clean_csv_inferred(spark, empty_dir).count() == 0
+    with pytest.raises(RuleError, match="estimated_cost has no median"):
+        csv_exports.clean_csv_inferred(spark, awkward_dir)
+
+
 @on_all_tables
 def test_approximate_median_fill(spark, data_dir):
     result = fills.impute_median_approx(spark, data_dir)
