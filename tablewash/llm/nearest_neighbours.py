@@ -1,6 +1,7 @@
 """Approximate largest-inner-product search over a table of vectors, with a sharded permutation index."""
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -160,12 +161,23 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole(vectors).flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def _without_spare_copies(shard: pa.Table, wanted: int) -> pa.Table:
+    """Of equal vectors, only the first ``wanted`` ids. The others lose every tie, and would crowd the shortlists."""
+    ids_by_vector, kept = defaultdict(set), []
+    for row, (vector, own_id) in enumerate(zip(_matrix(shard["vector"]), shard["id"].to_pylist())):
+        ids = ids_by_vector[vector.tobytes()]
+        if len(ids) < wanted and own_id not in ids:
+            ids.add(own_id)
+            kept.append(row)
+    return shard.take(kept)
+
+
 def _search_shard(
     queries: pa.Table, shard: pa.Table, pivot_count: int, neighbours: int, candidates: int, exclude_own: bool
 ) -> pa.Table:
     if not (queries and shard):
         return pa.table({"query_id": np.empty(0, np.int64), "id": np.empty(0, np.int64), "score": np.empty(0)})
-    shard = shard.sort_by("id")
+    shard = _without_spare_copies(shard.sort_by("id"), neighbours + 1)
     orders, query_orders = (from_blobs(side["order"], np.uint16)[0].reshape(len(side), -1) for side in (shard, queries))
     chosen = shortlist(InvertedFiles(orders, pivot_count), query_orders, candidates)
     ids, query_ids = shard["id"].to_numpy()[chosen], queries["id"].to_numpy()

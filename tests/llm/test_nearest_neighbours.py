@@ -61,6 +61,14 @@ def test_ties_among_more_copies_than_candidates_go_to_the_smallest_ids(spark, as
     assert_rows(index.search(vectors(spark, rows[1:3]), 5, candidates=8), brute_force(rows, [1, 2], 5))
 
 
+def test_copies_do_not_crowd_nearer_rows_out_of_the_shortlist(spark):
+    distinct = np.random.default_rng(2).normal(size=(40, 8))
+    distinct /= np.linalg.norm(distinct, axis=1, keepdims=True)
+    rows = list(enumerate(distinct.tolist() + [distinct[0].tolist()] * 1_000))
+    found = PermutationIndex.build(vectors(spark, rows), depth=3).search(vectors(spark, rows[:40]), 5, candidates=50)
+    assert_rows(found, brute_force(rows, range(40), 5))
+
+
 def test_unusable_rows_take_no_part_and_repeated_ones_count_once(spark):
     usable = [(1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, [-3e30, 1.0]), (4, [0.0, 1e-30])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [INF, 1.0], [1.0, 2.0, 3.0]]
