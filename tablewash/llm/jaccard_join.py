@@ -24,7 +24,7 @@ from tablewash.llm.shingles import PROFILES, Profiles, overlaps
 from tablewash.llm.tally import BLOCK_BYTES, Total, block_count, saturating_sum, tally
 from tablewash.llm.tasks import map_texts
 from tablewash.operators.linking import connected_components
-from tablewash.operators.skew import find_hot_keys, lookup_join
+from tablewash.operators.skew import HotKeys, find_hot_keys, lookup_join
 from tablewash.sources.scratch import Scratch, materialize, scratch_scope
 
 _SAME_SET = ["size", "digest", "digest_2"]
@@ -115,8 +115,8 @@ class JaccardJoin:
         """
         lists = self._lists(sets)
         stars = connected_components(self._verified(hub_pairs(lists), sets).select("node", "other"))
-        lists = materialize(_with_group(lists, stars, "node"), "grouped-lists")
-        starred = _with_group(sets, stars, "node")
+        lists = materialize(_with_group(lists, stars, "node", hot={}), "grouped-lists")
+        starred = _with_group(sets, stars, "node", hot={})
         bridges = self._verified(pairs_across_groups(lists, sets, self._ratio, self.subset_size), starred)
         merged = connected_components(bridges.select("group", "other_group"))
         return _with_group(starred, merged, "group")
@@ -172,7 +172,7 @@ def _with_set(profiles: DataFrame, sets: DataFrame) -> DataFrame:
     return lookup_join(profiles.select(*KEY, "id", *_SAME_SET), sets, _SAME_SET, "left")
 
 
-def _with_group(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
+def _with_group(rows: DataFrame, components: DataFrame, node: str, *, hot: HotKeys | None = None) -> DataFrame:
     """Set ``group`` to the component of the named column, or to its own value if it is in none."""
-    joined = lookup_join(rows, components.toDF(node, "component"), [node], "left", hot={} if node == "node" else None)
+    joined = lookup_join(rows, components.toDF(node, "component"), [node], "left", hot=hot)
     return joined.withColumn("group", F.coalesce("component", node)).drop("component")
