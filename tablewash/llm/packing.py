@@ -16,7 +16,7 @@ from tablewash.llm.bin_completion import assign, pack
 from tablewash.llm.tasks import map_texts, ship_package
 from tablewash.llm.token_ids import ID_TYPE, shared_encoder
 from tablewash.sources.files import read_text
-from tablewash.sources.scratch import materialize_counted
+from tablewash.sources.scratch import materialize, materialize_counted
 
 _ORDER = ["id", "piece", "length", "ids_crc32"]
 
@@ -38,7 +38,8 @@ def pack_documents(
 
     A document is its ids followed by ``end_id``. A longer one than ``capacity`` is cut into full pieces
     and a rest. The pieces are dealt by hash into shards, each a fair sample of all lengths, and every
-    shard is packed by :mod:`tablewash.llm.bin_completion`. That costs under one sequence per shard.
+    shard is packed by :mod:`tablewash.llm.bin_completion`. The emptiest sequence of each shard is
+    then opened again, and these rests are packed together.
 
     Args:
         tokenizer_path: A JSON file of the ``tokenizers`` library. It is broadcast.
@@ -71,21 +72,35 @@ def pack_documents(
 
 def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int, max_steps: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``id``, ``piece``, ``length`` and ``ids_crc32``."""
+    spark, schema = pieces.sparkSession, f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint, is_rest boolean"
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in _ORDER])
         lengths = shard["length"].to_pylist()
         numbers, offsets = assign(lengths, pack(lengths, capacity, max_steps))
-        sequence_ids = pa.array(shard["shard"].to_numpy() << 32 | numbers)
-        return shard.drop_columns("shard").append_column("sequence_id", sequence_ids).append_column("offset", [offsets])
-
-    ship_package(pieces.sparkSession)
-    pieces, count = materialize_counted(pieces, "pieces")
-    shard = F.pmod(F.xxhash64(*_ORDER), F.lit(max(math.ceil(count / shard_pieces), 1)))
-    # Packing is slow for its few bytes, so the shards must not be merged into one task as a small shuffle would be.
-    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = pieces.withColumn("shard", shard).repartition(tasks, "shard").groupBy("shard")
-    return shards.applyInArrow(pack_shard, f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint")
+        loads = np.bincount(numbers, lengths)
+        return (
+            shard.drop_columns("shard")
+            .append_column("sequence_id", [shard["shard"].to_numpy() << 32 | numbers])
+            .append_column("offset", [offsets])
+            .append_column("is_rest", [(numbers == loads.argmin()) & (loads.min() < capacity)])
+        )
+
+    def in_shards(rows: DataFrame, first_shard: int) -> tuple[DataFrame, int]:
+        rows, count = materialize_counted(rows, "pieces")
+        shards = max(math.ceil(count / shard_pieces), 1)
+        rows = rows.withColumn("shard", first_shard + F.pmod(F.xxhash64(*_ORDER), F.lit(shards)))
+        # Packing is slow for its few bytes, so the shards must not be merged into one task as a small shuffle would be.
+        tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartition(tasks, "shard").groupBy("shard").applyInArrow(pack_shard, schema), shards
+
+    ship_package(spark)
+    packed, shards = in_shards(pieces, first_shard=0)
+    if shards > 1:
+        packed = materialize(packed, "packed")
+        rests, _ = in_shards(packed.where("is_rest").select(*pieces.columns), first_shard=shards)
+        packed = packed.where("NOT is_rest").union(rests)
+    return packed.drop("is_rest")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tablewash.llm import queries
 from tablewash.llm.bin_completion import best_fit_decreasing, pack
-from tablewash.llm.packing import assemble_sequences, pack_documents
+from tablewash.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, read_rows, with_clashing_columns
 
 
@@ -89,6 +89,16 @@ def test_odd_rows_and_columns(spark, tokenizer_path, by_word):
     assert all(sequences[piece.sequence_id][piece.offset :][: piece.length] == piece.ids for piece in pieces)
 
 
+def test_the_rests_of_all_shards_are_packed_together(spark):
+    pieces = spark.range(3_000).selectExpr("id", "0 AS piece", "1 + pmod(hash(id), 40) AS length", "0L AS ids_crc32")
+    packed = pack_pieces(pieces, capacity=500, shard_pieces=300, max_steps=1_000)
+    loads = [load for _, load in packed.groupBy("sequence_id").sum("length").collect()]
+    assert packed.select("id").distinct().count() == packed.count() == 3_000
+    assert max(loads) <= 500
+    # Left alone, each of the ten shards would waste about half a sequence.
+    assert len(loads) <= math.ceil(sum(loads) / 500) + 1
+
+
 def test_empty_table(spark, tokenizer_path):
     assert pack_documents(documents(spark, []), tokenizer_path, end_id=1).collect() == []
 
