@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.cells import column
 from tablewash.llm.arrays import from_blobs, to_blobs, whole
-from tablewash.llm.permutations import InvertedFiles, inner_products, nearest_pivots, shortlist, unit_length
+from tablewash.llm.permutations import InvertedFiles, inner_products, nearest_pivots, shortlist, spread_pivots
 from tablewash.llm.tasks import ship_package
 from tablewash.sources.memory import small_frame
 from tablewash.sources.scratch import materialize, materialize_counted
 
 _NORM_CLASS_RATIO = 1.2
 _MAX_PIVOTS = 1 << 16
+_SAMPLE_PER_PIVOT = 4
 _SHARDS_PER_MERGE = 1_024
 
 
@@ -52,7 +53,7 @@ class PermutationIndex:
         """Index every usable row.
 
         Args:
-            pivots: The size of the sample, chosen by the hash of the id, whose directions become the pivots.
+            pivots: How many to pick from a sample four times as large, which is chosen by the hash of the id.
             depth: How many nearest pivots represent a vector.
             shard_rows: The rows in a shard. An order of pivots tells only a direction, so a shard takes
                 vectors of about one length, among which direction decides the inner product.
@@ -64,8 +65,8 @@ class PermutationIndex:
         if usual is None:
             return cls(rows, np.empty((0, 0)), 0, 0)
         rows = rows.where(F.size("vector") == usual["size"])
-        sample = rows.orderBy(F.xxhash64("id")).limit(pivots).toArrow()
-        directions = np.unique(unit_length(_matrix(sample["vector"])), axis=0)
+        sample = rows.orderBy(F.xxhash64("id")).limit(_SAMPLE_PER_PIVOT * pivots).toArrow()
+        directions = spread_pivots(_matrix(sample["vector"]), pivots)
         depth = min(depth, len(directions))
 
         sizes = sorted(rows.groupBy(_norm_class()).count().collect())

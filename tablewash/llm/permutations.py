@@ -13,6 +13,20 @@ from tablewash.llm.arrays import offsets_of
 _CELLS_AT_A_TIME = 1 << 21
 
 
+def spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` of the sample's directions, each the farthest from those before it.
+
+    Taken as they come, many pivots could be near copies of one vector, and fill the orders of all that lies near it.
+    """
+    directions = np.unique(unit_length(sample), axis=0)
+    closeness, chosen = np.full(len(directions), -np.inf), []
+    for _ in range(min(count, len(directions))):
+        chosen.append(int(closeness.argmin()))
+        closeness = np.maximum(closeness, directions @ directions[chosen[-1]])
+        closeness[chosen[-1]] = np.inf
+    return directions[chosen]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
     """For each vector, the numbers of the ``depth`` pivots with the largest inner product, largest first."""
     orders = np.empty((len(vectors), depth), np.uint16)

@@ -5,7 +5,7 @@ import pytest
 
 from tablewash.llm import queries
 from tablewash.llm.nearest_neighbours import PermutationIndex
-from tablewash.llm.permutations import InvertedFiles
+from tablewash.llm.permutations import InvertedFiles, spread_pivots
 from tablewash.sources.memory import small_frame
 from tests.helpers import assert_rows
 from tests.llm.corpora import read_rows, with_clashing_columns
@@ -39,6 +39,14 @@ def test_inverted_files_give_the_footrule_distance():
     assert np.array_equal(InvertedFiles(orders, 12).footrule(orders[:4]), expected)
 
 
+def test_near_copies_give_at_most_one_pivot():
+    rng = np.random.default_rng(3)
+    sample = np.vstack([1 + 0.01 * rng.normal(size=(100, 16)), rng.normal(size=(200, 16))])
+    pivots = spread_pivots(sample, 75)
+    assert len(pivots) == 75
+    assert (pivots @ np.full(16, 0.25) > 0.99).sum() <= 1
+
+
 @pytest.mark.parametrize("spread", [0.0, 0.15], ids=["unit length", "mixed lengths"])
 def test_recall_on_full_shards_of_unclustered_vectors(spark, spread):
     rng = np.random.default_rng(1)
