@@ -15,7 +15,7 @@ def bigram_sketches(lines: list[str]) -> np.ndarray:
     return parity_sketches(owners, classes, len(lines), bits=256)
 
 
-def may_be_within(sketches: np.ndarray, others: np.ndarray, limit: int) -> np.ndarray:
+def may_be_within(sketches: np.ndarray, others: np.ndarray, limit: int | np.ndarray) -> np.ndarray:
     """False for the pairs of sketches that prove a greater distance. An edit flips at most four bits."""
     return np.bitwise_count(sketches ^ others).sum(axis=1) <= 4 * limit
 

@@ -1,13 +1,14 @@
 """Removing lines that repeat an earlier line of the corpus exactly or within a few edits.
 
 Exact repeats are settled first, by digest. The distinct lines then go through a segment-partition
-join (Li, Deng, Wang and Feng, "Pass-Join", 2011). A line is cut into ``max_edits + 1`` segments,
-of which that many edits leave one intact. The segments are indexed by their line's length and their
+join (Li, Deng, Wang and Feng, "Pass-Join", 2011). A line is cut into one segment more than it is
+allowed edits, so that one stays intact. The segments are indexed by their line's length and their
 own number, and every line probes the indexes of the lengths just below its own with the few
 substrings that could be such a segment. Only lines that hit or are hit travel on to be verified.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -52,8 +53,10 @@ def remove_repeated_lines(
     Lines are judged against the input, whether or not the earlier line itself stays.
 
     Args:
-        min_chars: Shorter lines, like blank ones, always stay: a closing brace is not boilerplate.
-        min_near_chars: Edits are only allowed between lines that are both at least this long.
+        min_chars: Shorter lines without a letter or digit always stay, like blank ones: a closing brace is
+            not boilerplate. A line with a letter or digit takes part however short it is.
+        min_near_chars: The length from which all ``max_edits`` are allowed. Below it, two lines get the shorter
+            one's share of them, rounded down: by default one edit per ten characters, so "Yes." is not "No.".
         block_bytes: How much text a task holds at a time; it needs about thirty times that in memory.
         tile_lines: A longer index list is verified in tiles of this many lines a side, by several tasks.
 
@@ -66,23 +69,34 @@ def remove_repeated_lines(
     """
     if not 0 <= max_edits < min_near_chars or min_chars > min_near_chars:
         raise ValueError("min_near_chars must exceed max_edits and be at least min_chars")
-    texts = keyed_texts(docs, id_column, text_column)
+    texts, budget = keyed_texts(docs, id_column, text_column), _EditBudget(max_edits, min_near_chars)
     with Scratch(docs.sparkSession, "lines") as scratch:
         repeats = scratch.store(_by_document(_exact_repeats(scratch, texts, min_chars), "exact"))
         blocks = block_count(texts, texts.select(text_bytes()).first()[0], block_bytes)
-        segments = partial(_Segments, max_edits=max_edits, min_chars=min_near_chars, tile_lines=tile_lines)
+        segments = partial(_Segments, budget=budget, min_chars=min_chars, tile_lines=tile_lines)
         entries = tally(texts.unionByName(repeats, True), blocks, segments, _SEGMENTS_AND_PROBES, _ENTRIES)
         tiles = entries.repartition("tile").sortWithinPartitions("tile")
-        near = _by_document(tiles.mapInArrow(partial(_verify_tiles, max_edits=max_edits), _PLACES), "near")
+        near = _by_document(tiles.mapInArrow(partial(_verify_tiles, budget=budget), _PLACES), "near")
         removals = materialize(repeats.join(near, KEY, "full"), "removed-lines")
     return with_findings(docs, removals, id_column, text_column, partial(_without_lines, text_column))
 
 
+@dataclass(frozen=True)
+class _EditBudget:
+    """How many edits may lie between a line and a near repeat of it that is at least as long."""
+
+    max_edits: int
+    full_chars: int
+
+    def edits(self, lengths: np.ndarray) -> np.ndarray:
+        return np.clip(lengths * self.max_edits // self.full_chars, 0, self.max_edits)
+
+
 def _exact_repeats(scratch: Scratch, texts: DataFrame, min_chars: int) -> DataFrame:
     """The places of the lines whose 128-bit digest also has an earlier place."""
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), "line") for seed in (1, 2)}
-    eligible = (F.length("line") >= min_chars) & has_word(F.col("line"))
+    eligible = ((F.length("line") >= min_chars) & has_word(F.col("line"))) | F.col("line").rlike(r"[\p{L}\p{N}]")
     digests = scratch.store(lines.where(eligible).withColumns(digest).drop("line"))
     firsts = digests.groupBy(*digest).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
     joined = lookup_join(digests, firsts.where(F.col("copies") > 1), list(digest))
@@ -129,19 +143,21 @@ def probe_plan(max_edits: int) -> np.ndarray:
 class _Segments(Block):
     """The segments and probes of a block's lines, but for the exact repeats, which come as rows without text."""
 
-    def __init__(self, documents: pa.Table, max_edits: int, min_chars: int, tile_lines: int) -> None:
+    def __init__(self, documents: pa.Table, budget: _EditBudget, min_chars: int, tile_lines: int) -> None:
         self._tile_lines = tile_lines
         self._places, self._lines = _first_occurrences(documents, min_chars)
         lengths = np.fromiter(map(len, self._lines), np.int64, len(self._lines))
-        longer_by, segment, shift = probe_plan(max_edits).T
-        indexed_length = lengths[:, None] - longer_by
-        self._owners, probes = np.nonzero(indexed_length >= min_chars)
-        indexed_length, segment = indexed_length[self._owners, probes], segment[probes]
+        plans = [np.insert(probe_plan(edits), 0, edits, axis=1) for edits in range(budget.max_edits + 1)]
+        edits, longer_by, segment, shift = np.concatenate(plans).T
+        # Each index is probed by the plan for its own length. Without edits, the digests have left nothing to find.
+        allowed = budget.edits(lengths[:, None] - np.arange(budget.max_edits + 1))
+        self._owners, probes = np.nonzero((allowed[:, longer_by] == edits) & (edits > 0))
+        indexed_length, segment = lengths[self._owners] - longer_by[probes], segment[probes]
 
         base = offsets_of(lengths)[self._owners] + shift[probes]
-        starts, ends = (base + indexed_length * edge // (max_edits + 1) for edge in (segment, segment + 1))
+        starts, ends = (base + indexed_length * edge // (edits + 1)[probes] for edge in (segment, segment + 1))
         content = _substring_hashes(code_points("".join(self._lines)), starts, ends)
-        self.keys = mix(content + mix(indexed_length * (max_edits + 1) + segment))
+        self.keys = mix(content + mix(indexed_length * (budget.max_edits + 1) + segment))
         self.values = np.ones((len(probes), 2), np.uint32)
         self.values[:, 0] = ((longer_by == 0) & (shift == 0))[probes]
 
@@ -174,7 +190,8 @@ def _first_occurrences(documents: pa.Table, min_chars: int) -> tuple[np.ndarray,
         (*key, number): line
         for key, text in zip(keys, strings(documents["text"]))
         for number, line in enumerate(text.split("\n"))
-        if len(line) >= min_chars and number not in repeats.get(key, ()) and line.strip(_WHITE_SPACE)
+        if number not in repeats.get(key, ())
+        and ((len(line) >= min_chars and line.strip(_WHITE_SPACE)) or any(map(str.isalnum, line)))
     }
     return np.array(list(lines), np.int64).reshape(-1, len(_PLACE)), list(lines.values())
 
@@ -194,21 +211,24 @@ def _place_columns(places: np.ndarray) -> dict[str, np.ndarray]:
     return {"rank": places[:, 0], "variant": places[:, 1], "line_no": places[:, 2].astype(np.int32)}
 
 
-def _verify_tiles(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
+def _verify_tiles(batches: Iterator[pa.RecordBatch], budget: _EditBudget) -> Iterator[pa.RecordBatch]:
     """The places of the lines that are close to an earlier line of one of their tiles. One such line is enough."""
     for entries in whole_groups(batches, "tile"):
         places = np.column_stack([entries[name].to_numpy() for name in _PLACE])
         places, firsts, numbers = np.unique(places, axis=0, return_index=True, return_inverse=True)
         lines = strings(entries["line"].take(firsts))
-        slices = bounded_slices(np.array([len(line) for line in lines]), SLICE_BYTES)
+        lengths = np.array([len(line) for line in lines])
+        slices, edits = bounded_slices(lengths, SLICE_BYTES), budget.edits(lengths)
         sketches = np.concatenate([bigram_sketches(lines[start:end]) for start, end in slices])
         removed: set[int] = set()
         for probing, indexed in _tile_pairs(entries["tile"].to_numpy(), entries["role"].to_numpy()):
             one, other = numbers[probing], numbers[indexed]
-            close = (one != other) & may_be_within(sketches[one], sketches[other], max_edits)
+            close = (one != other) & may_be_within(sketches[one], sketches[other], edits[other])
             for pair in np.unique((np.maximum(one, other) * len(lines) + np.minimum(one, other))[close]).tolist():
                 later, earlier = divmod(pair, len(lines))
-                if later not in removed and is_within(lines[later], lines[earlier], max_edits):
+                if later in removed:
+                    continue
+                if is_within(lines[later], lines[earlier], int(min(edits[later], edits[earlier]))):
                     removed.add(later)
         yield pa.record_batch(_place_columns(places[sorted(removed)]))
 

@@ -103,7 +103,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its text without the lines that are within three edits of an earlier one, and their number."""
+    """Per document: its text without the lines that repeat or nearly repeat an earlier one, and their number."""
     return remove_repeated_lines(_texts(spark, data_dir))
 
 

@@ -20,17 +20,20 @@ def distance(one, other):
 
 
 def brute_force(rows, max_edits, min_chars, min_near_chars):
+    def is_near(one, other):
+        edits = min(max_edits, min(len(one), len(other)) * max_edits // min_near_chars)
+        return abs(len(one) - len(other)) <= edits >= distance(one, other)
+
     seen = set()
     for doc_id, text in sorted(rows):
         lines, kept, exact, near = text.split("\n") if text else [], [], 0, 0
         for line in lines:
-            rivals = (other for other in seen if min(len(line), len(other)) >= min_near_chars)
-            if len(line) < min_chars or not words_of(line):
+            if (len(line) < min_chars and not any(map(str.isalnum, line))) or not words_of(line):
                 kept.append(line)
                 continue
             if line in seen:
                 exact += 1
-            elif any(abs(len(line) - len(other)) <= max_edits >= distance(line, other) for other in rivals):
+            elif any(is_near(line, other) for other in seen):
                 near += 1
             else:
                 kept.append(line)
@@ -67,6 +70,21 @@ def test_equals_brute_force(spark, as_if_large, configure, monkeypatch, max_edit
     assert_rows(result, brute_force(rows, **options))
 
 
+def test_repeats_with_a_letter_or_digit_go_however_short(spark):
+    text = "Menu\n7\né\n}\n\n});\n------------"
+    result = remove_repeated_lines(documents(spark, [(1, text), (2, text)]))
+    assert_rows(result, [(1, text, 7, 0, 0), (2, "}\n\n});", 7, 4, 0)])
+
+
+def test_the_edits_allowed_shrink_with_the_shorter_line(spark):
+    # The lines and their misspellings are made up for the test.
+    first = "Read more\nShare this\nSign up for our news\nAll rights belong to the owner"
+    near = "Share this!\nSign up for our mews!\nAll lights belong to the ownrs"
+    apart = "Read mores\nShore that\nSign op fir our new"
+    result = remove_repeated_lines(documents(spark, [(1, first), (2, near), (3, apart)]))
+    assert_rows(result, [(1, first, 4, 0, 0), (2, "", 3, 0, 3), (3, apart, 3, 0, 0)])
+
+
 def test_odd_rows_and_columns(spark):
     rng = random.Random(0)
     line, long_line = prose(rng, 10), prose(rng, 100_000)
