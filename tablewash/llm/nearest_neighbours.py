@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.cells import column
 from tablewash.llm.arrays import from_blobs, to_blobs, whole
-from tablewash.llm.permutations import InvertedFiles, inner_products, nearest_pivots, shortlist, spread_pivots
+from tablewash.llm.permutations import (
+    InvertedFiles,
+    contenders,
+    inner_products,
+    is_crowded,
+    nearest_pivots,
+    row_slices,
+    shortlist,
+    spread_pivots,
+)
 from tablewash.llm.tasks import ship_package
 from tablewash.sources.memory import small_frame
 from tablewash.sources.scratch import materialize, materialize_counted
@@ -91,8 +100,9 @@ class PermutationIndex:
     ) -> DataFrame:
         """Each query's nearest rows by inner product, or all rows if there are fewer.
 
-        Every block of queries visits every shard. There the ``candidates`` rows of least footrule distance
-        are scored exactly, in double precision, and the best of all shards are merged in two levels.
+        Every block of queries visits every shard. There every row of a dense group is scored exactly, in double
+        precision. So are, of the other rows, the ``candidates`` of least footrule distance and all that are
+        nearly as close. The best of all shards are merged in two levels.
 
         Returns:
             ``query_id``, ``rank`` (from 1), the neighbour's id and its ``score``. Ties go to the smaller id.
@@ -180,16 +190,27 @@ def _search_shard(
         return pa.table({"query_id": np.empty(0, np.int64), "id": np.empty(0, np.int64), "score": np.empty(0)})
     shard = _without_spare_copies(shard.sort_by("id"), neighbours + 1)
     orders, query_orders = (from_blobs(side["order"], np.uint16)[0].reshape(len(side), -1) for side in (shard, queries))
-    chosen = shortlist(InvertedFiles(orders, pivot_count), query_orders, candidates)
-    ids, query_ids = shard["id"].to_numpy()[chosen], queries["id"].to_numpy()
-    scores = inner_products(_matrix(queries["vector"]), _matrix(shard["vector"]), chosen)
-
-    # Candidates are in order of id, so rows that share one are adjacent: the first takes the best score.
-    is_wanted = np.diff(ids, axis=1, prepend=ids[:, :1] - 1) != 0
-    scores[is_wanted] = np.maximum.reduceat(scores.ravel(), np.flatnonzero(is_wanted))
-    if exclude_own:
-        is_wanted &= ids != query_ids[:, None]
-    best = np.lexsort((-scores, ~is_wanted))[:, :neighbours]
-    rows, ranks = np.nonzero(np.take_along_axis(is_wanted, best, 1))
-    places = rows, best[rows, ranks]
-    return pa.table({"query_id": query_ids[rows], "id": ids[places], "score": scores[places]})
+    vectors, query_vectors = _matrix(shard["vector"]), _matrix(queries["vector"])
+    ids, query_ids = shard["id"].to_numpy(), queries["id"].to_numpy()
+    crowded = is_crowded(orders, pivot_count)
+    files, crowd = InvertedFiles(orders[~crowded], pivot_count), vectors[crowded]
+
+    best = []
+    for rows in row_slices(len(queries), len(shard)):
+        chosen = np.empty((len(query_ids[rows]), len(shard)), bool)
+        chosen[:, ~crowded] = shortlist(files, query_orders[rows], candidates)
+        chosen[:, crowded] = contenders(query_vectors[rows], crowd, ids[crowded], neighbours + 1)
+        if exclude_own:
+            chosen &= ids != query_ids[rows, None]
+        asking, found = np.nonzero(chosen)
+        scores = inner_products(query_vectors[rows], vectors, asking, found)
+        best.append(_best_pairs(query_ids[rows], asking, ids[found], scores, neighbours))
+    return pa.concat_tables(best)
+
+
+def _best_pairs(query_ids: np.ndarray, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) -> pa.Table:
+    """Each query's best ids. The pairs are in order of query and id, so rows that share an id are adjacent."""
+    firsts = np.flatnonzero(np.diff(asking, prepend=-1) | np.diff(ids, prepend=0))
+    asking, ids, scores = asking[firsts], ids[firsts], np.maximum.reduceat(scores, firsts)
+    best = np.lexsort((-scores, asking))[np.arange(len(asking)) - np.searchsorted(asking, asking) < count]
+    return pa.table({"query_id": query_ids[asking[best]], "id": ids[best], "score": scores[best]})

@@ -11,6 +11,7 @@ import numpy as np
 from tablewash.llm.arrays import offsets_of
 
 _CELLS_AT_A_TIME = 1 << 21
+_CROWDING = 4
 
 
 def spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
@@ -30,7 +31,7 @@ def spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
     """For each vector, the numbers of the ``depth`` pivots with the largest inner product, largest first."""
     orders = np.empty((len(vectors), depth), np.uint16)
-    for rows in _row_slices(len(vectors), len(pivots)):
+    for rows in row_slices(len(vectors), len(pivots)):
         distances = -(unit_length(vectors[rows]) @ pivots.T)
         nearest = np.argpartition(distances, depth - 1, axis=1)[:, :depth]
         orders[rows] = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1)
@@ -66,23 +67,52 @@ class InvertedFiles:
         return distances
 
 
+def is_crowded(orders: np.ndarray, pivot_count: int) -> np.ndarray:
+    """Whether each row lies in a dense group: its nearest pivot is that of several times a fair share of the rows.
+
+    Orders hardly differ within such a group, and do not show the lengths, so they cannot rank its rows.
+    """
+    return np.bincount(orders[:, 0])[orders[:, 0]] > _CROWDING * max(len(orders) / pivot_count, 1)
+
+
 def shortlist(files: InvertedFiles, query_orders: np.ndarray, size: int) -> np.ndarray:
-    """For each query, the ``size`` rows of least footrule distance, with ties going to earlier rows, in row order."""
-    chosen = np.empty((len(query_orders), min(size, files.rows)), np.int64)
-    for queries in _row_slices(len(query_orders), files.rows):
-        ranked = files.footrule(query_orders[queries]).astype(np.int64) * files.rows + np.arange(files.rows)
-        chosen[queries] = np.partition(ranked, chosen.shape[1] - 1, axis=1)[:, : chosen.shape[1]] % files.rows
-    return np.sort(chosen, axis=1)
-
-
-def inner_products(queries: np.ndarray, vectors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """The exact score of each query's candidates. Equal vectors get equal scores, wherever they lie."""
-    scores = np.empty(candidates.shape)
-    for rows in _row_slices(len(queries), 16 * candidates.shape[1] * vectors.shape[1]):
-        scores[rows] = (vectors[candidates[rows]] * queries[rows, None]).sum(axis=2)
+    """For each query, a mask of the ``size`` rows of least footrule distance and all within a margin of the last.
+
+    The margin is a quarter of the way to the greatest distance. So it is narrow where the cut falls among rows
+    that have little in common with the query, and wide where it falls among close ones. It never parts a tie.
+    """
+    distances = files.footrule(query_orders)
+    if files.rows <= size:
+        return np.ones(distances.shape, bool)
+    cuts = np.partition(distances, size - 1, axis=1)[:, size - 1, None]
+    return distances <= cuts + (files.depth * (files.depth + 1) - cuts) // 4
+
+
+def contenders(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """For each query, a mask of the rows that can give one of the ``count`` best ids its score. The ids are sorted.
+
+    One matrix product scores all rows. Its rounding depends on a row's place, so what lies within that error stays.
+    """
+    firsts = np.unique(ids, return_index=True)[1]
+    if len(firsts) <= count:
+        return np.ones((len(queries), len(vectors)), bool)
+    scores = queries @ vectors.T
+    cuts = np.partition(np.maximum.reduceat(scores, firsts, axis=1), -count, axis=1)[:, -count]
+    errors = 4 * vectors.shape[1] * np.finfo(float).eps * (np.abs(queries) @ np.abs(vectors).max(axis=0))
+    return ~(scores < (cuts - errors)[:, None])
+
+
+def inner_products(queries: np.ndarray, vectors: np.ndarray, asking: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """The exact score of each pair of a query and a row. Equal vectors get equal scores, wherever they lie."""
+    scores = np.empty(len(found))
+    for pairs in row_slices(len(found), 64 * vectors.shape[1]):
+        products = vectors.take(found[pairs], axis=0)
+        products *= queries.take(asking[pairs], axis=0)
+        scores[pairs] = products.sum(axis=1)
     return scores
 
 
-def _row_slices(rows: int, cells_per_row: int) -> Iterator[slice]:
+def row_slices(rows: int, cells_per_row: int) -> Iterator[slice]:
+    """Consecutive runs of the rows, each of a bounded number of cells."""
     step = max(_CELLS_AT_A_TIME // cells_per_row, 1)
     return (slice(start, start + step) for start in range(0, rows, step))

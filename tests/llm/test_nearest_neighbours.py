@@ -63,6 +63,18 @@ def test_recall_on_full_shards_of_unclustered_vectors(spark, spread):
     assert all(len(each) == 20 and each == sorted(each, reverse=True) for each in scores.values())
 
 
+@pytest.mark.parametrize("noise", [0.01, 0.3])
+def test_recall_when_a_third_of_the_rows_are_near_copies(spark, noise):
+    rng = np.random.default_rng(4)
+    matrix = rng.normal(size=(8_000, 64))
+    matrix[::3] = rng.normal(size=64) + noise * matrix[::3]
+    matrix *= rng.uniform(0.95, 1.05, size=(8_000, 1)) / np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = list(enumerate(matrix.tolist()))
+    found = PermutationIndex.build(vectors(spark, rows)).search(vectors(spark, rows[:120]), 20).collect()
+    assert recall(found, brute_force(rows, range(0, 120, 3), 20)) >= 0.99
+    assert recall(found, brute_force(rows, range(1, 120, 3), 20)) >= 0.9
+
+
 def test_ties_among_more_copies_than_candidates_go_to_the_smallest_ids(spark, as_if_large):
     rows = [(number, [1.0, 0.1] if number % 3 else [-1.0, number / 900]) for number in range(300)]
     index = PermutationIndex.build(vectors(spark, rows), shard_rows=100)
