@@ -6,13 +6,14 @@ form a lattice, and the Viterbi algorithm finds the path that is cheapest under
 character language model together. Everywhere else the lattice has one path, so the text is copied.
 """
 
+import re
 from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
 
 from tablewash.llm.arrays import code_points, offsets_of, runs
-from tablewash.llm.character_model import BOUNDARY, SYMBOLS, CharacterModel, next_context, symbols_of
+from tablewash.llm.character_model import BOUNDARY, CONTEXTS, ORDER, SYMBOLS, CharacterModel, next_context, symbols_of
 
 # The letters that a digit or sign is commonly written for.
 LOOK_ALIKES = {
@@ -25,22 +26,29 @@ MASKED = "aeiou"
 
 # The channel's costs, in nats. A stray sign is a look-alike within a word that means only itself.
 _SUBSTITUTION, _INSERTION, _REPETITION, _MASKING, _STRAY_SIGN = 1.0, 0.5, 3.0, 3.0, 3.0
+# A gap beside a fragment of several characters is mostly a real one, so closing it costs this much more.
+_SPLITTING = 6.0
+# So is a doubled letter: a word with no other sign of a disguise pays this, once, to be read differently.
+_DOUBLING = 3.0
 _MIN_SPACED_LETTERS = 3
 _MAX_SEPARATOR_CHARS = 3
+# An asterisk belongs to its word, as it may hide a letter.
+_GAP = re.compile(f"([{re.escape(SEPARATORS.replace('*', ''))}]+)")
+_TRIPLED = re.compile(r"(.)\1\1")
 
 
 class Deobfuscator:
     """Restores batches of texts, remembering the stretches that it has already decoded."""
 
     def __init__(self, model: CharacterModel) -> None:
-        self._costs = memoryview(model.costs)
+        self._model, self._costs = model, memoryview(model.costs)
         self._decode = lru_cache(maxsize=1 << 16)(self._cheapest_reading)
 
     def restore(self, texts: list[str]) -> list[str]:
         """The texts in lower case, with every suspect stretch replaced by its most likely reading."""
         restored = [text.lower() for text in texts]
         joined, offsets = "\n".join(restored), offsets_of(np.array([len(text) + 1 for text in restored], np.int64))
-        stretches = _suspect_stretches(code_points(joined))
+        stretches = _suspect_stretches(code_points(joined), self._model)
         owners = np.searchsorted(offsets, stretches[:, 0], "right") - 1
         for owner, found in groupby(zip(owners.tolist(), stretches.tolist()), key=lambda entry: entry[0]):
             parts, copied_to = [], offsets[owner]
@@ -52,10 +60,11 @@ class Deobfuscator:
 
     def _cheapest_reading(self, stretch: str) -> str:
         """Viterbi: keep, for each context of the model, the cheapest path into it as ``(cost, reading, earlier)``."""
-        paths = {0: (0.0, "", None)}
+        paths, splits, place = {0: (0.0, "", None)}, _splits(stretch), 0
         for character, run in groupby(stretch + "\n"):
             extended: dict[int, tuple] = {}
-            for reading, symbols, channel_cost in _readings(character, sum(1 for _ in run)):
+            times = sum(1 for _ in run)
+            for reading, symbols, channel_cost in _readings(character, times, place in splits):
                 for context, path in paths.items():
                     cost = path[0] + channel_cost
                     for symbol in symbols:
@@ -64,17 +73,36 @@ class Deobfuscator:
                             context = next_context(context, symbol)
                     if context not in extended or cost < extended[context][0]:
                         extended[context] = cost, reading, path
-            paths = extended
+            paths, place = extended, place + times
 
+        if stretch.isalpha() and not _TRIPLED.search(stretch) and self._word_cost(stretch) <= paths[0][0] + _DOUBLING:
+            return stretch
         readings, path = [], paths[0][2]
         while path:
             _, reading, path = path
             readings.append(reading)
         return "".join(reversed(readings))
 
+    def _word_cost(self, word: str) -> float:
+        cost, context = 0.0, 0
+        for symbol in symbols_of(code_points(word + "\n")).tolist():
+            cost += self._costs[context * SYMBOLS + symbol]
+            context = next_context(context, symbol)
+        return cost
+
+
+def _splits(stretch: str) -> set[int]:
+    """The places at which the stretch's gaps begin, but for those between two single characters."""
+    parts, places, place = _GAP.split(stretch), set(), 0
+    for before, gap, after in zip(parts[::2], parts[1::2], parts[2::2]):
+        if len(before) > 1 or len(after) > 1:
+            places.add(place + len(before))
+        place += len(before) + len(gap)
+    return places
+
 
 @lru_cache(maxsize=1 << 12)
-def _readings(character: str, times: int) -> list[tuple[str, list[int], float]]:
+def _readings(character: str, times: int, is_split: bool) -> list[tuple[str, list[int], float]]:
     """What a run of one character may stand for: the text, its symbols and the channel's cost."""
     options = {character * times: _STRAY_SIGN * min(times, 2) if character in LOOK_ALIKES else 0.0}
     letters = {character: 0.0} if character.isalpha() else dict.fromkeys(LOOK_ALIKES.get(character, ""), _SUBSTITUTION)
@@ -84,17 +112,18 @@ def _readings(character: str, times: int) -> list[tuple[str, list[int], float]]:
         for copies in range(1, min(times, 2) + 1):
             options[letter * copies] = cost + _REPETITION * (copies < times)
     if character in SEPARATORS:
-        options[""] = _INSERTION
+        options[""] = _INSERTION + _SPLITTING * is_split
     return [(text, symbols_of(code_points(text)).tolist(), cost) for text, cost in options.items()]
 
 
-def _suspect_stretches(codes: np.ndarray) -> np.ndarray:
+def _suspect_stretches(codes: np.ndarray, model: CharacterModel) -> np.ndarray:
     """The start and end of each stretch that may be a disguised word, in order.
 
-    These are words that mix letters with look-alikes, words with a letter three times in a row, and
-    three or more single characters with separators between them.
+    These are words that mix letters with look-alikes, words with a repeated letter, three or more single
+    characters with separators between them, and fragments of any length that read better as one word.
     """
-    is_letter = symbols_of(codes) != BOUNDARY
+    symbols = symbols_of(codes)
+    is_letter = symbols != BOUNDARY
     is_sign = _is_among(codes, "".join(LOOK_ALIKES) + "*")
     in_word = is_letter | is_sign & ~_is_among(codes, "!*")
     # At the end of a word these two are punctuation.
@@ -104,20 +133,60 @@ def _suspect_stretches(codes: np.ndarray) -> np.ndarray:
         return np.empty((0, 2), np.int64)
 
     is_odd = in_word & is_sign
-    is_odd[2:] |= is_letter[2:] & (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2])
+    is_repeat = is_letter & np.append(False, codes[1:] == codes[:-1])
+    is_odd[1:] |= is_repeat[1:] & is_repeat[:-1]
     is_suspect = np.logical_or.reduceat(is_odd, starts) & np.logical_or.reduceat(is_letter, starts)
+    # Undoubled, words like "too" and "off" would be shorter than any stem, and turn into other words.
+    is_suspect |= np.logical_or.reduceat(is_repeat, starts) & (ends - starts > 3)
 
-    is_single = ends - starts == 1
-    is_close = (starts[1:] - ends[:-1] <= _MAX_SEPARATOR_CHARS) & is_single[:-1] & is_single[1:]
-    close = np.flatnonzero(is_close)
+    is_gap, is_separator = starts[1:] - ends[:-1] <= _MAX_SEPARATOR_CHARS, _is_among(codes, SEPARATORS)
     for step in range(_MAX_SEPARATOR_CHARS):
-        is_close[close] &= _is_among(codes[np.minimum(ends[close] + step, starts[close + 1] - 1)], SEPARATORS)
-    for first, last in zip(*runs(is_close)):
+        is_gap &= is_separator[np.minimum(ends[:-1] + step, starts[1:] - 1)]
+    savings = _joining_savings(symbols[in_word], ends - starts, is_gap, model)
+    is_linked = is_gap & (savings > _INSERTION + _SPLITTING)
+    is_single = ends - starts == 1
+    for first, last in zip(*runs(is_gap & is_single[:-1] & is_single[1:])):
         if last - first + 1 >= _MIN_SPACED_LETTERS and is_letter[starts[first : last + 1]].any():
-            is_suspect[first], ends[first] = True, ends[last]
+            is_linked[first:last] = True
+    firsts, lasts = runs(is_linked)
+    is_suspect[1:] &= ~is_linked
+    is_suspect[firsts], ends[firsts] = True, ends[lasts]
     return np.column_stack([starts[is_suspect], ends[is_suspect]])
 
 
+def _joining_savings(symbols: np.ndarray, lengths: np.ndarray, is_gap: np.ndarray, model: CharacterModel) -> np.ndarray:
+    """The most that the model saves if a fragment and the next are one word. ``symbols`` has them end to end.
+
+    Only the three symbols on either side matter. A shorter fragment may itself be joined to its other
+    neighbour, so each place within that reach at which the word could begin or end is tried.
+    """
+    reach = ORDER - 1
+    symbols, edges = np.pad(symbols, reach).astype(np.int32), offsets_of(lengths) + reach
+    may_part, may_join = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
+    may_part[edges], may_join[edges] = True, np.pad(is_gap, 1)
+    may_join[1:] &= (symbols[1:] != BOUNDARY) & (symbols[:-1] != BOUNDARY)
+    may_part |= ~may_join
+    edges = edges[1:-1]
+
+    savings, contexts, is_open = np.zeros(len(edges), np.float32), np.zeros(len(edges), np.int32), may_join[edges]
+    for behind in range(1, reach + 1):
+        contexts += symbols[edges - behind] * SYMBOLS ** (behind - 1)
+        gaps = np.flatnonzero(is_open & (may_part[edges - behind] | (behind == reach)))
+        is_open &= may_join[edges - behind]
+        places, joined, apart = edges[gaps], contexts[gaps] * SYMBOLS, 0
+        saved, best = model.costs[joined + BOUNDARY], savings[gaps]
+        for _ in range(reach):
+            following, places = symbols[places], places + 1
+            saved += model.costs[apart + following] - model.costs[joined + following]
+            joined, apart = ((context + following) % CONTEXTS * SYMBOLS for context in (joined, apart))
+            at = np.flatnonzero(may_part[places])
+            ending = model.costs[apart[at] + BOUNDARY] - model.costs[joined[at] + BOUNDARY]
+            best[at] = np.maximum(best[at], saved[at] + ending)
+            saved[at[~may_join[places[at]]]] = -np.inf
+        savings[gaps] = np.maximum(best, saved)
+    return savings
+
+
 def _is_among(codes: np.ndarray, characters: str) -> np.ndarray:
     table = np.zeros(ord(max(characters)) + 2, bool)
     table[code_points(characters)] = True

@@ -50,6 +50,10 @@ def scorer(spark):
         ("b10ckh3@d", "blockhead"),
         ("w!tle$$", "witless"),
         ("buuuffffoooooon", "buffoon"),
+        ("nniittwwiitt, niitwit", "nitwit, nitwit"),
+        ("a ni twit and a ni.tw.it", "a nitwit and a nitwit"),
+        ("the block-head will call", "the blockhead will call"),
+        ("a good little boat will sail at noon", "a good little boat will sail at noon"),
         ("a n i t w i t b.u.f.f.o.o.n, too", "a nitwit buffoon, too"),
         ("n - 1 - t - w - 1 - t and n*twit", "nitwit and nitwit"),
         ("call at 10:30 for $5, mill!!", "call at 10:30 for $5, mill!!"),
