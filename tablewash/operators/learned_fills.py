@@ -23,7 +23,6 @@ _AMOUNT_FEATURES = 2**9
 _RIDGE_PENALTY = 0.01
 _REWEIGHTINGS = 3
 
-_LABELS_PER_TOKEN = 8
 # A label's rate for a token starts from the table's, as if seen in so many rows, and never falls below a share of it.
 _PRIOR_ROWS, _BACKGROUND_SHARE = 20, 0.1
 # Scores are added as whole numbers, so that the order of addition cannot change a prediction.
@@ -93,14 +92,16 @@ def predict_label(
     """
     words = F.regexp_extract_all(F.lower(F.coalesce(quoted(text), F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
     traits = {name: column(name) for name in categories} | {name: F.floor(3 * _log_size(name)) for name in sizes}
-    # Every row has the empty token, through which the most frequent labels always stand for election.
+    # Every row has the empty token, through which every label stands for election.
     others = F.array(F.lit(""), *(F.concat(F.lit(name), _token(trait)) for name, trait in traits.items()))
     tokens = F.array_distinct(F.transform(F.concat(words, others), lambda token: F.xxhash64(token)))
     numbered = materialize(rows.withColumns({"_row": F.monotonically_increasing_id(), "_tokens": tokens}), "tokens")
 
     training = numbered.where((F.col(ROLE) == TRAIN) & column(target).isNotNull())
     model = _token_weights(training.select(column(target).alias("label"), "_tokens"))
-    votes = lookup_join(numbered.select("_row", F.explode("_tokens").alias("token")), model, ["token"])
+    # Dealt by row beforehand, the many votes need no shuffle wherever the model is small enough to broadcast.
+    voters = numbered.select("_row", "_tokens").repartition("_row")
+    votes = lookup_join(voters.select("_row", F.explode("_tokens").alias("token")), model, ["token"])
     scores = (
         votes.select("_row", F.inline("votes"))
         .groupBy("_row", "label")
@@ -113,17 +114,14 @@ def predict_label(
 def _token_weights(examples: DataFrame) -> DataFrame:
     """Per ``token``: its ``votes``, each a ``label`` with its log ``prior`` and the token's ``weight`` for it.
 
-    The few labels that a token occurs with most often get a rate of their own, and all others share
-    one. A weight is the log ratio of the two, so it is zero for the others and needs no row. That keeps
-    a common word from pairing every row with every label; a rare label is known by its rare words.
+    Every label that a token occurs with gets a rate of its own, and those that it never occurs with share
+    one. A weight is the log ratio of the two, so it is zero for the latter and needs no row.
     """
     with Scratch(examples.sparkSession, "token-counts") as scratch:
         sizes = examples.groupBy("label").agg(F.count("*").alias("size"))
         sizes, table = scratch.store_observed(sizes, size=F.sum("size"))
         pairs = examples.select("label", F.explode("_tokens").alias("token"))
         counts = scratch.store(pairs.groupBy("token", "label").count())
-        place = F.row_number().over(Window.partitionBy("token").orderBy(F.desc("count"), "label"))
-        leading = scratch.store(counts.withColumn("place", place).where(F.col("place") <= _LABELS_PER_TOKEN))
         uses = counts.groupBy("token").agg(F.sum("count").alias("uses"))
 
         all_rows = F.lit(table["size"]).cast("bigint")
@@ -132,11 +130,11 @@ def _token_weights(examples: DataFrame) -> DataFrame:
         def log_rate(count: Column, size: Column) -> Column:
             return F.log((count + _PRIOR_ROWS * table_rate) / (size + _PRIOR_ROWS) + _BACKGROUND_SHARE * table_rate)
 
-        led_count, led_size = (F.sum(name).over(Window.partitionBy("token")) for name in ("count", "size"))
-        weight = log_rate(F.col("count"), F.col("size")) - log_rate(F.col("uses") - led_count, all_rows - led_size)
+        other_rows = all_rows - F.sum("size").over(Window.partitionBy("token"))
+        weight = log_rate(F.col("count"), F.col("size")) - log_rate(F.lit(0), other_rows)
         terms = {"prior": F.log(F.col("size") / all_rows), "weight": weight}
         vote = F.struct("label", *((term * _SCORE_UNITS).cast("bigint").alias(name) for name, term in terms.items()))
-        voting = lookup_join(leading, sizes, ["label"]).join(uses, "token").select("token", vote.alias("vote"))
+        voting = lookup_join(counts, sizes, ["label"]).join(uses, "token").select("token", vote.alias("vote"))
         return materialize(voting.groupBy("token").agg(F.collect_list("vote").alias("votes")), "token-weights")
 
 

@@ -117,6 +117,15 @@ def test_every_one_of_many_even_labels_is_learned(spark, as_if_large):
     assert predicted.where("row_role = 'test' AND prediction = label").count() == 1_200
 
 
+def test_a_rare_label_is_known_by_words_that_other_labels_use_more_often(spark):
+    words = [f"w{number}" for number in range(12)]
+    data = [(n, word, f"{word} use {kind}") for word in words for kind in range(9) for n in range(25)]
+    data += [(n, " ".join(words), "mixed use") for n in range(20)]
+    rows = with_roles(spark.createDataFrame(data, "id int, text string, label string"), F.lit(True), "id")
+    predicted = predict_label(rows, "label", "text", [], []).where("prediction = 'mixed use'")
+    assert_rows(predicted.select("label"), [("mixed use",)] * 20)
+
+
 def test_the_end_of_a_long_text_counts(spark):
     clues = {"till": "shop", "bed": "hotel"}
     data = [(n, "the " * 6_000 + word, label) for n in range(10) for word, label in clues.items()]
