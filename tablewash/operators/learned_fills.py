@@ -7,6 +7,9 @@ The rows are read more than once, so they should be a stored table or cheap to c
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +30,10 @@ _REWEIGHTINGS = 3
 _PRIOR_ROWS, _BACKGROUND_SHARE = 20, 0.1
 # Scores are added as whole numbers, so that the order of addition cannot change a prediction.
 _SCORE_UNITS = 1e6
+# Every row has this token, through which every label stands for election.
+_COMMON_TOKEN = ""
+# A task holds one block of rows with about so many tokens, and their weights for one band of about so many labels.
+_BLOCK_TOKENS, _BAND_LABELS = 2**19, 256
 
 
 def with_roles(rows: DataFrame, is_known: Column, id_column: str, folds: int = 5) -> DataFrame:
@@ -82,8 +89,9 @@ def predict_label(
 ) -> DataFrame:
     """Add a ``prediction`` of a text label, by naive Bayes on the words of a text and on the other columns.
 
-    The model is a table of weights by token and label, and rows are scored by joining it, so there may
-    be any number of labels and none is collected. Without ``train`` rows, predictions are null. Ties go
+    The model is a table of weights by token and label. Each block of rows is joined to the weights of its
+    own tokens, so there may be any number of words and labels and none is collected. Every label is scored
+    for every row, but only the best leaves the task. Without ``train`` rows, predictions are null. Ties go
     to the smallest label.
 
     Args:
@@ -92,34 +100,35 @@ def predict_label(
     """
     words = F.regexp_extract_all(F.lower(F.coalesce(quoted(text), F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
     traits = {name: column(name) for name in categories} | {name: F.floor(3 * _log_size(name)) for name in sizes}
-    # Every row has the empty token, through which every label stands for election.
-    others = F.array(F.lit(""), *(F.concat(F.lit(name), _token(trait)) for name, trait in traits.items()))
+    others = F.array(F.lit(_COMMON_TOKEN), *(F.concat(F.lit(name), _token(trait)) for name, trait in traits.items()))
     tokens = F.array_distinct(F.transform(F.concat(words, others), lambda token: F.xxhash64(token)))
-    numbered = materialize(rows.withColumns({"_row": F.monotonically_increasing_id(), "_tokens": tokens}), "tokens")
+    numbered = rows.withColumns({"_row": F.monotonically_increasing_id(), "_tokens": tokens})
+    numbered, per_row = Scratch(rows.sparkSession, "tokens").store_observed(numbered, tokens=F.avg(F.size("_tokens")))
 
     training = numbered.where((F.col(ROLE) == TRAIN) & column(target).isNotNull())
-    model = _token_weights(training.select(column(target).alias("label"), "_tokens"))
-    # Dealt by row beforehand, the many votes need no shuffle wherever the model is small enough to broadcast.
-    voters = numbered.select("_row", "_tokens").repartition("_row")
-    votes = lookup_join(voters.select("_row", F.explode("_tokens").alias("token")), model, ["token"])
-    scores = (
-        votes.select("_row", F.inline("votes"))
-        .groupBy("_row", "label")
-        .agg((F.max("prior") + F.sum("weight")).alias("score"))
-    )
-    best = scores.groupBy("_row").agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias("prediction"))
+    model, bands = _token_weights(training.select(column(target).alias("label"), "_tokens"))
+    if not bands:
+        return rows.withColumn("prediction", F.lit(None).cast(rows.select(column(target)).schema[0].dataType))
+    leaders = _band_leaders(numbered, model, bands, block_rows=math.ceil(_BLOCK_TOKENS / per_row["tokens"]))
+    best = leaders.groupBy("_row").agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias("prediction"))
     return numbered.join(best, "_row", "left").select(*map(quoted, rows.columns), "prediction")
 
 
-def _token_weights(examples: DataFrame) -> DataFrame:
-    """Per ``token``: its ``votes``, each a ``label`` with its log ``prior`` and the token's ``weight`` for it.
+def _token_weights(examples: DataFrame) -> tuple[DataFrame, int]:
+    """The model, and into how many bands its labels are dealt. Within its band, a label's place is its rank.
+
+    Per ``token`` and ``band``, the model has the token's ``weights`` for the labels at some ``places``.
+    The common token also lists the band's ``candidates`` by place, each a ``label`` with its log ``prior``.
 
     Every label that a token occurs with gets a rate of its own, and those that it never occurs with share
-    one. A weight is the log ratio of the two, so it is zero for the latter and needs no row.
+    one. A weight is the log ratio of the two, so it is zero for the latter and needs no entry.
     """
     with Scratch(examples.sparkSession, "token-counts") as scratch:
         sizes = examples.groupBy("label").agg(F.count("*").alias("size"))
-        sizes, table = scratch.store_observed(sizes, size=F.sum("size"))
+        sizes, table = scratch.store_observed(sizes, size=F.sum("size"), labels=F.count("*"))
+        bands = math.ceil(table["labels"] / _BAND_LABELS)
+        place = F.row_number().over(Window.partitionBy("band").orderBy("label")) - 1
+        labels = sizes.withColumn("band", F.pmod(F.xxhash64("label"), F.lit(bands))).withColumn("place", place)
         pairs = examples.select("label", F.explode("_tokens").alias("token"))
         counts = scratch.store(pairs.groupBy("token", "label").count())
         uses = counts.groupBy("token").agg(F.sum("count").alias("uses"))
@@ -133,9 +142,54 @@ def _token_weights(examples: DataFrame) -> DataFrame:
         other_rows = all_rows - F.sum("size").over(Window.partitionBy("token"))
         weight = log_rate(F.col("count"), F.col("size")) - log_rate(F.lit(0), other_rows)
         terms = {"prior": F.log(F.col("size") / all_rows), "weight": weight}
-        vote = F.struct("label", *((term * _SCORE_UNITS).cast("bigint").alias(name) for name, term in terms.items()))
-        voting = lookup_join(counts, sizes, ["label"]).join(uses, "token").select("token", vote.alias("vote"))
-        return materialize(voting.groupBy("token").agg(F.collect_list("vote").alias("votes")), "token-weights")
+        units = {name: (term * _SCORE_UNITS).cast("bigint") for name, term in terms.items()}
+        voting = lookup_join(counts, labels, ["label"]).join(uses, "token").withColumns(units)
+        candidate = F.when(F.col("token") == F.xxhash64(F.lit(_COMMON_TOKEN)), F.struct("place", "label", "prior"))
+        model = voting.groupBy("token", "band").agg(
+            F.collect_list(F.struct("place", "weight")).alias("votes"),
+            F.sort_array(F.collect_list(candidate)).alias("candidates"),
+        )
+        # Two plain arrays take far less room in a shuffle than one array of structs.
+        model = model.withColumns({"places": F.col("votes.place"), "weights": F.col("votes.weight")}).drop("votes")
+        return materialize(model, "token-weights"), bands
+
+
+def _band_leaders(numbered: DataFrame, model: DataFrame, bands: int, block_rows: int) -> DataFrame:
+    """Per ``_row`` and band of labels: the highest ``score``, and the smallest ``label`` that has it.
+
+    A token's weights travel once per block that uses it, however many of the block's rows do.
+    """
+
+    # Nested, so that it is sent by value to executors that lack this package.
+    def elect(voters: pa.Table, votes: pa.Table) -> pa.Table:
+        # A band that was dealt no label has no leaders.
+        if not votes.num_rows:
+            voters = voters.slice(0, 0)
+        unseen = votes.num_rows
+        tokens = pc.index_in(pc.list_flatten(voters["_tokens"]), votes["token"]).fill_null(unseen)
+        tokens = tokens.to_numpy().astype(np.intp)
+        lengths = pc.list_value_length(voters["_tokens"]).to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        owners = pc.list_parent_indices(votes["places"]).to_numpy()
+        places, weights = (pc.list_flatten(votes[name]).to_numpy() for name in ("places", "weights"))
+        candidates = pc.list_flatten(votes["candidates"]).combine_chunks()
+
+        best, leader = np.full(voters.num_rows, np.iinfo(np.int64).min), np.zeros(voters.num_rows, np.int64)
+        for place, prior in enumerate(candidates.field("prior").to_numpy()):
+            own, by_token = places == place, np.zeros(unseen + 1, np.int64)
+            by_token[owners[own]] = weights[own]
+            score = prior + np.add.reduceat(by_token[tokens], starts)
+            leader[score > best] = place
+            best = np.maximum(best, score)
+        return pa.table({"_row": voters["_row"], "score": best, "label": candidates.field("label").take(leader)})
+
+    block = F.expr(f"_row div {block_rows}").alias("block")
+    band = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(bands - 1))).alias("band")
+    voters = numbered.select(block, band, "_row", "_tokens")
+    votes = numbered.select(block, F.explode("_tokens").alias("token")).distinct().join(model, "token")
+    label_type = model.schema["candidates"].dataType.elementType["label"].dataType
+    tiles = voters.groupBy("block", "band").cogroup(votes.groupBy("block", "band"))
+    return tiles.applyInArrow(elect, f"_row bigint, score bigint, label {label_type.simpleString()}")
 
 
 def _log_size(name: str) -> Column:

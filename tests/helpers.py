@@ -51,6 +51,23 @@ def plan_of(frame):
     return printed.getvalue()
 
 
+def most_rows_in_a_step(frame):
+    """Compute the frame, and return the largest number of rows that a step of its plan put out."""
+    frame.collect()
+    return max(_row_counts(frame._jdf.queryExecution().executedPlan()))
+
+
+def _row_counts(step):
+    if step.nodeName() == "AdaptiveSparkPlan":
+        yield from _row_counts(step.executedPlan())
+    elif step.nodeName().endswith("QueryStage"):
+        yield from _row_counts(step.plan())
+    elif step.metrics().contains("numOutputRows"):
+        yield step.metrics().apply("numOutputRows").value()
+    for place in range(step.children().size()):
+        yield from _row_counts(step.children().apply(place))
+
+
 def _approximately(value):
     return pytest.approx(value, rel=1e-9, abs=1e-12, nan_ok=True) if isinstance(value, float) else value
 

@@ -13,7 +13,7 @@ from tablewash.operators.learned_fills import predict_amount, predict_label, wit
 from tablewash.permits import MEASURES
 from tablewash.queries.fills import impute_chained, impute_cost_learned, impute_use_learned
 from tablewash.queries.shared_sql import DISTINCT_RECORDS
-from tests.helpers import assert_rows, run_sql
+from tests.helpers import assert_rows, most_rows_in_a_step, run_sql
 
 NAN, INF = float("nan"), float("inf")
 
@@ -32,6 +32,25 @@ def chained_by_numpy(rows, sweeps):
     return [(row[0], *values, count) for row, values, count in zip(rows, result.tolist(), gap.sum(axis=1).tolist())]
 
 
+def labels_by_counting(rows):
+    """The expected result for rows of a text, a label and a role, with every label scored for every row."""
+    train = [({"", *text.split()}, label) for text, label, role in rows if role == "train"]
+    sizes = Counter(label for _, label in train)
+    counts = Counter((word, label) for words, label in train for word in words)
+
+    def weight(word, label):
+        rate = sum(counts[word, other] for other in sizes) / len(train)
+        other_rows = sum(size for other, size in sizes.items() if not counts[word, other])
+        own, shared = (counts[word, label] + 20 * rate) / (sizes[label] + 20), 20 * rate / (other_rows + 20)
+        return math.log(own + 0.1 * rate) - math.log(shared + 0.1 * rate)
+
+    def score(text, label):
+        weights = [weight(word, label) for word in {"", *(text or "").split()} if counts[word, label]]
+        return sum(int(term * 1e6) for term in [math.log(sizes[label] / len(train)), *weights])
+
+    return [(*row, min(sizes, key=lambda label: (-score(row[0], label), label))) for row in rows]
+
+
 def by_role(result, role):
     return [row for row in result if row.row_role == role]
 
@@ -131,3 +150,21 @@ def test_the_end_of_a_long_text_counts(spark):
     data = [(n, "the " * 6_000 + word, label) for n in range(10) for word, label in clues.items()]
     rows = with_roles(spark.createDataFrame(data, "id int, text string, label string"), F.lit(True), "id")
     assert predict_label(rows, "label", "text", [], []).where("prediction = label").count() == len(data)
+
+
+def test_scoring_makes_no_row_per_record_and_label(spark):
+    rows = spark.range(2_000).selectExpr("id", "'use ' || id % 41 AS label", "'work on the w' || id % 41 AS text")
+    predicted = predict_label(with_roles(rows, F.lit(True), "id"), "label", "text", [], [])
+    assert most_rows_in_a_step(predicted) <= 2_000 * 5
+    assert predicted.where("prediction = label").count() == 2_000
+
+
+@pytest.mark.parametrize("block_tokens, band_labels", [(10_000, 100), (40, 3), (200, 1)])
+def test_blocks_and_bands_change_no_prediction(spark, as_if_large, monkeypatch, block_tokens, band_labels):
+    monkeypatch.setattr("tablewash.operators.learned_fills._BLOCK_TOKENS", block_tokens)
+    monkeypatch.setattr("tablewash.operators.learned_fills._BAND_LABELS", band_labels)
+    data = [(f"a{n % 4} b{n % 6} c{n % 21}", f"use {n % 9}", "train" if n % 5 else "test") for n in range(150)]
+    data += [("tied", label, "train") for label in ["shop", "Shop", "shop ", "échoppe"]] * 20
+    data += [(text, None, "fill") for text in [None, "", "unseen", "unseen a1", "tied", "tied"]]
+    rows = spark.createDataFrame(data, "text string, label string, row_role string")
+    assert_rows(predict_label(rows, "label", "text", [], []), labels_by_counting(data))
